@@ -15,11 +15,15 @@ MICROS = 1_000_000
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def epoch_micros(moment: str | datetime) -> int:
-    """Microseconds since 1970 of a moment such as ``2024-04-12 06:00:07``; UTC if zoneless."""
+def utc_moment(moment: str | datetime) -> datetime:
+    """A moment such as ``2024-04-12 06:00:07``, taken as UTC if it names no zone."""
     parsed = datetime.fromisoformat(moment) if isinstance(moment, str) else moment
-    zoned = parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
-    return (zoned - _EPOCH) // timedelta(microseconds=1)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
+
+
+def epoch_micros(moment: str | datetime) -> int:
+    """A moment as microseconds since 1970."""
+    return (utc_moment(moment) - _EPOCH) // timedelta(microseconds=1)
 
 
 def from_epoch_micros(micros: int) -> datetime:

@@ -28,8 +28,9 @@ from millrace.operators.ordered import Running, Sequencing, number_block, with_r
 from millrace.schemas import RAW_KEY
 from millrace.session import materialize
 
-# The steps within one event: old values make way, new values are written, $unset is applied.
-_MAKE_WAY, _WRITE, _UNSET = range(3)
+# Within one event, the n-th assignment clears its path in step 2n and writes in step 2n + 1. A
+# whole document is assignment 0, and $unset comes after them all.
+_UNSET_STEP = 2**31 - 1
 
 
 def _with_existed(events: DataFrame) -> DataFrame:
@@ -81,30 +82,44 @@ def _parents(path: Column) -> Column:
     return F.transform(path, lambda _, depth: F.slice(path, 1, depth))
 
 
+def _clearings(scopes: Column, step: Column) -> Column:
+    return F.transform(scopes, lambda scope: F.struct(scope.alias("scope"), step.alias("step")))
+
+
 def _effects(events: DataFrame) -> DataFrame:
-    """Per event that applies: the ``leaves`` it writes, and the scopes that it clears first
-    (``overwritten``) and last (``unset``)."""
-    whole, patch = F.col("whole"), parsed_patch()
+    """Per event that applies: the ``leaves`` that it writes and the scopes that it ``clears``."""
+    whole, patch = F.col("whole"), F.col("patch")
+    assigned, unset = F.map_keys(patch[SET]), F.map_keys(patch[UNSET])
 
-    def named(operator: str) -> Column:
-        return F.transform(F.map_keys(patch[operator]), lambda name: F.split(name, r"\."))
+    def dotted(name: Column) -> Column:
+        return F.split(name, r"\.")
 
     def in_document(leaf: Column) -> Column:
-        path = leaf["path"]
-        assigned = F.concat(F.split(F.get(path, 1), r"\."), F.slice(path, 3, F.size(path)))
-        placed = F.when(whole.isNotNull(), path).when(path[0] == SET, assigned)
-        return F.struct(placed.alias("path"), leaf["text"].alias("text"))
-
-    # Assigning a.b clears what was below a.b, and turns a scalar a into an object.
-    by_assignment = F.transform(
-        named(SET), lambda path: F.array_append(F.transform(_parents(path), _only), _subtree(path))
+        path, name = leaf["path"], F.get(leaf["path"], 1)
+        below_name = F.concat(dotted(name), F.slice(path, 3, F.size(path)))
+        place = F.when(whole.isNotNull(), 0).otherwise(F.array_position(assigned, name) - 1)
+        return F.struct(
+            F.when(whole.isNotNull(), path).when(path[0] == SET, below_name).alias("path"),
+            leaf["text"].alias("text"),
+            (2 * place + 1).cast("int").alias("step"),
+        )
+
+    def making_way(name: Column, place: Column) -> Column:
+        # Assigning a.b clears what was below a.b, and turns a scalar a into an object.
+        scopes = F.array_append(F.transform(_parents(dotted(name)), _only), _subtree(dotted(name)))
+        return _clearings(scopes, 2 * place)
+
+    everything = _clearings(F.array(_subtree(F.array().cast("array<string>"))), F.lit(0))
+    clears = F.array(
+        F.when(whole.isNotNull() | has_op(DELETE), everything),
+        F.flatten(F.transform(assigned, making_way)),
+        _clearings(F.transform(unset, lambda name: _subtree(dotted(name))), F.lit(_UNSET_STEP)),
     )
-    everything = F.array(_subtree(F.array().cast("array<string>")))
     effects = (
-        events.select(*RAW_KEY, "op", "patch", document_id().alias(ID), replacement().alias("whole"))
+        events.select(*RAW_KEY, "op", patch, document_id().alias(ID), replacement().alias("whole"))
         .where(F.col(ID).isNotNull())
         .distinct()
-        .withColumn("leaves", json_leaves(F.coalesce(whole, F.when(has_op(UPDATE), F.col("patch")))))
+        .withColumns({"leaves": json_leaves(F.coalesce(whole, F.when(has_op(UPDATE), patch))), "patch": parsed_patch()})
         .select(
             ID,
             *RAW_KEY,
@@ -113,10 +128,7 @@ def _effects(events: DataFrame) -> DataFrame:
                 F.transform("leaves", in_document),
                 lambda leaf: leaf["text"].isNotNull() & (leaf["path"] != F.lit([ID])),
             ).alias("leaves"),
-            F.when(whole.isNotNull() | has_op(DELETE), everything)
-            .otherwise(F.flatten(by_assignment))
-            .alias("overwritten"),
-            F.transform(named(UNSET), _subtree).alias("unset"),
+            F.flatten(F.array_compact(clears)).alias("clears"),
         )
     )
     return _with_existed(materialize(effects)).where(F.col("existed") | ~has_op(UPDATE))
@@ -131,16 +143,14 @@ def field_changes(events: DataFrame) -> DataFrame:
     """
     effects = materialize(_effects(events))
 
-    def at(step: int) -> Column:
-        return F.struct("offset", "partition", F.lit(step).alias("step"), "op").alias("at")
+    def steps(array: str, *columns: Column | str) -> DataFrame:
+        at = F.struct("offset", "partition", "step", "op").alias("at")
+        return effects.select(ID, *RAW_KEY, "op", F.inline(array)).select(ID, at, *columns)
 
     path = F.col("leaf.path")
     enclosing = F.concat(F.transform(_parents(path), _subtree), F.array(_subtree(path), _only(path)))
-    values = effects.select(ID, at(_WRITE), F.explode("leaves").alias("leaf"))
-    clearings = effects.select(ID, at(_MAKE_WAY), F.explode("overwritten").alias("scope")).union(
-        effects.select(ID, at(_UNSET), F.explode("unset"))
-    )
-    watched = values.withColumn("scope", F.explode(enclosing))
+    watched = steps("leaves", F.struct("path", "text").alias("leaf")).withColumn("scope", F.explode(enclosing))
+    clearings = steps("clears", "scope")
     lifetimes = (
         with_running(
             watched.unionByName(clearings, allowMissingColumns=True),

@@ -32,7 +32,7 @@ from millrace.plans.topics import topic_log, topic_schemas
 from millrace.schemas import CARDS, COORDINATES, RAW_KEY, RAW_TRANSACTION, REFINED_TRANSACTION, TENANT
 from millrace.session import materialize
 from millrace.sources.registry import TopicSchema
-from millrace.streaming.sinks import AVAILABLE_NOW, write_stream
+from millrace.streaming.sinks import AVAILABLE_NOW, await_all, write_stream
 from millrace.tables.lake import Lake
 from millrace.tables.spec import ConstraintViolation, SchemaMismatch, TableSpec
 
@@ -85,8 +85,7 @@ def ingest_configured_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, log, registry = Lake.scratch(spark), topic_log(spark, data_dir), topic_schemas(spark, data_dir)
     landings = open_landings(lake, PLATFORM_TOPICS, registry, replace(_TO_THE_END, cdc_prefix=""))
     for _ in range(2):
-        for stream in [landing.follow(log) for landing in landings]:
-            stream.awaitTermination()
+        await_all(landing.follow(log) for landing in landings)
     return reduce(DataFrame.unionByName, map(_landing_counts, landings))
 
 

@@ -271,16 +271,16 @@ def mart_receipt_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _LATEST_RECEIPTS_SQL = """(
     SELECT clientId, receiptLinkingKey AS link_key, "offset", data FROM raw_receipt
-    WHERE link_key IS NOT NULL QUALIFY 1 = row_number() OVER (
-        PARTITION BY clientId, link_key ORDER BY "offset" DESC, partition DESC)
+    WHERE receiptLinkingKey IS NOT NULL QUALIFY 1 = row_number() OVER (
+        PARTITION BY clientId, receiptLinkingKey ORDER BY "offset" DESC, partition DESC)
 )"""
 
 
 def _first_payments_sql(condition: str) -> str:
     return f"""(
     SELECT *, transaction_receiptLinkingKey AS link_key FROM refined_transaction
-    WHERE link_key IS NOT NULL AND {condition} QUALIFY 1 = row_number() OVER (
-        PARTITION BY clientId, link_key ORDER BY _kafka_partition, _kafka_offset)
+    WHERE transaction_receiptLinkingKey IS NOT NULL AND {condition} QUALIFY 1 = row_number() OVER (
+        PARTITION BY clientId, transaction_receiptLinkingKey ORDER BY _kafka_partition, _kafka_offset)
 )"""
 
 

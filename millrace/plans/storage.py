@@ -18,7 +18,7 @@ from millrace.plans.fragments import DOCUMENT_ID, live_refined
 from millrace.schemas import PLATFORM_TABLES, RAW_KEY, REFINED_KEY, REFINED_TRANSACTION, TENANT
 from millrace.session import materialize, scratch_folder
 from millrace.sources.files import read_table, stream_table, table_path
-from millrace.streaming.sinks import AVAILABLE_NOW, COMPLETE, FILE_FORMATS, UPDATE, write_stream
+from millrace.streaming.sinks import AVAILABLE_NOW, COMPLETE, FILE_FORMATS, UPDATE, await_all, write_stream
 from millrace.tables.lake import Lake
 from millrace.tables.spec import TableSpec
 
@@ -111,8 +111,7 @@ def stream_sink_formats(spark: SparkSession, data_dir: str) -> DataFrame:
         write_stream(receipts, lake, name, storage_format=storage_format, trigger=AVAILABLE_NOW)
         for storage_format, name in names.items()
     ]
-    for stream in streams:
-        stream.awaitTermination()
+    await_all(streams)
     stored = [lake.read(name).withColumn("storage_format", F.lit(kind)) for kind, name in names.items()]
     return (
         reduce(DataFrame.union, stored)
@@ -149,8 +148,7 @@ def stream_output_modes(spark: SparkSession, data_dir: str) -> DataFrame:
         write_stream(counts, lake, name, output_mode=mode, key=[TENANT], trigger=AVAILABLE_NOW)
         for mode, name in names.items()
     ]
-    for stream in streams:
-        stream.awaitTermination()
+    await_all(streams)
     stored = [lake.read(name).select(F.lit(mode).alias("output_mode"), "*") for mode, name in names.items()]
     return reduce(DataFrame.union, stored)
 

@@ -14,14 +14,18 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Parquet keeps no statistics for the default timestamp encoding, so time filters skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams hold state per card, payment or document, which outgrows the executors' heaps.
+    # Columns can be named by producers, and a ${...} in such a name must stay as it is.
+    "spark.sql.variable.substitute": "false",
+    # Recording a call site per expression dominates the planning of 92-column projections.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+# Streams hold state per card, payment or document, which on a cluster outgrows the heaps.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a call site per expression dominates the planning of 92-column projections.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 

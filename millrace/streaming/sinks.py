@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,17 @@ def start_batches(
     return _writer(stream, checkpoint, trigger, output_mode).foreachBatch(handle).start()
 
 
+def await_all(streams: Iterable[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
+    finally:
+        for stream in running:
+            stream.stop()
+
+
 def write_ids(spark: SparkSession, checkpoint: str) -> Callable[[int], str]:
     """Names for a stream's batches that no other stream uses and that survive restarts."""
     writer = (Location(spark, checkpoint) / "start" / "writer.json").remember(lambda: uuid.uuid4().hex)

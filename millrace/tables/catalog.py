@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from millrace.functions.quoting import literal, quoted
 from millrace.tables.locations import Location
-from millrace.tables.spec import TableSpec
+from millrace.tables.spec import SchemaMismatch, TableSpec
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STATEMENT = 1000
@@ -42,6 +42,9 @@ class CatalogEntry:
 
     def declare(self, spec: TableSpec, root: Location) -> None:
         """Create the table if absent, or else add the columns that it lacks."""
+        expands = self._spark.conf.get("spark.sql.variable.substitute") == "true"
+        if expands and any("${" in name for name in spec.schema.names):
+            raise SchemaMismatch("a column with ${ in its name needs spark.sql.variable.substitute off")
         fields = [
             StructField(field.name, field.dataType, field.name not in spec.required)
             for field in spec.schema.toNullable()

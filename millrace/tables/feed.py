@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.times import instant
+from millrace.functions.times import instant, utc_moment
 from millrace.operators.changes import (
     CHANGE_FIELDS,
     CHANGE_TYPE,
@@ -106,6 +106,7 @@ class ChangeFeed:
         if starting_version is not None and starting_timestamp is not None:
             raise ValueError("give a starting version or a starting timestamp, not both")
         from_version = None if starting_version in (None, LATEST) else int(starting_version)
+        from_time = None if starting_timestamp is None else str(utc_moment(starting_timestamp))
         # One query may follow several feeds, so each keeps its start under its table's name.
         notes = Location(self.spark, checkpoint) / "start" / ".".join(str(self._folder).split("/")[-3:])
 
@@ -115,19 +116,14 @@ class ChangeFeed:
                 backlog, after = None, latest
             elif starting_version is None and starting_timestamp is None:
                 backlog, after = self._snapshot(latest, notes), latest
-            return {
-                "backlog": backlog and str(backlog),
-                "after": after,
-                "version": from_version,
-                "timestamp": starting_timestamp and str(starting_timestamp),
-            }
+            return {"backlog": backlog and str(backlog), "after": after, "version": from_version, "time": from_time}
 
         start = (notes / "changes.json").remember(settle)
         reader = self.spark.readStream.schema(self.schema)
         stream = reader.parquet(f"{self._commits}/*").where(F.col(COMMIT_VERSION) > start["after"])
         if start["backlog"]:
             stream = reader.parquet(f"{start['backlog']}/part-*").unionByName(stream)
-        return changes_since(stream, start["version"], start["timestamp"])
+        return changes_since(stream, start["version"], start["time"])
 
     def vacuum(self, cutoff: str | datetime) -> None:
         """Drop the changes before a cutoff that no longer describe a live row.

@@ -78,6 +78,8 @@ class Lake:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table as its writer, creating it if absent. A stored definition is kept."""
+        if spec.upserted:
+            raise ValueError(f"{spec.name} is written by its own stream alone")
         table = self._registered(self._declared(spec))
         table.finish_pending()
         return table

@@ -43,6 +43,13 @@ class TableSpec:
     upserted: bool = False
     sorted_by: str | None = None
 
+    def __post_init__(self) -> None:
+        unknown = {*self.key, *self.partition_by, *self.required} - set(self.schema.names)
+        if unknown:
+            raise ValueError(f"{self.name} has no column {', '.join(sorted(unknown))}")
+        if (self.change_feed or self.upserted) and not self.key:
+            raise ValueError(f"{self.name} needs a key to tell its rows apart")
+
     def accepting(self, offered: StructType, merge_schema: bool = True) -> TableSpec:
         """This definition with the offered columns that it lacks, if it may gain them."""
         types = {field.name.lower(): field.dataType.simpleString() for field in self.schema}
