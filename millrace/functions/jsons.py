@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -14,6 +16,11 @@ _STRICT = {
 }
 
 
+def once(parsed: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(parsed)`` with a single parse. Spark would repeat it in each branch of a condition."""
+    return F.transform(F.array(parsed), lambda value: use(value))[0]
+
+
 def _if_closed(text: Column) -> Column:
     # Spark's parsers stop after the first value and would accept junk behind it.
     return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), text)
@@ -27,8 +34,11 @@ def parse_object(text: Column, schema: StructType) -> Column:
     The struct has one more field than the schema; select members by name.
     """
     flagged = StructType([*schema.fields, StructField(_FAULTY, StringType())])
-    parsed = F.from_json(_if_closed(text), flagged, _STRICT)
-    return F.when(parsed[_FAULTY].isNull() | F.json_object_keys(text).isNotNull(), parsed)
+
+    def if_well_formed(parsed: Column) -> Column:
+        return F.when(parsed[_FAULTY].isNull() | F.json_object_keys(parsed[_FAULTY]).isNotNull(), parsed)
+
+    return once(F.from_json(_if_closed(text), flagged, _STRICT), if_well_formed)
 
 
 def parse_document(text: Column) -> Column:

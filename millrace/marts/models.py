@@ -113,12 +113,13 @@ def segment_customers(refined: DataFrame, segments: int = 4) -> DataFrame:
     habits = materialize(_customer_habits(refined))
     axes = [F.log("payments"), F.log("mean_amount"), F.col("online_share"), F.col("abroad_share")]
     moments = habits.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    if moments[0][0] is None:
-        return habits.withColumn("segment", F.lit(0))
     standardized = [
-        (axis - mean) / spread if spread > _CONSTANT_SPREAD * abs(mean) else F.lit(0.0)
+        (axis - mean) / spread
         for axis, (mean, spread) in zip(axes, moments, strict=True)
+        if spread and spread > _CONSTANT_SPREAD * abs(mean)
     ]
+    if not standardized:
+        return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*standardized)))
 
     def fitted(seed: int) -> KMeansModel:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.jsons import as_integer, as_number, as_text, member, parse_document
+from millrace.functions.jsons import as_integer, as_number, as_text, member, once, parse_document
 from millrace.functions.money import is_finite, total
 from millrace.operators.events import in_state
 from millrace.operators.ranking import greatest_rows, least_rows
@@ -37,7 +37,7 @@ def receipt_matches(refined: DataFrame, raw_receipts: DataFrame) -> DataFrame:
     paid, stated = F.col("paid"), F.col("receipt_total")
     authorized = refined.where(in_state(AUTHORIZED))
     payments = _first_payments(authorized, "transaction_id", F.col("transaction_merchantAmount").alias("paid"))
-    receipt_total = as_number(member(parse_document(F.col("data")), "total"))
+    receipt_total = once(member(parse_document(F.col("data")), "total"), as_number)
     receipts = _latest_receipts(raw_receipts, receipt_total.alias("receipt_total"))
     outcome = (
         F.when(F.col("offset").isNull(), "no_receipt")

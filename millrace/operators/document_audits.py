@@ -22,6 +22,7 @@ from millrace.operators.documents import (
     in_applied_order,
     parsed_patch,
     patch_members,
+    readable,
     replacement,
 )
 from millrace.operators.ordered import Running, Sequencing, number_block, with_running
@@ -116,8 +117,8 @@ def _effects(events: DataFrame) -> DataFrame:
         _clearings(F.transform(unset, lambda name: _subtree(dotted(name))), F.lit(_UNSET_STEP)),
     )
     effects = (
-        events.select(*RAW_KEY, "op", patch, document_id().alias(ID), replacement().alias("whole"))
-        .where(F.col(ID).isNotNull())
+        readable(events)
+        .select(ID, *RAW_KEY, "op", patch, replacement().alias("whole"))
         .distinct()
         .withColumns({"leaves": json_leaves(F.coalesce(whole, F.when(has_op(UPDATE), patch))), "patch": parsed_patch()})
         .select(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
 
 from millrace.functions.conversions import from_text
-from millrace.functions.jsons import as_string, as_text, member, parse_document, parse_object
+from millrace.functions.jsons import as_string, as_text, member, once, parse_document, parse_object
 from millrace.operators.ordered import (
     Running,
     Sequencing,
@@ -67,7 +67,13 @@ def has_op(*ops: str) -> Column:
 def document_id() -> Column:
     """The string ``_id`` that an event names; null for unknown ops and unreadable events."""
     naming = F.when(has_op(CREATE, READ), F.col("after")).when(has_op(UPDATE, DELETE), F.col("filter"))
-    return as_string(member(parse_document(naming), ID))
+    return once(member(parse_document(naming), ID), as_string)
+
+
+def readable(events: DataFrame) -> DataFrame:
+    """The events that name a document, with its ``_id``."""
+    # A filter would be pushed below the projection and parse every event a second time.
+    return events.withColumn(ID, F.explode(F.array_compact(F.array(document_id()))))
 
 
 def patch_members() -> Column:
@@ -121,14 +127,8 @@ def _field_write(field: DocumentField) -> Column:
 
 def document_writes(events: DataFrame, fields: Sequence[DocumentField], *kept: str) -> DataFrame:
     """Per readable event its ``_id`` and, per field, its write or null; also the kept columns."""
-    parsed = events.withColumns(
-        {
-            ID: document_id(),
-            "_whole": parse_document(replacement()),
-            "_patch": parsed_patch(),
-        }
-    )
-    return parsed.where(F.col(ID).isNotNull()).select(
+    parsed = readable(events).withColumns({"_whole": parse_document(replacement()), "_patch": parsed_patch()})
+    return parsed.select(
         ID,
         *kept,
         F.col("offset").alias(_SEEN),

@@ -65,20 +65,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     Absent columns and values that don't convert are null.
     """
     offered = {field.name.lower(): field for field in rows.schema}
-
-    def conformed(field: StructField) -> Column | str:
+    changed = {}
+    for field in schema:
         source = offered.get(field.name.lower())
         if source is None:
-            value = F.lit(None).cast(field.dataType)
-        elif source.dataType.simpleString() == field.dataType.simpleString():
-            return quoted(field.name)
-        elif source.dataType == StringType():
-            value = from_text(column(source.name), field.dataType)
-        else:
-            value = column(source.name).try_cast(field.dataType)
-        return value.alias(field.name)
-
-    return rows.select(*map(conformed, schema))
+            changed[field.name] = F.lit(None).cast(field.dataType)
+        elif source.dataType.simpleString() != field.dataType.simpleString():
+            convert = from_text if source.dataType == StringType() else Column.try_cast
+            changed[field.name] = convert(column(source.name), field.dataType)
+    return rows.withColumns(changed).selectExpr(*map(quoted, schema.names))
 
 
 def explode_elements(rows: DataFrame, array: Column, position: str, element: str) -> DataFrame:

@@ -14,8 +14,8 @@ ROWS_PER_SALT = 100_000
 BUSIEST_KEYS = 10_000
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark will broadcast these rows, by its own estimate and the session's threshold."""
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(estimate)) <= threshold
@@ -70,7 +70,7 @@ def spread_join(
         condition: A further condition on the two sides' other columns.
         null_safe: Whether null keys match each other.
     """
-    if _is_small(dimension):
+    if is_small(dimension):
         return _join(facts, dimension, on, how, null_safe, condition)
 
     fingerprint = F.xxhash64(*(F.col(name).cast("string") for name in on))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.conversions import is_filled
+from millrace.functions.quoting import literal, quoted
 from millrace.functions.times import instant
 from millrace.jobs import upkeep
 from millrace.jobs.refine import catch_up, load_from_changes
@@ -66,6 +67,38 @@ UNION ALL SELECT 'refined.transaction', 92, 'clientid,transaction_date', count(*
 FROM refined_transaction_feed WHERE _change_type = 'insert' AND clientId <> ''
 """
 
+
+def zone_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's columns of the loaded platform tables: type, role, and rows with a value."""
+    lake = _loaded_platform(spark, data_dir)
+
+    def columns_of(name: str) -> DataFrame:
+        columns, partition_columns = lake.describe(name)
+        described = ", ".join(
+            f"struct({literal(field.name)} AS column_name, '{field.dataType.simpleString()}' AS data_type, "
+            f"{field.name in partition_columns} AS partitions, {not field.nullable} AS required, "
+            f"count({quoted(field.name)}) AS filled_rows)"
+            for field in columns
+        )
+        return lake.read(name).selectExpr(f"{literal(name)} AS table_name", f"inline(array({described}))")
+
+    return reduce(DataFrame.union, map(columns_of, lake.names()))
+
+
+_LOADED_SQL = {
+    "raw.transaction": "raw_transaction_feed WHERE _change_type = 'insert' AND clientId <> ''",
+    "raw.cdc_client": "raw_cdc_client",
+    "refined.transaction": "refined_transaction_feed WHERE _change_type = 'insert' AND clientId <> ''",
+}
+ZONE_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{spec.name}' AS table_name, '{field.name}' AS column_name,
+        '{field.dataType.simpleString()}' AS data_type, {field.name in spec.partition_by} AS partitions,
+        {field.name in spec.required} AS required, count("{field.name}") AS filled_rows
+    FROM {_LOADED_SQL[spec.name]}"""
+    for spec in PLATFORM_TABLES
+    for field in spec.schema
+)
+
 # Spark and DuckDB both read this; only the tables' names differ.
 _CLIENT_OVERVIEW = """
 WITH active AS (

@@ -8,6 +8,7 @@ for earliest and -1 for latest. A start is inclusive and an end exclusive.
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -100,18 +101,18 @@ class StoredLog:
         self, topic: str | None, starting_offsets: str = EARLIEST, ending_offsets: str = LATEST
     ) -> DataFrame:
         messages = self.spark.read.schema(MESSAGE).parquet(self.path)
-        started = _reached(starting_offsets, unmentioned=True)
-        ended = _reached(ending_offsets, unmentioned=False)
-        return _of_topic(messages, topic).where(started & ~ended)
+        in_range = _inside(starting_offsets, is_start=True) & _inside(ending_offsets, is_start=False)
+        return _of_topic(messages, topic).where(in_range)
 
     def follow(self, topic: str | None, checkpoint: str, starting_offsets: str = EARLIEST) -> DataFrame:
         def settle() -> str:
-            _reached(starting_offsets, unmentioned=True)
+            if starting_offsets not in (EARLIEST, LATEST):
+                return json.dumps(_parsed(starting_offsets))
             return self.next_offsets(topic) if starting_offsets == LATEST else starting_offsets
 
         start = (Location(self.spark, checkpoint) / "start" / "offsets.json").remember(settle)
         messages = stream_files(self.spark, self.path, MESSAGE, **self.options)
-        return _of_topic(messages, topic).where(_reached(start, unmentioned=True))
+        return _of_topic(messages, topic).where(_inside(start, is_start=True))
 
     def next_offsets(self, topic: str | None) -> str:
         """JSON bounds just past each partition's last message."""
@@ -140,16 +141,16 @@ def _parsed(bounds: str) -> dict[str, dict[int, int]]:
         raise ValueError(f"expected {expected}, got {bounds!r}") from error
 
 
-def _reached(bounds: str, unmentioned: bool) -> Column:
-    """Whether a message lies at or after its partition's bound."""
+def _inside(bounds: str, is_start: bool) -> Column:
+    """Whether a message lies at or after its partition's start, or before its end."""
     if bounds in (EARLIEST, LATEST):
-        return F.lit(bounds == EARLIEST)
-    offset, reached = F.col("offset"), F.lit(unmentioned)
+        return F.lit(bounds == (EARLIEST if is_start else LATEST))
+    compare, loosest = (operator.ge, min) if is_start else (operator.lt, max)
+    inside = F.lit(True)
     for topic, offsets in _parsed(bounds).items():
-        mentioned = (F.col("topic") == topic) & F.col("partition").isin(*offsets)
+        unmentioned = (F.col("topic") != topic) | ~F.col("partition").isin(*offsets)
         entries = ", ".join(f"{number}, {at}L" for number, at in offsets.items())
-        exact = offset >= F.try_element_at(F.expr(f"map({entries})"), "partition")
-        # The two plain comparisons are implied by the exact one, but only they reach the scan.
-        passed = (offset >= min(offsets.values())) & ((offset >= max(offsets.values())) | exact)
-        reached = reached & (~mentioned | passed) if unmentioned else reached | (mentioned & passed)
-    return reached
+        # The loosest bound adds nothing to a partition's own, but only a constant reaches the scan.
+        for bound in (loosest(offsets.values()), F.try_element_at(F.expr(f"map({entries})"), "partition")):
+            inside &= unmentioned | compare(F.col("offset"), bound)
+    return inside

@@ -41,7 +41,8 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.prefix = prefix
-        self._root = root if "{zone}" in root else f"{root.rstrip('/')}/{{zone}}"
+        pattern = root if "{zone}" in root else f"{root.rstrip('/')}/{{zone}}"
+        self._zones = {zone: Location(spark, pattern.replace("{zone}", zone)) for zone in ZONES}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -54,14 +55,14 @@ class Lake:
 
     def folder(self, name: str) -> Location:
         zone, table = _split(name)
-        return self._zone_folder(zone) / table
+        return self._zones[zone] / table
 
     def checkpoint(self, name: str) -> str:
         """The checkpoint location of the stream that writes a table; they belong together."""
         return str(self.folder(name) / "checkpoint")
 
     def create_zone(self, zone: str) -> None:
-        location = literal(str(self._zone_folder(zone)))
+        location = literal(str(self._zones[zone]))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{zone} LOCATION {location}")
 
     def create(self, specs: Sequence[TableSpec]) -> list[Table]:
@@ -70,11 +71,11 @@ class Lake:
             self.create_zone(zone)
         return [self.table(spec) for spec in specs]
 
-    def describe(self, name: str) -> tuple[list[str], list[str]]:
-        """A table's columns and its partition columns, as the catalog has them."""
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.catalog_name(name)} AS JSON").first()[0]
-        entry = json.loads(described)
-        return [field["name"] for field in entry["columns"]], entry.get("partition_columns", [])
+    def describe(self, name: str) -> tuple[StructType, list[str]]:
+        """A table's columns and the names of its partition columns, as the catalog has them."""
+        catalog_name = self.catalog_name(name)
+        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {catalog_name} AS JSON").first()[0])
+        return self.spark.table(catalog_name).schema, entry.get("partition_columns", [])
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table as its writer, creating it if absent. A stored definition is kept."""
@@ -125,7 +126,7 @@ class Lake:
         return [
             f"{zone}.{found.partition('/')[0]}"
             for zone in ZONES
-            for found in self._zone_folder(zone).find("*/definitions")
+            for found in self._zones[zone].find("*/definitions")
         ]
 
     def read(self, name: str) -> DataFrame:
@@ -163,9 +164,6 @@ class Lake:
             for view in attached:
                 self.spark.sql(f"DROP VIEW {view}")
 
-    def _zone_folder(self, zone: str) -> Location:
-        return Location(self.spark, self._root.replace("{zone}", zone))
-
     def _declared(self, spec: TableSpec) -> TableSpec:
         stored = TableSpec.stored(self.folder(spec.name))
         if stored is None:

@@ -17,9 +17,9 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._new_path = context._jvm.org.apache.hadoop.fs.Path
-        self._paths_of = context._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
-        self._sequence = context._jvm.scala.Predef.genericWrapArray
+        self._new_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(context._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._sequence = getattr(context._jvm, "scala.Predef").genericWrapArray
         self._files = self._new_path(path).getFileSystem(context._jsc.hadoopConfiguration())
         self._text = self._files.makeQualified(self._new_path(path)).toString()
 
@@ -64,8 +64,9 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Rename to a path that must not exist yet."""
-        self._files.mkdirs(target._path().getParent())
-        if target.exists() or not self._files.rename(self._path(), target._path()):
+        destination = target._path()
+        self._files.mkdirs(destination.getParent())
+        if self._files.exists(destination) or not self._files.rename(self._path(), destination):
             raise OSError(f"cannot move {self} to {target}; is a second writer at work?")
 
     @contextmanager

@@ -21,6 +21,7 @@ from millrace.functions.conversions import is_filled
 from millrace.functions.quoting import column, literal, quoted
 from millrace.operators.changes import CHANGE_TYPE, INSERT
 from millrace.operators.flatten import conform
+from millrace.operators.joins import is_small
 from millrace.tables.catalog import CatalogEntry, partition_values
 from millrace.tables.feed import ChangeFeed
 from millrace.tables.locations import Location
@@ -28,6 +29,16 @@ from millrace.tables.spec import ConstraintViolation, TableSpec
 
 PartitionValues = tuple[str | None, ...]
 
+_SMALL_WRITE_TASKS = 32
+
+
+def _by_partition(rows: DataFrame, layout: tuple[str, ...]) -> DataFrame:
+    """Bring each partition's rows together for few files, but split a large one among tasks."""
+    if is_small(rows):
+        # Creating the files is then the whole cost, and rebalancing would leave it to one task.
+        return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _SMALL_WRITE_TASKS), *layout)
+    return rows.hint("rebalance", *layout)
+
 
 class Table:
     """A table in a zone; get one from :meth:`millrace.tables.lake.Lake.table`."""
@@ -185,8 +196,7 @@ class Table:
     ) -> None:
         rows = self._fitted(rows, spec)
         if spec.partition_by and rebalance:
-            # Few files for small partitions, and a large partition is split among tasks.
-            rows = rows.hint("rebalance", *spec.partition_by)
+            rows = _by_partition(rows, spec.partition_by)
         self._save(rows, target, format=spec.storage_format, partitionBy=list(spec.partition_by))
 
     def _mark_emptied(self, partitions: Collection[PartitionValues] | None, root: Location) -> None:

@@ -19,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         4,
         {
             "spark.driver.memory": "3g",
+            # Tests run most code paths only a few times, so thorough compiling never pays.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "2",
             # Far from UTC and not a whole hour off, so that nothing can depend on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Marquesas",

@@ -125,6 +125,6 @@ def test_flattening_parses_once_and_refuses_names_that_collide(spark):
     rows = spark.range(1).select(F.format_string('{"a":{"b":"%s.5","c":{"d":"perhaps"}}}', "id").alias("data"))
     typed = conform(flatten_json(rows, "data", nested), flat_schema(nested).add("absent", "date"))
     assert_rows(typed, [(0.5, None, None)])
-    assert sum("from_json" in line for line in physical_plan(typed).splitlines()) == 1
+    assert physical_plan(typed).count("from_json") == 1
     with pytest.raises(ValueError, match="a_b_c"):
         flat_schema(StructType.fromDDL("a_b struct<c: int>, a struct<B_c: int>"))

@@ -51,7 +51,8 @@ def test_a_new_catalog_finds_rows_definition_and_dropped_partitions(spark, tmp_p
     expected = [(4, "a", MONDAY, None), (3, "c", None, None), (5, "c", None, "new")]
     assert_rows(found.read("raw.sale"), expected)
     assert_rows(found.table(spec).read(), expected)
-    assert found.describe("raw.sale") == (["id", "note", "client", "day"], ["client", "day"])
+    declared = StructType.fromDDL("id int, note string, client string not null, day date")
+    assert found.describe("raw.sale") == (declared, ["client", "day"])
     assert found.names() == ["raw.sale"]
 
 
