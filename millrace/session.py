@@ -27,6 +27,17 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LOCAL_DISK = {
+    # A local disk is listed faster in one thread than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+    # Without its native library Hadoop starts a process for every local file that it makes or
+    # renames. These settings spare it the checksum files and the renames.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,9 +52,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         {
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
-            # A local disk is listed faster in one thread than by a job.
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
             "spark.ui.showConsoleProgress": "false",
+            **_LOCAL_DISK,
             **(settings or {}),
         }
     )
