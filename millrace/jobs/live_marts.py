@@ -153,7 +153,7 @@ def keep_payments_with_clients(
     writes = document_writes(client_events, _JOINED_CLIENT)
     payments = row_ledger(lake, name, changes)
     clients = lake.keyed(f"{name}_clients", writes.schema, [ID])
-    joined_schema = _with_client(payments.table.read(before=0), clients.read(before=0)).drop(DELETED).schema
+    joined_schema = _with_client(payments.table.empty(), clients.empty()).drop(DELETED).schema
     mart = lake.keyed(name, joined_schema, REFINED_KEY)
 
     def side(batch: DataFrame, label: str) -> DataFrame:
@@ -166,16 +166,15 @@ def keep_payments_with_clients(
         )
         changed = states.groupBy(TENANT, "client").count().where(F.col("count") == 1)
         if changed.isEmpty():
-            return payments.table.read(before=0)
+            return payments.table.empty()
         return payments.table.look_up(changed, [TENANT]).where(leaves_row_live())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with held(batch):
-            payments.admit(side(batch, "payment"), batch_id)
+            due = payments.admit(side(batch, "payment"), batch_id).entered
             written = side(batch, "write")
             stored = clients.look_up(written, [ID], before=batch_id)
             clients.upsert(last_writes(written.unionByName(stored)), batch_id)
-        due = payments.entered(batch_id)
         if not mart.is_new(batch_id):
             due = due.unionByName(not_matching(of_changed_clients(batch_id), due, REFINED_KEY))
         mart.upsert(_with_client(due, clients.read()), batch_id)

@@ -18,7 +18,7 @@ from millrace.operators.events import event_copies, in_state
 from millrace.operators.joins import spread_join
 from millrace.operators.ordered import Running, Sequencing, number_block, with_running
 from millrace.schemas import AUTHORIZED, CARD, CUSTOMER, REFINED_KEY, TENANT
-from millrace.sources.files import no_rows
+from millrace.sources.literals import no_rows
 from millrace.streaming.incremental import (
     Revision,
     adjust_totals,

@@ -98,17 +98,11 @@ def client_hierarchy(client_events: DataFrame, refined: DataFrame) -> DataFrame:
     Only ``own_payments`` is known for a client in or below a cycle of parents.
     """
     documents = current_documents(client_events, CLIENTS.only("parent_id"))
-    payments = refined.groupBy(F.col(TENANT).alias("node")).agg(F.count_distinct("transaction_id").alias("own"))
+    payments = refined.groupBy(F.col(TENANT).alias("node")).agg(F.count_distinct("transaction_id").alias("payments"))
     clients = (
         documents.select(F.col(ID).alias("node"), F.col("parent_id").alias("parent"))
         .join(payments, "node", "left")
-        .select(
-            "node",
-            "parent",
-            F.zeroifnull("own").alias("own_payments"),
-            F.lit(1).cast("bigint").alias("tree_clients"),
-            F.zeroifnull("own").alias("tree_payments"),
-        )
+        .withColumns({"payments": F.zeroifnull("payments"), "clients": F.lit(1).cast("bigint")})
     )
-    rolled_up = climb_to_roots(clients, summed=["tree_clients", "tree_payments"])
+    rolled_up = climb_to_roots(clients, summed=["clients", "payments"]).drop("own_clients")
     return rolled_up.withColumnsRenamed({"node": "client_id", "root": "root_id"})

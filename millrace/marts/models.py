@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from statistics import fmean
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import FeatureHasher
@@ -122,6 +123,7 @@ def segment_customers(refined: DataFrame, segments: int = 4) -> DataFrame:
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*standardized)))
 
+    @inheritable_thread_target(refined.sparkSession)
     def fitted(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=50, tol=1e-2, predictionCol="segment").fit(points)
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, DataType, StringType, StructField, StructType
 
 from millrace.functions.conversions import from_text
 from millrace.functions.jsons import elements, parse_object
@@ -62,18 +62,24 @@ def flatten_json(rows: DataFrame, source: str, nested: StructType, separator: st
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and types.
 
-    Absent columns and values that don't convert are null.
+    Absent columns and nested fields are null, and so are values that don't convert.
     """
     offered = {field.name.lower(): field for field in rows.schema}
-    changed = {}
+    changed, reshaped = {}, False
     for field in schema:
         source = offered.get(field.name.lower())
         if source is None:
             changed[field.name] = F.lit(None).cast(field.dataType)
-        elif source.dataType.simpleString() != field.dataType.simpleString():
-            convert = from_text if source.dataType == StringType() else Column.try_cast
-            changed[field.name] = convert(column(source.name), field.dataType)
-    return rows.withColumns(changed).selectExpr(*map(quoted, schema.names))
+        elif source.dataType.simpleString() == field.dataType.simpleString():
+            continue
+        elif source.dataType == StringType():
+            changed[field.name] = from_text(column(source.name), field.dataType)
+        elif isinstance(source.dataType, AtomicType):
+            changed[field.name] = column(source.name).try_cast(field.dataType)
+        else:
+            reshaped = True
+    ordered = rows.withColumns(changed).selectExpr(*map(quoted, schema.names))
+    return ordered.to(schema.toNullable()) if reshaped else ordered
 
 
 def explode_elements(rows: DataFrame, array: Column, position: str, element: str) -> DataFrame:

@@ -6,6 +6,7 @@ Every pass is written to the shared folder, so plans stay short and lost executo
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,51 +18,54 @@ from millrace.session import materialize
 def climb_to_roots(nodes: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     """Follow each ``node``'s ``parent`` to its ``root``, and count the steps as ``depth``.
 
-    A node whose parent is null or no node is a root. Each of the ``summed`` columns becomes its
-    sum over the node and all its descendants. Nodes in or below a cycle get null in all of these.
-    Other columns stay as they are.
+    A node whose parent is null or no node is a root. Each ``summed`` column comes back as
+    ``own_<name>`` and, added up over the node and all its descendants, as ``tree_<name>``. Nodes
+    in or below a cycle have only their own values.
 
     After k passes a node points 2**k steps up and has summed the descendants nearer than that;
     the next pass doubles both. Once a pass brings no node to its root, only cycles are left.
     """
     nodes = materialize(nodes)
     known = nodes.select(F.col("node").alias("parent"), F.col("node").alias("up"))
-    carried = [name for name in nodes.columns if name not in ("node", "parent")]
-    is_root = F.col("up").isNull()
-    state = materialize(
-        spread_join(nodes, known, ["parent"], "left", spread_by=["node"]).select(
-            "node",
-            "up",
-            F.when(is_root, F.col("node")).alias("root"),
-            (~is_root).cast("bigint").alias("depth"),
-            *carried,
-        )
+    arrived = F.col("up").isNull()
+    start = spread_join(nodes, known, ["parent"], "left", spread_by=["node"]).select(
+        "node", "up", F.when(arrived, F.col("node")).alias("root"), (~arrived).cast("bigint").alias("depth"), *summed
     )
-    climbing = None
-    while (remaining := state.where(~is_root).count()) not in (0, climbing):
-        climbing, state = remaining, materialize(_doubled(state, summed))
+    # Each pass holds only the nodes that were still climbing after the pass before.
+    passes = [materialize(start)]
+    state, climbing = passes[0], None
+    while (remaining := passes[-1].where(~arrived).count()) not in (0, climbing):
+        passes.append(materialize(_doubled(passes[-1].where(~arrived), state, summed)))
+        state = reduce(DataFrame.unionByName, [earlier.where(arrived) for earlier in passes[:-1]], passes[-1])
+        climbing = remaining
+
     rooted = F.col("root").isNotNull()
-    settled = state.withColumns({name: F.when(rooted, F.col(name)) for name in ("depth", *summed)})
-    return settled.withColumn("depth", F.col("depth").cast("int")).drop("up")
+    traced = state.select("node", "root", F.when(rooted, F.col("depth")).cast("int").alias("depth"))
+    if not summed:
+        return traced
+    handed_up = [one.where(~arrived).select(F.col("up").alias("node"), *summed) for one in passes]
+    own = nodes.drop("parent").withColumn("_own", F.lit(True))
+    shares = reduce(DataFrame.union, handed_up).unionByName(own, allowMissingColumns=True)
+    sums = shares.groupBy("node").agg(
+        *(F.max(F.when(F.col("_own"), F.col(name))).alias(f"own_{name}") for name in summed),
+        *(F.sum(name).alias(f"tree_{name}") for name in summed),
+    )
+    unless_cyclic = {f"tree_{name}": F.when(rooted, F.col(f"tree_{name}")) for name in summed}
+    return traced.join(sums, "node").withColumns(unless_cyclic)
 
 
-def _doubled(state: DataFrame, summed: Sequence[str]) -> DataFrame:
-    """One pass: every node takes over the pointer of the node that it points at."""
-    climbing, arrived = state.where(F.col("up").isNotNull()), state.where(F.col("up").isNull())
+def _doubled(climbing: DataFrame, state: DataFrame, summed: Sequence[str]) -> DataFrame:
+    """One pass: every climbing node takes over the pointer of the node that it points at."""
     above = state.select(F.col("node").alias("up"), F.struct("up", "root", "depth").alias("above"))
-    taken_over = {
-        "up": F.col("above.up"),
-        "root": F.col("above.root"),
-        "depth": F.col("depth") + F.col("above.depth"),
-    }
-    moved = spread_join(climbing, above, ["up"], "inner", spread_by=["node"])
-    doubled = arrived.unionByName(moved.withColumns(taken_over).drop("above"))
+    moved = spread_join(climbing, above, ["up"], "inner", spread_by=["node"]).select(
+        "node", "above.up", "above.root", (F.col("depth") + F.col("above.depth")).alias("depth"), *summed
+    )
     if not summed:
-        return doubled
+        return moved
     sums = F.struct(*(F.sum(name).alias(name) for name in summed))
     from_below = climbing.groupBy(F.col("up").alias("node")).agg(sums.alias("below"))
-    grown = {name: F.col(name) + F.coalesce(f"below.{name}", F.lit(0)) for name in summed}
-    return doubled.join(from_below, "node", "left").withColumns(grown).drop("below")
+    grown = {name: F.col(name) + F.zeroifnull(f"below.{name}") for name in summed}
+    return moved.join(from_below, "node", "left").withColumns(grown).drop("below")
 
 
 def least_linked(links: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from millrace.operators.flatten import flat_schema, flatten_json
 from millrace.operators.ordered import exact_percentiles
 from millrace.schemas import REFINED_KEY, STATES
 from millrace.session import materialize
-from millrace.sources.files import literal_rows
+from millrace.sources.literals import literal_rows
 
 OLDEST_PLAUSIBLE_DAYS = 365
 

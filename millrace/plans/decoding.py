@@ -20,7 +20,7 @@ from millrace.operators.decode import (
 )
 from millrace.plans.topics import topic_log, topic_schemas
 from millrace.schemas import RAW_KEY
-from millrace.sources.files import literal_rows
+from millrace.sources.literals import literal_rows
 
 
 def _plus_line(so_far: Column, line: Column) -> Column:

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.tables.locations import Location
@@ -37,14 +34,3 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, **options:
         folder, _, name = str(location).rpartition("/")
         path = f"{folder}/{{{name}}}"
     return spark.readStream.schema(schema).options(**options).parquet(path)
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
-
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
-    """A few rows, such as a job's outcomes, as a table that needs no Python worker."""
-    structs = [F.struct(*map(F.lit, row)) for row in rows]
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs).cast(f"array<struct<{columns}>>")))

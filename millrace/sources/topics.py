@@ -150,7 +150,8 @@ def _inside(bounds: str, is_start: bool) -> Column:
     for topic, offsets in _parsed(bounds).items():
         unmentioned = (F.col("topic") != topic) | ~F.col("partition").isin(*offsets)
         entries = ", ".join(f"{number}, {at}L" for number, at in offsets.items())
+        own = F.when(F.col("topic") == topic, F.try_element_at(F.expr(f"map({entries})"), "partition"))
+        inside &= F.coalesce(compare(F.col("offset"), own), F.lit(True))
         # The loosest bound adds nothing to a partition's own, but only a constant reaches the scan.
-        for bound in (loosest(offsets.values()), F.try_element_at(F.expr(f"map({entries})"), "partition")):
-            inside &= unmentioned | compare(F.col("offset"), bound)
+        inside &= unmentioned | compare(F.col("offset"), loosest(offsets.values()))
     return inside

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,13 @@ from millrace.tables.keyed import DELETED, KeyedTable
 from millrace.tables.lake import Lake
 
 
+class Turnover(NamedTuple):
+    """The rows that a batch brought into a ledger, and the rows that they pushed out."""
+
+    entered: DataFrame
+    displaced: DataFrame
+
+
 @dataclass(frozen=True)
 class Ledger:
     """A table of the one row per key that counts: the greatest seen so far by ``order``."""
@@ -31,29 +39,29 @@ class Ledger:
     table: KeyedTable
     order: Sequence[Column]
 
-    def admit(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the batch's rows that beat the stored row of their key, or have a new key."""
-        key = self.table.spec.key
+    def admit(self, rows: DataFrame, batch_id: int) -> Turnover:
+        """Store the batch's rows that beat the stored row of their key, or have a new key.
+
+        This scans the ledger's key and order columns once. Most batches displace nothing, and
+        only the others read it a second time.
+        """
+        table, key = self.table, self.table.spec.key
         candidates = greatest_rows(rows, key, self.order)
-        if self.table.is_new(batch_id):
-            self.table.upsert(candidates, batch_id)
-            return
+        if table.is_new(batch_id):
+            table.upsert(candidates, batch_id)
+            return Turnover(table.written_by(batch_id).drop(DELETED), table.empty())
         rank = F.struct(*(part.alias(f"part{n}") for n, part in enumerate(self.order)))
+        same_key = F.struct(*key) == F.col("_key")
         with held(candidates):
             # Once the cache is filled the planner knows its size, and can broadcast its keys.
             candidates.count()
-            rivals = self.table.look_up(candidates, key, before=batch_id)
-            ranks = rivals.select(F.struct(*key).alias("_key"), rank.alias("_rank"))
-            beaten = (F.struct(*key) == F.col("_key")) & (rank <= F.col("_rank"))
-            self.table.upsert(candidates.join(ranks, beaten, "left_anti"), batch_id)
-
-    def entered(self, batch_id: int) -> DataFrame:
-        """The rows that an admitted batch brought in."""
-        return self.table.written_by(batch_id).drop(DELETED)
-
-    def displaced(self, batch_id: int) -> DataFrame:
-        """The rows that an admitted batch pushed out."""
-        return self.table.look_up(self.entered(batch_id), self.table.spec.key, before=batch_id)
+            rivals = table.look_up(candidates, key, before=batch_id)
+            with held(rivals.select(F.struct(*key).alias("_key"), rank.alias("_rank"))) as ranks:
+                table.upsert(candidates.join(ranks, same_key & (rank <= F.col("_rank")), "left_anti"), batch_id)
+                entered = table.written_by(batch_id).drop(DELETED)
+                if entered.join(ranks, same_key, "left_semi").isEmpty():
+                    return Turnover(entered, table.empty())
+        return Turnover(entered, table.look_up(entered, key, before=batch_id))
 
 
 @dataclass(frozen=True)
@@ -136,15 +144,14 @@ def keep_current(
 
     ``revise`` gives the upserts and deletes that one batch calls for.
     """
-    result = lake.keyed(name, compute(ledger.table.read(before=0)).schema, key)
+    result = lake.keyed(name, compute(ledger.table.empty()).schema, key)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        ledger.admit(batch, batch_id)
-        entered = ledger.entered(batch_id)
+        entered, displaced = ledger.admit(batch, batch_id)
         if result.is_new(batch_id):
             result.upsert(compute(entered), batch_id)
             return
-        with held(ledger.displaced(batch_id)) as displaced:
+        with held(displaced):
             displaced.count()
             revision = Revision(batch_id, ledger, result, compute, entered, displaced)
             result.upsert(revise(revision), batch_id)

@@ -5,6 +5,7 @@ A partition is named as its folder is, such as ``clientId=a/transaction_date=202
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
@@ -27,6 +28,11 @@ def partition_values(partition: str) -> tuple[str | None, ...]:
     return tuple(None if value == _NULL_FOLDER else unquote(value) for value in spelled)
 
 
+def describe(spark: SparkSession, name: str) -> dict:
+    """What the catalog knows about a table or view."""
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+
+
 def _statement_sized(clauses: list[str]) -> Iterator[list[str]]:
     for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
         yield clauses[start : start + _PARTITIONS_PER_STATEMENT]
@@ -40,8 +46,14 @@ class CatalogEntry:
         self.name = name
         self._partition_by = partition_by
 
+    def root(self) -> str | None:
+        """The table's location, or None if the catalog doesn't know the table."""
+        if not self._spark.catalog.tableExists(self.name):
+            return None
+        return describe(self._spark, self.name).get("location", "")
+
     def declare(self, spec: TableSpec, root: Location) -> None:
-        """Create the table if absent, or else add the columns that it lacks."""
+        """Create the table if absent, or else give it the columns and nested fields that it lacks."""
         expands = self._spark.conf.get("spark.sql.variable.substitute") == "true"
         if expands and any("${" in name for name in spec.schema.names):
             raise SchemaMismatch("a column with ${ in its name needs spark.sql.variable.substitute off")
@@ -49,17 +61,20 @@ class CatalogEntry:
             StructField(field.name, field.dataType, field.name not in spec.required)
             for field in spec.schema.toNullable()
         ]
-        if not self._spark.catalog.tableExists(self.name):
-            layout = ", ".join(map(quoted, spec.partition_by))
-            self._spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({StructType(fields).toDDL()}) "
-                f"USING {spec.storage_format} {f'PARTITIONED BY ({layout})' if layout else ''} "
-                f"LOCATION {literal(str(root))}"
-            )
-            return
-        known = set(self._spark.table(self.name).columns)
-        if added := [field for field in fields if field.name not in known]:
-            self._alter(f"ADD COLUMNS ({StructType(added).toDDL()})")
+        if self._spark.catalog.tableExists(self.name):
+            known = dict(self._spark.table(self.name).dtypes)
+            differing = [field for field in fields if known.get(field.name) != field.dataType.simpleString()]
+            if not any(field.name in known for field in differing):
+                if differing:
+                    self._alter(f"ADD COLUMNS ({StructType(differing).toDDL()})")
+                return
+            # No DDL widens a nested type. The table is external, so its files stay.
+            self._spark.sql(f"DROP TABLE {self.name}")
+        layout = f"PARTITIONED BY ({', '.join(map(quoted, spec.partition_by))})" if spec.partition_by else ""
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({StructType(fields).toDDL()}) "
+            f"USING {spec.storage_format} {layout} LOCATION {literal(str(root))}"
+        )
 
     def partitions(self) -> list[str]:
         return [row.partition for row in self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.times import instant, utc_moment
+from millrace.functions.times import instant
 from millrace.operators.changes import (
     CHANGE_FIELDS,
     CHANGE_TYPE,
@@ -29,11 +29,11 @@ from millrace.operators.changes import (
     retained_history,
 )
 from millrace.operators.flatten import conform
-from millrace.sources.files import no_rows
+from millrace.sources.literals import no_rows
+from millrace.sources.table_changes import LATEST, STARTING_TIMESTAMP, STARTING_VERSION, starting_options
 from millrace.tables.locations import Location
 from millrace.tables.spec import TableSpec
 
-LATEST = "latest"
 _BEFORE_ALL = -1
 
 
@@ -103,27 +103,26 @@ class ChangeFeed:
         the current version. The start is settled once and kept with the ``checkpoint`` of the
         query that will consume the stream, so a restart neither moves it nor repeats those rows.
         """
-        if starting_version is not None and starting_timestamp is not None:
-            raise ValueError("give a starting version or a starting timestamp, not both")
-        from_version = None if starting_version in (None, LATEST) else int(starting_version)
-        from_time = None if starting_timestamp is None else str(utc_moment(starting_timestamp))
+        options = starting_options(starting_version, starting_timestamp)
         # One query may follow several feeds, so each keeps its start under its table's name.
         notes = Location(self.spark, checkpoint) / "start" / ".".join(str(self._folder).split("/")[-3:])
 
         def settle() -> dict:
-            (backlog, after), latest = self._vacuumed(), self.latest_version()
-            if starting_version == LATEST:
-                backlog, after = None, latest
-            elif starting_version is None and starting_timestamp is None:
-                backlog, after = self._snapshot(latest, notes), latest
-            return {"backlog": backlog and str(backlog), "after": after, "version": from_version, "time": from_time}
+            version, latest = options.get(STARTING_VERSION), self.latest_version()
+            if not options:
+                return {"backlog": str(self._snapshot(latest, notes)), "after": latest}
+            if version == LATEST:
+                return {"after": latest}
+            kept, vacuumed = self._vacuumed()
+            since = {"version": version and int(version), "time": options.get(STARTING_TIMESTAMP)}
+            return {"backlog": kept and str(kept), "after": vacuumed, **since}
 
         start = (notes / "changes.json").remember(settle)
         reader = self.spark.readStream.schema(self.schema)
         stream = reader.parquet(f"{self._commits}/*").where(F.col(COMMIT_VERSION) > start["after"])
-        if start["backlog"]:
+        if start.get("backlog"):
             stream = reader.parquet(f"{start['backlog']}/part-*").unionByName(stream)
-        return changes_since(stream, start["version"], start["time"])
+        return changes_since(stream, start.get("version"), start.get("time"))
 
     def vacuum(self, cutoff: str | datetime) -> None:
         """Drop the changes before a cutoff that no longer describe a live row.

@@ -21,7 +21,7 @@ from millrace.functions.quoting import quoted
 from millrace.operators.changes import CHANGE_TYPE, INSERT, changes_between
 from millrace.operators.flatten import conform
 from millrace.operators.joins import matching, spread_join
-from millrace.sources.files import no_rows
+from millrace.sources.literals import no_rows
 from millrace.tables.feed import ChangeFeed
 from millrace.tables.locations import Location
 from millrace.tables.spec import TableSpec
@@ -57,7 +57,6 @@ class KeyedTable:
         self._rows = folder / "rows"
         self._flagged = StructType([*spec.schema.fields, StructField(DELETED, BooleanType())])
         self._view: str | None = None
-        self._register()
 
     @property
     def feed(self) -> ChangeFeed:
@@ -67,6 +66,10 @@ class KeyedTable:
         """Whether no batch before this one has written."""
         return not any(number < batch_id for number in self._rows.numbers())
 
+    def empty(self) -> DataFrame:
+        """No rows, with the table's columns."""
+        return no_rows(self.spark, self.spec.schema)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch.
 
@@ -74,7 +77,7 @@ class KeyedTable:
         """
         generation, batches = self._state(before)
         if generation is None:
-            return no_rows(self.spark, self.spec.schema)
+            return self.empty()
         base = self.spark.read.schema(self.spec.schema).parquet(str(self._rows / generation / "base"))
         if not batches:
             return base
@@ -127,7 +130,7 @@ class KeyedTable:
         if self.spec.change_feed:
             self.feed.publish(self.feed.stamp(self._changes_of(batch_id), batch_id), batch_id)
         self._fold_if_due()
-        self._register()
+        self.register()
 
     def fold(self) -> None:
         """Write the current rows as a new base. Followers see no change."""
@@ -136,7 +139,21 @@ class KeyedTable:
             with self.folder.draft() as draft:
                 self._save(self.read(), draft / "base")
                 draft.move_to(self._rows / batches[-1])
-            self._register()
+            self.register()
+
+    def register(self) -> None:
+        """Keep the view by which SQL reads the table pointed at the current folders."""
+        generation, batches = self._state(None)
+        if generation is None:
+            return
+        files = {
+            part: f"parquet.{quoted(str(self._rows / generation / part))}"
+            for part in ("base", "recent")
+        }
+        view = (self._current_rows_sql() if batches else "SELECT * FROM {base}").format(**files)
+        if view != self._view:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._catalog_name} AS {view}")
+            self._view = view
 
     def unused_folders(self) -> list[str]:
         """The generations that neither a reader nor a replay of the last batch needs."""
@@ -188,17 +205,3 @@ class KeyedTable:
             key=", ".join(key),
             same_key=" AND ".join(f"old.{name} <=> new.{name}" for name in key),
         )
-
-    def _register(self) -> None:
-        """Keep the view by which SQL reads the table pointed at the current folders."""
-        generation, batches = self._state(None)
-        if generation is None:
-            return
-        files = {
-            part: f"parquet.{quoted(str(self._rows / generation / part))}"
-            for part in ("base", "recent")
-        }
-        view = (self._current_rows_sql() if batches else "SELECT * FROM {base}").format(**files)
-        if view != self._view:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self._catalog_name} AS {view}")
-            self._view = view

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -12,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.quoting import literal, quoted
 from millrace.session import scratch_folder
+from millrace.tables.catalog import describe
 from millrace.tables.feed import ChangeFeed
 from millrace.tables.keyed import KeyedTable
 from millrace.tables.locations import Location
@@ -74,14 +74,14 @@ class Lake:
     def describe(self, name: str) -> tuple[StructType, list[str]]:
         """A table's columns and the names of its partition columns, as the catalog has them."""
         catalog_name = self.catalog_name(name)
-        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {catalog_name} AS JSON").first()[0])
-        return self.spark.table(catalog_name).schema, entry.get("partition_columns", [])
+        layout = describe(self.spark, catalog_name).get("partition_columns", [])
+        return self.spark.table(catalog_name).schema, layout
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table as its writer, creating it if absent. A stored definition is kept."""
         if spec.upserted:
             raise ValueError(f"{spec.name} is written by its own stream alone")
-        table = self._registered(self._declared(spec))
+        table = self._attached(self._declared(spec))
         table.finish_pending()
         return table
 
@@ -108,12 +108,12 @@ class Lake:
             upserted=True,
             sorted_by=sorted_by,
         )
-        return self._registered(self._declared(spec).accepting(schema, merge_schema=False))
+        return self._attached(self._declared(spec).accepting(schema, merge_schema=False))
 
     def open(self, name: str) -> Table | KeyedTable:
         """Open an existing table of either kind as its writer."""
         spec = self.spec(name)
-        return self._registered(spec) if spec.upserted else self.table(spec)
+        return self._attached(spec) if spec.upserted else self.table(spec)
 
     def spec(self, name: str) -> TableSpec:
         spec = TableSpec.stored(self.folder(name))
@@ -130,10 +130,10 @@ class Lake:
         ]
 
     def read(self, name: str) -> DataFrame:
-        """A table's current rows. This also registers a table that the catalog doesn't know."""
+        """A table's current rows."""
         spec, catalog_name = self.spec(name), self.catalog_name(name)
-        if not self.spark.catalog.tableExists(catalog_name):
-            return self._registered(spec).read()
+        if spec.upserted or not self.spark.catalog.tableExists(catalog_name):
+            return self._attached(spec).read()
         self.spark.catalog.refreshTable(catalog_name)
         return self.spark.table(catalog_name).selectExpr(*map(quoted, spec.schema.names))
 
@@ -151,7 +151,10 @@ class Lake:
         Attached names exist only while the statement is analyzed, and nothing is copied.
         """
         for name in self.names():
-            self.read(name)
+            if self.spark.catalog.tableExists(self.catalog_name(name)):
+                self.spark.catalog.refreshTable(self.catalog_name(name))
+            elif isinstance(table := self._attached(self.spec(name)), KeyedTable):
+                table.register()
         attached = []
         try:
             for name, path in (attach or {}).items():
@@ -172,7 +175,7 @@ class Lake:
             raise ValueError(f"{spec.name} already exists as another kind of table")
         return stored or spec
 
-    def _registered(self, spec: TableSpec) -> Table | KeyedTable:
+    def _attached(self, spec: TableSpec) -> Table | KeyedTable:
         self.create_zone(_split(spec.name)[0])
         kind = KeyedTable if spec.upserted else Table
         return kind(self.spark, spec, self.catalog_name(spec.name), self.folder(spec.name))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from millrace.tables.locations import Location
 
@@ -17,6 +17,26 @@ class ConstraintViolation(ValueError):
     """A write has a row without a value in a required column."""
 
 
+def _widened(stored: DataType, offered: DataType, path: str) -> DataType:
+    """The stored type with the fields, at any depth, that only the offered one has."""
+    match stored, offered:
+        case StructType(), StructType():
+            new = {field.name.lower(): field for field in offered.toNullable()}
+            fields = []
+            for field in stored:
+                kind = _widened(field.dataType, new.pop(field.name.lower(), field).dataType, f"{path}.{field.name}")
+                fields.append(StructField(field.name, kind, field.nullable, field.metadata))
+            return StructType([*fields, *new.values()])
+        case ArrayType(), ArrayType():
+            return ArrayType(_widened(stored.elementType, offered.elementType, path), stored.containsNull)
+        case MapType(), MapType() if stored.keyType == offered.keyType:
+            values = _widened(stored.valueType, offered.valueType, path)
+            return MapType(stored.keyType, values, stored.valueContainsNull)
+    if stored != offered:
+        raise SchemaMismatch(f"{path} is stored as {stored.simpleString()}, not as {offered.simpleString()}")
+    return stored
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The definition of a table.
@@ -51,19 +71,12 @@ class TableSpec:
             raise ValueError(f"{self.name} needs a key to tell its rows apart")
 
     def accepting(self, offered: StructType, merge_schema: bool = True) -> TableSpec:
-        """This definition with the offered columns that it lacks, if it may gain them."""
-        types = {field.name.lower(): field.dataType.simpleString() for field in self.schema}
-        added = []
-        for field in offered:
-            stored, given = types.get(field.name.lower()), field.dataType.simpleString()
-            if stored is None:
-                added.append(StructField(field.name, field.dataType))
-            elif stored != given:
-                raise SchemaMismatch(f"{self.name} stores {field.name} as {stored}, not as {given}")
-        if added and not merge_schema:
-            names = ", ".join(field.name for field in added)
-            raise SchemaMismatch(f"{self.name} has no column {names}, and schema evolution is off")
-        return replace(self, schema=StructType([*self.schema.fields, *added]))
+        """This definition with the offered columns and nested fields that it lacks, if it may gain them."""
+        widened = _widened(self.schema, offered, self.name)
+        if widened != self.schema and not merge_schema:
+            names = ", ".join(field.name for field in widened if field not in self.schema.fields)
+            raise SchemaMismatch(f"{self.name} lacks all or part of {names}, and schema evolution is off")
+        return replace(self, schema=widened)
 
     def store(self, folder: Location) -> None:
         """Keep the definition beside the data, so that a new catalog can find the table again."""

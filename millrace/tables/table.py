@@ -12,7 +12,8 @@ The folders of a table:
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +49,12 @@ class Table:
         self.spec = spec
         self.folder = folder
         self._entry = CatalogEntry(spark, catalog_name, spec.partition_by)
-        self._entry.declare(spec, self._generations()[-1])
-        if spec.partition_by:
-            self._entry.add_partitions(self._filled_partitions())
+        root = self._entry.root()
+        if root is not None and not root.startswith(f"{folder}/rows/"):
+            raise ValueError(f"the catalog's {catalog_name} is not the table in {folder}")
+        self._register(spec)
+        if root is not None:
+            self._repoint()
 
     @property
     def feed(self) -> ChangeFeed:
@@ -100,7 +104,7 @@ class Table:
         if self.has_taken(write_id):
             return
         spec = self.spec.accepting(rows.schema, merge_schema)
-        with self.folder.draft() as draft:
+        with self._draft() as draft:
             if spec.change_feed:
                 inserts = self._fitted(rows, spec).withColumn(CHANGE_TYPE, F.lit(INSERT))
                 rows = self._draft_changes(inserts, draft)
@@ -125,7 +129,7 @@ class Table:
         if self.has_taken(write_id):
             return
         spec = self.spec.accepting(rows.schema)
-        with self.folder.draft() as draft:
+        with self._draft() as draft:
             if spec.change_feed and changes is not None:
                 self._draft_changes(changes, draft)
             replaced = F.lit(True) if partitions is None else self.within(partitions)
@@ -141,11 +145,9 @@ class Table:
         for write_id in (self.folder / "pending").find():
             write = self.folder / "pending" / write_id
             if (write / "restated").exists():
-                number = max((self.folder / "rows").numbers(), default=0) + 1
-                (write / "repoint").make_folder()
-                (write / "restated").move_to(self.folder / "rows" / number)
-            if (write / "repoint").exists():
-                self._repoint_to_newest()
+                newest = max((self.folder / "rows").numbers(), default=0)
+                (write / "restated").move_to(self.folder / "rows" / (newest + 1))
+            self._repoint()
             self._move_in(write / "appended")
             for version in (write / "changes").numbers():
                 self.feed.adopt(write / "changes" / version, version)
@@ -176,9 +178,12 @@ class Table:
 
         return conform(rows, spec.schema).withColumns({n: checked(n) for n in spec.required})
 
-    def _save(self, rows: DataFrame, target: Location, **layout: object) -> None:
+    @contextmanager
+    def _draft(self) -> Iterator[Location]:
+        """A folder for a write in the making; a missing required value ends it with our own error."""
         try:
-            rows.write.save(str(target), **layout)
+            with self.folder.draft() as draft:
+                yield draft
         except Exception as error:
             for message in map(self._violation, self.spec.required):
                 if message in str(error):
@@ -188,7 +193,7 @@ class Table:
     def _draft_changes(self, changes: DataFrame, draft: Location) -> DataFrame:
         version = self.feed.next_version()
         stamped, target = self.feed.stamp(changes, version), draft / "changes" / version
-        self._save(stamped, target, format="parquet")
+        stamped.write.parquet(str(target))
         return self.spark.read.schema(stamped.schema).parquet(str(target))
 
     def _draft_rows(
@@ -197,7 +202,7 @@ class Table:
         rows = self._fitted(rows, spec)
         if spec.partition_by and rebalance:
             rows = _by_partition(rows, spec.partition_by)
-        self._save(rows, target, format=spec.storage_format, partitionBy=list(spec.partition_by))
+        rows.write.format(spec.storage_format).partitionBy(*spec.partition_by).save(str(target))
 
     def _mark_emptied(self, partitions: Collection[PartitionValues] | None, root: Location) -> None:
         if self.spec.partition_by:
@@ -213,7 +218,7 @@ class Table:
 
     def _commit(self, draft: Location, spec: TableSpec, write_id: str | None) -> None:
         if spec != self.spec:
-            self._entry.declare(spec, self._generations()[-1])
+            self._register(spec)
             spec.store(self.folder)
             self.spec = spec
         if not (self.folder / "rows").exists() and not (draft / "restated").exists():
@@ -237,21 +242,33 @@ class Table:
             files.setdefault(partition, []).append(name)
         return files
 
-    def _filled_partitions(self) -> dict[str, Location]:
+    def _homes(self, generations: list[Location]) -> tuple[dict[str, Location], set[str]]:
+        """Where the partitions that these generations mention now live, and which were dropped."""
         homes: dict[str, Location | None] = {}
-        for generation in self._generations():
+        for generation in generations:
             homes |= dict.fromkeys(self._partitions_in(generation))
             homes |= {name: generation / name for name in self._files_in(generation)}
-        return {name: home for name, home in homes.items() if home}
+        filled = {name: home for name, home in homes.items() if home}
+        return filled, homes.keys() - filled.keys()
+
+    def _register(self, spec: TableSpec) -> None:
+        generations = self._generations()
+        self._entry.declare(spec, generations[-1])
+        if spec.partition_by:
+            self._entry.add_partitions(self._homes(generations)[0])
 
-    def _repoint_to_newest(self) -> None:
-        newest = self._generations()[-1]
+    def _repoint(self) -> None:
+        """Bring the catalog to the newest generation; its table location says how far it got."""
+        rows, reached = self.folder / "rows", int(self._entry.root().rpartition("/")[2])
+        newer = [rows / number for number in rows.numbers() if number > reached]
+        if not newer:
+            return
         if self.spec.partition_by:
-            known, filled = set(self._entry.partitions()), set(self._files_in(newest))
-            self._entry.add_partitions({name: newest / name for name in filled - known})
-            self._entry.repoint_partitions({name: newest / name for name in filled & known})
-            self._entry.drop_partitions(set(self._partitions_in(newest)) - filled)
-        self._entry.repoint(newest)
+            (filled, dropped), known = self._homes(newer), set(self._entry.partitions())
+            self._entry.add_partitions({name: filled[name] for name in filled.keys() - known})
+            self._entry.repoint_partitions({name: filled[name] for name in filled.keys() & known})
+            self._entry.drop_partitions(dropped)
+        self._entry.repoint(newer[-1])
 
     def _move_in(self, appended: Location) -> None:
         files, generations = self._files_in(appended), self._generations()

@@ -97,7 +97,7 @@ def test_roots_depths_and_subtree_sums(spark, longest):
     sums = Counter(ancestor for node in parents for ancestor in line(node) * len(node))
     nodes = frame(spark, "node string, parent string, weight bigint", [(n, p, len(n)) for n, p in parents.items()])
     assert_rows(
-        climb_to_roots(nodes, ["weight"]),
+        climb_to_roots(nodes, ["weight"]).where("own_weight = length(node)").drop("own_weight"),
         [(n, line(n)[-1], len(line(n)) - 1, sums[n]) if line(n) else (n, None, None, None) for n in parents],
     )
 

@@ -71,7 +71,7 @@ def test_new_columns_are_refused_without_evolution_and_other_types_always(spark,
     table = lake.table(spec)
     with pytest.raises(SchemaMismatch, match="note"):
         table.append(frame(spark, "client string, note string", [("a", "x")]), merge_schema=False)
-    with pytest.raises(SchemaMismatch, match="stores id as int"):
+    with pytest.raises(SchemaMismatch, match="id is stored as int"):
         table.append(frame(spark, "client string, id string", [("a", "x")]))
     table.append(frame(spark, "CLIENT string", [("a",)]), merge_schema=False)
     assert_rows(lake.read("raw.sale"), [(None, "a", None)])
@@ -167,3 +167,34 @@ def test_attached_paths_leave_nothing_in_the_catalog(spark, lake, sales, tmp_pat
     answer = lake.sql(f"SELECT id FROM {lake.prefix}raw.export", {"raw.export": str(tmp_path / "export")})
     assert not spark.catalog.tableExists(lake.catalog_name("raw.export"))
     assert_rows(answer, [(1,)])
+
+
+def test_nested_fields_evolve_like_columns(spark, lake):
+    old, new = (f"client string, lines array<struct<{fields}>>" for fields in ("sku string", "tax int, sku string"))
+    table = lake.table(TableSpec("raw.receipt", StructType.fromDDL(old), ("client",), ("client",), change_feed=True))
+    table.append(frame(spark, old, [("a", [("first",)])]))
+    with pytest.raises(SchemaMismatch, match="lines"):
+        table.append(frame(spark, new, [("b", [(7, "refused")])]), merge_schema=False)
+    table.append(frame(spark, new, [("b", [(7, "second")])]))
+    table.append(frame(spark, old, [("a", [("third",)])]), merge_schema=False)
+    for rows in (lake.read("raw.receipt"), lake.feed("raw.receipt").read()):
+        assert_rows(rows.selectExpr("inline(lines)"), [("first", None), ("second", 7), ("third", None)])
+
+
+def test_a_catalog_that_missed_a_restatement_catches_up_on_opening(spark, tmp_path, lake, spec, sales):
+    lake.table(spec).append(sales((1, "a", MONDAY), (2, "b", MONDAY)))
+    lake_at(spark, tmp_path).table(spec).restate(sales((3, "a", MONDAY), (4, "c", None)))
+    assert_rows(lake.table(spec).read(), [(3, "a", MONDAY), (4, "c", None)])
+
+
+def test_a_table_of_the_same_name_elsewhere_is_not_taken_over(spark, tmp_path, lake, spec):
+    lake.table(spec)
+    with pytest.raises(ValueError, match="is not the table in"):
+        Lake(spark, str(tmp_path / "another lake"), lake.prefix).table(spec)
+
+
+def test_a_lake_can_lie_in_a_folder_with_spaces(spark, tmp_path, spec, sales):
+    lake = lake_at(spark, tmp_path / "odd 100% é")
+    for number in range(2):
+        lake.table(spec).append(sales((number, "a", MONDAY)))
+    assert lake.read("raw.sale").count() == lake.feed("raw.sale").read().count() == 2
