@@ -5,21 +5,22 @@ from __future__ import annotations
 import json
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.jobs import ingest, live_marts, monitors, refine, upkeep
+from millrace.jobs import ingest, refine, upkeep
 from millrace.jobs.archive import archive_messages
+from millrace.jobs.capture import capture_snapshots
+from millrace.jobs.downstream import LIVE_TABLES, REBUILT_TABLES, Inputs, rebuild_table, start_live_table
 from millrace.jobs.replicate import replicate
-from millrace.operators.changes import CHANGE_COLUMNS, is_insert
 from millrace.operators.decode import MODES, PERMISSIVE
-from millrace.schemas import CARDS, CLIENTS, PLATFORM_TABLES, RAW_CDC_CLIENT, REFINED_TRANSACTION, TENANT
+from millrace.schemas import CARDS, CLIENTS, PLATFORM_TABLES, RAW_CDC_CLIENT, TENANT
 from millrace.session import STATE_ON_DISK, build_session, materialize
 from millrace.sources.registry import SchemaRegistry
 from millrace.sources.topics import EARLIEST, LATEST, Broker, StoredLog, TopicSource
 from millrace.streaming.sinks import AVAILABLE_NOW, DEFAULT_TRIGGER, await_all
+from millrace.tables.compaction import TARGET_FILE_BYTES, compact
 from millrace.tables.keyed import KeyedTable
 from millrace.tables.lake import Lake
 
@@ -30,29 +31,6 @@ _REFINERS = {
 }
 _COLLECTIONS = {"client": CLIENTS, "payment_source": CARDS}
 
-# The tables that follow the refined payments: all their changes, or only the inserted rows.
-_FROM_CHANGES = {
-    "curated.daily_total": live_marts.keep_daily_totals,
-    "curated.merchant_extreme": live_marts.keep_merchant_extremes,
-    "curated.payment_client": live_marts.keep_payments_with_clients,
-}
-_FROM_INSERTS = {
-    "refined.event": refine.keep_first_copies,
-    "refined.late_event": monitors.route_late_events,
-    "curated.daily_event": live_marts.keep_daily_events,
-    "curated.payment": live_marts.keep_payment_states,
-    "curated.merchant": live_marts.keep_merchants,
-    "curated.card_total": monitors.keep_card_totals,
-    "curated.scoreboard": monitors.keep_scoreboard,
-    "curated.hourly_volume": monitors.keep_hourly_volume,
-    "curated.velocity_alert": monitors.keep_velocity_alerts,
-    "curated.limit_alert": monitors.keep_limit_alerts,
-    "curated.clearing": monitors.keep_clearings,
-    "curated.session": monitors.keep_sessions,
-    "curated.active_customer": monitors.keep_active_customers,
-    "curated.heavy_store": monitors.keep_heavy_stores,
-}
-
 
 def _source(lake: Lake, args: Namespace) -> TopicSource:
     if args.broker:
@@ -113,20 +91,20 @@ def _replicate(lake: Lake, args: Namespace) -> list[StreamingQuery]:
 
 def _maintain(lake: Lake, args: Namespace) -> list[StreamingQuery]:
     """Keep tables current that follow the refined payments."""
+    inputs = Inputs(lake, args.client_changes, args.card_exports)
+    return [start_live_table(inputs, name, args.trigger) for name in args.tables]
+
+
+def _rebuild(lake: Lake, args: Namespace) -> None:
+    """Compute report tables anew from the whole of their inputs."""
+    inputs = Inputs(lake, args.client_changes, args.card_exports, args.receipts)
+    for name in args.tables:
+        rebuild_table(inputs, name)
 
-    def start(name: str) -> StreamingQuery:
-        changes = lake.follow(REFINED_TRANSACTION.name, name)
-        inputs: list = [changes if name in _FROM_CHANGES else changes.where(is_insert()).drop(*CHANGE_COLUMNS)]
-        job = (_FROM_CHANGES | _FROM_INSERTS)[name]
-        if job is live_marts.keep_payments_with_clients:
-            inputs.append(lake.follow(args.client_changes, name))
-        if job is monitors.keep_limit_alerts:
-            if not args.card_exports:
-                raise ValueError(f"{name} needs --card_exports")
-            inputs.append(partial(lake.spark.read.parquet, args.card_exports))
-        return job(lake, *inputs, name=name, trigger=args.trigger)
 
-    return [start(name) for name in args.tables]
+def _capture(lake: Lake, args: Namespace) -> None:
+    """Turn a source's dated full exports into a table with a change feed."""
+    capture_snapshots(lake, args.table, lake.spark.read.parquet(args.exports), args.key, args.date_column)
 
 
 def _compact(lake: Lake, args: Namespace) -> None:
@@ -136,7 +114,7 @@ def _compact(lake: Lake, args: Namespace) -> None:
         if isinstance(table, KeyedTable):
             table.fold()
         else:
-            upkeep.compact(table, args.target_mib * 1024 * 1024)
+            compact(table, args.target_mib * 1024 * 1024)
 
 
 def _vacuum(lake: Lake, args: Namespace) -> None:
@@ -178,7 +156,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    streamed, sourced, named, landed, topic, clients = (ArgumentParser(add_help=False) for _ in range(6))
+    streamed, sourced, named, landed, topic, clients, cards = (ArgumentParser(add_help=False) for _ in range(7))
     streamed.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"an interval, or {AVAILABLE_NOW}")
     origin = sourced.add_mutually_exclusive_group(required=True)
     origin.add_argument("--broker", help="Kafka bootstrap servers")
@@ -192,6 +170,7 @@ def _parser() -> ArgumentParser:
     topic.add_argument("--data_type", required=True, choices=ingest.DATA_TYPES)
     topic.add_argument("--topic_name", required=True)
     clients.add_argument("--client_changes", default=RAW_CDC_CLIENT.name, help="the clients' raw table")
+    cards.add_argument("--card_exports", help="the card register's exports as Parquet")
 
     command("create-tables", _create_tables)
     command("ingest", _ingest, topic, sourced, named, landed, streamed)
@@ -209,12 +188,19 @@ def _parser() -> ArgumentParser:
     options.add_argument("--how", choices=_REFINERS, default="append")
     options = command("replicate", _replicate, named, streamed)
     options.add_argument("collection", choices=_COLLECTIONS)
-    options = command("maintain", _maintain, clients, streamed)
-    options.add_argument("tables", nargs="+", choices=_FROM_CHANGES | _FROM_INSERTS)
-    options.add_argument("--card_exports", help="the card register's exports as Parquet")
+    options = command("maintain", _maintain, clients, cards, streamed)
+    options.add_argument("tables", nargs="+", choices=LIVE_TABLES, metavar="table", help="%(choices)s")
+    options = command("rebuild", _rebuild, clients, cards)
+    options.add_argument("tables", nargs="+", choices=REBUILT_TABLES, metavar="table", help="%(choices)s")
+    options.add_argument("--receipts", help="raw receipts with JSON data, as Parquet")
+    options = command("capture", _capture)
+    options.add_argument("table")
+    options.add_argument("--exports", required=True, help="all exports so far, as Parquet")
+    options.add_argument("--key", required=True, nargs="+")
+    options.add_argument("--date_column", default="snapshot_date")
     options = command("compact", _compact)
     options.add_argument("tables", nargs="*", help="all by default")
-    options.add_argument("--target_mib", type=int, default=upkeep.TARGET_FILE_BYTES >> 20)
+    options.add_argument("--target_mib", type=int, default=TARGET_FILE_BYTES >> 20)
     options = command("vacuum", _vacuum)
     options.add_argument("tables", nargs="*", help="all by default")
     options.add_argument("--retention_hours", type=float, default=upkeep.RETENTION_HOURS)

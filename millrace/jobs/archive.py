@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.topic_audits import offset_progress
 from millrace.sources.topics import EARLIEST, TopicSource
-from millrace.streaming.sinks import DEFAULT_TRIGGER, start_batches, write_ids
+from millrace.streaming.sinks import DEFAULT_TRIGGER, start_writes
+from millrace.tables.compaction import compact_if_due
 from millrace.tables.lake import Lake
 from millrace.tables.spec import TableSpec
 
@@ -40,15 +41,16 @@ def archive_messages(
     messages = source.follow(topic, checkpoint, starting_offsets)
     archive = lake.table(TableSpec(name, _of_batch(messages, 0).schema))
     progress = lake.table(TableSpec(f"{name}_progress", _of_batch(offset_progress(messages), 0).schema))
-    write_id = write_ids(lake.spark, checkpoint)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        archive.append(_of_batch(batch, batch_id), write_id(batch_id))
-        progress.append(_of_batch(offset_progress(batch), batch_id), write_id(batch_id))
+    def store(batch: DataFrame, batch_id: int, write_id: str) -> None:
+        archive.append(_of_batch(batch, batch_id), write_id)
+        progress.append(_of_batch(offset_progress(batch), batch_id), write_id)
+        for table in (archive, progress):
+            compact_if_due(table, batch_id)
         if after_batch:
             after_batch(batch_id)
 
-    return start_batches(messages, store, checkpoint, trigger)
+    return start_writes(messages, store, checkpoint, trigger)
 
 
 def archive_progress(lake: Lake, name: str = ARCHIVE) -> DataFrame:

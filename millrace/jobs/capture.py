@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.operators.changes import changes_of_snapshots
-from millrace.tables.feed import ChangeFeed
+from millrace.tables.lake import Lake
+from millrace.tables.spec import TableSpec
+from millrace.tables.table import Table
 
 
-def capture_snapshots(feed: ChangeFeed, snapshots: DataFrame, date_column: str) -> None:
-    """Publish what each export changed against the one before; exports seen earlier add nothing.
+def capture_snapshots(
+    lake: Lake, name: str, snapshots: DataFrame, key: Sequence[str], date_column: str = "snapshot_date"
+) -> Table:
+    """Keep a table of the latest export whose feed tells what each export changed.
 
     ``snapshots`` holds all exports so far, since an export's version is its place among them.
+    Those captured earlier add nothing.
     """
-    feed.publish(changes_of_snapshots(snapshots, feed.key, date_column, feed.latest_version()))
+    table = lake.table(TableSpec(name, snapshots.drop(date_column).schema, tuple(key), change_feed=True))
+    latest = snapshots.agg(F.max(date_column)).first()[0]
+    table.restate(snapshots.where(F.col(date_column) == latest).drop(date_column).distinct())
+    table.feed.publish(changes_of_snapshots(snapshots, key, date_column, table.feed.latest_version()))
+    return table

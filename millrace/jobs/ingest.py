@@ -29,7 +29,8 @@ from millrace.schemas import COORDINATES, MESSAGE, RAW_CDC_CLIENT, RAW_KEY, RAW_
 from millrace.session import materialize
 from millrace.sources.registry import SchemaRegistry
 from millrace.sources.topics import EARLIEST, TopicSource
-from millrace.streaming.sinks import DEFAULT_TRIGGER, held, start_batches, write_ids
+from millrace.streaming.sinks import DEFAULT_TRIGGER, held, start_writes
+from millrace.tables.compaction import COMPACT_EVERY_BATCHES, compact_if_due
 from millrace.tables.lake import Lake
 from millrace.tables.spec import TableSpec
 from millrace.tables.table import Table
@@ -50,10 +51,12 @@ class IngestSettings:
     """How topics are landed.
 
     Attributes:
+        trigger: The interval between batches, or ``available-now``.
         starting_offsets: Where a stream without a checkpoint begins.
         mode: ``PERMISSIVE`` quarantines a corrupt event; ``FAILFAST`` stops the job.
         merge_schema: Whether a raw table gains the columns of a newer event schema.
         cdc_prefix: Put before the table names of change topics.
+        compact_every: After how many batches a stream merges its small files; 0 for never.
     """
 
     trigger: str = DEFAULT_TRIGGER
@@ -61,6 +64,7 @@ class IngestSettings:
     mode: str = PERMISSIVE
     merge_schema: bool = True
     cdc_prefix: str = "cdc_"
+    compact_every: int = COMPACT_EVERY_BATCHES
 
 
 def _not_stored(rows: DataFrame, table: Table) -> DataFrame:
@@ -92,13 +96,12 @@ class Landing(ABC):
         """Stream the topic into its table, each message exactly once."""
         checkpoint = self.lake.checkpoint(self.table.spec.name)
         messages = source.follow(self.topic, checkpoint, self.settings.starting_offsets)
-        write_id = write_ids(self.lake.spark, checkpoint)
-        return start_batches(
-            messages,
-            lambda batch, batch_id: self.land(batch, write_id(batch_id)),
-            checkpoint,
-            self.settings.trigger,
-        )
+
+        def store(batch: DataFrame, batch_id: int, write_id: str) -> None:
+            self.land(batch, write_id)
+            compact_if_due(self.table, batch_id, self.settings.compact_every)
+
+        return start_writes(messages, store, checkpoint, self.settings.trigger)
 
 
 class ChangeLanding(Landing):

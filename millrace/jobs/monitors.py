@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.times import HOUR, MICROS, micros_between, slot_number, utc_date
+from millrace.functions.times import HOUR, slot_number, utc_date
 from millrace.marts import cards, customers, payments, sketches, spending
+from millrace.operators import lateness
 from millrace.operators.events import event_copies, in_state
-from millrace.operators.joins import spread_join
-from millrace.operators.ordered import Running, Sequencing, number_block, with_running
 from millrace.schemas import AUTHORIZED, CARD, CUSTOMER, REFINED_KEY, TENANT
 from millrace.sources.literals import no_rows
 from millrace.streaming.incremental import (
@@ -33,7 +32,7 @@ from millrace.streaming.sinks import (
     UPDATE,
     held,
     start_batches,
-    write_ids,
+    start_writes,
     write_stream,
 )
 from millrace.tables.lake import Lake
@@ -165,45 +164,19 @@ def route_late_events(
 ) -> StreamingQuery:
     """Append to a side table the rows whose time lies too far behind their partition's progress.
 
-    Progress is the greatest event time at a lower offset, leaving out times that lie after their
-    own message was sent. As in any log, a batch must not hold new offsets below those of an
-    earlier batch: such rows are taken for repeats.
+    Batches must come in the order of the log: a row at or below an offset that an earlier batch
+    reached in its partition is taken for a repeat.
     """
-    partition, offset = REFINED_KEY
-    time, high_water = F.col("transaction_time"), F.col("high_water")
-    credible = F.when(time <= F.col("_kafka_timestamp"), time)
-    arrivals = refined.select(*REFINED_KEY, TENANT, time, credible.alias("credible"))
-
-    def late(rows: DataFrame) -> DataFrame:
-        behind = micros_between(time, high_water)
-        in_log_order = Sequencing([partition], [offset], number_block(offset))
-        return (
-            with_running(rows, in_log_order, earlier=Running(F.max, F.col("credible"), False))
-            .withColumn("high_water", F.greatest(high_water, "earlier"))
-            .where(behind > allowed_seconds * MICROS)
-            .select(*REFINED_KEY, TENANT, time, high_water, (behind / MICROS).alias("seconds_behind"))
-        )
-
-    marks = arrivals.select(partition, F.col(offset).alias("last_offset"), time.alias("high_water"))
-    progress = lake.keyed(f"{name}_progress", marks.schema, [partition])
-
-    def unseen(batch: DataFrame, batch_id: int) -> DataFrame:
-        marked = spread_join(batch, progress.read(before=batch_id), [partition], "left", [offset])
-        return marked.where(F.coalesce(F.col(offset) > F.col("last_offset"), F.lit(True))).distinct()
-
-    table = lake.table(TableSpec(name, late(unseen(no_rows(lake.spark, arrivals.schema), 0)).schema))
-    write_id = write_ids(lake.spark, lake.checkpoint(name))
+    progress = lake.keyed(f"{name}_progress", lateness.PROGRESS, [lateness.PARTITION])
+    nothing = lateness.beyond(no_rows(lake.spark, refined.schema), progress.empty())
+    table = lake.table(TableSpec(name, lateness.late_rows(nothing, allowed_seconds).schema))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with held(unseen(batch, batch_id)) as rows:
-            table.append(late(rows), write_id(batch_id))
-            reached = rows.groupBy(partition).agg(
-                F.max(offset).alias("last_offset"),
-                F.max(F.greatest(high_water, "credible")).alias("high_water"),
-            )
-            progress.upsert(reached, batch_id)
+    def store(batch: DataFrame, batch_id: int, write_id: str) -> None:
+        with held(lateness.beyond(batch, progress.read(before=batch_id))) as unseen:
+            table.append(lateness.late_rows(unseen, allowed_seconds), write_id)
+            progress.upsert(lateness.progress_after(unseen), batch_id)
 
-    return start_batches(arrivals, apply, lake.checkpoint(name), trigger)
+    return start_writes(refined.select(*lateness.COLUMNS), store, lake.checkpoint(name), trigger)
 
 
 def keep_active_customers(

@@ -1,4 +1,4 @@
-"""Table upkeep: merging rows, compacting files, trimming history and purging clients.
+"""Table upkeep: merging rows, trimming history and purging clients.
 
 These jobs write to their tables, so the tables' streams must be stopped meanwhile. None deletes a
 file: ``unused_folders`` of a table or feed lists what storage cleanup may remove afterwards.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import from_epoch_micros
@@ -16,11 +16,9 @@ from millrace.operators.changes import CHANGE_TYPE, COMMIT_TIME, DELETE, changes
 from millrace.operators.documents import EXISTS, ID, document_writes, last_writes
 from millrace.operators.flatten import conform
 from millrace.operators.joins import matching, not_matching, spread_join
-from millrace.session import materialize
 from millrace.tables.feed import ChangeFeed
 from millrace.tables.table import Table
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
 RETENTION_HOURS = 168
 
 
@@ -40,43 +38,6 @@ def merge_rows(
     table.restate(not_matching(stored, leaving, key).union(arriving), partitions, changes, write_id)
 
 
-def file_counts(table: Table) -> DataFrame:
-    """The number of data ``files`` of each partition."""
-    return table.files().groupBy(*table.spec.partition_by).agg(F.count("*").alias("files"))
-
-
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Merge small files toward the target size; returns the number of partitions rewritten.
-
-    A partition is rewritten once that would at least halve its files. Its files are packed into
-    bins of the target size and each bin goes to one task, so a large partition is shared out.
-    Rows don't change, so followers see nothing, and readers switch partition by partition.
-    """
-    layout = table.spec.partition_by
-    partition = Window.partitionBy(*layout)
-    earlier = partition.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    bins = materialize(
-        table.files()
-        .withColumns(
-            {
-                "_bin": F.floor(F.zeroifnull(F.sum("_bytes").over(earlier)) / target_bytes),
-                "_files": F.count("*").over(partition),
-                "_needed": F.ceil(F.sum("_bytes").over(partition) / target_bytes),
-            }
-        )
-        .where(F.col("_files") >= 2 * F.col("_needed"))
-        # One row per file: the listing that Spark holds anyway in order to plan a scan.
-        .withColumn("_task", F.dense_rank().over(Window.orderBy(*layout, "_bin")))
-    )
-    partitions = table.partitions_of(bins)
-    if partitions:
-        tasks = bins.agg(F.max("_task")).first()[0]
-        rows = table.read(partitions, with_files=True).join(bins.select("_file", "_task"), "_file")
-        packed = rows.repartitionById(tasks, "_task").drop("_file", "_bytes", "_task")
-        table.restate(packed, partitions, rebalance=False)
-    return len(partitions)
-
-
 def vacuum(feed: ChangeFeed, retention_hours: float = RETENTION_HOURS) -> datetime | None:
     """Drop superseded and deleted row versions older than the retention; returns the cutoff.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import MINUTE, slot_number
-from millrace.operators.documents import ID, current_documents, document_states
+from millrace.operators.documents import ID, current_documents, document_states, document_versions
 from millrace.operators.graphs import climb_to_roots
 from millrace.operators.ordered import Running, Sequencing, validity_periods, with_running
 from millrace.schemas import CLIENTS, MERCHANT, REFINED_KEY, TENANT
@@ -57,6 +57,12 @@ def store_versions(refined: DataFrame) -> DataFrame:
     return validity_periods(materialize(turns), by_time, "modified").drop("ended_by_delete")
 
 
+def client_versions(client_events: DataFrame) -> DataFrame:
+    """One validity period per version of each client's name, tier, status and city."""
+    versions = document_versions(client_events, CLIENTS.only("name", "tier", "status", "city"))
+    return versions.withColumnRenamed(ID, CLIENTS.id_column)
+
+
 def payments_with_client_then(refined: DataFrame, client_events: DataFrame) -> DataFrame:
     """Each distinct payment row with the tier and status that its client had at its event time.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.jobs.replicate import replicate
 from millrace.marts import dimensions
 from millrace.operators import document_audits
-from millrace.operators.documents import ID, document_versions
+from millrace.operators.documents import ID
 from millrace.plans.fragments import (
     CLIENT_STATES,
     CURRENT_CLIENTS,
@@ -46,8 +46,7 @@ FROM {CURRENT_CLIENTS}
 
 def cdc_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A refined table with one validity period per version of each client."""
-    tracked = CLIENTS.only("name", "tier", "status", "city")
-    versions = _by_client(document_versions(_client_events(spark, data_dir), tracked))
+    versions = dimensions.client_versions(_client_events(spark, data_dir))
     return Lake.scratch(spark).save("refined.client_history", versions).read()
 
 

@@ -47,10 +47,8 @@ FROM refined_transaction_feed WHERE _commit_timestamp >= TIMESTAMPTZ '2024-04-12
 def changes_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed of the card register, worked out from its full exports."""
     exports = read_table(spark, data_dir, "payment_source_snapshots")
-    cards = exports.drop("snapshot_date")
-    feed = ChangeFeed(spark, scratch_folder(spark, "card-changes"), cards.schema, ["externalId"])
-    capture_snapshots(feed, exports, "snapshot_date")
-    return feed.read().select("externalId", *_COMMIT, *cards.drop("externalId").columns)
+    table = capture_snapshots(Lake.scratch(spark), "raw.card", exports, ["externalId"])
+    return table.feed.read().select("externalId", *_COMMIT, *exports.drop("snapshot_date", "externalId").columns)
 
 
 CAPTURED_CHANGES_SQL = """

@@ -6,9 +6,10 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millrace.tables.compaction import COMPACT_EVERY_BATCHES, compact_if_due
 from millrace.tables.keyed import DELETED
 from millrace.tables.lake import Lake
 from millrace.tables.locations import Location
@@ -51,10 +52,23 @@ def await_all(streams: Iterable[StreamingQuery]) -> None:
             stream.stop()
 
 
-def write_ids(spark: SparkSession, checkpoint: str) -> Callable[[int], str]:
-    """Names for a stream's batches that no other stream uses and that survive restarts."""
-    writer = (Location(spark, checkpoint) / "start" / "writer.json").remember(lambda: uuid.uuid4().hex)
-    return lambda batch_id: f"{writer}-{batch_id}"
+def start_writes(
+    stream: DataFrame,
+    store: Callable[[DataFrame, int, str], None],
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    output_mode: str = APPEND,
+) -> StreamingQuery:
+    """Call ``store`` with each batch, its id and a write id, by which a table recognizes a replay.
+
+    Write ids are the same after a restart and differ between checkpoints.
+    """
+    writer = (Location(stream.sparkSession, checkpoint) / "start" / "writer.json").remember(lambda: uuid.uuid4().hex)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id, f"{writer}-{batch_id}")
+
+    return start_batches(stream, handle, checkpoint, trigger, output_mode)
 
 
 @contextmanager
@@ -78,6 +92,7 @@ def write_stream(
     trigger: str = DEFAULT_TRIGGER,
     key: Sequence[str] = (),
     change_feed: bool = False,
+    compact_every: int = COMPACT_EVERY_BATCHES,
 ) -> StreamingQuery:
     """Write a stream to a named table, which is created if absent.
 
@@ -90,6 +105,7 @@ def write_stream(
             stream has a true ``_deleted`` column.
         merge_schema: Whether an append may bring columns that the table lacks.
         change_feed: Whether a new table publishes its appended or updated rows.
+        compact_every: After how many appended batches small files are merged; 0 for never.
     """
     checkpoint = checkpoint or lake.checkpoint(table_name)
     if storage_format not in FILE_FORMATS:
@@ -104,22 +120,21 @@ def write_stream(
         return start_batches(stream, keyed.upsert, checkpoint, trigger, UPDATE)
     if output_mode not in (APPEND, COMPLETE):
         raise ValueError(f"unknown output mode {output_mode!r}")
+    if output_mode == COMPLETE and change_feed:
+        raise ValueError("output mode complete publishes no changes")
 
-    table = lake.table(
-        TableSpec(
-            table_name, stream.schema, tuple(key), change_feed=change_feed, storage_format=storage_format
-        )
-    )
+    spec = TableSpec(table_name, stream.schema, tuple(key), change_feed=change_feed, storage_format=storage_format)
+    table = lake.table(spec)
     table.spec.accepting(stream.schema, merge_schema)
-    write_id = write_ids(lake.spark, checkpoint)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if table.has_taken(write_id(batch_id)):
+    def store(batch: DataFrame, batch_id: int, write_id: str) -> None:
+        if table.has_taken(write_id):
             # A stateful stream saves its state only if the replayed batch is computed.
             batch.write.format("noop").mode(APPEND).save()
         elif output_mode == APPEND:
-            table.append(batch, write_id(batch_id), merge_schema)
+            table.append(batch, write_id, merge_schema)
+            compact_if_due(table, batch_id, compact_every)
         else:
-            table.restate(batch, write_id=write_id(batch_id))
+            table.restate(batch, write_id=write_id)
 
-    return start_batches(stream, store, checkpoint, trigger, output_mode)
+    return start_writes(stream, store, checkpoint, trigger, output_mode)

@@ -155,13 +155,19 @@ class Table:
             write.move_to(self.folder / "receipts" / write_id)
 
     def unused_folders(self) -> list[str]:
-        """The folders whose rows were replaced; readers that began earlier may still need them."""
+        """The folders of replaced rows, which readers that began earlier may still need, and the
+        receipts of batches that their stream has long passed."""
         seen: set[str] = set()
         unused = []
         for generation in reversed(self._generations()):
             names = self._partitions_in(generation)
             unused += [str(generation / name) for name in names if name in seen]
             seen.update(names)
+        receipts = set((self.folder / "receipts").find())
+        for receipt in sorted(receipts):
+            writer, _, batch = receipt.rpartition("-")
+            if batch.isdigit() and f"{writer}-{int(batch) + 1}" in receipts:
+                unused.append(str(self.folder / "receipts" / receipt))
         return unused
 
     def _spelled_values(self) -> list[str]:

@@ -16,6 +16,7 @@ def run(spark, tmp_path, small_data_dir):
         known = {
             "log": f"--log={small_data_dir}/topic_log.parquet",
             "schemas": f"--schemas={small_data_dir}/topic_schemas.parquet",
+            "cards": f"{small_data_dir}/payment_source_snapshots.parquet",
             "once": "--trigger=available-now",
             "prefix": prefix,
         }
@@ -34,7 +35,9 @@ def test_a_day_in_the_life_of_a_lake(run, small_data_dir, capsys):
     run("backfill --data_type cdc --topic_name Client {log}")
     run("refine --table_name transaction {once}")
     run("replicate client {once}")
-    lake = run("maintain curated.daily_total curated.payment_client curated.card_total {once}")
+    run("capture raw.card --key externalId --exports {cards}")
+    run("rebuild curated.register_check curated.arrival_lag --card_exports {cards}")
+    lake = run("maintain curated.daily_total curated.payment_client curated.limit_alert --card_exports {cards} {once}")
 
     topics = [message["topic"] for message in table_rows(small_data_dir, "topic_log")]
     payments = lake.read("raw.transaction").count()

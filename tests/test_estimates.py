@@ -51,7 +51,8 @@ def test_a_sketch_stays_small_and_close_for_a_million_values_and_counts_empty_te
 
 def test_trailing_cards(spark, large_data_dir, exact):
     true = exact("""
-        WITH seen AS (SELECT DISTINCT paymentStore_Merchant_id AS m, transaction_date AS d, paymentSource_externalId AS c
+        WITH seen AS (
+            SELECT DISTINCT paymentStore_Merchant_id AS m, transaction_date AS d, paymentSource_externalId AS c
             FROM refined_transaction WHERE m IS NOT NULL AND d IS NOT NULL AND c IS NOT NULL)
         SELECT days.m, days.d, count(DISTINCT seen.d), count(DISTINCT c)
         FROM (SELECT DISTINCT m, d FROM seen) AS days JOIN seen ON seen.m = days.m AND days.d - seen.d BETWEEN 0 AND 27
@@ -62,7 +63,8 @@ def test_trailing_cards(spark, large_data_dir, exact):
 
 def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, large_data_dir, exact):
     true = exact("""SELECT transaction_homeCurrency, paymentStore_mcgCode, list_sort(list(transaction_homeAmount))
-        FROM refined_transaction WHERE transaction_state = 'AUTHORIZED' AND isfinite(transaction_homeAmount) GROUP BY ALL""")
+        FROM refined_transaction WHERE transaction_state = 'AUTHORIZED' AND isfinite(transaction_homeAmount)
+        GROUP BY ALL""")
     estimated = {row[:2]: row[2:] for row in rows_of(estimates.approx_amount_quantiles(spark, large_data_dir))}
     assert len(estimated) == len(true)
     for currency, category, amounts in true:
@@ -119,9 +121,11 @@ def test_the_outcomes_of_scored_attempts_do_not_reach_their_scores(spark, data_d
 
 
 def spread_within(points, labels):
-    centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+    """The sum of squared distances to the own segment's mean, and the distances to all means."""
+    used, own = np.unique(labels, return_inverse=True)
+    centres = np.array([points[labels == label].mean(axis=0) for label in used])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-    return sum(((points[labels == label] - centre) ** 2).sum() for label, centre in zip(np.unique(labels), centres)), distances
+    return distances[np.arange(len(points)), own].sum(), distances
 
 
 def test_segments_are_nearly_as_tight_as_the_best_of_many_starts(spark, large_data_dir, exact):

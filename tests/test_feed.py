@@ -1,4 +1,5 @@
 from datetime import date
+from unittest.mock import MagicMock
 
 import pytest
 from hypothesis import given, settings
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from millrace.jobs.capture import capture_snapshots
 from millrace.jobs.upkeep import vacuum
 from millrace.operators.changes import changes_of_snapshots, live_rows, net_changes
+from millrace.sources.table_changes import stream_table_changes
 from millrace.streaming.sinks import AVAILABLE_NOW, start_batches
 from millrace.tables.feed import ChangeFeed
 from millrace.tables.locations import Location
@@ -28,6 +30,7 @@ EARLY = [
     (3, 3.5, "insert", 5),
 ]
 LATER = [(2, 2.5, "insert", 9), (1, 1.5, "delete", 9)]
+AMOUNTS_BY_ID = st.dictionaries(st.integers(0, 5), st.sampled_from([None, 1.0, 2.0]), min_size=1)
 
 
 def changes(spark, rows):
@@ -46,7 +49,8 @@ def receive(feed, tmp_path):
     def run(**start):
         received, checkpoint = [], str(tmp_path / "checkpoint")
         stream = feed.follow(checkpoint, **start).select(*SHOWN)
-        start_batches(stream, lambda rows, _: received.extend(rows_of(rows)), checkpoint, AVAILABLE_NOW).awaitTermination()
+        query = start_batches(stream, lambda rows, _: received.extend(rows_of(rows)), checkpoint, AVAILABLE_NOW)
+        query.awaitTermination()
         return received
 
     return run
@@ -84,6 +88,13 @@ def test_two_starting_points_or_an_unreadable_one_are_refused(feed, tmp_path):
     assert not (tmp_path / "checkpoint").exists()
 
 
+def test_a_connector_is_asked_for_its_feed_from_version_zero():
+    session = MagicMock()
+    stream_table_changes(session, "raw.sale", starting_version=0)
+    session.readStream.options.assert_called_once_with(readChangeFeed=True, startingVersion="0")
+    session.readStream.options().table.assert_called_once_with("raw.sale")
+
+
 def test_vacuum_keeps_live_rows_and_recent_changes_and_followers_notice_nothing(spark, feed, receive):
     feed.publish(changes(spark, EARLY))
     feed.publish(changes(spark, LATER))
@@ -119,7 +130,7 @@ def exports(spark, tables):
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.dictionaries(st.integers(0, 5), st.sampled_from([None, 1.0, 2.0]), min_size=1), min_size=3, max_size=3))
+@given(st.lists(AMOUNTS_BY_ID, min_size=3, max_size=3))
 def test_applying_captured_changes_gives_each_snapshot_back(spark, tables):
     captured = changes_of_snapshots(exports(spark, tables), ["id"], "day")
     for version, table in enumerate(tables):
@@ -127,12 +138,21 @@ def test_applying_captured_changes_gives_each_snapshot_back(spark, tables):
         assert_rows(rebuilt.select("id", "amount"), table.items())
 
 
-def test_capturing_again_adds_only_new_exports(spark, feed):
+def test_capturing_again_adds_only_new_exports(spark, lake):
     tables = [{1: 1.0, 2: None}, {1: 1.0, 2: 2.0}, {1: 1.0, 2: 2.0}, {2: 2.0}]
     for known in (1, 3, 3, 4, 4):
-        capture_snapshots(feed, exports(spark, tables[:known]), "day")
-    expected = [(1, 1.0, "insert", 0), (2, None, "insert", 0), (1, 1.0, "delete", 3)]
-    assert_rows(feed.read().select(*SHOWN), [*expected, (2, None, "update_preimage", 1), (2, 2.0, "update_postimage", 1)])
+        table = capture_snapshots(lake, "raw.card", exports(spark, tables[:known]), ["id"], "day")
+    assert_rows(table.read(), [(2, 2.0)])
+    assert_rows(
+        table.feed.read().select(*SHOWN),
+        [
+            (1, 1.0, "insert", 0),
+            (2, None, "insert", 0),
+            (2, None, "update_preimage", 1),
+            (2, 2.0, "update_postimage", 1),
+            (1, 1.0, "delete", 3),
+        ],
+    )
 
 
 def test_changes_that_cancel_out_are_no_net_change(spark):

@@ -30,8 +30,11 @@ def event(schema_id, *texts):
 
 
 def registry(spark, versions=2):
-    rows = [(OLD, "Transaction-value", 1, schema("clientId")), (NEW, "Transaction-value", 3, schema("clientId", "data"))]
-    rows = [(1, "Transaction-key", 9, '"string"'), *rows[:versions]]
+    values = [
+        (OLD, "Transaction-value", 1, schema("clientId")),
+        (NEW, "Transaction-value", 3, schema("clientId", "data")),
+    ]
+    rows = [(1, "Transaction-key", 9, '"string"'), *values[:versions]]
     return SchemaRegistry(frame(spark, "schema_id bigint, subject string, version int, schema string", rows))
 
 

@@ -73,7 +73,8 @@ def test_new_members_become_columns_and_older_rows_stay_readable(run):
 def test_receipts_and_lines_without_elements_keep_a_row(spark):
     lines = [None, 7, {"sku": "s", "quantity": "2", "unitPrice": 3, "discounts": [None, {"code": "c", "amount": "1"}]}]
     # The cut text is made up for the test.
-    texts = [None, '{"lines": [{"sku"', '{"lines": []}', '{"lines": {}}', '{"Lines": [{}]}', json.dumps({"lines": lines})]
+    texts = [None, '{"lines": [{"sku"', '{"lines": []}', '{"lines": {}}', '{"Lines": [{}]}']
+    texts.append(json.dumps({"lines": lines}))
     columns = "partition int, offset bigint, clientId string, receiptLinkingKey string, data string"
     receipts = frame(spark, columns, [(0, offset, "acme", None, text) for offset, text in enumerate(texts)] * 2)
     shown = ("offset", "line_no", "discount_no", "sku", "quantity", "unit_price", "discount_code", "discount_amount")

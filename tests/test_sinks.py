@@ -30,6 +30,15 @@ def test_equal_rows_all_stay_but_a_replayed_batch_adds_none(lake, inbox, tmp_pat
     assert {path.suffix for path in tmp_path.glob("lake/**/part-*")} == {f".{storage_format}"}
 
 
+def test_a_stream_merges_its_own_small_files_and_followers_see_each_row_once(lake, inbox):
+    for word in "ab":
+        inbox.deliver([(word, None)])
+        drain(inbox.stream(), lake, key=["word"], change_feed=True, compact_every=2)
+    assert lake.open(NAME).files().count() == 1
+    assert_rows(lake.read(NAME), [("a", None), ("b", None)])
+    assert lake.feed(NAME).read().count() == 2
+
+
 def test_a_newer_stream_adds_columns_only_with_schema_evolution(lake, inbox, tmp_path):
     inbox.deliver([("a", at(0))])
     drain(inbox.stream().select("word"), lake)

@@ -115,7 +115,8 @@ def test_an_earlier_copy_that_comes_later_takes_its_events_place(runner):
 
 def test_a_late_row_joins_two_sessions_and_rewrites_no_other(lake, runner):
     run = runner(monitors.keep_sessions, REFINED)
-    assert run([payment(1, -1700), payment(2, 0), payment(3, 3600), payment(4, 5400.000001), payment(5, 90_000)]).count() == 4
+    times = (-1700, 0, 3600, 5400.000001, 90_000)
+    assert run([payment(offset, seconds) for offset, seconds in enumerate(times)]).count() == 4
     joined = run([payment(6, 1800)]).select("session_start", "session_end", "payments")
     alone = [(at(seconds), at(seconds), 1) for seconds in (5400.000001, 90_000)]
     assert_rows(joined, [(at(-1700), at(3600), 4), *alone])
@@ -128,7 +129,8 @@ def test_clearings_match_from_zero_to_72_hours_whichever_side_is_first(runner):
     def clearing(offset, seconds):
         return payment(offset, seconds, transaction_id="payment1", transaction_state="CLEARED")
 
-    run([clearing(10, 0), clearing(11, -0.000001), clearing(12, None), payment(2, None), payment(3, transaction_id=None)])
+    unmatchable = [clearing(12, None), payment(2, None), payment(3, transaction_id=None)]
+    run([clearing(10, 0), clearing(11, -0.000001), *unmatchable])
     table = run([payment(1), clearing(13, limit), clearing(14, limit + 0.000001)])
     assert_rows(table.select("auth_offset", "clear_offset"), [(1, 10), (1, 13), (2, None), (3, None)])
 

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.jobs.upkeep import compact, file_counts, purge
+from millrace.jobs.upkeep import purge
+from millrace.tables.compaction import compact, file_counts
 from millrace.tables.spec import TableSpec
 from tests.builders import frame
 from tests.compare import assert_rows
