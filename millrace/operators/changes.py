@@ -16,9 +16,10 @@ from pyspark.sql.types import LongType, StringType, StructField, TimestampType
 
 from millrace.functions.quoting import quoted
 from millrace.functions.times import DAY, instant, seconds_between
-from millrace.operators.joins import matching
+from millrace.operators.joins import is_small, matching
 from millrace.operators.ordered import Running, Sequencing, number_block, with_running
 from millrace.operators.ranking import greatest_rows
+from millrace.session import materialize
 
 CHANGE_TYPE = "_change_type"
 COMMIT_VERSION = "_commit_version"
@@ -137,14 +138,21 @@ def net_changes(changes: DataFrame, key: Sequence[str], synced: Column) -> DataF
     The result has the key, ``net_change`` (insert, update or delete) and the row's other columns
     in the structs ``old`` and ``new``, null where it isn't live. Rows changed back give nothing.
     """
-    touched = matching(changes, changes.where(~synced), key)
+    touched = materialize(changes.where(~synced).select(*key).distinct())
+    if is_small(touched):
+        # A consumer who is little behind then doesn't pay for a shuffle of the whole history.
+        changes = matching(changes, touched, key)
     state, order = F.when(leaves_row_live(), _values(changes, key)), F.struct(*change_order())
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), INSERT).when(new.isNull(), DELETE).otherwise("update")
     return (
-        touched.groupBy(*key)
-        .agg(F.max_by(state, F.when(synced, order)).alias("old"), F.max_by(state, order).alias("new"))
-        .where(~old.eqNullSafe(new))
+        changes.groupBy(*key)
+        .agg(
+            F.max_by(state, F.when(synced, order)).alias("old"),
+            F.max_by(state, F.when(~synced, order)).alias("new"),
+            F.max_by(synced, order).alias("is_current"),
+        )
+        .where(~F.col("is_current") & ~old.eqNullSafe(new))
         .select(*key, kind.alias("net_change"), old, new)
     )
 

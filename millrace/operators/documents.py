@@ -171,7 +171,7 @@ def document_states(events: DataFrame, fields: Sequence[DocumentField]) -> DataF
     sides = {"before": False, "after": True}
     written = [EXISTS, *(field.name for field in fields)]
     running = with_running(
-        materialize(document_writes(events, fields, *position)),
+        materialize(document_writes(events, fields, *position).distinct()),
         in_applied_order(),
         **{
             f"{side}_{name}": Running(F.max, F.col(name), with_this_row)

@@ -8,7 +8,8 @@ as they were before it, so replaying it after a failure changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -18,13 +19,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.operators.joins import not_matching
-from millrace.operators.ranking import greatest_rows
+from millrace.operators.ranking import greatest_rows, least_rows
+from millrace.sources.literals import no_rows
 from millrace.streaming.sinks import held, start_batches
 from millrace.tables.keyed import DELETED, KeyedTable
 from millrace.tables.lake import Lake
 
 
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows and count them, so that the planner knows their size.
+
+    It can then broadcast them into the scan of a large table, or skip the scan if there are none.
+    """
+    with held(rows):
+        yield rows if rows.count() else no_rows(rows.sparkSession, rows.schema)
+
+
 class Turnover(NamedTuple):
     """The rows that a batch brought into a ledger, and the rows that they pushed out."""
 
@@ -52,11 +63,9 @@ class Ledger:
             return Turnover(table.written_by(batch_id).drop(DELETED), table.empty())
         rank = F.struct(*(part.alias(f"part{n}") for n, part in enumerate(self.order)))
         same_key = F.struct(*key) == F.col("_key")
-        with held(candidates):
-            # Once the cache is filled the planner knows its size, and can broadcast its keys.
-            candidates.count()
+        with measured(candidates):
             rivals = table.look_up(candidates, key, before=batch_id)
-            with held(rivals.select(F.struct(*key).alias("_key"), rank.alias("_rank"))) as ranks:
+            with measured(rivals.select(F.struct(*key).alias("_key"), rank.alias("_rank"))) as ranks:
                 table.upsert(candidates.join(ranks, same_key & (rank <= F.col("_rank")), "left_anti"), batch_id)
                 entered = table.written_by(batch_id).drop(DELETED)
                 if entered.join(ranks, same_key, "left_semi").isEmpty():
@@ -74,10 +83,15 @@ class Revision:
     compute: Callable[[DataFrame], DataFrame]
     entered: DataFrame
     displaced: DataFrame
+    caches: ExitStack
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once for the rest of the batch."""
+        return self.caches.enter_context(measured(rows))
 
     def facts(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The ledger's rows, after this batch, that agree with a wanted row."""
-        return self.ledger.table.look_up(wanted, on)
+        return self.hold(self.ledger.table.look_up(wanted, on))
 
     def stored(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The result's rows, before this batch, that agree with a wanted row."""
@@ -86,8 +100,9 @@ class Revision:
     def replacing(self, stale: DataFrame, fresh: DataFrame) -> DataFrame:
         """The upserts and deletes that put fresh result rows in the place of stale ones."""
         key = self.result.spec.key
-        gone = not_matching(stale, fresh, key).select(*key, F.lit(True).alias(DELETED))
-        return fresh.unionByName(gone, allowMissingColumns=True)
+        deletes = stale.select(*key, F.lit(True).alias(DELETED))
+        both = fresh.withColumn(DELETED, F.lit(False)).unionByName(deletes, allowMissingColumns=True)
+        return least_rows(both, key, [DELETED])
 
 
 Reviser = Callable[[Revision], DataFrame]
@@ -98,7 +113,7 @@ def adjust_totals(revision: Revision) -> DataFrame:
     key = revision.result.spec.key
     measures = [name for name in revision.result.spec.schema.names if name not in key]
     retracted = revision.compute(revision.displaced).withColumns({m: -F.col(m) for m in measures})
-    differences = revision.compute(revision.entered).unionByName(retracted)
+    differences = revision.hold(revision.compute(revision.entered).unionByName(retracted))
     return (
         differences.unionByName(revision.stored(differences, key))
         .groupBy(*key)
@@ -151,9 +166,9 @@ def keep_current(
         if result.is_new(batch_id):
             result.upsert(compute(entered), batch_id)
             return
-        with held(displaced):
-            displaced.count()
-            revision = Revision(batch_id, ledger, result, compute, entered, displaced)
+        with ExitStack() as caches:
+            displaced = caches.enter_context(measured(displaced))
+            revision = Revision(batch_id, ledger, result, compute, entered, displaced, caches)
             result.upsert(revise(revision), batch_id)
 
     return start_batches(stream, apply, lake.checkpoint(name), trigger)

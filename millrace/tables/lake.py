@@ -34,7 +34,7 @@ class Lake:
     Args:
         spark: The session.
         root: The folder that holds the zones' folders, or a path with ``{zone}`` in it, such as
-            ``s3a://example-{zone}``, to give each zone a bucket.
+            ``gs://example-{zone}``, to give each zone a bucket.
         prefix: Put before the zones' database names, so that several lakes can share a catalog.
     """
 
@@ -171,8 +171,8 @@ class Lake:
         stored = TableSpec.stored(self.folder(spec.name))
         if stored is None:
             spec.store(self.folder(spec.name))
-        elif stored.upserted != spec.upserted:
-            raise ValueError(f"{spec.name} already exists as another kind of table")
+        elif stored.upserted != spec.upserted or (spec.upserted and stored.key != spec.key):
+            raise ValueError(f"{spec.name} already exists as another kind of table or with another key")
         return stored or spec
 
     def _attached(self, spec: TableSpec) -> Table | KeyedTable:

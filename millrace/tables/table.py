@@ -155,8 +155,7 @@ class Table:
             write.move_to(self.folder / "receipts" / write_id)
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced rows, which readers that began earlier may still need, and the
-        receipts of batches that their stream has long passed."""
+        """The folders of replaced rows and of outdated receipts. A running reader may still need them."""
         seen: set[str] = set()
         unused = []
         for generation in reversed(self._generations()):
