@@ -23,7 +23,7 @@ def once(parsed: Column, use: Callable[[Column], Column]) -> Column:
 
 def _if_closed(text: Column) -> Column:
     # Spark's parsers stop after the first value and would accept junk behind it.
-    return F.when(text.endswith("}") | F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), text)
+    return F.when(text.endswith("}") | F.btrim(text, F.lit(" \t\r\n")).endswith("}"), text)
 
 
 def parse_object(text: Column, schema: StructType) -> Column:

@@ -115,7 +115,7 @@ class ChangeLanding(Landing):
         self.table.append(unpack_changes(messages), write_id)
 
     def backfill(self, messages: DataFrame) -> None:
-        self.land(_not_stored(messages, self.table))
+        self.land(_not_stored(materialize(messages), self.table))
 
 
 class EventLanding(Landing):
@@ -150,7 +150,7 @@ class EventLanding(Landing):
             self.quarantine.append(batch.where(~accepted).drop(RECORD), write_id)
 
     def backfill(self, messages: DataFrame) -> None:
-        self.land(materialize(_not_stored(_not_stored(messages, self.table), self.quarantine)))
+        self.land(_not_stored(_not_stored(materialize(messages), self.table), self.quarantine))
 
     def replay_rejects(self) -> DataFrame:
         """Retry the quarantined messages with the schema that each one's header names.

@@ -94,7 +94,13 @@ def clearing_pairs(events: DataFrame, within_seconds: int = CLEARING_SECONDS) ->
         condition=micros_between("auth_time", "clear_time").between(0, within_seconds * MICROS),
     )
     return pairs.select(
-        *("auth_partition", "auth_offset", "clear_partition", "clear_offset"),
+        "auth_partition",
+        "auth_offset",
+        "clear_partition",
+        "clear_offset",
         *PAYMENT,
-        *("auth_time", "clear_time", "auth_amount", "clear_amount"),
+        "auth_time",
+        "clear_time",
+        "auth_amount",
+        "clear_amount",
     )

@@ -32,7 +32,13 @@ def avro_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = topic_schemas(spark, data_dir).latest("Receipt").schema
     return decode_events(topic_log(spark, data_dir).read("Receipt"), schema).select(
         *RAW_KEY,
-        *("clientId", "receiptLinkingKey", "issuedAt", "channel", "total", "taxRate", "paperless"),
+        "clientId",
+        "receiptLinkingKey",
+        "issuedAt",
+        "channel",
+        "total",
+        "taxRate",
+        "paperless",
         F.array_size("lines").alias("line_count"),
         F.aggregate("lines", F.lit(0).cast(MONEY), _plus_line).alias("lines_total"),
         F.try_element_at("attributes", F.lit("till")).alias("till"),

@@ -162,7 +162,10 @@ def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
         return conform(lake.read(name), _raw_schema(versions[-1])).select(
             F.lit(merge_schema).alias("merge_schema"),
             *RAW_KEY,
-            *("receiptLinkingKey", "total", "taxRate", "paperless"),
+            "receiptLinkingKey",
+            "total",
+            "taxRate",
+            "paperless",
         )
 
     return stored(merge_schema=True).unionByName(stored(merge_schema=False))

@@ -252,7 +252,9 @@ def purge_deleted_clients(spark: SparkSession, data_dir: str) -> DataFrame:
         return _side_by_side([TENANT], "purged", deleted, before, table.read().groupBy(TENANT).count()).select(
             F.lit(export).alias("table_name"),
             F.coalesce(TENANT, F.lit("")).alias(TENANT),
-            *("purged", "rows_before", "rows_after"),
+            "purged",
+            "rows_before",
+            "rows_after",
         )
 
     payments = purged("refined_transaction", "refined.transaction", REFINED_KEY)

@@ -108,8 +108,11 @@ QUALIFY 1 = row_number() OVER (
 _EVENT_COLUMNS = (
     *REFINED_KEY,
     TENANT,
-    *("transaction_eventId", "transaction_id", "transaction_state"),
-    *("transaction_time", "transaction_homeAmount"),
+    "transaction_eventId",
+    "transaction_id",
+    "transaction_state",
+    "transaction_time",
+    "transaction_homeAmount",
 )
 
 

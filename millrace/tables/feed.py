@@ -118,9 +118,11 @@ class ChangeFeed:
             return {"backlog": kept and str(kept), "after": vacuumed, **since}
 
         start = (notes / "changes.json").remember(settle)
-        reader = self.spark.readStream.schema(self.schema)
-        stream = reader.parquet(f"{self._commits}/*").where(F.col(COMMIT_VERSION) > start["after"])
+        self._commits.make_folder()
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        stream = reader.parquet(str(self._commits)).where(F.col(COMMIT_VERSION) > start["after"])
         if start.get("backlog"):
+            # Read by a pattern, so that the stream still restarts once the folder is cleaned away.
             stream = reader.parquet(f"{start['backlog']}/part-*").unionByName(stream)
         return changes_since(stream, start.get("version"), start.get("time"))
 

@@ -11,7 +11,7 @@ grown large they are folded into a new base. The folders of a table:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +37,16 @@ FOLD_AT_SHARE_OF_BASE = 0.25
 # A lookup of more values than this scans the whole table instead of listing them in a filter.
 _MOST_SKIP_VALUES = 1000
 
+# A stored row is current unless a later batch names its key.
 _CURRENT_ROWS = """
-SELECT {columns} FROM {{base}} AS old LEFT ANTI JOIN {{recent}} AS new ON {same_key}
-UNION ALL
-SELECT {newest_columns}
-FROM (SELECT max_by(struct(*), _batch) AS newest FROM {{recent}} GROUP BY {key})
-WHERE NOT newest._deleted
+SELECT {columns}
+FROM (
+    SELECT {columns}, -1 AS _batch FROM {{base}}
+    UNION ALL
+    SELECT {columns}, _batch FROM {{recent}} WHERE NOT _deleted
+) AS old
+LEFT ANTI JOIN (SELECT {key}, max(_batch) AS _batch FROM {{later}} GROUP BY {key}) AS new
+    ON {same_key} AND old._batch < new._batch
 """
 
 
@@ -75,32 +79,27 @@ class KeyedTable:
 
         A batch that reads the state before itself computes the same result when it is replayed.
         """
-        generation, batches = self._state(before)
-        if generation is None:
-            return self.empty()
-        base = self.spark.read.schema(self.spec.schema).parquet(str(self._rows / generation / "base"))
-        if not batches:
-            return base
-        numbered = StructType([*self._flagged.fields, StructField(_BATCH, LongType())])
-        recent = self.spark.read.schema(numbered).parquet(str(self._rows / generation / "recent"))
-        recent = recent.where(F.col(_BATCH) <= batches[-1])
-        return self.spark.sql(self._current_rows_sql(), base=base, recent=recent)
+        return self._current(before, lambda rows: rows, by_key=True)
 
     def look_up(self, wanted: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
         """The rows that agree with a wanted row in the given columns; null equals null.
 
-        If those include the column that the files are sorted by, the scan skips the Parquet
-        pages of all other values.
+        Stored rows are sieved as they are scanned, before any shuffle. If the columns include the
+        one that the files are sorted by, the scan also skips the Parquet pages of other values.
         """
-        rows, wanted = self.read(before), wanted.select(*on).distinct()
+        wanted, key, nearby = wanted.select(*on).distinct(), set(self.spec.key), F.lit(True)
         if self.spec.sorted_by in on:
             coarse = F.col(self.spec.sorted_by)
             values = wanted.select(coarse).dropna().distinct().take(_MOST_SKIP_VALUES + 1)
             if len(values) <= _MOST_SKIP_VALUES:
-                rows = rows.where(coarse.isin([value for (value,) in values]) | coarse.isNull())
-        if set(self.spec.key) <= set(on):
-            return matching(rows, wanted, on)
-        return spread_join(rows, wanted, on, "left_semi", spread_by=self.spec.key, null_safe=True)
+                nearby = coarse.isin([value for (value,) in values]) | coarse.isNull()
+
+        def sieve(rows: DataFrame) -> DataFrame:
+            if key <= set(on):
+                return matching(rows.where(nearby), wanted, on)
+            return spread_join(rows.where(nearby), wanted, on, "left_semi", self.spec.key, null_safe=True)
+
+        return self._current(before, sieve, by_key=set(on) <= key)
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that a stored batch upserted or, with ``_deleted`` true, deleted."""
@@ -146,11 +145,9 @@ class KeyedTable:
         generation, batches = self._state(None)
         if generation is None:
             return
-        files = {
-            part: f"parquet.{quoted(str(self._rows / generation / part))}"
-            for part in ("base", "recent")
-        }
-        view = (self._current_rows_sql() if batches else "SELECT * FROM {base}").format(**files)
+        base, recent = (f"parquet.{quoted(str(self._rows / generation / part))}" for part in ("base", "recent"))
+        template = self._current_rows_sql() if batches else "SELECT * FROM {base}"
+        view = template.format(base=base, recent=recent, later=recent)
         if view != self._view:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._catalog_name} AS {view}")
             self._view = view
@@ -159,6 +156,20 @@ class KeyedTable:
         """The generations that neither a reader nor a replay of the last batch needs."""
         return [str(self._rows / number) for number in self._rows.numbers()[:-2]]
 
+    def _current(self, before: int | None, sieve: Callable[[DataFrame], DataFrame], by_key: bool) -> DataFrame:
+        """The current rows that pass a sieve; ``by_key`` says that it passes all or none of a key's."""
+        generation, batches = self._state(before)
+        if generation is None:
+            return self.empty()
+        base = sieve(self.spark.read.schema(self.spec.schema).parquet(str(self._rows / generation / "base")))
+        if not batches:
+            return base
+        numbered = StructType([*self._flagged.fields, StructField(_BATCH, LongType())])
+        recent = self.spark.read.schema(numbered).parquet(str(self._rows / generation / "recent"))
+        recent = recent.where(F.col(_BATCH) <= batches[-1])
+        passed = sieve(recent)
+        return self.spark.sql(self._current_rows_sql(), base=base, recent=passed, later=passed if by_key else recent)
+
     def _save(self, rows: DataFrame, target: Location) -> None:
         if self.spec.sorted_by:
             rows = rows.sortWithinPartitions(self.spec.sorted_by)

@@ -43,6 +43,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path())
 
+    def has_entries(self) -> bool:
+        return self._files.listStatusIterator(self._path()).hasNext()
+
     def size(self) -> int:
         """The bytes of all files below."""
         return self._files.getContentSummary(self._path()).getLength()

@@ -52,6 +52,8 @@ class Table:
         root = self._entry.root()
         if root is not None and not root.startswith(f"{folder}/rows/"):
             raise ValueError(f"the catalog's {catalog_name} is not the table in {folder}")
+        if not (folder / "rows").exists():
+            (folder / "rows" / 0).make_folder()
         self._register(spec)
         if root is not None:
             self._repoint()
@@ -145,7 +147,7 @@ class Table:
         for write_id in (self.folder / "pending").find():
             write = self.folder / "pending" / write_id
             if (write / "restated").exists():
-                newest = max((self.folder / "rows").numbers(), default=0)
+                newest = (self.folder / "rows").numbers()[-1]
                 (write / "restated").move_to(self.folder / "rows" / (newest + 1))
             self._repoint()
             self._move_in(write / "appended")
@@ -226,7 +228,8 @@ class Table:
             self._register(spec)
             spec.store(self.folder)
             self.spec = spec
-        if not (self.folder / "rows").exists() and not (draft / "restated").exists():
+        first, *later = self._generations()
+        if not (later or first.has_entries() or (draft / "restated").exists()):
             # The first rows of a table move as one folder, not file by file.
             (draft / "appended").move_to(draft / "restated")
         draft.move_to(self.folder / "pending" / (write_id or uuid.uuid4().hex))
@@ -234,7 +237,7 @@ class Table:
 
     def _generations(self) -> list[Location]:
         rows = self.folder / "rows"
-        return [rows / number for number in rows.numbers() or [0]]
+        return [rows / number for number in rows.numbers()]
 
     def _partitions_in(self, root: Location) -> list[str]:
         levels = len(self.spec.partition_by)

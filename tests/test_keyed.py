@@ -30,6 +30,7 @@ def test_upserts_deletes_replays_and_folds_agree_with_a_dict(spark, tmp_path, la
         upsert(open_table(lake), batch_id, amounts)
         expected = {card: amount for card, amount in (expected | amounts).items() if amount is not None}
         assert_rows(lake.read("curated.balance"), expected.items())
+        assert_rows(lake.sql(f"SELECT * FROM {lake.prefix}curated.balance"), expected.items())
     assert_rows(lake_at(spark, tmp_path).read("curated.balance"), expected.items())
     assert_rows(live_rows(table.feed.read(), ["card"]).select("card", "amount"), expected.items())
     assert [folder.rpartition("/")[2] for folder in table.unused_folders()] == ["0"]
@@ -73,3 +74,11 @@ def test_lookups_by_the_sort_column_reach_the_scan_and_find_nulls(spark, lake):
     found = table.look_up(frame(spark, "card string", [("a",), (None,)]), ["card"])
     assert_rows(found, [("a", 1), (None, 3)])
     assert "EqualTo(card,a)" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_lookup_by_another_column_finds_no_row_that_has_moved_on(spark, lake):
+    table = open_table(lake)
+    upsert(table, 0, {"a": 1, "b": 1, "c": 2, "d": 1})
+    upsert(table, 1, {"a": 2, "c": 1, "e": 1})
+    upsert(table, 2, {"e": 2, "d": None})
+    assert_rows(table.look_up(frame(spark, "amount int", [(1,)]), ["amount"]), [("b", 1), ("c", 1)])

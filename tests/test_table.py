@@ -62,7 +62,7 @@ def test_one_row_without_a_required_value_refuses_the_whole_write(lake, spec, sa
     table = lake.table(replace(spec, change_feed=change_feed))
     with pytest.raises(ConstraintViolation, match="client"):
         table.append(sales((1, "a", MONDAY), (2, client, MONDAY)))
-    assert table.folder.find() == ["definitions"]
+    assert table.folder.find("*/*") == ["definitions/0", "rows/0"] and not table.folder.find("rows/0/*")
     table.append(sales((3, " ", MONDAY)))
     assert_rows(table.read(), [(3, " ", MONDAY)])
 
