@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -42,10 +43,13 @@ def _registry(lake: Lake, args: Namespace) -> SchemaRegistry | None:
     return SchemaRegistry(lake.spark.read.parquet(args.schemas)) if args.schemas else None
 
 
-def _landings(lake: Lake, args: Namespace) -> list[ingest.Landing]:
-    topics = args.topics if "topics" in args else {args.topic_name: args.data_type}
-    given = {name: value for name, value in vars(args).items() if name in vars(ingest.IngestSettings())}
-    return ingest.open_landings(lake, topics, _registry(lake, args), ingest.IngestSettings(**given))
+def _settings(args: Namespace) -> ingest.IngestSettings:
+    names = {field.name for field in fields(ingest.IngestSettings)}
+    return ingest.IngestSettings(**{name: value for name, value in vars(args).items() if name in names})
+
+
+def _landing(lake: Lake, args: Namespace) -> ingest.Landing:
+    return ingest.open_landing(lake, args.data_type, args.topic_name, _registry(lake, args), _settings(args))
 
 
 def _create_tables(lake: Lake, args: Namespace) -> None:
@@ -54,14 +58,20 @@ def _create_tables(lake: Lake, args: Namespace) -> None:
 
 
 def _ingest(lake: Lake, args: Namespace) -> list[StreamingQuery]:
-    """Stream topics into their raw tables."""
-    return [landing.follow(_source(lake, args)) for landing in _landings(lake, args)]
+    """Stream a topic into its raw table."""
+    return [_landing(lake, args).follow(_source(lake, args))]
+
+
+def _ingest_all(lake: Lake, args: Namespace) -> list[StreamingQuery]:
+    """Stream every configured topic into a raw table of its own."""
+    landings = ingest.open_landings(lake, args.topics, _registry(lake, args), _settings(args))
+    return [landing.follow(_source(lake, args)) for landing in landings]
 
 
 def _backfill(lake: Lake, args: Namespace) -> None:
     """Replay a stretch of a topic and store what its raw table lacks."""
-    (landing,) = _landings(lake, args)
-    landing.backfill(_source(lake, args).read(args.topic_name, args.starting_offsets, args.ending_offsets))
+    messages = _source(lake, args).read(args.topic_name, args.starting_offsets, args.ending_offsets)
+    _landing(lake, args).backfill(messages)
 
 
 def _replay_rejects(lake: Lake, args: Namespace) -> None:
@@ -118,14 +128,11 @@ def _compact(lake: Lake, args: Namespace) -> None:
 
 
 def _vacuum(lake: Lake, args: Namespace) -> None:
-    """Trim tables' histories, and print the folders that storage cleanup may now remove."""
+    """Trim tables' histories, while their streams run, and print the folders that are now unused."""
     for name in args.tables or lake.names():
-        table = lake.open(name)
-        unused = table.unused_folders()
-        if table.spec.change_feed:
-            upkeep.vacuum(table.feed, args.retention_hours)
-            unused += table.feed.unused_folders()
-        for folder in unused:
+        if lake.spec(name).change_feed:
+            upkeep.vacuum(lake.feed(name), args.retention_hours)
+        for folder in lake.unused_folders(name):
             print(folder)
 
 
@@ -174,7 +181,7 @@ def _parser() -> ArgumentParser:
 
     command("create-tables", _create_tables)
     command("ingest", _ingest, topic, sourced, named, landed, streamed)
-    options = command("ingest-all", _ingest, sourced, named, landed, streamed)
+    options = command("ingest-all", _ingest_all, sourced, named, landed, streamed)
     options.add_argument("--topics", type=json.loads, default=ingest.PLATFORM_TOPICS, help="JSON: topic to data type")
     options = command("backfill", _backfill, topic, sourced, named, landed)
     options.add_argument("--ending_offsets", default=LATEST)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.jobs import live_marts, monitors, refine
+from millrace.jobs import live_join, live_marts, monitors, refine
 from millrace.marts import cards, customers, dimensions, models, payments, receipts, sketches, spending
 from millrace.operators import document_audits, quality
 from millrace.operators.changes import CHANGE_COLUMNS, is_insert
@@ -30,7 +30,7 @@ LIVE_TABLES = {
     "refined.late_event": (monitors.route_late_events, PAYMENTS),
     "curated.daily_total": (live_marts.keep_daily_totals, PAYMENT_CHANGES),
     "curated.merchant_extreme": (live_marts.keep_merchant_extremes, PAYMENT_CHANGES),
-    "curated.payment_client": (live_marts.keep_payments_with_clients, PAYMENT_CHANGES, CLIENT_EVENTS),
+    "curated.payment_client": (live_join.keep_payments_with_clients, PAYMENT_CHANGES, CLIENT_EVENTS),
     "curated.daily_event": (live_marts.keep_daily_events, PAYMENTS),
     "curated.payment": (live_marts.keep_payment_states, PAYMENTS),
     "curated.merchant": (live_marts.keep_merchants, PAYMENTS),

@@ -1,4 +1,4 @@
-"""Curated tables that follow the refined zone: totals, extremes, joins and current records."""
+"""Curated tables that follow the refined zone: totals, extremes and current records."""
 
 from __future__ import annotations
 
@@ -9,28 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.money import total
 from millrace.marts.dimensions import current_merchants
 from millrace.marts.payments import PAYMENT, current_payments
-from millrace.marts.spending import (
-    DAILY_STATES,
-    MERCHANT_OF_CLIENT,
-    daily_state_totals,
-    merchant_extremes,
-)
-from millrace.operators.changes import CHANGE_TYPE, COMMIT_VERSION, change_sign, leaves_row_live
-from millrace.operators.documents import EXISTS, ID, document_writes, last_writes, written_documents
+from millrace.marts.spending import DAILY_STATES, MERCHANT_OF_CLIENT, daily_state_totals, merchant_extremes
+from millrace.operators.changes import change_sign, leaves_row_live
 from millrace.operators.events import event_copies, home_cents
-from millrace.operators.joins import not_matching, spread_join
-from millrace.schemas import CLIENTS, REFINED_KEY, TENANT
+from millrace.operators.joins import not_matching
+from millrace.schemas import TENANT
 from millrace.streaming.incremental import Revision, adjust_totals, keep_current
-from millrace.streaming.ledgers import event_ledger, row_ledger, with_offset_block
-from millrace.streaming.sinks import DEFAULT_TRIGGER, UPDATE, held, start_batches, write_stream
+from millrace.streaming.ledgers import event_ledger, row_changes, row_ledger
+from millrace.streaming.sinks import DEFAULT_TRIGGER, UPDATE, write_stream
 from millrace.tables.keyed import DELETED
 from millrace.tables.lake import Lake
 
 
-def _row_changes(refined_changes: DataFrame, *columns: str) -> DataFrame:
-    return with_offset_block(refined_changes.select(*REFINED_KEY, *columns, CHANGE_TYPE, COMMIT_VERSION))
-
-
 def keep_daily_totals(
     lake: Lake,
     refined_changes: DataFrame,
@@ -67,7 +57,7 @@ def _live_extremes(changes: DataFrame) -> DataFrame:
 def _revise_extremes(revision: Revision) -> DataFrame:
     """Recompute the groups that lost a row; the others only need the new rows folded in."""
     group, of_customer = MERCHANT_OF_CLIENT, [*MERCHANT_OF_CLIENT, "clientCustomerId"]
-    shrunk = revision.displaced.where(leaves_row_live()).select(*group).distinct()
+    shrunk = revision.hold(revision.displaced.where(leaves_row_live()).select(*group).distinct())
     recomputed = revision.replacing(shrunk, _live_extremes(revision.facts(shrunk, group)))
 
     added = revision.entered.where(leaves_row_live())
@@ -105,86 +95,13 @@ def keep_merchant_extremes(
     These can't be retracted by subtraction, so a group that loses a row is computed anew.
     """
     measured = ("clientCustomerId", "transaction_homeAmount", "transaction_time")
-    changes = _row_changes(refined_changes, *MERCHANT_OF_CLIENT, *measured)
+    changes = row_changes(refined_changes, *MERCHANT_OF_CLIENT, *measured)
     ledger = row_ledger(lake, name, changes)
     return keep_current(
         lake, name, MERCHANT_OF_CLIENT, changes, ledger, _live_extremes, _revise_extremes, trigger
     )
 
 
-_JOINED_PAYMENT = (*REFINED_KEY, TENANT, "transaction_id", "transaction_state", "transaction_homeAmount")
-_JOINED_CLIENT = CLIENTS.only("name", "tier")
-
-
-def _existing_clients(writes: DataFrame) -> DataFrame:
-    return (
-        written_documents(writes, _JOINED_CLIENT)
-        .where(EXISTS)
-        .select(F.col(ID).alias(TENANT), F.struct("name", "tier").alias("client"))
-    )
-
-
-def _with_client(payments: DataFrame, client_writes: DataFrame) -> DataFrame:
-    """Rows of the payment ledger as upserts and deletes of the joined mart."""
-    client = F.col("client")
-    return spread_join(payments, _existing_clients(client_writes), [TENANT], "left", REFINED_KEY).select(
-        *_JOINED_PAYMENT,
-        client.isNotNull().alias("client_known"),
-        client["name"].alias("client_name"),
-        client["tier"].alias("client_tier"),
-        (~leaves_row_live()).alias(DELETED),
-    )
-
-
-def keep_payments_with_clients(
-    lake: Lake,
-    refined_changes: DataFrame,
-    client_events: DataFrame,
-    name: str = "curated.payment_client",
-    trigger: str = DEFAULT_TRIGGER,
-) -> StreamingQuery:
-    """Keep every live payment row joined to its client's current name and tier.
-
-    One query reads both streams, so they share a checkpoint and can interleave in any way. A
-    batch joins the payments that it changed, and the stored payments of the clients whose name,
-    tier or existence it changed.
-    """
-    changes = _row_changes(refined_changes, *_JOINED_PAYMENT[len(REFINED_KEY) :])
-    writes = document_writes(client_events, _JOINED_CLIENT)
-    payments = row_ledger(lake, name, changes)
-    clients = lake.keyed(f"{name}_clients", writes.schema, [ID])
-    joined_schema = _with_client(payments.table.empty(), clients.empty()).drop(DELETED).schema
-    mart = lake.keyed(name, joined_schema, REFINED_KEY)
-
-    def side(batch: DataFrame, label: str) -> DataFrame:
-        return batch.where(F.col(label).isNotNull()).select(f"{label}.*")
-
-    def of_changed_clients(batch_id: int) -> DataFrame:
-        touched = clients.written_by(batch_id)
-        states = _existing_clients(touched).union(
-            _existing_clients(clients.look_up(touched, [ID], before=batch_id))
-        )
-        changed = states.groupBy(TENANT, "client").count().where(F.col("count") == 1)
-        if changed.isEmpty():
-            return payments.table.empty()
-        return payments.table.look_up(changed, [TENANT]).where(leaves_row_live())
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with held(batch):
-            due = payments.admit(side(batch, "payment"), batch_id).entered
-            written = side(batch, "write")
-            stored = clients.look_up(written, [ID], before=batch_id)
-            clients.upsert(last_writes(written.unionByName(stored)), batch_id)
-        if not mart.is_new(batch_id):
-            due = due.unionByName(not_matching(of_changed_clients(batch_id), due, REFINED_KEY))
-        mart.upsert(_with_client(due, clients.read()), batch_id)
-
-    both = changes.select(F.struct("*").alias("payment")).unionByName(
-        writes.select(F.struct("*").alias("write")), allowMissingColumns=True
-    )
-    return start_batches(both, apply, lake.checkpoint(name), trigger)
-
-
 def keep_payment_states(
     lake: Lake, refined: DataFrame, name: str = "curated.payment", trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:

@@ -1,7 +1,7 @@
 """Table upkeep: merging rows, trimming history and purging clients.
 
-These jobs write to their tables, so the tables' streams must be stopped meanwhile. None deletes a
-file: ``unused_folders`` of a table or feed lists what storage cleanup may remove afterwards.
+Merging and purging write to their table, so its stream must be stopped meanwhile; a vacuum can run
+beside it. None deletes a file: ``Lake.unused_folders`` lists what storage cleanup may remove.
 """
 
 from __future__ import annotations
@@ -65,16 +65,14 @@ def purge(table: Table, unwanted: DataFrame) -> None:
     columns, partitions are dropped and nothing is rewritten.
     """
     on, spread_by = unwanted.columns, table.spec.key or table.spec.schema.names
-
-    def sieved(rows: DataFrame, how: str) -> DataFrame:
-        return spread_join(rows, unwanted, on, how, spread_by, null_safe=True)
-
-    partitions = table.partitions_of(sieved(table.read(), "left_semi"))
+    occurring = table.read().select(*dict.fromkeys([*on, *table.spec.partition_by])).distinct()
+    partitions = table.partitions_of(matching(occurring, unwanted, on))
     if not partitions:
         return
     stored = table.read(partitions)
     if set(on) <= set(table.spec.partition_by):
         removed, kept = stored, stored.limit(0)
     else:
-        removed, kept = sieved(stored, "left_semi"), sieved(stored, "left_anti")
+        removed = spread_join(stored, unwanted, on, "left_semi", spread_by, null_safe=True)
+        kept = spread_join(stored, unwanted, on, "left_anti", spread_by, null_safe=True)
     table.restate(kept, partitions, removed.withColumn(CHANGE_TYPE, F.lit(DELETE)))

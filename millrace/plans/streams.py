@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.jobs import live_marts, monitors
+from millrace.jobs import live_join, live_marts, monitors
 from millrace.jobs.refine import keep_first_copies
 from millrace.plans.fragments import CENTS, CURRENT_CLIENTS, EVENTS, day_of, live_refined, seconds
 from millrace.schemas import REFINED_KEY, TENANT
@@ -62,7 +62,7 @@ FROM {live_refined()} GROUP BY ALL
 
 def mart_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live payment row with its client's current name and tier, while both sides change."""
-    job = live_marts.keep_payments_with_clients
+    job = live_join.keep_payments_with_clients
     return final_table(job, "curated.payment_client", spark, data_dir, _FEED, "raw_cdc_client")
 
 

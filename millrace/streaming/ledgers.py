@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.changes import change_order
+from millrace.operators.changes import CHANGE_TYPE, COMMIT_VERSION, change_order
 from millrace.operators.events import EVENT, first_copy_order
 from millrace.schemas import REFINED_KEY
 from millrace.streaming.incremental import Ledger, open_ledger
@@ -20,8 +20,13 @@ def with_offset_block(refined: DataFrame) -> DataFrame:
     return refined.withColumn(OFFSET_BLOCK, F.shiftright("_kafka_offset", _OFFSET_BLOCK_BITS))
 
 
+def row_changes(refined_changes: DataFrame, *columns: str) -> DataFrame:
+    """Changes of the refined table, reduced to what a row ledger needs and the given columns."""
+    return with_offset_block(refined_changes.select(*REFINED_KEY, *columns, CHANGE_TYPE, COMMIT_VERSION))
+
+
 def row_ledger(lake: Lake, result_name: str, changes: DataFrame) -> Ledger:
-    """The deciding change of each refined row, for changes that have their offset block.
+    """The deciding change of each refined row, for changes from :func:`row_changes`.
 
     A delete stays in the ledger, so that an older change that comes late can't undo it.
     """

@@ -43,8 +43,9 @@ def start_batches(
 
 def await_all(streams: Iterable[StreamingQuery]) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
-    running = list(streams)
+    running: list[StreamingQuery] = []
     try:
+        running.extend(streams)
         while running:
             running = [stream for stream in running if not stream.awaitTermination(1)]
     finally:

@@ -145,11 +145,11 @@ class ChangeFeed:
             history.write.parquet(str(draft / through))
             draft.move_to(kept / (max(kept.numbers(), default=0) + 1))
 
-    def unused_folders(self) -> list[str]:
+    def unused_folders(self) -> list[Location]:
         """The folders that a vacuum replaced; a follower far behind may still need them."""
         kept, vacuumed = self._folder / "kept", self._vacuumed()[1]
         commits = [self._commits / last for last in self._commits.numbers() if last <= vacuumed]
-        return [str(folder) for folder in commits + [kept / n for n in kept.numbers()[:-1]]]
+        return commits + [kept / number for number in kept.numbers()[:-1]]
 
     def _vacuumed(self) -> tuple[Location | None, int]:
         """The folder of the latest vacuum and the last version that it covers."""

@@ -152,9 +152,10 @@ class KeyedTable:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._catalog_name} AS {view}")
             self._view = view
 
-    def unused_folders(self) -> list[str]:
-        """The generations that neither a reader nor a replay of the last batch needs."""
-        return [str(self._rows / number) for number in self._rows.numbers()[:-2]]
+    @staticmethod
+    def unused_folders(folder: Location) -> list[Location]:
+        """The generations that neither a new reader nor a replay of the last batch needs."""
+        return [folder / "rows" / number for number in (folder / "rows").numbers()[:-2]]
 
     def _current(self, before: int | None, sieve: Callable[[DataFrame], DataFrame], by_key: bool) -> DataFrame:
         """The current rows that pass a sieve; ``by_key`` says that it passes all or none of a key's."""

@@ -145,6 +145,17 @@ class Lake:
         """All changes of one table, from its first version on, for the stream that writes another."""
         return self.feed(source).follow(self.checkpoint(into), starting_version=0)
 
+    def unused_folders(self, name: str) -> list[str]:
+        """A table's folders that nothing refers to any more, for storage cleanup to remove.
+
+        A query that began earlier, or a follower far behind, may still be reading them.
+        """
+        spec, folder = self.spec(name), self.folder(name)
+        unused = KeyedTable.unused_folders(folder) if spec.upserted else Table.unused_folders(spec, folder)
+        if spec.change_feed:
+            unused += self.feed(name).unused_folders()
+        return [str(location) for location in unused]
+
     def sql(self, statement: str, attach: Mapping[str, str] | None = None) -> DataFrame:
         """Answer SQL over the stored tables, and over Parquet paths attached as ``zone.name``.
 

@@ -2,11 +2,10 @@
 
 The folders of a table:
 
-    rows/<generation>/<partition>/   data files; a partition lives in the newest generation that
-                                     has a folder for it, and an empty folder means it was dropped
-    changes/                         the change feed, if the table has one
-    pending/<write id>/              a complete write that is being put in place
-    receipts/<write id>/             what remains of it afterwards, so that a replay is recognized
+    rows/                  the data files; see ``layout``
+    changes/               the change feed, if the table has one
+    pending/<write id>/    a complete write that is being put in place
+    receipts/<write id>/   what remains of it afterwards, so that a replay is recognized
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from millrace.operators.flatten import conform
 from millrace.operators.joins import is_small
 from millrace.tables.catalog import CatalogEntry, partition_values
 from millrace.tables.feed import ChangeFeed
+from millrace.tables.layout import Layout
 from millrace.tables.locations import Location
 from millrace.tables.spec import ConstraintViolation, TableSpec
 
@@ -49,11 +49,12 @@ class Table:
         self.spec = spec
         self.folder = folder
         self._entry = CatalogEntry(spark, catalog_name, spec.partition_by)
+        self._layout = Layout(folder / "rows", len(spec.partition_by))
         root = self._entry.root()
-        if root is not None and not root.startswith(f"{folder}/rows/"):
+        if root is not None and not root.startswith(f"{self._layout.root}/"):
             raise ValueError(f"the catalog's {catalog_name} is not the table in {folder}")
-        if not (folder / "rows").exists():
-            (folder / "rows" / 0).make_folder()
+        if not self._layout.root.exists():
+            self._layout.next_generation().make_folder()
         self._register(spec)
         if root is not None:
             self._repoint()
@@ -147,8 +148,7 @@ class Table:
         for write_id in (self.folder / "pending").find():
             write = self.folder / "pending" / write_id
             if (write / "restated").exists():
-                newest = (self.folder / "rows").numbers()[-1]
-                (write / "restated").move_to(self.folder / "rows" / (newest + 1))
+                (write / "restated").move_to(self._layout.next_generation())
             self._repoint()
             self._move_in(write / "appended")
             for version in (write / "changes").numbers():
@@ -156,19 +156,15 @@ class Table:
             self._entry.refresh()
             write.move_to(self.folder / "receipts" / write_id)
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced rows and of outdated receipts. A running reader may still need them."""
-        seen: set[str] = set()
-        unused = []
-        for generation in reversed(self._generations()):
-            names = self._partitions_in(generation)
-            unused += [str(generation / name) for name in names if name in seen]
-            seen.update(names)
-        receipts = set((self.folder / "receipts").find())
+    @staticmethod
+    def unused_folders(spec: TableSpec, folder: Location) -> list[Location]:
+        """The folders of replaced rows, and the receipts of batches that their stream has passed."""
+        unused = Layout(folder / "rows", len(spec.partition_by)).replaced()
+        receipts = set((folder / "receipts").find())
         for receipt in sorted(receipts):
             writer, _, batch = receipt.rpartition("-")
             if batch.isdigit() and f"{writer}-{int(batch) + 1}" in receipts:
-                unused.append(str(self.folder / "receipts" / receipt))
+                unused.append(folder / "receipts" / receipt)
         return unused
 
     def _spelled_values(self) -> list[str]:
@@ -213,7 +209,7 @@ class Table:
 
     def _mark_emptied(self, partitions: Collection[PartitionValues] | None, root: Location) -> None:
         if self.spec.partition_by:
-            for name in set(self._entry.partitions()) - set(self._partitions_in(root)):
+            for name in set(self._entry.partitions()) - set(self._layout.partitions_in(root)):
                 if partitions is None or partition_values(name) in partitions:
                     (root / name).make_folder()
 
@@ -228,64 +224,34 @@ class Table:
             self._register(spec)
             spec.store(self.folder)
             self.spec = spec
-        first, *later = self._generations()
-        if not (later or first.has_entries() or (draft / "restated").exists()):
+        if self._layout.is_untouched() and not (draft / "restated").exists():
             # The first rows of a table move as one folder, not file by file.
             (draft / "appended").move_to(draft / "restated")
         draft.move_to(self.folder / "pending" / (write_id or uuid.uuid4().hex))
         self.finish_pending()
 
-    def _generations(self) -> list[Location]:
-        rows = self.folder / "rows"
-        return [rows / number for number in rows.numbers()]
-
-    def _partitions_in(self, root: Location) -> list[str]:
-        levels = len(self.spec.partition_by)
-        return root.find("/".join(["*=*"] * levels)) if levels else [""]
-
-    def _files_in(self, root: Location) -> dict[str, list[str]]:
-        files: dict[str, list[str]] = {}
-        for path in root.find("*=*/" * len(self.spec.partition_by) + "part-*"):
-            partition, _, name = path.rpartition("/")
-            files.setdefault(partition, []).append(name)
-        return files
-
-    def _homes(self, generations: list[Location]) -> tuple[dict[str, Location], set[str]]:
-        """Where the partitions that these generations mention now live, and which were dropped."""
-        homes: dict[str, Location | None] = {}
-        for generation in generations:
-            homes |= dict.fromkeys(self._partitions_in(generation))
-            homes |= {name: generation / name for name in self._files_in(generation)}
-        filled = {name: home for name, home in homes.items() if home}
-        return filled, homes.keys() - filled.keys()
-
     def _register(self, spec: TableSpec) -> None:
-        generations = self._generations()
-        self._entry.declare(spec, generations[-1])
+        self._entry.declare(spec, self._layout.generations()[-1])
         if spec.partition_by:
-            self._entry.add_partitions(self._homes(generations)[0])
+            filled, _ = self._layout.homes()
+            self._entry.add_partitions(filled)
 
     def _repoint(self) -> None:
         """Bring the catalog to the newest generation; its table location says how far it got."""
-        rows, reached = self.folder / "rows", int(self._entry.root().rpartition("/")[2])
-        newer = [rows / number for number in rows.numbers() if number > reached]
-        if not newer:
+        reached = int(self._entry.root().rpartition("/")[2])
+        if not (newer := self._layout.generations(after=reached)):
             return
         if self.spec.partition_by:
-            (filled, dropped), known = self._homes(newer), set(self._entry.partitions())
+            filled, dropped = self._layout.homes(after=reached)
+            known = set(self._entry.partitions())
             self._entry.add_partitions({name: filled[name] for name in filled.keys() - known})
             self._entry.repoint_partitions({name: filled[name] for name in filled.keys() & known})
             self._entry.drop_partitions(dropped)
         self._entry.repoint(newer[-1])
 
     def _move_in(self, appended: Location) -> None:
-        files, generations = self._files_in(appended), self._generations()
-
-        def home(partition: str) -> Location:
-            places = [generation / partition for generation in reversed(generations)]
-            return next((place for place in places[:-1] if place.exists()), places[-1])
-
-        homes = {partition: home(partition) for partition in files}
+        files = self._layout.files_in(appended)
+        homes = self._layout.homes_for(list(files))
         if self.spec.partition_by:
             self._entry.add_partitions(homes)
         for partition, names in files.items():

@@ -1,3 +1,4 @@
+import shutil
 import uuid
 
 import pytest
@@ -27,7 +28,7 @@ def run(spark, tmp_path, small_data_dir):
     return command
 
 
-def test_a_day_in_the_life_of_a_lake(run, small_data_dir, capsys):
+def test_a_day_in_the_life_of_a_lake(run, small_data_dir, tmp_path, capsys):
     run("create-tables")
     run("ingest --data_type event --topic_name Transaction {log} {schemas} {once}")
     run("ingest --data_type cdc --topic_name Client {log} {once}")
@@ -50,9 +51,18 @@ def test_a_day_in_the_life_of_a_lake(run, small_data_dir, capsys):
     run("compact")
     capsys.readouterr()
     run("vacuum --retention_hours 0")
-    assert all(line.startswith("file:") for line in capsys.readouterr().out.splitlines())
+    unused = capsys.readouterr().out.splitlines()
+    assert unused and all(line.startswith(f"file:{tmp_path}/lake/") for line in unused)
+    for line in unused:
+        shutil.rmtree(line.removeprefix("file:"))
+
+    # Without those folders, old streams resume and a new one still sees every live row.
+    run("refine --table_name transaction {once}")
+    lake = run("maintain curated.daily_total curated.merchant_extreme {once}")
+    live = lake.read("raw.transaction").count()
+    assert_rows(lake.read("curated.merchant_extreme").groupBy().sum("events"), [(live,)])
     lake = run(["sql", "SELECT sum(events) AS n FROM {prefix}curated.daily_total", "--save_as", "curated.answer"])
-    assert_rows(lake.read("curated.answer"), [(lake.read("refined.transaction").count(),)])
+    assert_rows(lake.read("curated.answer"), [(live,)])
 
 
 def test_an_unknown_data_type_is_refused(run):

@@ -103,7 +103,7 @@ def test_vacuum_keeps_live_rows_and_recent_changes_and_followers_notice_nothing(
         assert vacuum(feed, retention_hours=4) == at(5 * HOUR)
         assert_rows(feed.read().select(*SHOWN), [EARLY[2], EARLY[4], *EARLY[6:], *LATER])
     assert receive() == []
-    assert [folder.split("/feed/")[1] for folder in feed.unused_folders()] == ["commits/5", "kept/1"]
+    assert [str(folder).split("/feed/")[1] for folder in feed.unused_folders()] == ["commits/5", "kept/1"]
 
 
 def test_a_follower_who_starts_after_a_vacuum_gets_what_was_kept(spark, feed, receive):

@@ -33,7 +33,7 @@ def test_upserts_deletes_replays_and_folds_agree_with_a_dict(spark, tmp_path, la
         assert_rows(lake.sql(f"SELECT * FROM {lake.prefix}curated.balance"), expected.items())
     assert_rows(lake_at(spark, tmp_path).read("curated.balance"), expected.items())
     assert_rows(live_rows(table.feed.read(), ["card"]).select("card", "amount"), expected.items())
-    assert [folder.rpartition("/")[2] for folder in table.unused_folders()] == ["0"]
+    assert [folder.rpartition("/")[2] for folder in lake.unused_folders("curated.balance")] == ["0"]
 
 
 def test_the_feed_has_images_of_real_changes_only(lake):

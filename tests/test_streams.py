@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from millrace.jobs import live_marts, monitors
+from millrace.jobs import live_join, live_marts, monitors
 from millrace.jobs.refine import keep_first_copies
 from millrace.plans import streams
 from millrace.schemas import RAW_CHANGE
@@ -20,7 +20,7 @@ ROWS, FEED = "refined_transaction", "refined_transaction_feed"
 JOBS = {
     live_marts.keep_daily_totals: (streams.DAILY_TOTALS_SQL, FEED),
     live_marts.keep_merchant_extremes: (streams.MERCHANT_EXTREMES_SQL, FEED),
-    live_marts.keep_payments_with_clients: (streams.PAYMENTS_WITH_CLIENTS_SQL, FEED, "raw_cdc_client"),
+    live_join.keep_payments_with_clients: (streams.PAYMENTS_WITH_CLIENTS_SQL, FEED, "raw_cdc_client"),
     live_marts.keep_payment_states: (streams.CURRENT_PAYMENTS_SQL, ROWS),
     live_marts.keep_merchants: (streams.CURRENT_MERCHANTS_SQL, ROWS),
     keep_first_copies: (streams.FIRST_COPIES_SQL, ROWS),
@@ -93,7 +93,7 @@ def test_a_deleted_extreme_leaves_no_trace_even_if_its_insert_comes_again(runner
 
 
 def test_stored_payments_follow_their_client_and_only_real_changes_rewrite_them(lake, runner):
-    run = runner(live_marts.keep_payments_with_clients, REFINED_FEED, RAW_CHANGE)
+    run = runner(live_join.keep_payments_with_clients, REFINED_FEED, RAW_CHANGE)
 
     def client_after(offset, op, payments=(), **body):
         event = {"partition": 0, "offset": offset, "op": op, "filter": '{"_id":"acme"}'} | body

@@ -98,7 +98,8 @@ def test_restating_leaves_the_files_of_other_partitions_alone(spark, lake, spec,
     assert files_of(table, "grown") > before["grown"]
     assert files_of(table, "changed").isdisjoint(before["changed"])
     assert spark.sql(f"SHOW PARTITIONS {lake.catalog_name('raw.sale')}").count() == 3
-    assert [folder.split("/")[-2] for folder in table.unused_folders()] == ["client=changed", "client=emptied"]
+    unused = lake.unused_folders("raw.sale")
+    assert [folder.split("/")[-2] for folder in unused] == ["client=changed", "client=emptied"]
 
     table.append(sales((7, "emptied", None)))
     assert_rows(table.read({("emptied", None)}), [(7, "emptied", None)])
