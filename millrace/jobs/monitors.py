@@ -18,13 +18,7 @@ from millrace.operators import lateness
 from millrace.operators.events import event_copies, in_state
 from millrace.schemas import AUTHORIZED, CARD, CUSTOMER, REFINED_KEY, TENANT
 from millrace.sources.literals import no_rows
-from millrace.streaming.incremental import (
-    Revision,
-    adjust_totals,
-    keep_current,
-    open_ledger,
-    recompute_groups,
-)
+from millrace.streaming.incremental import Revision, adjust_totals, keep_current, open_ledger, recompute_groups
 from millrace.streaming.ledgers import OFFSET_BLOCK, event_ledger, with_offset_block
 from millrace.streaming.sinks import (
     COMPLETE,
@@ -150,6 +144,7 @@ def keep_sessions(
             *REFINED_KEY, *CUSTOMER, customers.SLOT, "transaction_time", "transaction_id", "paymentStore_storeId"
         )
     )
+    # Rows at the same coordinates are equal, so no order is needed to choose among them.
     ledger = open_ledger(lake, name, visits, [OFFSET_BLOCK, *REFINED_KEY], [F.lit(0)], OFFSET_BLOCK)
     key = [*CUSTOMER, "session_start"]
     return keep_current(lake, name, key, visits, ledger, customers.sessions, _revise_sessions, trigger)

@@ -173,6 +173,7 @@ def commit_summaries(changes: DataFrame, tenant: str) -> DataFrame:
         F.count_if(kind == DELETE).alias("deleted"),
         F.count_distinct(tenant).alias("clients_touched"),
     )
+    # No key is needed: the one window over all commits sees a row per 65,536 versions.
     summed = with_running(
         commits,
         Sequencing([], [COMMIT_VERSION], number_block(COMMIT_VERSION)),

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Parquet keeps no statistics for the default timestamp encoding, so time filters skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a larger method, and one fused over 92 columns is three times that.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One batch of an incremental job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Columns can be named by producers, and a ${...} in such a name must stay as it is.
     "spark.sql.variable.substitute": "false",
     # Recording a call site per expression dominates the planning of 92-column projections.

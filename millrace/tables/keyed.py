@@ -13,9 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType, TimestampType
 
 from millrace.functions.quoting import quoted
 from millrace.operators.changes import CHANGE_TYPE, INSERT, changes_between
@@ -36,6 +36,11 @@ FOLD_AT_SHARE_OF_BASE = 0.25
 
 # A lookup of more values than this scans the whole table instead of listing them in a filter.
 _MOST_SKIP_VALUES = 1000
+# Times are listed as numbers, since Python's own lose the repeated hour of a clock change.
+_PLAIN_FORMS = {
+    TimestampType(): (F.unix_micros, F.timestamp_micros),
+    DateType(): (F.unix_date, F.date_from_unix_date),
+}
 
 # A stored row is current unless a later batch names its key.
 _CURRENT_ROWS = """
@@ -50,6 +55,15 @@ LEFT ANTI JOIN (SELECT {key}, max(_batch) AS _batch FROM {{later}} GROUP BY {key
 """
 
 
+def _among(wanted: DataFrame, name: str) -> Column:
+    """A filter, fit for a scan, that passes at least the wanted rows' values of one column."""
+    to_plain, from_plain = _PLAIN_FORMS.get(wanted.schema[name].dataType, (F.col, F.lit))
+    values = wanted.select(to_plain(name)).dropna().distinct().take(_MOST_SKIP_VALUES + 1)
+    if len(values) > _MOST_SKIP_VALUES:
+        return F.lit(True)
+    return F.col(name).isin([from_plain(F.lit(value)) for (value,) in values]) | F.col(name).isNull()
+
+
 class KeyedTable:
     """A table with one row per key; get one from :meth:`millrace.tables.lake.Lake.keyed`."""
 
@@ -87,12 +101,8 @@ class KeyedTable:
         Stored rows are sieved as they are scanned, before any shuffle. If the columns include the
         one that the files are sorted by, the scan also skips the Parquet pages of other values.
         """
-        wanted, key, nearby = wanted.select(*on).distinct(), set(self.spec.key), F.lit(True)
-        if self.spec.sorted_by in on:
-            coarse = F.col(self.spec.sorted_by)
-            values = wanted.select(coarse).dropna().distinct().take(_MOST_SKIP_VALUES + 1)
-            if len(values) <= _MOST_SKIP_VALUES:
-                nearby = coarse.isin([value for (value,) in values]) | coarse.isNull()
+        wanted, key = wanted.select(*on).distinct(), set(self.spec.key)
+        nearby = _among(wanted, self.spec.sorted_by) if self.spec.sorted_by in on else F.lit(True)
 
         def sieve(rows: DataFrame) -> DataFrame:
             if key <= set(on):
@@ -112,9 +122,8 @@ class KeyedTable:
 
         A replay of the last batch changes nothing.
         """
-        generation, batches = self._state(None)
-        if generation is not None and batch_id < max([generation, *batches]):
-            raise ValueError(f"{self.spec.name} is ahead of batch {batch_id}: wrong checkpoint?")
+        self._check_writer(batch_id)
+        generation, _ = self._state(None)
         deleted = F.coalesce(DELETED, F.lit(False))
         rows = conform(rows, self._flagged).withColumn(DELETED, deleted)
         if self.is_new(batch_id):
@@ -171,6 +180,14 @@ class KeyedTable:
         passed = sieve(recent)
         return self.spark.sql(self._current_rows_sql(), base=base, recent=passed, later=passed if by_key else recent)
 
+    def _check_writer(self, batch_id: int) -> None:
+        """Batch ids begin again with a new checkpoint, and its batches would pass for replays."""
+        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        generation, batches = self._state(None)
+        is_behind = generation is not None and batch_id < max([generation, *batches])
+        if is_behind or (self.folder / "writer.json").remember(lambda: stream) != stream:
+            raise ValueError(f"{self.spec.name} was written from another checkpoint")
+
     def _save(self, rows: DataFrame, target: Location) -> None:
         if self.spec.sorted_by:
             rows = rows.sortWithinPartitions(self.spec.sorted_by)

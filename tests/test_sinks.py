@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from millrace.streaming.sinks import AVAILABLE_NOW, COMPLETE, UPDATE, write_stream
 from millrace.tables.spec import SchemaMismatch
@@ -57,6 +58,14 @@ def test_complete_mode_leaves_no_earlier_row_and_keeps_its_state_through_a_repla
     assert_rows(lake.read(NAME), [("b", 1), ("c", 1)])
 
 
+def test_an_upserted_table_refuses_a_stream_with_another_checkpoint(lake, inbox, tmp_path):
+    inbox.deliver([("a", None)])
+    counts = inbox.stream().groupBy("word").count()
+    drain(counts, lake, output_mode=UPDATE, key=["word"])
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        drain(counts, lake, output_mode=UPDATE, key=["word"], checkpoint=str(tmp_path / "second"))
+
+
 def test_a_running_stream_picks_up_later_deliveries_and_can_be_stopped(lake, inbox):
     inbox.deliver([("a", None)])
     query = write_stream(inbox.stream(), lake, NAME, trigger="50 milliseconds")
