@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-_FAULTY = "_faulty_text"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _FAULTY,
-}
+_SEAL = "_seal"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def once(parsed: Column, use: Callable[[Column], Column]) -> Column:
@@ -21,29 +17,45 @@ def once(parsed: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(parsed), lambda value: use(value))[0]
 
 
-def _if_closed(text: Column) -> Column:
-    # Spark's parsers stop after the first value and would accept junk behind it.
-    return F.when(text.endswith("}") | F.btrim(text, F.lit(" \t\r\n")).endswith("}"), text)
+def _sealed(text: Column) -> Column:
+    """The text and its hash as a JSON array.
+
+    Spark's parsers stop after the first value and would accept junk behind it. The hash comes out
+    as the second element only if the text is exactly one value.
+    """
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
     """A JSON object as a struct, or null if the text is malformed.
 
-    A member of the wrong shape is null and leaves the others alone. ``from_json`` reports that
-    and broken syntax alike, so only the few texts it complains about are read a second time.
-    The struct has one more field than the schema; select members by name.
+    A member of the wrong shape is null and leaves the others alone, and of a repeated member the
+    last counts. The struct has one more field than the schema; select members by name.
     """
-    flagged = StructType([*schema.fields, StructField(_FAULTY, StringType())])
+    with_seal = ArrayType(StructType([*schema.fields, StructField(_SEAL, LongType())]))
+    parsed = F.from_json(_sealed(text), with_seal, _STRICT)
+    return once(parsed, lambda pair: F.when(F.get(pair, 1)[_SEAL] == F.xxhash64(text), pair[0]))
+
+
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let the last of a repeated member count in variants too. Spark has no option for it, only this setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_value(text: Column) -> Column:
+    """Any JSON value as a variant, which remembers each member's type; null if malformed."""
+    accept_repeated_members(SparkSession.active())
 
-    def if_well_formed(parsed: Column) -> Column:
-        return F.when(parsed[_FAULTY].isNull() | F.json_object_keys(parsed[_FAULTY]).isNotNull(), parsed)
+    def if_sealed(pair: Column) -> Column:
+        intact = F.try_variant_get(pair, f"$[1].{_SEAL}", "bigint") == F.xxhash64(text)
+        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return once(F.from_json(_if_closed(text), flagged, _STRICT), if_well_formed)
+    return once(F.try_parse_json(_sealed(text)), if_sealed)
 
 
 def parse_document(text: Column) -> Column:
-    """A JSON object as a variant, which remembers each member's type; null if malformed."""
-    return F.try_parse_json(_if_closed(text))
+    """A JSON object as a variant; null for malformed text and for any other value."""
+    return parse_value(F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), text))
 
 
 def member(document: Column, *path: str) -> Column:
