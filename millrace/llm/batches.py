@@ -16,6 +16,11 @@ from millrace.llm.columns import whole_text
 
 # Work arrays take some tens of times the size of their text, so a task handles this much at a time.
 CHUNK_BYTES = 1 << 20
+_SPACE, _LETTER, _SYMBOL = 0, 1, 2
+_KIND_OF_BYTE = np.array(
+    [_LETTER if byte > 127 or chr(byte).isalnum() else _SYMBOL if byte > 32 else _SPACE for byte in range(256)],
+    np.uint8,
+)
 
 
 class Words(NamedTuple):
@@ -24,6 +29,12 @@ class Words(NamedTuple):
     vocabulary: pa.StringArray
     codes: np.ndarray
     offsets: np.ndarray
+    # Where each word starts in its text, in code points.
+    starts: np.ndarray
+
+    def text_of_each(self) -> np.ndarray:
+        """For every word, the number of its text."""
+        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
 def chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -36,17 +47,25 @@ def chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
 
 
 def map_texts(
-    docs: DataFrame, carried: Sequence[str], compute: Callable[[pa.Array], Sequence], columns: str
+    docs: DataFrame,
+    carried: Sequence[str],
+    compute: Callable[..., Sequence],
+    columns: str,
+    arguments: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``carried`` columns, then those that DDL text names and ``compute`` gives for a chunk of texts."""
+    """The ``carried`` columns, then those that DDL text names.
+
+    ``compute`` gives the latter from a chunk's texts and its columns that ``arguments`` names.
+    """
     schema = StructType([*docs.select(*carried).schema, *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield pa.record_batch([*chunk.columns[:-1], *compute(chunk["text"])], schema=arrow_schema)
+            passed_on, given = chunk.columns[: len(carried)], chunk.columns[len(carried) :]
+            yield pa.record_batch([*passed_on, *compute(*given)], schema=arrow_schema)
 
-    return docs.select(*carried, whole_text().alias("text")).mapInArrow(of_partition, schema)
+    return docs.select(*carried, whole_text().alias("text"), *arguments).mapInArrow(of_partition, schema)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +93,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def split_words(texts: pa.Array, symbols: bool = False) -> Words:
-    """Split texts into lower-case words at white space and, unless ``symbols`` are kept, at punctuation.
+    """Split texts into lower-case words at white space and punctuation.
 
     With ``symbols``, each run of punctuation is a word of its own.
     """
@@ -88,16 +107,11 @@ def split_words(texts: pa.Array, symbols: bool = False) -> Words:
     edges = np.flatnonzero(begins)
     is_word = kinds[edges[:-1]] != _SPACE
     words = cut_bytes(data[kinds != _SPACE], offsets_of(np.diff(edges)[is_word])).dictionary_encode()
-    return Words(
-        words.dictionary.cast(pa.string()), words.indices.to_numpy(), np.searchsorted(edges[:-1][is_word], offsets)
-    )
-
-
-_SPACE, _LETTER, _SYMBOL = 0, 1, 2
-_KIND_OF_BYTE = np.array(
-    [_LETTER if byte > 127 or chr(byte).isalnum() else _SYMBOL if byte > 32 else _SPACE for byte in range(256)],
-    np.uint8,
-)
+    starts, continuations = edges[:-1][is_word], np.flatnonzero(data & 0xC0 == 0x80)
+    first_words = np.searchsorted(starts, offsets)
+    word_points, text_points = (at - np.searchsorted(continuations, at) for at in (starts, offsets[:-1]))
+    within_text = word_points - np.repeat(text_points, np.diff(first_words))
+    return Words(words.dictionary.cast(pa.string()), words.indices.to_numpy(), first_words, within_text)
 
 
 def _byte_kinds(data: np.ndarray) -> np.ndarray:

@@ -2,15 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.decontamination import flag_contaminated
+from millrace.llm.frames import lookup_side
+from millrace.llm.importance import resample
+from millrace.llm.licenses import scan_licenses
 from millrace.llm.packing import cut_pieces, pack_pieces
+from millrace.llm.personal_data import PERSONAL_DATA
+from millrace.llm.quality import judge_quality
+from millrace.llm.sanitise import TERM_KIND, sanitise
 from millrace.llm.simhash import group_near_duplicates
 from millrace.llm.token_counts import characters_within, count_prefix_tokens
+from millrace.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from millrace.sources.files import read_table
 
 TOKEN_LIMIT = 1024
+TOXIC_FROM = 0.7
+RESAMPLED_SHARE = 0.8
+
+
+def sanitised_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sanitising changes in each document: counts of personal data, a digest of its places, and all spans."""
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
+
+    return sanitise(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(count_of(kind.name) for kind in PERSONAL_DATA),
+        F.sha2(listed(F.filter("spans", lambda span: span["kind"] != TERM_KIND)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count_of(TERM_KIND),
+    )
+
+
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the base rules and is typical of its language and source."""
+    return judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight against those labelled as good, and whether a sample of four fifths draws it."""
+    docs = read_table(spark, data_dir, "documents")
+    good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+    return resample(docs, docs.join(lookup_side(good), "doc_id", "left_semi"), RESAMPLED_SHARE)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +60,27 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was held out of the fit."""
+    return score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as written or with other numbers, names or units."""
+    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence phrases and the labels of the templates that it contains."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).drop("notices")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, whether it exceeds 1,024 tokens, and how many characters fit them."""
     return count_prefix_tokens(read_table(spark, data_dir, "documents")).select(
@@ -38,3 +100,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """The documents' packed pieces, with a checksum in place of their token ids."""
     return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of two thirds of the folder's labels. The rest are left to measure it with."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
