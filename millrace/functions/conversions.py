@@ -11,24 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, FractionalType, TimestampType
 
 _NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
-_DATE = r"\d{4}-\d\d-\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
-_COMPLETE_TIME = rf"\A{_DATE}T\d\d:\d\d{_SECONDS}(?:{_ZONE})\z"
-_ANY_TIME = rf"\A({_DATE})(?:(T\d\d:\d\d)({_SECONDS})?({_ZONE})?)?\z"
-# What stands in for each group of _ANY_TIME when the text leaves it out.
-_TIME_DEFAULTS = (None, "T00:00", ":00", "Z")
+_COMPLETE_TIME = rf"\A\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:{_ZONE})\z"
+# A calendar date, with or without separators, and perhaps a time to any precision and a zone.
+_ANY_TIME = rf"\A(\d{{4}})(-?)(\d\d)\2(\d\d)(?:T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?({_ZONE})?)?\z"
 
 
 def to_timestamp(text: Column) -> Column:
     """ISO 8601 text as a timestamp; UTC if it names no zone."""
-    completed = F.concat(
-        *(
-            F.coalesce(F.nullif(F.regexp_extract(text, _ANY_TIME, group), F.lit("")), F.lit(blank))
-            for group, blank in enumerate(_TIME_DEFAULTS, start=1)
-        )
-    )
-    return F.when(text.rlike(_COMPLETE_TIME), text).otherwise(completed).try_cast(TimestampType())
+    with_gaps = F.regexp_replace(text, _ANY_TIME, r"$1-$3-$4T$5:$6:$7.$8\0$9")
+    with_zeros = F.regexp_replace(with_gaps, "(?<=[T:])(?=[:.])", "00")
+    completed = F.regexp_replace(with_zeros, r"\.\d+\z", "$0Z")
+    return F.when(text.rlike(_COMPLETE_TIME), text).when(text.rlike(_ANY_TIME), completed).try_cast(TimestampType())
 
 
 def from_text(text: Column, target: DataType) -> Column:

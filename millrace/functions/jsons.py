@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, SparkSession
@@ -10,6 +11,11 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 _SEAL = "_seal"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MOST_BRACKETS = 100
+# A code point that Unicode sets aside for a program's own use.
+_MARK = "\ufdd0"
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_BEFORE_FRACTION = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+'
 
 
 def once(parsed: Column, use: Callable[[Column], Column]) -> Column:
@@ -17,6 +23,11 @@ def once(parsed: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(parsed), lambda value: use(value))[0]
 
 
+def both_once(one: Column, other: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """:func:`once` for two values."""
+    return F.zip_with(F.array(one), F.array(other), use)[0]
+
+
 def _sealed(text: Column) -> Column:
     """The text and its hash as a JSON array.
 
@@ -34,7 +45,19 @@ def parse_object(text: Column, schema: StructType) -> Column:
     """
     with_seal = ArrayType(StructType([*schema.fields, StructField(_SEAL, LongType())]))
     parsed = F.from_json(_sealed(text), with_seal, _STRICT)
-    return once(parsed, lambda pair: F.when(F.get(pair, 1)[_SEAL] == F.xxhash64(text), pair[0]))
+    return both_once(parsed, F.xxhash64(text), lambda pair, seal: F.when(F.get(pair, 1)[_SEAL] == seal, pair[0]))
+
+
+def quote_fractions(text: Column) -> Column:
+    """JSON text with its fractions as marked strings, which :func:`parse_object` can't round to doubles."""
+    quoted = F.regexp_replace(text, rf"\G({_BEFORE_FRACTION})({_FRACTION})(?=\s*[,\]}}])", f'$1"{_MARK}$2{_MARK}"')
+    return F.when(text.rlike(r"[:,\[]\s*-?\d++[.eE]"), quoted).otherwise(text)
+
+
+def unquote_fractions(text: Column) -> Column:
+    """A member's text with the fractions of :func:`quote_fractions` as they were written."""
+    restored = F.regexp_replace(text, f'"?{_MARK}({_FRACTION}){_MARK}"?', "$1")
+    return F.when(text.contains(_MARK), restored).otherwise(text)
 
 
 def accept_repeated_members(spark: SparkSession) -> None:
@@ -46,11 +69,11 @@ def parse_value(text: Column) -> Column:
     """Any JSON value as a variant, which remembers each member's type; null if malformed."""
     accept_repeated_members(SparkSession.active())
 
-    def if_sealed(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, f"$[1].{_SEAL}", "bigint") == F.xxhash64(text)
+    def if_sealed(pair: Column, seal: Column) -> Column:
+        intact = F.try_variant_get(pair, f"$[1].{_SEAL}", "bigint") == seal
         return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return once(F.try_parse_json(_sealed(text)), if_sealed)
+    return both_once(F.try_parse_json(_sealed(text)), F.xxhash64(text), if_sealed)
 
 
 def parse_document(text: Column) -> Column:
@@ -74,6 +97,38 @@ def as_text(value: Column) -> Column:
     return value.try_cast("string")
 
 
+def as_leaf_text(value: Column) -> Column:
+    """Like :func:`as_text`, but null for an object."""
+    return F.when(~F.schema_of_variant(value).startswith("OBJECT"), as_text(value))
+
+
+def as_scalar_text(value: Column) -> Column:
+    """Like :func:`as_text`, but null for an object or an array."""
+    return F.when(~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), as_text(value))
+
+
+def shape_of(text: Column) -> Column:
+    """A name for a JSON object's members and their types; null for anything else.
+
+    Spark can't describe very deep nesting, so a text with many brackets is a shape of its own.
+    """
+    brackets = F.regexp_count(text, F.lit(r"[{\[]"))
+    return F.when(brackets > _MOST_BRACKETS, F.sha2(text, 256)).otherwise(F.schema_of_variant(parse_document(text)))
+
+
+def has_only_members(text: Column, schema: StructType) -> Column:
+    """Whether a JSON object surely has no member beyond a schema's, and scalars where that has no struct."""
+
+    def shape(kind: StructType) -> str:
+        nested = {field.name: field.dataType for field in kind if isinstance(field.dataType, StructType)}
+        scalars = "|".join(re.escape(name) for name in kind.names if name not in nested)
+        members = [rf"(?:{scalars}): [A-Z]++(?:\(\d+,\d+\))?"]
+        members += [f"{re.escape(name)}: {shape(inner)}" for name, inner in nested.items()]
+        return f"OBJECT<(?:(?:{'|'.join(members)})(?:, )?)*+>"
+
+    return shape_of(text).rlike(f"^{shape(schema)}$")
+
+
 def as_string(value: Column) -> Column:
     """A variant's content if it is a string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", as_text(value))
@@ -88,3 +143,8 @@ def as_number(value: Column, target: str = "double") -> Column:
     """A variant's value if it is a number that fits the target type, else null."""
     numeric = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
     return F.when(numeric, value.try_cast(target))
+
+
+def exact_json(value: Column) -> Column:
+    """A struct as JSON text that differs whenever its values do, down to the microsecond."""
+    return F.to_json(value, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"})

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 from millrace.functions import wire
 from millrace.functions.avro import avro_record
 from millrace.functions.conversions import utf8_text
-from millrace.functions.jsons import as_integer, parse_object
+from millrace.functions.jsons import as_integer, parse_object, quote_fractions, unquote_fractions
 from millrace.operators.flatten import refuse_clashes
 from millrace.schemas import CHANGE_PAYLOAD, COORDINATES
 from millrace.sources.registry import TopicSchema
@@ -109,9 +109,12 @@ def unpack_changes(messages: DataFrame) -> DataFrame:
 
     Documents stay JSON text. Tombstones and malformed messages keep their row, with null fields.
     """
+    texts = [name for name in ("schema", *CHANGE_PAYLOAD.names) if name != "ts_ms"]
     return (
         messages_as_text(messages)
-        .withColumn("envelope", parse_object(F.col("value"), _ENVELOPE))
+        .withColumn("envelope", quote_fractions(F.col("value")))
+        .withColumn("envelope", parse_object(F.col("envelope"), _ENVELOPE))
         .select("key", "value", *COORDINATES.names, "envelope.schema", "envelope.payload.*")
+        .withColumns({name: unquote_fractions(F.col(name)) for name in texts})
         .withColumn("ts_ms", as_integer(F.col("ts_ms")))
     )

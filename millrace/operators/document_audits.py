@@ -100,7 +100,7 @@ def _effects(events: DataFrame) -> DataFrame:
         below_name = F.concat(dotted(name), F.slice(path, 3, F.size(path)))
         place = F.when(whole.isNotNull(), 0).otherwise(F.array_position(assigned, name) - 1)
         return F.struct(
-            F.when(whole.isNotNull(), path).when(path[0] == SET, below_name).alias("path"),
+            F.when(whole.isNotNull(), path).when(patch.isNotNull() & (path[0] == SET), below_name).alias("path"),
             leaf["text"].alias("text"),
             (2 * place + 1).cast("int").alias("step"),
         )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
 
 from millrace.functions.conversions import from_text
-from millrace.functions.jsons import as_string, as_text, member, once, parse_document, parse_object
+from millrace.functions.jsons import as_leaf_text, as_string, both_once, member, once, parse_document, parse_object
 from millrace.operators.ordered import (
     Running,
     Sequencing,
@@ -41,7 +41,7 @@ _PATCH = StructType([StructField(name, MapType(StringType(), VariantType())) for
 
 @dataclass(frozen=True)
 class DocumentField:
-    """A column that holds the scalar under a dotted path of each document."""
+    """A column that holds the leaf under a dotted path of each document; null where that is an object."""
 
     name: str
     path: str
@@ -83,8 +83,14 @@ def patch_members() -> Column:
 
 
 def parsed_patch() -> Column:
-    """An update's ``$set`` and ``$unset`` as maps from dotted names to variants."""
-    return parse_object(F.when(has_op(UPDATE), F.col("patch")), _PATCH)
+    """An update's ``$set`` and ``$unset`` as maps from dotted names to variants; null if one is no object."""
+    patch = F.when(has_op(UPDATE), F.col("patch"))
+
+    def if_sound(parsed: Column, names: Column) -> Column:
+        unread = F.array_compact(F.array(*(F.when(parsed[name].isNull(), name) for name in (SET, UNSET))))
+        return F.when(~F.arrays_overlap(unread, names), parsed)
+
+    return both_once(parse_object(patch, _PATCH), F.json_object_keys(patch), if_sound)
 
 
 def replacement() -> Column:
@@ -113,15 +119,18 @@ def _field_write(field: DocumentField) -> Column:
     below = {".".join(names[:depth]): names[depth:] for depth in range(1, len(names) + 1)}
     patch, whole = F.col("_patch"), F.col("_whole")
     removed = F.exists(F.map_keys(patch[UNSET]), lambda name: name.isin(*below))
-    assignments = F.filter(F.map_entries(patch[SET]), lambda entry: entry["key"].isin(*below))
+    # Assigning below the field makes it an object, and so null.
+    assignments = F.filter(
+        F.map_entries(patch[SET]), lambda entry: entry["key"].isin(*below) | entry["key"].startswith(f"{field.path}.")
+    )
     last = F.try_element_at(assignments, F.lit(-1))
     assigned = F.coalesce(
         *(F.when(last["key"] == name, member(last["value"], *rest)) for name, rest in below.items())
     )
     return (
-        F.when(whole.isNotNull(), _write(as_text(member(whole, *names))))
+        F.when(whole.isNotNull(), _write(as_leaf_text(member(whole, *names))))
         .when(removed, _write(F.lit(None).cast("string")))
-        .when(last.isNotNull(), _write(as_text(assigned)))
+        .when(last.isNotNull(), _write(as_leaf_text(assigned)))
     )
 
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, StringType, StructField, StructType
 
 from millrace.functions.conversions import from_text
 from millrace.functions.jsons import elements, parse_object
@@ -37,6 +37,36 @@ def flat_schema(nested: StructType, separator: str = "_") -> StructType:
     return flat
 
 
+def with_leaves(nested: StructType, flat_names: Collection[str], prefix: str = "") -> StructType:
+    """The part of a schema that leads to some of its leaves. A parser that is given it skips the rest."""
+    fields = []
+    for field in nested:
+        if isinstance(field.dataType, StructType):
+            inner = with_leaves(field.dataType, flat_names, f"{prefix}{field.name}_")
+            fields += [StructField(field.name, inner)] if inner.fields else []
+        elif prefix + field.name in flat_names:
+            fields.append(field)
+    return StructType(fields)
+
+
+def flatten_records(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Spread structs into ``parent_child`` columns and arrays into rows, to any depth. Maps stay whole.
+
+    Each array gives a column of positions from 0, such as ``line_no`` for ``lines``; their names
+    are returned too. A row without elements stays, with nulls. Arrays side by side multiply.
+    """
+    positions = []
+    while True:
+        leaves = zip(leaf_paths(rows.schema), flat_schema(rows.schema).names, strict=True)
+        rows = rows.selectExpr(*(f"{'.'.join(map(quoted, path))} AS {quoted(name)}" for (path, _), name in leaves))
+        array = next((field.name for field in rows.schema if isinstance(field.dataType, ArrayType)), None)
+        if array is None:
+            return rows, positions
+        positions.append(f"{array.removesuffix('s')}_no")
+        spread = F.posexplode_outer(column(array)).alias(positions[-1], array)
+        rows = rows.select(*(spread if name == array else column(name) for name in rows.columns))
+
+
 def _with_text_leaves(kind: DataType) -> DataType:
     if not isinstance(kind, StructType):
         return StringType()

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType, TimestampType
 
 from millrace.functions.conversions import from_text
-from millrace.functions.jsons import parse_document
+from millrace.functions.jsons import shape_of
 from millrace.functions.leaves import json_leaves
 from millrace.functions.money import is_finite
 from millrace.functions.quoting import column
 from millrace.functions.times import DAY, MICROS, MINUTE, micros_between, utc_date
 from millrace.operators.changes import COMMIT_TIME, COMMIT_VERSION, is_insert
 from millrace.operators.events import in_state
-from millrace.operators.flatten import flat_schema, flatten_json
+from millrace.operators.flatten import flat_schema, flatten_json, with_leaves
 from millrace.operators.ordered import exact_percentiles
 from millrace.schemas import REFINED_KEY, STATES
 from millrace.session import materialize
@@ -89,14 +89,10 @@ def json_paths(rows: DataFrame, source: str, time: str, columns: Collection[str]
 
     Documents are first grouped by their shape, so only one document per shape is walked.
     """
-    document = F.col("document")
-    # What makes no variant, such as an object that repeats a member, is a shape of its own.
-    unparsed = F.when(document.isNull(), column(source)).alias("unparsed")
     shapes = (
-        rows.withColumn("document", parse_document(column(source)))
-        .groupBy(F.schema_of_variant(document), unparsed)
-        .agg(F.count("*").alias("rows"), F.min(time).alias("seen"), F.first(document).alias("example"))
-        .select("rows", "seen", json_leaves(F.coalesce("unparsed", F.to_json("example"))).alias("leaves"))
+        rows.groupBy(shape_of(column(source)).alias("shape"))
+        .agg(F.count("*").alias("rows"), F.min(time).alias("seen"), F.first(column(source)).alias("example"))
+        .select("rows", "seen", json_leaves(F.col("example")).alias("leaves"))
     )
     named = F.transform(
         "leaves",
@@ -124,7 +120,7 @@ def conversion_outcomes(rows: DataFrame, source: str, nested: StructType, group:
             (present - converted).alias("failed"),
         )
 
-    leaves = flatten_json(rows.select(group, source), source, nested)
+    leaves = flatten_json(rows.select(group, source), source, with_leaves(nested, [field.name for field in typed]))
     counted = leaves.groupBy(group).agg(F.array(*map(outcome, typed)).alias("outcomes"))
     return counted.select(group, F.inline("outcomes"))
 

@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 
 from millrace.tables.locations import Location
 
+# By default Spark skips a file that is a week older than the newest, as restored or moved ones can be.
+_ANY_AGE = "100000000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of exported tables keeps one of them, as a file or a folder of files."""
@@ -33,4 +36,4 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, **options:
         # The file source takes only folders and patterns, so the file's name becomes a pattern.
         folder, _, name = str(location).rpartition("/")
         path = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE).options(**options).parquet(path)

@@ -47,7 +47,8 @@ class TopicSource(Protocol):
 class Broker:
     """A Kafka cluster, read through Spark's Kafka connector, which must be on the class path.
 
-    ``options`` go to the connector unchanged; see :func:`plain_login` for credentials.
+    ``options`` go to the connector unchanged; see :func:`plain_login` for credentials. Unless they
+    say otherwise, consumer groups are named after their topic.
     """
 
     spark: SparkSession
@@ -57,6 +58,7 @@ class Broker:
     def connector_options(self, topic: str | None, starting_offsets: str) -> dict[str, str]:
         subscription = {"subscribePattern": "[^_].*"} if topic is None else {"subscribe": topic}
         return {
+            "groupIdPrefix": f"millrace-{topic or 'all'}",
             **self.options,
             **subscription,
             "kafka.bootstrap.servers": self.bootstrap_servers,

@@ -159,3 +159,10 @@ def test_change_envelopes(spark):
     unpacked = unpack_changes(messages(spark, *cases))
     assert unpacked.schema.simpleString() == RAW_CHANGE.simpleString()
     assert rows_of(unpacked.select("schema", "source", "op", "ts_ms", "transaction")) == list(cases.values())
+
+
+def test_numbers_in_an_envelope_keep_their_digits(spark):
+    value = rb'{"payload": {"after": {"a": 12345678901234567890.12, "b": "x\": 1.0,", "c": [1e400, -7]}, "op": 1.50}}'
+    unpacked = unpack_changes(frame(spark, MESSAGE, [message(0, value), message(1, value.replace(b"1.50", b"01.5"))]))
+    after = r'{"a":12345678901234567890.12,"b":"x\": 1.0,","c":[1e400,-7]}'
+    assert rows_of(unpacked.select("after", "op")) == [(after, "1.50"), (None, None)]

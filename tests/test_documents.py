@@ -8,7 +8,7 @@ import pytest
 
 from millrace.jobs.replicate import replicate
 from millrace.operators.changes import live_rows
-from millrace.operators.document_audits import field_changes
+from millrace.operators.document_audits import field_changes, sequence_problems
 from millrace.operators.documents import current_documents, document_versions
 from millrace.plans.documents import cdc_field_changes
 from millrace.schemas import CLIENTS, RAW_CHANGE
@@ -168,3 +168,15 @@ def test_replication_is_right_after_every_batch_in_any_order_and_after_a_crash(s
         forget_last_batch(lake.checkpoint(CLIENTS.table_name))
     published = live_rows(lake.feed(CLIENTS.table_name).read(), ["client_id"])
     assert_rows(published.select(*lake.read(CLIENTS.table_name).columns), expected_documents(events))
+
+
+def test_odd_patches_follow_one_rule_for_documents_and_their_audit(spark):
+    # The broken patches are made up for the test.
+    patches = ['{"$set":"junk","$unset":{"tier":true}}', '{"$set":{"tier":"x"},"$unset":1}', '{"$set":{"tier":"Z"}}}']
+    bodies = [{"op": "c", "after": '{"_id":"a","name":"A","tier":"gold","x":1,"x":2}'}]
+    bodies += [{"op": "u", "filter": '{"_id":"a"}', "patch": one} for one in (*patches, '{"$set":{"name.first":"Q"}}')]
+    odd = frame(spark, RAW_CHANGE, [{"partition": 0, "offset": offset} | body for offset, body in enumerate(bodies)])
+    assert_rows(current_documents(odd, CLIENTS.only("name", "tier")), [("a", None, "gold", 4)])
+    changed = field_changes(odd).where("offset > 0").select("offset", "field", "old_value", "new_value")
+    assert_rows(changed, [(4, "name", "A", None), (4, "name.first", None, "Q")])
+    assert_rows(sequence_problems(odd), [(0, 3, "a", "bad_patch")])

@@ -81,6 +81,9 @@ def test_only_iso_text_is_a_timestamp(check):
         "2024-04-30T10:00:00+05:30": utc(2024, 4, 30, 4, 30),
         "2024-04-30T10:00-0100": utc(2024, 4, 30, 11),
         "2024-04-30": utc(2024, 4, 30),
+        "20240422T100000Z": utc(2024, 4, 22, 10),
+        "2024-04-22T10Z": utc(2024, 4, 22, 10),
+        "2024-04-22T10:00:00,5Z": utc(2024, 4, 22, 10, 0, 0, 500000),
     }
     impossible = ("2024-04-31T10:00:00Z", "2024-04-30T25:00:00Z", "2024", "10:00:00", "31/04/24 10h00", "now", "", None)
     check(lambda text: from_text(text, TimestampType()), cases | dict.fromkeys(impossible))
@@ -124,6 +127,14 @@ def test_a_mistyped_member_costs_nothing_else_but_broken_syntax_costs_all(check)
     check(lambda text: jsons.parse_object(text, schema)["other"], cases | dict.fromkeys(broken))
 
 
+def test_text_behind_an_object_makes_it_malformed_and_the_last_of_repeated_members_counts(check):
+    # The broken texts are made up for the test.
+    broken = ('{"a":"x"}}', '{"a":"x"}{"a":"y"}', '{"a":"x"},{"a":"y"}', '{"a":"x"}]', '{"a":"x"},{"_seal":0}]')
+    cases = {'{"a":"x","b":1,"b":2}': "x", '{"a":"x","a":"y"}': "y"} | dict.fromkeys(broken)
+    check(lambda text: jsons.parse_object(text, StructType.fromDDL("a string"))["a"], cases)
+    check(lambda text: jsons.as_text(jsons.member(jsons.parse_document(text), "a")), cases)
+
+
 def test_members_are_read_only_as_their_own_type(check):
     def reading(convert):
         return lambda text: convert(jsons.member(jsons.parse_document(F.format_string('{"a":%s}', text)), "a"))
@@ -153,6 +164,21 @@ def test_of_unknown_leaves_with_one_flat_name_the_last_wins(check):
     check(lambda text: unknown_leaves(text, ["known_a"]), {document: [("x_y", "2")], None: []})
 
 
+def test_numbers_keep_their_digits_and_deep_leaves_are_found(check):
+    deep = '{"d":' * 990 + "[[1]]" + "}" * 990
+    numbers = '{"a": 12345678901234567890.12, "b": [1e400, {"c": -0.10}]}'
+    as_written = [("a", "12345678901234567890.12"), ("b", '[1e400,{"c":-0.10}]')]
+    check(lambda text: unknown_leaves(text, []), {numbers: as_written, deep: [("_".join("d" * 990), "[[1]]")]})
+
+
+def test_only_objects_of_an_unusual_shape_need_a_walk(check):
+    usual = StructType.fromDDL("id string, card struct<bin: string, limit: double>")
+    plain = ('{"id":1.5,"card":{"limit":null,"bin":"x"}}', '{"card":{}}', "{}")
+    others = ('{"bin":"x"}', '{"card":{"id":1}}', '{"id":{"id":1}}', '{"ID":1}', '{"id: STRING, id":1}')
+    cases = dict.fromkeys(plain, True) | dict.fromkeys(others, False)
+    check(lambda text: jsons.has_only_members(text, usual), cases)
+
+
 def test_any_text_survives_as_a_sql_literal(spark):
     text = "it's \\n ${spark.app.name} \\u0041"
     expanding = spark.newSession()

@@ -86,4 +86,5 @@ def test_a_broker_gets_its_subscription_and_login_but_does_not_show_the_password
     options = broker.connector_options("Transaction", "latest")
     assert (options["subscribe"], options["startingOffsets"]) == ("Transaction", "latest")
     assert options["kafka.sasl.jaas.config"].endswith(r'username="reader" password="pass\"word";')
+    assert "Transaction" in options["groupIdPrefix"]
     assert "word" not in repr(broker)
