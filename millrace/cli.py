@@ -7,23 +7,28 @@ from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.jobs import ingest, refine, upkeep
+from millrace.functions.naming import table_name_for
+from millrace.jobs import ingest, refine, repair, upkeep
 from millrace.jobs.archive import archive_messages
 from millrace.jobs.capture import capture_snapshots
 from millrace.jobs.downstream import LIVE_TABLES, REBUILT_TABLES, Inputs, rebuild_table, start_live_table
 from millrace.jobs.replicate import replicate
 from millrace.operators.decode import MODES, PERMISSIVE
+from millrace.operators.reconcile import reconcile
 from millrace.schemas import CARDS, CLIENTS, PLATFORM_TABLES, RAW_CDC_CLIENT, TENANT
 from millrace.session import STATE_ON_DISK, build_session, materialize
 from millrace.sources.registry import SchemaRegistry
 from millrace.sources.topics import EARLIEST, LATEST, Broker, StoredLog, TopicSource
 from millrace.streaming.sinks import AVAILABLE_NOW, DEFAULT_TRIGGER, await_all
-from millrace.tables.compaction import TARGET_FILE_BYTES, compact
+from millrace.tables.compaction import TARGET_FILE_BYTES
+from millrace.tables.feed import is_outgrown
 from millrace.tables.keyed import KeyedTable
 from millrace.tables.lake import Lake
+from millrace.tables.table import Table
 
 _REFINERS = {
     "append": refine.append_refined,
@@ -87,8 +92,8 @@ def _archive(lake: Lake, args: Namespace) -> list[StreamingQuery]:
 
 
 def _refine(lake: Lake, args: Namespace) -> list[StreamingQuery]:
-    """Stream a raw payment table's changes into its flat, typed refined table."""
-    spec = refine.refined_spec(args.table_name)
+    """Stream a raw event table's changes into its flat, typed refined table."""
+    spec = refine.refined_spec(lake, args.table_name)
     return [_REFINERS[args.how](lake, lake.follow(f"raw.{args.table_name}", spec.name), spec, args.trigger)]
 
 
@@ -123,24 +128,48 @@ def _compact(lake: Lake, args: Namespace) -> None:
         table = lake.open(name)
         if isinstance(table, KeyedTable):
             table.fold()
-        else:
-            compact(table, args.target_mib * 1024 * 1024)
+        elif isinstance(table, Table):
+            table.compact(args.target_mib * 1024 * 1024)
 
 
 def _vacuum(lake: Lake, args: Namespace) -> None:
     """Trim tables' histories, while their streams run, and print the folders that are now unused."""
     for name in args.tables or lake.names():
-        if lake.spec(name).change_feed:
+        if (spec := lake.spec(name)).change_feed and not spec.left_to_spark:
             upkeep.vacuum(lake.feed(name), args.retention_hours)
         for folder in lake.unused_folders(name):
             print(folder)
 
 
 def _purge(lake: Lake, args: Namespace) -> None:
-    """Remove the rows of deleted clients from tables. Stop their streams first."""
+    """Remove the rows of deleted clients from tables, and from live tables after these. Stop their streams first."""
     deleted = materialize(upkeep.deleted_documents(lake.read(args.client_changes)).toDF(TENANT))
-    for name in args.tables:
-        upkeep.purge(lake.table(lake.spec(name)), deleted)
+    for name in sorted(args.tables, key=LIVE_TABLES.__contains__):
+        if name not in LIVE_TABLES:
+            upkeep.purge(lake.table(lake.spec(name)), deleted)
+            continue
+        start_live_table(Inputs(lake, args.client_changes, args.card_exports), name, AVAILABLE_NOW).awaitTermination()
+        for stored in {name, f"{name}_ledger"} & set(lake.names()):
+            if isinstance(table := lake.open(stored), KeyedTable):
+                table.fold()
+
+
+def _reconcile(lake: Lake, args: Namespace) -> None:
+    """List the payment messages that were lost, doubled or left stray between topic, raw and refined table."""
+    landing = ingest.EventLanding(lake, args.topic_name, _registry(lake, args))
+    decoded = landing.decode(_source(lake, args).read(args.topic_name, args.starting_offsets))
+    refined = lake.feed(f"refined.{table_name_for(args.topic_name)}")
+    findings = reconcile(decoded, ingest.is_accepted(), landing.table.feed.read(), refined.read())
+    lake.save(args.save_as, findings).read().groupBy("raw_finding", "refined_finding").count().show()
+
+
+def _repair(lake: Lake, args: Namespace) -> None:
+    """Mend an event topic's raw table from the topic, and its refined table from that. Stop their streams first."""
+    landing = ingest.EventLanding(lake, args.topic_name, _registry(lake, args))
+    messages = _source(lake, args).read(args.topic_name, args.starting_offsets)
+    repair.repair_raw(landing, messages).groupBy("action").count().show()
+    refined = lake.table(lake.spec(f"refined.{table_name_for(args.topic_name)}"))
+    repair.repair_refined(landing.table, refined).groupBy("action").count().show()
 
 
 def _sql(lake: Lake, args: Namespace) -> None:
@@ -156,6 +185,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="millrace", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--lake", required=True, help="the zones' folder, or a path with {zone} in it")
     parser.add_argument("--prefix", default="", help="put before the zones' database names")
+    parser.add_argument("--table_format", default="parquet", help="of new tables: orc, or one that the cluster has")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *parents: ArgumentParser) -> ArgumentParser:
@@ -163,7 +193,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    streamed, sourced, named, landed, topic, clients, cards = (ArgumentParser(add_help=False) for _ in range(7))
+    streamed, sourced, named, landed, topic, events, clients, cards = (ArgumentParser(add_help=False) for _ in range(8))
     streamed.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"an interval, or {AVAILABLE_NOW}")
     origin = sourced.add_mutually_exclusive_group(required=True)
     origin.add_argument("--broker", help="Kafka bootstrap servers")
@@ -174,8 +204,11 @@ def _parser() -> ArgumentParser:
     landed.add_argument("--schemas", help="the registered schemas as Parquet, for event topics")
     landed.add_argument("--mode", choices=MODES, default=PERMISSIVE)
     landed.add_argument("--merge_schema", action=BooleanOptionalAction, default=True)
+    landed.add_argument("--compact_at", type=int, default=ingest.IngestSettings.compact_at, help="so many small files")
     topic.add_argument("--data_type", required=True, choices=ingest.DATA_TYPES)
     topic.add_argument("--topic_name", required=True)
+    events.add_argument("--topic_name", required=True)
+    events.add_argument("--schemas", required=True, help="the registered schemas as Parquet")
     clients.add_argument("--client_changes", default=RAW_CDC_CLIENT.name, help="the clients' raw table")
     cards.add_argument("--card_exports", help="the card register's exports as Parquet")
 
@@ -185,9 +218,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--topics", type=json.loads, default=ingest.PLATFORM_TOPICS, help="JSON: topic to data type")
     options = command("backfill", _backfill, topic, sourced, named, landed)
     options.add_argument("--ending_offsets", default=LATEST)
-    options = command("replay-rejects", _replay_rejects)
-    options.add_argument("--topic_name", required=True)
-    options.add_argument("--schemas", required=True)
+    command("replay-rejects", _replay_rejects, events)
     options = command("archive", _archive, sourced, streamed)
     options.add_argument("--topic_name")
     options = command("refine", _refine, streamed)
@@ -202,7 +233,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--receipts", help="raw receipts with JSON data, as Parquet")
     options = command("capture", _capture)
     options.add_argument("table")
-    options.add_argument("--exports", required=True, help="all exports so far, as Parquet")
+    options.add_argument("--exports", required=True, help="the dated exports, as Parquet")
     options.add_argument("--key", required=True, nargs="+")
     options.add_argument("--date_column", default="snapshot_date")
     options = command("compact", _compact)
@@ -211,8 +242,11 @@ def _parser() -> ArgumentParser:
     options = command("vacuum", _vacuum)
     options.add_argument("tables", nargs="*", help="all by default")
     options.add_argument("--retention_hours", type=float, default=upkeep.RETENTION_HOURS)
-    options = command("purge", _purge, clients)
+    options = command("purge", _purge, clients, cards)
     options.add_argument("tables", nargs="+")
+    options = command("reconcile", _reconcile, events, sourced)
+    options.add_argument("--save_as", default="curated.reconciliation")
+    command("repair", _repair, events, sourced)
     options = command("sql", _sql)
     options.add_argument("statement")
     options.add_argument("--save_as", help="store the answer as this table instead of showing it")
@@ -221,7 +255,12 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command, and wait for the streams that it starts."""
+    """Run one command, and wait for the streams that it starts. They restart when a source gains columns."""
     args = _parser().parse_args(argv)
-    lake = Lake(spark or build_session(STATE_ON_DISK), args.lake, args.prefix)
-    await_all(args.run(lake, args) or [])
+    lake = Lake(spark or build_session(STATE_ON_DISK), args.lake, args.prefix, args.table_format)
+    while True:
+        try:
+            return await_all(args.run(lake, args) or [])
+        except StreamingQueryException as error:
+            if not is_outgrown(error):
+                raise

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.operators.topic_audits import offset_progress
 from millrace.sources.topics import EARLIEST, TopicSource
 from millrace.streaming.sinks import DEFAULT_TRIGGER, start_writes
-from millrace.tables.compaction import compact_if_due
 from millrace.tables.lake import Lake
 from millrace.tables.spec import TableSpec
 
@@ -45,8 +44,6 @@ def archive_messages(
     def store(batch: DataFrame, batch_id: int, write_id: str) -> None:
         archive.append(_of_batch(batch, batch_id), write_id)
         progress.append(_of_batch(offset_progress(batch), batch_id), write_id)
-        for table in (archive, progress):
-            compact_if_due(table, batch_id)
         if after_batch:
             after_batch(batch_id)
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.changes import changes_of_snapshots
+from millrace.functions.times import utc_date
+from millrace.operators.changes import CHANGE_COLUMNS, COMMIT_TIME, changes_of_snapshots, live_rows
 from millrace.tables.lake import Lake
 from millrace.tables.spec import TableSpec
 from millrace.tables.table import Table
@@ -18,11 +19,19 @@ def capture_snapshots(
 ) -> Table:
     """Keep a table of the latest export whose feed tells what each export changed.
 
-    ``snapshots`` holds all exports so far, since an export's version is its place among them.
-    Those captured earlier add nothing.
+    The feed continues from its last commit's date, so exports that were captured before add
+    nothing and may be gone from ``snapshots``.
     """
     table = lake.table(TableSpec(name, snapshots.drop(date_column).schema, tuple(key), change_feed=True))
-    latest = snapshots.agg(F.max(date_column)).first()[0]
-    table.restate(snapshots.where(F.col(date_column) == latest).drop(date_column).distinct())
-    table.feed.publish(changes_of_snapshots(snapshots, key, date_column, table.feed.latest_version()))
+    feed, date = table.feed, F.col(date_column)
+    known = feed.latest_version()
+    if known >= 0:
+        captured_until = F.lit(feed.read().agg(F.max(utc_date(COMMIT_TIME))).first()[0])
+        last_captured = snapshots.where(date == captured_until)
+        if last_captured.isEmpty():
+            last_captured = live_rows(feed.read(), key).drop(*CHANGE_COLUMNS).withColumn(date_column, captured_until)
+        snapshots = snapshots.where(date > captured_until).unionByName(last_captured, allowMissingColumns=True)
+    latest = snapshots.agg(F.max(date)).first()[0]
+    table.restate(snapshots.where(date == latest).drop(date_column).distinct())
+    table.feed.publish(changes_of_snapshots(snapshots, key, date_column, known))
     return table

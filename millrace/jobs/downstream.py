@@ -24,25 +24,25 @@ CLIENT_EVENTS = "client events"
 CARD_EXPORTS = "card exports"
 RECEIPTS = "receipts"
 
-# Kept current by a stream. Of the refined table, PAYMENTS gives such a job the inserted rows only.
+# Kept current by a stream, which receives the refined table's corrections and deletes too.
 LIVE_TABLES = {
-    "refined.event": (refine.keep_first_copies, PAYMENTS),
-    "refined.late_event": (monitors.route_late_events, PAYMENTS),
+    "refined.event": (refine.keep_first_copies, PAYMENT_CHANGES),
+    "refined.late_event": (monitors.route_late_events, PAYMENT_CHANGES),
     "curated.daily_total": (live_marts.keep_daily_totals, PAYMENT_CHANGES),
     "curated.merchant_extreme": (live_marts.keep_merchant_extremes, PAYMENT_CHANGES),
     "curated.payment_client": (live_join.keep_payments_with_clients, PAYMENT_CHANGES, CLIENT_EVENTS),
-    "curated.daily_event": (live_marts.keep_daily_events, PAYMENTS),
-    "curated.payment": (live_marts.keep_payment_states, PAYMENTS),
-    "curated.merchant": (live_marts.keep_merchants, PAYMENTS),
-    "curated.card_total": (monitors.keep_card_totals, PAYMENTS),
-    "curated.scoreboard": (monitors.keep_scoreboard, PAYMENTS),
-    "curated.hourly_volume": (monitors.keep_hourly_volume, PAYMENTS),
-    "curated.velocity_alert": (monitors.keep_velocity_alerts, PAYMENTS),
-    "curated.limit_alert": (monitors.keep_limit_alerts, PAYMENTS, CARD_EXPORTS),
-    "curated.clearing": (monitors.keep_clearings, PAYMENTS),
-    "curated.session": (monitors.keep_sessions, PAYMENTS),
-    "curated.active_customer": (monitors.keep_active_customers, PAYMENTS),
-    "curated.heavy_store": (monitors.keep_heavy_stores, PAYMENTS),
+    "curated.daily_event": (live_marts.keep_daily_events, PAYMENT_CHANGES),
+    "curated.payment": (live_marts.keep_payment_states, PAYMENT_CHANGES),
+    "curated.merchant": (live_marts.keep_merchants, PAYMENT_CHANGES),
+    "curated.card_total": (monitors.keep_card_totals, PAYMENT_CHANGES),
+    "curated.scoreboard": (monitors.keep_scoreboard, PAYMENT_CHANGES),
+    "curated.hourly_volume": (monitors.keep_hourly_volume, PAYMENT_CHANGES),
+    "curated.velocity_alert": (monitors.keep_velocity_alerts, PAYMENT_CHANGES),
+    "curated.limit_alert": (monitors.keep_limit_alerts, PAYMENT_CHANGES, CARD_EXPORTS),
+    "curated.clearing": (monitors.keep_clearings, PAYMENT_CHANGES),
+    "curated.session": (monitors.keep_sessions, PAYMENT_CHANGES),
+    "curated.active_customer": (monitors.keep_active_customers, PAYMENT_CHANGES),
+    "curated.heavy_store": (monitors.keep_heavy_stores, PAYMENT_CHANGES),
 }
 
 # Computed anew by a batch job.

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -30,9 +30,8 @@ from millrace.session import materialize
 from millrace.sources.registry import SchemaRegistry
 from millrace.sources.topics import EARLIEST, TopicSource
 from millrace.streaming.sinks import DEFAULT_TRIGGER, held, start_writes
-from millrace.tables.compaction import COMPACT_EVERY_BATCHES, compact_if_due
 from millrace.tables.lake import Lake
-from millrace.tables.spec import TableSpec
+from millrace.tables.spec import SMALL_FILES_PER_MERGE, TableSpec
 from millrace.tables.table import Table
 
 EVENT, CDC = "event", "cdc"
@@ -56,7 +55,7 @@ class IngestSettings:
         mode: ``PERMISSIVE`` quarantines a corrupt event; ``FAILFAST`` stops the job.
         merge_schema: Whether a raw table gains the columns of a newer event schema.
         cdc_prefix: Put before the table names of change topics.
-        compact_every: After how many batches a stream merges its small files; 0 for never.
+        compact_at: How many small files in a partition make new tables merge them; 0 for never.
     """
 
     trigger: str = DEFAULT_TRIGGER
@@ -64,7 +63,12 @@ class IngestSettings:
     mode: str = PERMISSIVE
     merge_schema: bool = True
     cdc_prefix: str = "cdc_"
-    compact_every: int = COMPACT_EVERY_BATCHES
+    compact_at: int = SMALL_FILES_PER_MERGE
+
+
+def is_accepted() -> Column:
+    """Whether a decoded event belongs in its raw table rather than in the quarantine."""
+    return is_filled(F.col(RECORD)[TENANT])
 
 
 def _not_stored(rows: DataFrame, table: Table) -> DataFrame:
@@ -81,7 +85,7 @@ class Landing(ABC):
         self.lake = lake
         self.topic = topic
         self.settings = settings
-        self.table = lake.table(spec)
+        self.table = lake.table(replace(spec, compact_at=settings.compact_at))
         self.table.spec.accepting(spec.schema, settings.merge_schema)
 
     @abstractmethod
@@ -99,7 +103,6 @@ class Landing(ABC):
 
         def store(batch: DataFrame, batch_id: int, write_id: str) -> None:
             self.land(batch, write_id)
-            compact_if_due(self.table, batch_id, self.settings.compact_every)
 
         return start_writes(messages, store, checkpoint, self.settings.trigger)
 
@@ -138,11 +141,14 @@ class EventLanding(Landing):
             raise ValueError(f"the events of topic {topic} have no field {TENANT}")
         name = f"raw.{table_name_for(topic)}"
         super().__init__(lake, topic, replace(RAW_TRANSACTION, name=name, schema=schema), settings)
-        self.quarantine = lake.table(TableSpec(f"{name}_rejects", _REJECTS, RAW_KEY))
+        self.quarantine = lake.table(TableSpec(f"{name}_rejects", _REJECTS, RAW_KEY, compact_at=settings.compact_at))
+
+    def decode(self, messages: DataFrame) -> DataFrame:
+        """The messages with their ``record``."""
+        return with_record(messages, self._versions[-1].schema, self.settings.mode)
 
     def land(self, messages: DataFrame, write_id: str | None = None) -> None:
-        accepted = is_filled(F.col(RECORD)[TENANT])
-        decoded = with_record(messages, self._versions[-1].schema, self.settings.mode)
+        accepted, decoded = is_accepted(), self.decode(messages)
         only_if_rejected = {name: F.when(~accepted, F.col(name)) for name in ("key", "value")}
         with held(decoded.withColumns(only_if_rejected)) as batch:
             events = record_columns(batch.where(accepted))

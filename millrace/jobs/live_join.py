@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.operators.changes import leaves_row_live
 from millrace.operators.documents import EXISTS, ID, document_writes, last_writes, written_documents
 from millrace.operators.joins import not_matching, spread_join
 from millrace.schemas import CLIENTS, REFINED_KEY, TENANT
-from millrace.streaming.incremental import Ledger, measured
-from millrace.streaming.ledgers import row_changes, row_ledger
-from millrace.streaming.sinks import DEFAULT_TRIGGER, held, start_batches
-from millrace.tables.keyed import DELETED, KeyedTable
+from millrace.streaming.incremental import FactStream
+from millrace.streaming.ledgers import live_row_facts
+from millrace.streaming.sinks import DEFAULT_TRIGGER, UPDATE, held, start_batches
+from millrace.streaming.state import holding, replacing
+from millrace.tables.keyed import KeyedTable
 from millrace.tables.lake import Lake
 
 _OF_PAYMENT = (TENANT, "transaction_id", "transaction_state", "transaction_homeAmount")
@@ -27,16 +27,14 @@ def _existing_clients(client_writes: DataFrame) -> DataFrame:
     return documents.select(F.col(ID).alias(TENANT), F.struct("name", "tier").alias("client"))
 
 
-def _joined(payment_changes: DataFrame, client_writes: DataFrame) -> DataFrame:
-    """Rows of the payment ledger as upserts and deletes of the mart."""
+def _joined(payments: DataFrame, client_writes: DataFrame) -> DataFrame:
     client = F.col("client")
-    return spread_join(payment_changes, _existing_clients(client_writes), [TENANT], "left", REFINED_KEY).select(
+    return spread_join(payments, _existing_clients(client_writes), [TENANT], "left", REFINED_KEY).select(
         *REFINED_KEY,
         *_OF_PAYMENT,
         client.isNotNull().alias("client_known"),
         client["name"].alias("client_name"),
         client["tier"].alias("client_tier"),
-        (~leaves_row_live()).alias(DELETED),
     )
 
 
@@ -48,24 +46,24 @@ def _side(batch: DataFrame, name: str) -> DataFrame:
 class _JoinedTables:
     """The state of both sides, and the mart that is made from them."""
 
-    payments: Ledger
+    payments: FactStream
     clients: KeyedTable
     mart: KeyedTable
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with held(batch):
-            entered = self.payments.admit(_side(batch, "payment"), batch_id).entered
+        with held(batch), holding() as hold:
+            entered, displaced = self.payments.admit(_side(batch, "payment"), batch_id, hold)
             writes = _side(batch, "client")
             stored = self.clients.look_up(writes, [ID], before=batch_id)
             self.clients.upsert(last_writes(writes.unionByName(stored)), batch_id)
-        if self.mart.is_new(batch_id):
-            self.mart.upsert(_joined(entered, self.clients.read()), batch_id)
-            return
-        with measured(self._changed_clients(batch_id)) as changed:
-            outdated = self.payments.table.look_up(changed, [TENANT]).where(leaves_row_live())
+            if self.mart.is_new(batch_id):
+                self.mart.upsert(_joined(entered, self.clients.read()), batch_id)
+                return
+            changed = hold(self._changed_clients(batch_id))
+            outdated = self.payments.ledger.table.look_up(changed, [TENANT])
             due = entered.unionByName(not_matching(outdated, entered, REFINED_KEY))
             their_clients = self.clients.look_up(entered.select(TENANT).union(changed).toDF(ID), [ID])
-            self.mart.upsert(_joined(due, their_clients), batch_id)
+            self.mart.upsert(replacing(displaced, _joined(due, their_clients), REFINED_KEY), batch_id)
 
     def _changed_clients(self, batch_id: int) -> DataFrame:
         """The clients that a batch created or deleted, or whose name or tier it changed."""
@@ -87,12 +85,12 @@ def keep_payments_with_clients(
     One query reads both streams, so they share a checkpoint and can interleave in any way. A
     batch joins the payments that it changed, and the stored payments of the clients that it changed.
     """
-    changes, writes = row_changes(refined_changes, *_OF_PAYMENT), document_writes(client_events, _OF_CLIENT)
-    payments = row_ledger(lake, name, changes)
-    clients = lake.keyed(f"{name}_clients", writes.schema, [ID])
-    columns = _joined(payments.table.empty(), clients.empty()).drop(DELETED).schema
+    payments = FactStream(lake, name, refined_changes, live_row_facts(*_OF_PAYMENT, sorted_by=TENANT))
+    writes = document_writes(client_events, _OF_CLIENT)
+    clients = lake.keyed(f"{name}_clients", writes.schema, [ID], sorted_by=ID)
+    columns = _joined(payments.ledger.table.empty(), clients.empty()).schema
     tables = _JoinedTables(payments, clients, lake.keyed(name, columns, REFINED_KEY))
-    both = changes.select(F.struct("*").alias("payment")).unionByName(
+    both = payments.leaders.select(F.struct("*").alias("payment")).unionByName(
         writes.select(F.struct("*").alias("client")), allowMissingColumns=True
     )
-    return start_batches(both, tables.apply, lake.checkpoint(name), trigger)
+    return start_batches(both, tables.apply, lake.checkpoint(name), trigger, UPDATE)

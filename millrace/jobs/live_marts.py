@@ -1,4 +1,7 @@
-"""Curated tables that follow the refined zone: totals, extremes and current records."""
+"""Curated tables that follow the refined zone: totals, extremes and current records.
+
+Where a job takes ``refined``, that is a stream of the refined table's changes, or of plain rows.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +13,14 @@ from millrace.functions.money import total
 from millrace.marts.dimensions import current_merchants
 from millrace.marts.payments import PAYMENT, current_payments
 from millrace.marts.spending import DAILY_STATES, MERCHANT_OF_CLIENT, daily_state_totals, merchant_extremes
-from millrace.operators.changes import change_sign, leaves_row_live
-from millrace.operators.events import event_copies, home_cents
+from millrace.operators.changes import change_sign
+from millrace.operators.events import home_cents
 from millrace.operators.joins import not_matching
-from millrace.schemas import TENANT
+from millrace.schemas import MERCHANT, REFINED_TRANSACTION, TENANT
 from millrace.streaming.incremental import Revision, adjust_totals, keep_current
-from millrace.streaming.ledgers import event_ledger, row_changes, row_ledger
+from millrace.streaming.ledgers import event_facts, live_row_facts
 from millrace.streaming.sinks import DEFAULT_TRIGGER, UPDATE, write_stream
+from millrace.streaming.state import keep_aggregate
 from millrace.tables.keyed import DELETED
 from millrace.tables.lake import Lake
 
@@ -45,29 +49,21 @@ def keep_daily_events(
     lake: Lake, refined: DataFrame, name: str = "curated.daily_event", trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
     """Keep events and amounts per client, day and state from refined rows; resends count once."""
-    copies = event_copies(refined, TENANT, "transaction_date", "transaction_homeAmount")
-    ledger = event_ledger(lake, name, copies)
-    return keep_current(lake, name, DAILY_STATES, copies, ledger, daily_state_totals, adjust_totals, trigger)
-
-
-def _live_extremes(changes: DataFrame) -> DataFrame:
-    return merchant_extremes(changes.where(leaves_row_live()))
+    day = "transaction_date"
+    events = event_facts(TENANT, day, "transaction_homeAmount")
+    return keep_current(lake, name, DAILY_STATES, refined, events, daily_state_totals, adjust_totals, day, trigger)
 
 
 def _revise_extremes(revision: Revision) -> DataFrame:
     """Recompute the groups that lost a row; the others only need the new rows folded in."""
     group, of_customer = MERCHANT_OF_CLIENT, [*MERCHANT_OF_CLIENT, "clientCustomerId"]
-    shrunk = revision.hold(revision.displaced.where(leaves_row_live()).select(*group).distinct())
-    recomputed = revision.replacing(shrunk, _live_extremes(revision.facts(shrunk, group)))
+    shrunk = revision.hold(revision.displaced.select(*group).distinct())
+    recomputed = revision.replacing(shrunk, merchant_extremes(revision.facts(shrunk, group)))
 
-    added = revision.entered.where(leaves_row_live())
+    added = revision.entered
     customers = added.where(F.col("clientCustomerId").isNotNull()).select(*of_customer).distinct()
     earlier = revision.ledger.table.look_up(customers, of_customer, before=revision.batch_id)
-    counted_twice = (
-        earlier.where(leaves_row_live())
-        .groupBy(*group)
-        .agg((-F.count_distinct("clientCustomerId")).alias("customers"))
-    )
+    counted_twice = earlier.groupBy(*group).agg((-F.count_distinct("clientCustomerId")).alias("customers"))
     grown = (
         merchant_extremes(added)
         .unionByName(revision.stored(added, group))
@@ -95,24 +91,30 @@ def keep_merchant_extremes(
     These can't be retracted by subtraction, so a group that loses a row is computed anew.
     """
     measured = ("clientCustomerId", "transaction_homeAmount", "transaction_time")
-    changes = row_changes(refined_changes, *MERCHANT_OF_CLIENT, *measured)
-    ledger = row_ledger(lake, name, changes)
+    rows = live_row_facts(*MERCHANT_OF_CLIENT, *measured, sorted_by=MERCHANT)
     return keep_current(
-        lake, name, MERCHANT_OF_CLIENT, changes, ledger, _live_extremes, _revise_extremes, trigger
+        lake, name, MERCHANT_OF_CLIENT, refined_changes, rows, merchant_extremes, _revise_extremes, MERCHANT, trigger
     )
 
 
 def keep_payment_states(
-    lake: Lake, refined: DataFrame, name: str = "curated.payment", trigger: str = DEFAULT_TRIGGER
+    lake: Lake,
+    refined: DataFrame,
+    name: str = "curated.payment",
+    trigger: str = DEFAULT_TRIGGER,
+    source: str = REFINED_TRANSACTION.name,
+    change_feed: bool = False,
 ) -> StreamingQuery:
-    """Keep one current row per payment; an older event that comes late replaces nothing."""
-    states = current_payments(refined)
-    return write_stream(states, lake, name, output_mode=UPDATE, trigger=trigger, key=PAYMENT)
+    """Keep one current row per payment; an older event that comes late replaces nothing.
+
+    When its first or newest event is deleted, a payment falls back on what the ``source`` table
+    still has of it. A change feed needs each changed payment's old row, which costs a lookup.
+    """
+    return keep_aggregate(lake, name, PAYMENT, refined, current_payments, source, trigger, change_feed)
 
 
 def keep_merchants(
     lake: Lake, refined: DataFrame, name: str = "curated.merchant", trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
     """Keep the newest copy of each merchant that payment events embed."""
-    merchants = current_merchants(refined)
-    return write_stream(merchants, lake, name, output_mode=UPDATE, trigger=trigger, key=["merchant_id"])
+    return keep_aggregate(lake, name, ["merchant_id"], refined, current_merchants, REFINED_TRANSACTION.name, trigger)

@@ -1,12 +1,15 @@
 """Streams that watch refined payment rows: volumes, alerts, sessions and late arrivals.
 
-None has a watermark. Payment events come days late and producers' clocks can be a year ahead, so
-a watermark would either drop rows or be dragged past all of them.
+Each takes a stream of the refined table's changes, or of plain rows. None has a watermark. Payment
+events come days late and producers' clocks can be a year ahead, so a watermark would either drop
+rows or be dragged past all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,39 +18,46 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.times import HOUR, slot_number, utc_date
 from millrace.marts import cards, customers, payments, sketches, spending
 from millrace.operators import lateness
-from millrace.operators.events import event_copies, in_state
-from millrace.schemas import AUTHORIZED, CARD, CUSTOMER, REFINED_KEY, TENANT
+from millrace.operators.changes import as_changes, change_sign
+from millrace.operators.events import in_state
+from millrace.operators.joins import matching, not_matching
+from millrace.schemas import AUTHORIZED, CARD, CUSTOMER, REFINED_KEY, REFINED_TRANSACTION, TENANT
+from millrace.session import materialize
 from millrace.sources.literals import no_rows
-from millrace.streaming.incremental import Revision, adjust_totals, keep_current, open_ledger, recompute_groups
-from millrace.streaming.ledgers import OFFSET_BLOCK, event_ledger, with_offset_block
-from millrace.streaming.sinks import (
-    COMPLETE,
-    DEFAULT_TRIGGER,
-    UPDATE,
-    held,
-    start_batches,
-    start_writes,
-    write_stream,
-)
+from millrace.streaming.incremental import Facts, FactStream, Revision, adjust_totals, keep_current, recompute_groups
+from millrace.streaming.ledgers import event_facts, live_row_facts
+from millrace.streaming.sinks import COMPLETE, DEFAULT_TRIGGER, UPDATE, start_batches, write_stream
+from millrace.streaming.state import holding, keep_aggregate, replacing
+from millrace.tables.keyed import DELETED
 from millrace.tables.lake import Lake
 from millrace.tables.spec import TableSpec
 
+_SLOT = customers.SLOT
+# With more stretches of time than this in a batch, its scan is filtered by one that spans them all.
+_MOST_STRETCHES = 100
+_SLOTS_PER_STRETCH = 4
+
 
 def keep_card_totals(
     lake: Lake, refined: DataFrame, name: str = "curated.card_total", trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
     """Keep running totals per card; each batch writes only the cards that it changed."""
-    totals = cards.card_totals(refined)
-    return write_stream(totals, lake, name, output_mode=UPDATE, trigger=trigger, key=[CARD])
+    return keep_aggregate(lake, name, [CARD], refined, cards.card_totals, REFINED_TRANSACTION.name, trigger)
 
 
 def keep_scoreboard(
     lake: Lake, refined: DataFrame, name: str = "curated.scoreboard", trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
-    """Keep a ranked count of rows by card network, funding and state, replaced after each batch."""
-    counts = refined.groupBy(
-        "paymentSource_paymentSourceNetwork", "paymentSource_paymentFundingSource", "transaction_state"
-    ).agg(F.count("*").alias("messages"), F.max("_kafka_timestamp").alias("last_seen"))
+    """Keep a ranked count of live rows by card network, funding and state, replaced after each batch.
+
+    ``last_seen`` is when the last such message was sent, even if its row has been deleted since.
+    """
+    counts = (
+        as_changes(refined)
+        .groupBy("paymentSource_paymentSourceNetwork", "paymentSource_paymentFundingSource", "transaction_state")
+        .agg(F.sum(change_sign()).alias("messages"), F.max("_kafka_timestamp").alias("last_seen"))
+        .where(F.col("messages") > 0)
+    )
 
     def ranked(board: DataFrame) -> DataFrame:
         # The board has one row per combination of three short code lists.
@@ -63,21 +73,20 @@ def keep_hourly_volume(
     lake: Lake, refined: DataFrame, name: str = "curated.hourly_volume", trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
     """Keep authorizations and declines per client and hour; a late event updates its own hour."""
-    copies = event_copies(refined, TENANT, "transaction_time", "transaction_homeAmount")
-    ledger, key = event_ledger(lake, name, copies), [TENANT, "window_start"]
-    return keep_current(lake, name, key, copies, ledger, spending.hourly_volume, adjust_totals, trigger)
+    events, hour = event_facts(TENANT, "transaction_time", "transaction_homeAmount"), "window_start"
+    key = [TENANT, hour]
+    return keep_current(lake, name, key, refined, events, spending.hourly_volume, adjust_totals, hour, trigger)
 
 
 def keep_velocity_alerts(
     lake: Lake, refined: DataFrame, name: str = "curated.velocity_alert", trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
     """Keep the windows of a few minutes in which a card attempted many payments."""
-    attempts, window = cards.windowed_attempts(refined), [CARD, "window_start"]
-    ledger = open_ledger(
-        lake, name, attempts, [*window, "transaction_id"], [F.col("declined")], "window_start"
-    )
+    window = card, start = CARD, "window_start"
+    attempt = [card, start, "transaction_id"]
+    attempts = Facts(cards.windowed_attempts, attempt, [F.col("declined")], start, REFINED_TRANSACTION.name)
     revise = recompute_groups(*window)
-    return keep_current(lake, name, window, attempts, ledger, cards.busy_windows, revise, trigger)
+    return keep_current(lake, name, window, refined, attempts, cards.busy_windows, revise, start, trigger)
 
 
 def keep_limit_alerts(
@@ -89,65 +98,91 @@ def keep_limit_alerts(
 ) -> StreamingQuery:
     """Keep, per card and day, the event at which its spending first passed its daily limit.
 
-    ``card_exports`` is called for every batch, so a new export counts for the days touched since.
+    ``card_exports`` is called for every batch. The limits are worked out again when its files
+    change, and a new export then counts for the days touched since.
     """
-    day = [CARD, "alert_date"]
-    dated = utc_date("transaction_time").alias("alert_date")
-    copies = event_copies(refined, CARD, dated, "transaction_time", "transaction_homeAmount")
-    ledger = event_ledger(lake, name, copies, sorted_by="alert_date")
+    day = "alert_date"
+    dated = utc_date("transaction_time").alias(day)
+    events = event_facts(CARD, dated, "transaction_time", "transaction_homeAmount", sorted_by=day)
+    known_files, limits = None, None
+
+    def alerts(some: DataFrame) -> DataFrame:
+        nonlocal known_files, limits
+        exports = card_exports()
+        if (files := set(exports.inputFiles())) != known_files:
+            known_files, limits = files, materialize(cards.daily_limits(exports))
+        return cards.limit_crossings(some, limits)
+
+    return keep_current(lake, name, [CARD, day], refined, events, alerts, recompute_groups(CARD, day), day, trigger)
+
+
+def _in_slots(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    return rows.withColumn(_SLOT, F.explode_outer(F.sequence(first, last)))
+
+
+def _overlapping(slots: DataFrame, slot_seconds: int, start: str, end: str) -> Column:
+    """A filter, fit for a scan, that passes at least the rows whose times reach into one of the slots, or are null."""
+    stretch = F.floor(F.col(_SLOT) / _SLOTS_PER_STRETCH)
+    spans = slots.select(stretch.alias("first"), stretch.alias("last")).dropna().distinct().take(_MOST_STRETCHES + 1)
+    if len(spans) > _MOST_STRETCHES:
+        spans = slots.agg(F.min(stretch), F.max(stretch)).collect()
 
-    def alerts(events: DataFrame) -> DataFrame:
-        return cards.limit_crossings(events, card_exports())
+    def beginning(number: int) -> Column:
+        return F.timestamp_seconds(F.lit(number * _SLOTS_PER_STRETCH * slot_seconds))
 
-    return keep_current(lake, name, day, copies, ledger, alerts, recompute_groups(*day), trigger)
+    reaching = ((F.col(end) >= beginning(first)) & (F.col(start) < beginning(last + 1)) for first, last in spans)
+    return reduce(or_, reaching, F.isnull(start))
+
+
+def _revise_clearings(revision: Revision) -> DataFrame:
+    """Pair anew the authorizations in a touched event's slot and the one before, with clearings up to a slot later."""
+    in_slot, slot, seconds = [*payments.PAYMENT, _SLOT], F.col(_SLOT), payments.CLEARING_SECONDS
+    reached = revision.hold(_in_slots(revision.touched, slot - 1, slot).select(*in_slot).distinct())
+
+    def of_reached(pairs: DataFrame) -> DataFrame:
+        return matching(pairs.withColumn(_SLOT, slot_number("auth_time", seconds)), reached, in_slot).drop(_SLOT)
+
+    stored = revision.stored(reached, payments.PAYMENT, _overlapping(reached, seconds, "auth_time", "auth_time"))
+    fresh = revision.compute(revision.facts(_in_slots(reached, slot, slot + 1), in_slot))
+    return revision.replacing(of_reached(stored), of_reached(fresh))
 
 
 def keep_clearings(
     lake: Lake, refined: DataFrame, name: str = "curated.clearing", trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
     """Keep authorizations paired with their clearings, whichever of the two arrives first."""
-    copies = event_copies(refined, *payments.PAYMENT, "transaction_time", "transaction_homeAmount")
-    key = ["auth_partition", "auth_offset", "clear_partition", "clear_offset"]
-    ledger, revise = event_ledger(lake, name, copies), recompute_groups(*payments.PAYMENT)
-    return keep_current(lake, name, key, copies, ledger, payments.clearing_pairs, revise, trigger)
+    slot = slot_number("transaction_time", payments.CLEARING_SECONDS).alias(_SLOT)
+    events = event_facts(*payments.PAYMENT, slot, "transaction_time", "transaction_homeAmount", sorted_by=_SLOT)
+    key, pairs = ["auth_partition", "auth_offset", "clear_partition", "clear_offset"], payments.clearing_pairs
+    return keep_current(lake, name, key, refined, events, pairs, _revise_clearings, "auth_time", trigger)
 
 
 def _revise_sessions(revision: Revision) -> DataFrame:
-    """Recompute only the sessions that lie next to a new row, not a customer's whole past."""
-    in_slot, key = [*CUSTOMER, customers.SLOT], revision.result.spec.key
-
-    def slots(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-        return rows.withColumn(customers.SLOT, F.explode(F.sequence(first, last)))
+    """Recompute only the sessions that lie next to a touched row, not a customer's whole past."""
+    in_slot, slot, ends = [*CUSTOMER, _SLOT], F.col(_SLOT), ("session_start", "session_end")
 
     def spanned(sessions: DataFrame) -> DataFrame:
-        ends = (slot_number(end, customers.SESSION_GAP) for end in ("session_start", "session_end"))
-        return slots(sessions, *ends)
-
-    arrived, slot = revision.entered.select(*in_slot).distinct(), F.col(customers.SLOT)
-    stale = (
-        spanned(revision.stored(arrived, CUSTOMER))
-        .join(slots(arrived, slot - 1, slot + 1), in_slot, "left_semi")
-        .select(*key, "session_end")
-        .distinct()
-    )
-    facts = revision.facts(arrived.union(spanned(stale).select(*in_slot)), in_slot)
+        return _in_slots(sessions, *(slot_number(end, customers.SESSION_GAP) for end in ends))
+
+    touched = revision.hold(revision.touched.select(*in_slot).distinct())
+    nearby = _in_slots(touched, slot - 1, slot + 1)
+    stored = revision.stored(touched, CUSTOMER, _overlapping(nearby, customers.SESSION_GAP, *ends))
+    stale = revision.hold(spanned(stored).join(nearby, in_slot, "left_semi").select(*CUSTOMER, *ends).distinct())
+    facts = revision.facts(touched.union(spanned(stale).select(*in_slot)), in_slot)
     return revision.replacing(stale, revision.compute(facts))
 
 
 def keep_sessions(
     lake: Lake, refined: DataFrame, name: str = "curated.session", trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
-    """Keep each customer's shopping trips; a late row can join two of them into one."""
-    is_visit = in_state(AUTHORIZED) & F.col("clientCustomerId").isNotNull()
-    visits = with_offset_block(
-        customers.with_session_slot(refined.where(is_visit)).select(
-            *REFINED_KEY, *CUSTOMER, customers.SLOT, "transaction_time", "transaction_id", "paymentStore_storeId"
-        )
-    )
-    # Rows at the same coordinates are equal, so no order is needed to choose among them.
-    ledger = open_ledger(lake, name, visits, [OFFSET_BLOCK, *REFINED_KEY], [F.lit(0)], OFFSET_BLOCK)
+    """Keep each customer's shopping trips; a late row can join two of them, and a deleted one split one."""
+    time = F.col("transaction_time")
+    slot = slot_number(time, customers.SESSION_GAP).alias(_SLOT)
+    is_visit = in_state(AUTHORIZED) & F.col("clientCustomerId").isNotNull() & time.isNotNull()
+    counted = ("transaction_id", "paymentStore_storeId")
+    visits = live_row_facts(*CUSTOMER, slot, time, *counted, sorted_by=_SLOT, where=is_visit)
     key = [*CUSTOMER, "session_start"]
-    return keep_current(lake, name, key, visits, ledger, customers.sessions, _revise_sessions, trigger)
+    return keep_current(lake, name, key, refined, visits, customers.sessions, _revise_sessions, key[-1], trigger)
 
 
 def route_late_events(
@@ -157,21 +192,30 @@ def route_late_events(
     allowed_seconds: int = HOUR,
     trigger: str = DEFAULT_TRIGGER,
 ) -> StreamingQuery:
-    """Append to a side table the rows whose time lies too far behind their partition's progress.
+    """Add to a side table the rows whose time lies too far behind their partition's progress.
 
-    Batches must come in the order of the log: a row at or below an offset that an earlier batch
-    reached in its partition is taken for a repeat.
+    Rows that come in the order of the log need only that progress. A backfilled, corrected or
+    deleted row can change what is late after it, so its partition is then judged anew.
     """
-    progress = lake.keyed(f"{name}_progress", lateness.PROGRESS, [lateness.PARTITION])
-    nothing = lateness.beyond(no_rows(lake.spark, refined.schema), progress.empty())
-    table = lake.table(TableSpec(name, lateness.late_rows(nothing, allowed_seconds).schema))
-
-    def store(batch: DataFrame, batch_id: int, write_id: str) -> None:
-        with held(lateness.beyond(batch, progress.read(before=batch_id))) as unseen:
-            table.append(lateness.late_rows(unseen, allowed_seconds), write_id)
-            progress.upsert(lateness.progress_after(unseen), batch_id)
-
-    return start_writes(refined.select(*lateness.COLUMNS), store, lake.checkpoint(name), trigger)
+    by_partition, columns = [lateness.PARTITION], lateness.COLUMNS[len(REFINED_KEY) :]
+    rows = FactStream(lake, name, refined, live_row_facts(*columns, sorted_by=lateness.PARTITION))
+    progress = lake.keyed(f"{name}_progress", lateness.PROGRESS, by_partition)
+    nothing = lateness.with_progress(rows.ledger.table.empty(), progress.empty())
+    table = lake.keyed(name, lateness.late_rows(nothing, allowed_seconds).schema, REFINED_KEY)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with holding() as hold:
+            entered, displaced = rows.admit(batch, batch_id, hold)
+            entered = lateness.with_progress(entered, progress.read(before=batch_id))
+            backfilled = entered.where(F.col(lateness.OFFSET) <= F.col("last_offset"))
+            upset = hold(backfilled.select(*by_partition).union(displaced.select(*by_partition)).distinct())
+            anew = lateness.with_progress(rows.ledger.table.look_up(upset, by_partition), progress.empty())
+            judged = hold(not_matching(entered, upset, by_partition).union(anew))
+            stale = table.look_up(upset, by_partition, before=batch_id)
+            table.upsert(replacing(stale, lateness.late_rows(judged, allowed_seconds), REFINED_KEY), batch_id)
+            progress.upsert(replacing(upset, lateness.progress_after(judged), by_partition), batch_id)
+
+    return start_batches(rows.leaders, store, lake.checkpoint(name), trigger, UPDATE)
 
 
 def keep_active_customers(
@@ -179,6 +223,7 @@ def keep_active_customers(
 ) -> StreamingQuery:
     """Keep estimates of distinct customers and cards per client and month, in sketches of fixed size."""
     estimates, key = sketches.monthly_actives(refined), [TENANT, "month_start"]
+    estimates = estimates.withColumn(DELETED, F.col("live_rows") == 0).drop("live_rows")
     return write_stream(estimates, lake, name, output_mode=UPDATE, trigger=trigger, key=key)
 
 

@@ -27,15 +27,18 @@ def merge_rows(
 ) -> None:
     """Take rows out of a table and put others in, as one write.
 
-    ``leaving`` needs only the key and partition columns. Partitions that lose a row are rewritten;
-    partitions that only gain rows get new files. A key on both sides is published as an update.
+    ``leaving`` needs only the partition columns and the key, or a part of it. Partitions that lose
+    a row are rewritten; partitions that only gain rows get new files. A key on both sides is
+    published as an update.
     """
-    key = table.spec.key
-    partitions = table.partitions_of(leaving)
+    if not (partitions := table.partitions_of(leaving)):
+        table.append(arriving, write_id)
+        return
+    named = [name for name in table.spec.key if name in leaving.columns]
     schema = table.spec.accepting(arriving.schema).schema
     stored, arriving = conform(table.read(partitions), schema), conform(arriving, schema)
-    changes = changes_between(matching(stored, leaving, key), arriving, key)
-    table.restate(not_matching(stored, leaving, key).union(arriving), partitions, changes, write_id)
+    changes = changes_between(matching(stored, leaving, named), arriving, table.spec.key)
+    table.restate(not_matching(stored, leaving, named).union(arriving), partitions, changes, write_id)
 
 
 def vacuum(feed: ChangeFeed, retention_hours: float = RETENTION_HOURS) -> datetime | None:
@@ -61,8 +64,8 @@ def deleted_documents(events: DataFrame) -> DataFrame:
 def purge(table: Table, unwanted: DataFrame) -> None:
     """Remove the rows that agree with a row of ``unwanted`` in all its columns.
 
-    A table with a change feed publishes them as deletes. Where those columns are partition
-    columns, partitions are dropped and nothing is rewritten.
+    Where those are partition columns, partitions are dropped and nothing is rewritten. A table with
+    a change feed publishes deletes that hold only what followers need in order to take the rows back.
     """
     on, spread_by = unwanted.columns, table.spec.key or table.spec.schema.names
     occurring = table.read().select(*dict.fromkeys([*on, *table.spec.partition_by])).distinct()
@@ -75,4 +78,4 @@ def purge(table: Table, unwanted: DataFrame) -> None:
     else:
         removed = spread_join(stored, unwanted, on, "left_semi", spread_by, null_safe=True)
         kept = spread_join(stored, unwanted, on, "left_anti", spread_by, null_safe=True)
-    table.restate(kept, partitions, removed.withColumn(CHANGE_TYPE, F.lit(DELETE)))
+    table.restate(kept, partitions, removed.select(*table.spec.retraction_columns(), F.lit(DELETE).alias(CHANGE_TYPE)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.money import MONEY, total
 from millrace.functions.times import MINUTE, slot_number, utc_date
+from millrace.operators.changes import change_sign, top_change
 from millrace.operators.events import home_cents, in_state, payment_events
 from millrace.operators.graphs import climb_to_roots
 from millrace.operators.joins import spread_join
@@ -21,28 +22,32 @@ def _latest(card_exports: DataFrame, name: str) -> DataFrame:
     return card_exports.groupBy("externalId").agg(F.max_by(name, "snapshot_date").alias(name))
 
 
-def card_totals(refined: DataFrame) -> DataFrame:
+def card_totals(changes: DataFrame) -> DataFrame:
     """Per card its rows, declines, cleared amount and last event time; batch or stream."""
+    sign, time = change_sign(), F.col("transaction_time")
     return (
-        refined.where(F.col(CARD).isNotNull())
+        changes.where(F.col(CARD).isNotNull())
         .groupBy(CARD)
         .agg(
-            F.count("*").alias("messages"),
-            F.count_if(in_state(DECLINED)).alias("declines"),
-            total(F.when(in_state(CLEARED), home_cents())).alias("cleared_amount"),
-            F.max("transaction_time").alias("last_time"),
+            F.sum(sign).alias("messages"),
+            F.sum(F.when(in_state(DECLINED), sign).otherwise(0)).alias("declines"),
+            total(F.when(in_state(CLEARED), sign * home_cents())).alias("cleared_amount"),
+            top_change([time], time.alias("last_time")).alias("last"),
         )
+        .select("*", "last.*")
+        .drop("last")
     )
 
 
-def windowed_attempts(refined: DataFrame, length: str = "10 minutes", step: str = "5 minutes") -> DataFrame:
-    """Each payment attempt once for every sliding window that it lies in."""
+def windowed_attempts(refined: DataFrame, *kept: str, length: str = "10 minutes", step: str = "5 minutes") -> DataFrame:
+    """Each payment attempt, with the kept columns, once for every sliding window that it lies in."""
     attempts = refined.where(in_state(AUTHORIZED, DECLINED))
     return attempts.dropna(subset=[CARD, "transaction_id", "transaction_time"]).select(
         CARD,
         F.window("transaction_time", length, step)["start"].alias("window_start"),
         "transaction_id",
         in_state(DECLINED).alias("declined"),
+        *kept,
     )
 
 
@@ -55,10 +60,14 @@ def busy_windows(attempts: DataFrame, at_least: int = BUSY_ATTEMPTS) -> DataFram
     )
 
 
-def limit_crossings(events: DataFrame, card_exports: DataFrame) -> DataFrame:
+def daily_limits(card_exports: DataFrame) -> DataFrame:
+    """The ``daily_limit`` of each card that has one in its latest export."""
+    return _latest(card_exports, "dailyLimit").dropna().toDF(CARD, "daily_limit")
+
+
+def limit_crossings(events: DataFrame, limits: DataFrame) -> DataFrame:
     """Per card and UTC day, the first authorization that takes its spending over its limit."""
     time, day = F.col("transaction_time"), [CARD, "alert_date"]
-    limits = _latest(card_exports, "dailyLimit").dropna().toDF(CARD, "daily_limit")
     spending = events.where(in_state(AUTHORIZED) & time.isNotNull()).select(
         CARD, utc_date(time).alias("alert_date"), time, *REFINED_KEY, "transaction_homeAmount"
     )

@@ -101,12 +101,6 @@ def recurring_payments(refined: DataFrame) -> DataFrame:
     )
 
 
-def with_session_slot(visits: DataFrame) -> DataFrame:
-    """The rows that have a time, with the ``slot``, as long as the session gap, that it is in."""
-    timed = visits.where(F.col("transaction_time").isNotNull())
-    return timed.withColumn(SLOT, slot_number("transaction_time", SESSION_GAP))
-
-
 def sessions(visits: DataFrame) -> DataFrame:
     """Each customer's trips: runs of rows, with their slots, no more than the session gap apart.
 

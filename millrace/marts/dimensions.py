@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import MINUTE, slot_number
+from millrace.operators.changes import WITHDRAWN, top_change
 from millrace.operators.documents import ID, current_documents, document_states, document_versions
 from millrace.operators.graphs import climb_to_roots
 from millrace.operators.ordered import Running, Sequencing, validity_periods, with_running
@@ -20,17 +21,20 @@ def _embedded(record: str, fields: tuple[str, ...]) -> Column:
     return F.struct(*(F.col(f"paymentStore_{record}_{name}").alias(name) for name in fields))
 
 
-def current_merchants(refined: DataFrame) -> DataFrame:
-    """The most recently modified copy of each merchant in payment events; batch or stream."""
-    recency = F.struct("paymentStore_Merchant_lastModifiedDate", "_kafka_offset", "_kafka_partition")
+def current_merchants(changes: DataFrame) -> DataFrame:
+    """The most recently modified live copy of each merchant in payment events; batch or stream.
+
+    ``first_seen`` is not withdrawn with its row, so it may be the time of one that was deleted since.
+    """
+    recency = ["paymentStore_Merchant_lastModifiedDate", "_kafka_offset", "_kafka_partition"]
     return (
-        refined.where(F.col(MERCHANT).isNotNull())
+        changes.where(F.col(MERCHANT).isNotNull())
         .groupBy(F.col(MERCHANT).alias("merchant_id"))
         .agg(
-            F.max_by(_embedded("Merchant", _MERCHANT_FIELDS), recency).alias("newest"),
+            top_change(recency, _embedded("Merchant", _MERCHANT_FIELDS).alias("copy")).alias("newest"),
             F.min("_kafka_timestamp").alias("first_seen"),
         )
-        .select("merchant_id", "newest.*", "first_seen")
+        .select("merchant_id", "newest.copy.*", "first_seen", f"newest.{WITHDRAWN}")
     )
 
 

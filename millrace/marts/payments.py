@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.money import total
 from millrace.functions.times import HOUR, MICROS, micros_between, seconds_between, slot_number
+from millrace.operators.changes import WITHDRAWN, change_sign, top_change
 from millrace.operators.events import home_cents, in_state, payment_events
 from millrace.operators.joins import spread_join
-from millrace.schemas import AUTHORIZED, CLEARED, DECLINED, REFUNDED, REVERSED, TENANT
+from millrace.schemas import AUTHORIZED, CLEARED, DECLINED, REFINED_KEY, REFUNDED, REVERSED, TENANT
 
 PAYMENT = (TENANT, "transaction_id")
 CLEARING_SECONDS = 72 * HOUR
@@ -18,15 +19,21 @@ CLEARING_SECONDS = 72 * HOUR
 _OUTCOMES = (REFUNDED, REVERSED, CLEARED, AUTHORIZED, DECLINED)
 
 
-def current_payments(refined: DataFrame) -> DataFrame:
-    """Per payment its newest event by event time, and the time of its first; batch or stream."""
-    event = F.struct("transaction_eventId", "transaction_state", "transaction_time", "transaction_homeAmount")
-    recency = F.struct("transaction_time", "_kafka_offset", "_kafka_partition")
+def current_payments(changes: DataFrame) -> DataFrame:
+    """Per payment its number of rows, the time of its first, and its newest by event time; batch or stream."""
+    time = F.col("transaction_time")
+    shown = (*REFINED_KEY, "transaction_eventId", "transaction_state", time, "transaction_homeAmount")
     return (
-        refined.where(F.col("transaction_id").isNotNull())
+        changes.where(F.col("transaction_id").isNotNull())
         .groupBy(*PAYMENT)
-        .agg(F.max_by(event, recency).alias("newest"), F.min("transaction_time").alias("first_time"))
-        .select(*PAYMENT, "newest.*", "first_time")
+        .agg(
+            F.sum(change_sign()).alias("events"),
+            top_change([-F.unix_micros(time)], time.alias("first_time")).alias("first"),
+            top_change([time, "_kafka_offset", "_kafka_partition"], *shown).alias("newest"),
+        )
+        .select(*PAYMENT, "events", "first", "first.first_time", "newest.*")
+        .withColumn(WITHDRAWN, F.col(WITHDRAWN) | F.col("first")[WITHDRAWN])
+        .drop("first")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.money import is_finite
 from millrace.marts.spending import month_start
+from millrace.operators.changes import as_changes, change_sign, leaves_row_live
 from millrace.operators.events import in_state
 from millrace.schemas import AUTHORIZED, CARD, MERCHANT, TENANT
 
@@ -18,16 +19,25 @@ _QUANTILE_ACCURACY = 2000
 _TRACKED_STORES = 10_000
 
 
-def _distinct_sketch(name: str) -> Column:
+def _distinct_sketch(value: Column) -> Column:
     # Hashed first, because the sketch would skip empty text.
-    return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _HLL_BITS)
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_BITS)
 
 
 def monthly_actives(refined: DataFrame) -> DataFrame:
-    """Estimated distinct customers and cards per client and month; batch or stream."""
-    return refined.groupBy(TENANT, month_start()).agg(
-        F.hll_sketch_estimate(_distinct_sketch("clientCustomerId")).alias("customers"),
-        F.hll_sketch_estimate(_distinct_sketch(CARD)).alias("cards"),
+    """Estimated distinct customers and cards per client and month, of rows or changes; batch or stream.
+
+    A sketch can't forget a value. The exact ``live_rows`` tell when a whole group has been deleted.
+    """
+    customers, cards = (_distinct_sketch(F.when(leaves_row_live(), F.col(name))) for name in ("clientCustomerId", CARD))
+    return (
+        as_changes(refined)
+        .groupBy(TENANT, month_start())
+        .agg(
+            F.hll_sketch_estimate(customers).alias("customers"),
+            F.hll_sketch_estimate(cards).alias("cards"),
+            F.sum(change_sign()).alias("live_rows"),
+        )
     )
 
 
@@ -36,7 +46,7 @@ def daily_card_sketches(refined: DataFrame) -> DataFrame:
     return (
         refined.dropna(subset=[MERCHANT, CARD, "transaction_date"])
         .groupBy(F.col(MERCHANT).alias("merchant_id"), "transaction_date")
-        .agg(_distinct_sketch(CARD).alias("cards"))
+        .agg(_distinct_sketch(F.col(CARD)).alias("cards"))
     )
 
 
@@ -70,17 +80,23 @@ def amount_quantiles(refined: DataFrame) -> DataFrame:
 
 
 def heavy_stores(refined: DataFrame, share: float = 0.01) -> DataFrame:
-    """The stores with at least this share of the rows, with estimated counts; batch or stream.
+    """The stores with at least this share of the live rows, with estimated counts; batch or stream.
 
     The cut lies a tenth below the share, which is wider than the sketch's error, so none is missed.
+    Removed rows are counted in the same sketch and subtracted; the error is a share of both.
     """
-    cut = 0.9 * share
-    busiest = F.call_function(
-        "approx_top_k", "paymentStore_storeId", F.lit(int(2 / cut)), F.lit(_TRACKED_STORES)
-    )
+    cut, sign = 0.9 * share, change_sign()
+    signed_store = F.concat(F.when(sign > 0, "+").otherwise("-"), "paymentStore_storeId")
+    busiest = F.call_function("approx_top_k", signed_store, F.lit(_TRACKED_STORES // 4), F.lit(_TRACKED_STORES))
+    removed = F.map_from_entries("busiest")[F.concat(F.lit("-"), "store_id")]
+    is_heavy = F.col("messages") >= F.greatest(cut * F.col("total_messages"), F.lit(1))
     return (
-        refined.where(F.col("paymentStore_storeId").isNotNull())
-        .agg(busiest.alias("busiest"), F.count("*").alias("total_messages"))
-        .select(F.inline("busiest").alias("store_id", "messages"), "total_messages")
-        .where(F.col("messages") >= cut * F.col("total_messages"))
+        as_changes(refined)
+        .where(F.col("paymentStore_storeId").isNotNull())
+        .agg(busiest.alias("busiest"), F.sum(sign).alias("total_messages"))
+        .select("*", F.inline("busiest").alias("signed", "messages"))
+        .where(F.col("signed").startswith("+") & is_heavy)
+        .withColumn("store_id", F.substr("signed", F.lit(2)))
+        .select("store_id", (F.col("messages") - F.zeroifnull(removed)).alias("messages"), "total_messages")
+        .where(is_heavy)
     )

@@ -12,8 +12,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from millrace.functions.jsons import exact_json
 from millrace.functions.quoting import quoted
 from millrace.functions.times import DAY, instant, seconds_between
 from millrace.operators.joins import is_small, matching
@@ -36,6 +37,13 @@ PREIMAGE = "update_preimage"
 POSTIMAGE = "update_postimage"
 DELETE = "delete"
 
+WITHDRAWN = "_withdrawn"
+
+
+def with_change_fields(rows: StructType) -> StructType:
+    """The schema of a feed of such rows."""
+    return StructType([*rows.fields, *CHANGE_FIELDS]).toNullable()
+
 
 def is_insert() -> Column:
     return F.col(CHANGE_TYPE) == INSERT
@@ -58,6 +66,23 @@ def change_order() -> list[Column]:
     return [F.col(COMMIT_VERSION), F.when(kind == POSTIMAGE, 2).when(kind == INSERT, 1).otherwise(0)]
 
 
+def as_changes(rows: DataFrame) -> DataFrame:
+    """Changes as they are, and plain rows as inserts."""
+    if CHANGE_TYPE in rows.columns:
+        return rows
+    return rows.withColumns({CHANGE_TYPE: F.lit(INSERT), COMMIT_VERSION: F.lit(0).cast("bigint")})
+
+
+def top_change(order: Sequence[Column | str], *values: Column | str, ties: Sequence[Column] = ()) -> Column:
+    """An aggregate of changes: the values of the greatest row that was ever live, and whether it is ``_withdrawn``.
+
+    Unless it is, it is the greatest live row. If it is, the changes that an aggregate has already
+    passed over would be needed to tell which row took its place.
+    """
+    withdrawn = (~leaves_row_live()).alias(WITHDRAWN)
+    return F.max_by(F.struct(*values, withdrawn), F.struct(*order, *change_order(), *ties))
+
+
 def live_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that the changes leave in the table, each as the change that gives its values."""
     return greatest_rows(changes, key, change_order()).where(leaves_row_live())
@@ -90,12 +115,15 @@ def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataF
     Null equals null, and repeated rows count once.
     """
     values, before, after = _values(new, key), F.col("before"), F.col("after")
+    # Maps have no equality of their own.
+    has_maps = "map<" in new.schema.simpleString()
+    same = exact_json(before).eqNullSafe(exact_json(after)) if has_maps else before.eqNullSafe(after)
     differing = (
         old.select(*key, values.alias("before"))
         .unionByName(new.select(*key, values.alias("after")), allowMissingColumns=True)
         .groupBy(*key)
         .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("before", "after")))
-        .where(~before.eqNullSafe(after))
+        .where(~same)
     )
     images = F.create_map(
         F.when(after.isNull(), DELETE).otherwise(PREIMAGE),
@@ -110,25 +138,21 @@ def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataF
     )
 
 
-def changes_of_snapshots(
-    snapshots: DataFrame, key: Sequence[str], date: str, after_version: int = -1
-) -> DataFrame:
+def changes_of_snapshots(snapshots: DataFrame, key: Sequence[str], date: str, known_version: int = -1) -> DataFrame:
     """The feed of a table known only from dated full exports, which are versions 0, 1, 2 ...
 
-    Only the exports needed for the versions above ``after_version`` are compared, all in one
-    shuffle: each row is the new state of its own version and the old state of the next.
+    With a ``known_version``, the first export is that version and gives no changes. All exports are
+    compared in one shuffle: each row is the new state of its own version and the old state of the next.
     """
     # At most one value per calendar day.
     days = sorted(day for (day,) in snapshots.select(date).distinct().collect())
-    calendar = F.lit(days).cast("array<date>")
-    if days and after_version > 0:
-        snapshots = snapshots.where(F.col(date) >= days[min(after_version, len(days) - 1)])
+    calendar, first = F.lit(days).cast("array<date>"), max(known_version, 0)
     version = F.col(COMMIT_VERSION)
-    numbered = snapshots.withColumn(COMMIT_VERSION, F.array_position(calendar, F.col(date)) - 1)
-    wanted = version.between(after_version + 1, len(days) - 1)
+    numbered = snapshots.withColumn(COMMIT_VERSION, F.array_position(calendar, F.col(date)) - 1 + first)
+    wanted = version.between(known_version + 1, first + len(days) - 1)
     new = numbered.where(wanted).drop(date)
     old = numbered.withColumn(COMMIT_VERSION, version + 1).where(wanted)
-    midnight = F.timestamp_seconds(F.unix_date(F.get(calendar, version.cast("int"))).cast("bigint") * DAY)
+    midnight = F.timestamp_seconds(F.unix_date(F.get(calendar, (version - first).cast("int"))).cast("bigint") * DAY)
     return changes_between(old, new, [*key, COMMIT_VERSION]).withColumn(COMMIT_TIME, midnight)
 
 

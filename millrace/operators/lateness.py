@@ -25,14 +25,13 @@ def _credible_time() -> Column:
     return F.when(time <= F.col("_kafka_timestamp"), time)
 
 
-def beyond(refined: DataFrame, progress: DataFrame) -> DataFrame:
-    """The distinct rows past their partition's last offset, each with its high water until then."""
-    marked = spread_join(refined.select(*COLUMNS), progress, [PARTITION], "left", spread_by=[OFFSET])
-    return marked.where(F.col("last_offset").isNull() | (F.col(OFFSET) > F.col("last_offset"))).distinct()
+def with_progress(rows: DataFrame, progress: DataFrame) -> DataFrame:
+    """Each row with its partition's ``last_offset`` and ``high_water``, null where there are none yet."""
+    return spread_join(rows.select(*COLUMNS), progress, [PARTITION], "left", spread_by=[OFFSET])
 
 
 def late_rows(unseen: DataFrame, allowed_seconds: int) -> DataFrame:
-    """Of the rows from :func:`beyond`, those further behind than allowed."""
+    """Of distinct rows past their last offset, from :func:`with_progress`, those further behind than allowed."""
     behind = micros_between("transaction_time", "high_water")
     in_log_order = Sequencing([PARTITION], [OFFSET], number_block(OFFSET))
     return (
@@ -44,7 +43,7 @@ def late_rows(unseen: DataFrame, allowed_seconds: int) -> DataFrame:
 
 
 def progress_after(unseen: DataFrame) -> DataFrame:
-    """The progress of the partitions that have rows from :func:`beyond`."""
+    """The progress of the partitions that have such rows."""
     return unseen.groupBy(PARTITION).agg(
         F.max(OFFSET).alias("last_offset"),
         F.max(F.greatest("high_water", _credible_time())).alias("high_water"),

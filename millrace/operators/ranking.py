@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.quoting import quoted
+from millrace.operators.joins import is_small, matching, not_matching
+from millrace.session import materialize
 
 Order = Sequence[Column | str]
 
@@ -33,3 +35,17 @@ def greatest_rows(rows: DataFrame, key: Sequence[str], order: Order) -> DataFram
 def least_rows(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """Each key's row with the least order values; null is lowest."""
     return _chosen_rows(rows, key, order, F.min_by)
+
+
+def greatest_wide_rows(
+    rows: DataFrame, key: Sequence[str], order: Order, hold: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """:func:`greatest_rows` for stored or cached rows that are wide and mostly alone with their key.
+
+    The keys are counted first, and if few of them repeat, only their rows are shuffled. ``hold``
+    keeps those keys so that their size is known.
+    """
+    repeated = hold(rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(*key))
+    if not is_small(repeated):
+        return greatest_rows(rows, key, order)
+    return not_matching(rows, repeated, key).union(greatest_rows(matching(rows, repeated, key), key, order))

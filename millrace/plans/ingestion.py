@@ -23,13 +23,13 @@ from millrace.jobs.ingest import (
     open_landings,
 )
 from millrace.jobs.live_marts import keep_daily_events
-from millrace.jobs.refine import append_refined
+from millrace.jobs.refine import append_refined, refined_spec
 from millrace.jobs.replicate import replicate
 from millrace.operators.decode import RECORD, decode_events, record_columns, with_writer_record
 from millrace.operators.flatten import conform
 from millrace.plans.fragments import documents, unpacked
 from millrace.plans.topics import topic_log, topic_schemas
-from millrace.schemas import CARDS, COORDINATES, RAW_KEY, RAW_TRANSACTION, REFINED_TRANSACTION, TENANT
+from millrace.schemas import CARDS, COORDINATES, RAW_KEY, RAW_TRANSACTION, REFINED_KEY, REFINED_TRANSACTION, TENANT
 from millrace.session import materialize
 from millrace.sources.registry import TopicSchema
 from millrace.streaming.sinks import AVAILABLE_NOW, await_all, write_stream
@@ -39,9 +39,9 @@ from millrace.tables.spec import ConstraintViolation, SchemaMismatch, TableSpec
 _TO_THE_END = IngestSettings(trigger=AVAILABLE_NOW)
 
 
-def _landed_payments(spark: SparkSession, data_dir: str) -> EventLanding:
+def _landed_events(spark: SparkSession, data_dir: str, topic: str = "Transaction") -> EventLanding:
     registry = topic_schemas(spark, data_dir)
-    landing = EventLanding(Lake.scratch(spark), "Transaction", registry, _TO_THE_END)
+    landing = EventLanding(Lake.scratch(spark), topic, registry, _TO_THE_END)
     landing.follow(topic_log(spark, data_dir)).awaitTermination()
     return landing
 
@@ -54,7 +54,7 @@ def _landed_changes(spark: SparkSession, data_dir: str, topic: str) -> ChangeLan
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """``raw.transaction`` after the payment topic has been streamed into it."""
-    return _landed_payments(spark, data_dir).table.read()
+    return _landed_events(spark, data_dir).table.read()
 
 
 def ingest_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def ingest_configured_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     The topics stream side by side, each with its own checkpoint, so the second run adds nothing.
     """
     lake, log, registry = Lake.scratch(spark), topic_log(spark, data_dir), topic_schemas(spark, data_dir)
-    landings = open_landings(lake, PLATFORM_TOPICS, registry, replace(_TO_THE_END, cdc_prefix=""))
+    landings = open_landings(lake, PLATFORM_TOPICS, registry, _TO_THE_END)
     for _ in range(2):
         await_all(landing.follow(log) for landing in landings)
     return reduce(DataFrame.unionByName, map(_landing_counts, landings))
@@ -91,7 +91,7 @@ def ingest_configured_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each payment message was quarantined, and its fields if its own schema recovers it."""
-    retried = _landed_payments(spark, data_dir).replay_rejects()
+    retried = _landed_events(spark, data_dir).replay_rejects()
     shown = ("clientId", "clientTransactionId", "clientPaymentSourceId", "data")
     return retried.select(*RAW_KEY, "outcome", *(f"{RECORD}.{name}" for name in shown))
 
@@ -103,7 +103,7 @@ def not_null_constraint(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     schema = topic_schemas(spark, data_dir).latest("Transaction").schema
     decoded = decode_events(topic_log(spark, data_dir).read("Transaction"), schema)
-    table = Lake.scratch(spark).table(replace(RAW_TRANSACTION, schema=decoded.schema, change_feed=False))
+    table = Lake.scratch(spark).table(replace(RAW_TRANSACTION, schema=decoded.schema))
     write_date = utc_date("timestamp").alias("write_date")
     events = materialize(decoded.select("*", write_date), partition_by=["write_date"])
     offers = events.groupBy("write_date").agg(
@@ -176,13 +176,23 @@ def topic_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each of the three streams follows the change feed of the table before it.
     """
-    raw = _landed_payments(spark, data_dir)
+    raw = _landed_events(spark, data_dir)
     lake, refined, mart = raw.lake, REFINED_TRANSACTION.name, "curated.daily_event"
     append_refined(lake, lake.follow(raw.table.spec.name, refined), trigger=AVAILABLE_NOW).awaitTermination()
     keep_daily_events(lake, lake.follow(refined, mart), mart, AVAILABLE_NOW).awaitTermination()
     return lake.read(mart)
 
 
+def refine_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One refined row per receipt line, streamed from the receipt topic by the jobs that serve payments."""
+    raw = _landed_events(spark, data_dir, "Receipt")
+    lake, spec = raw.lake, refined_spec(raw.lake, "receipt")
+    append_refined(lake, lake.follow(raw.table.spec.name, spec.name), spec, AVAILABLE_NOW).awaitTermination()
+    of_receipt = (TENANT, "receiptLinkingKey", "issuedAt", "channel", "total", "taxRate", "paperless")
+    of_line = ("lines_sku", "lines_description", "lines_quantity", "lines_unitPrice")
+    return lake.read(spec.name).select(*REFINED_KEY, "line_no", "_kafka_timestamp", *of_receipt, *of_line)
+
+
 def cdc_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current cards, replicated from their change topic by way of a raw table."""
     raw = _landed_changes(spark, data_dir, "PaymentSource")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +12,15 @@ from millrace.functions.quoting import literal, quoted
 from millrace.functions.times import instant
 from millrace.jobs import upkeep
 from millrace.jobs.refine import catch_up, load_from_changes
-from millrace.operators.changes import CHANGE_COLUMNS, CHANGE_TYPE, COMMIT_TIME, is_insert
+from millrace.operators.changes import CHANGE_COLUMNS, COMMIT_TIME, is_insert
 from millrace.operators.documents import ID
 from millrace.plans.fragments import DOCUMENT_ID, live_refined
 from millrace.schemas import PLATFORM_TABLES, RAW_KEY, REFINED_KEY, REFINED_TRANSACTION, TENANT
-from millrace.session import materialize, scratch_folder
+from millrace.session import materialize
 from millrace.sources.files import read_table, stream_table, table_path
-from millrace.streaming.sinks import AVAILABLE_NOW, COMPLETE, FILE_FORMATS, UPDATE, await_all, write_stream
+from millrace.streaming.sinks import AVAILABLE_NOW, COMPLETE, UPDATE, await_all, write_stream
 from millrace.tables.lake import Lake
-from millrace.tables.spec import TableSpec
+from millrace.tables.spec import FILE_FORMATS, TableSpec
 
 
 def _loaded_platform(spark: SparkSession, data_dir: str) -> Lake:
@@ -99,7 +98,6 @@ ZONE_COLUMNS_SQL = " UNION ALL ".join(
     for field in spec.schema
 )
 
-# Spark and DuckDB both read this; only the tables' names differ.
 _CLIENT_OVERVIEW = """
 WITH active AS (
     SELECT DISTINCT clientId, externalId FROM {cards}
@@ -129,11 +127,25 @@ _IN_ZONES = {"payments": "refined.payment_export", "receipts": "raw.receipt_expo
 def zone_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's payments, receipts, active and unused cards: one SQL text across two zones."""
     attached = {_IN_ZONES[role]: table_path(data_dir, name) for role, name in _EXPORTS.items()}
-    lake = Lake(spark, scratch_folder(spark, "lake"))
-    return lake.sql(_CLIENT_OVERVIEW.format(**_IN_ZONES), attached)
-
-
-CLIENT_OVERVIEW_SQL = _CLIENT_OVERVIEW.format(**_EXPORTS)
+    lake = Lake.scratch(spark)
+    names = {role: lake.catalog_name(name) for role, name in _IN_ZONES.items()}
+    return lake.sql(_CLIENT_OVERVIEW.format(**names), attached)
+
+
+CLIENT_OVERVIEW_SQL = """
+WITH clients AS (
+    SELECT clientId FROM refined_transaction UNION SELECT clientId FROM raw_receipt
+    UNION SELECT clientId FROM payment_source_snapshots
+), cards AS (
+    SELECT * FROM payment_source_snapshots QUALIFY status = 'ACTIVE' AND snapshot_date = max(snapshot_date) OVER ())
+SELECT clientId,
+    (SELECT count(DISTINCT transaction_id) FROM refined_transaction WHERE clientId = c.clientId) AS payments,
+    (SELECT count(DISTINCT receiptLinkingKey) FROM raw_receipt WHERE clientId = c.clientId) AS receipts,
+    (SELECT count(DISTINCT externalId) FROM cards WHERE clientId = c.clientId) AS active_cards,
+    (SELECT count(DISTINCT externalId) FROM cards ANTI JOIN refined_transaction ON externalId = paymentSource_externalId
+        WHERE clientId = c.clientId) AS unused_cards
+FROM clients AS c WHERE clientId IS NOT NULL
+"""
 
 
 def stream_sink_formats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +153,7 @@ def stream_sink_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, receipts = Lake.scratch(spark), stream_table(spark, data_dir, "raw_receipt")
     names = {storage_format: f"raw.receipt_{storage_format}" for storage_format in FILE_FORMATS}
     streams = [
-        write_stream(receipts, lake, name, storage_format=storage_format, trigger=AVAILABLE_NOW)
+        write_stream(receipts, lake, name, storage_format=storage_format, compact_at=0, trigger=AVAILABLE_NOW)
         for storage_format, name in names.items()
     ]
     await_all(streams)
@@ -162,14 +174,14 @@ FROM (
 
 
 def stream_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What followers are told when a stream appends the receipts to a table: each row, inserted."""
+    """A catalog table after Spark's own file sink has appended the receipts to it."""
     lake, name = Lake.scratch(spark), "raw.receipt"
     receipts = stream_table(spark, data_dir, "raw_receipt")
-    write_stream(receipts, lake, name, key=RAW_KEY, change_feed=True, trigger=AVAILABLE_NOW).awaitTermination()
-    return lake.feed(name).read().select(*receipts.columns, CHANGE_TYPE)
+    write_stream(receipts, lake, name, compact_at=0, trigger=AVAILABLE_NOW).awaitTermination()
+    return lake.read(name)
 
 
-APPENDED_RECEIPTS_SQL = "SELECT *, 'insert' AS _change_type FROM raw_receipt"
+APPENDED_RECEIPTS_SQL = "SELECT * FROM raw_receipt"
 
 
 def stream_output_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +226,7 @@ def partitioned_write(spark: SparkSession, data_dir: str, loaded_until: str = "2
     ``rewritten`` marks those that the later changes touched; the others' files stay as they are.
     """
     changes = read_table(spark, data_dir, "refined_transaction_feed")
-    table = Lake.scratch(spark).table(replace(REFINED_TRANSACTION, change_feed=False))
+    table = Lake.scratch(spark).table(REFINED_TRANSACTION)
     layout, applied = list(table.spec.partition_by), F.col(COMMIT_TIME) < instant(loaded_until)
     load_from_changes(table, changes.where(applied))
     before = materialize(table.read().groupBy(*layout).count())

@@ -75,7 +75,9 @@ FROM {live_refined()} LEFT JOIN {CURRENT_CLIENTS} ON clientId = id
 
 def payment_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per payment, from events that come late, twice and out of order."""
-    return final_table(live_marts.keep_payment_states, "curated.payment", spark, data_dir, _ROWS)
+    newest = ("transaction_eventId", "transaction_state", "transaction_time", "transaction_homeAmount")
+    payments = final_table(live_marts.keep_payment_states, "curated.payment", spark, data_dir, _ROWS)
+    return payments.select(TENANT, "transaction_id", *newest, "first_time")
 
 
 CURRENT_PAYMENTS_SQL = """

@@ -116,6 +116,18 @@ PAYMENT_DATA = StructType(
 )
 
 _CLIENT_IDS = _fields("clientId clientTransactionId clientCustomerId clientPaymentSourceId")
+# What the live tables group, order or sum refined rows by.
+_GROUPED_AND_SUMMED = (
+    *REFINED_KEY,
+    *CUSTOMER,
+    CARD,
+    MERCHANT,
+    "paymentSource_paymentFundingSource",
+    "paymentSource_paymentSourceNetwork",
+    "paymentStore_Merchant_lastModifiedDate",
+    "paymentStore_storeId",
+    *(f"transaction_{name}" for name in ("date", "eventId", "homeAmount", "homeCurrency", "id", "state", "time")),
+)
 
 RAW_TRANSACTION = TableSpec(
     "raw.transaction",
@@ -139,7 +151,9 @@ REFINED_TRANSACTION = TableSpec(
     partition_by=(TENANT, "transaction_date"),
     required=(TENANT,),
     change_feed=True,
+    retracted_by=_GROUPED_AND_SUMMED,
 )
+REFINED_EVENT = "refined.event"
 PLATFORM_TABLES = (RAW_TRANSACTION, RAW_CDC_CLIENT, REFINED_TRANSACTION)
 
 CLIENTS = Collection(

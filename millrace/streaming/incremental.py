@@ -1,15 +1,13 @@
-"""Results kept current from streams whose rows can come twice, late, or to replace earlier rows.
+"""Results that no streaming aggregate can give, such as sessions and pairs, kept current batch by batch.
 
-Watermarks would drop the late rows, and Spark's stateful operators can't take back a row that
-they have counted. So the rows that count are kept in a narrow ledger table. Each batch changes a
-few of them, and only the results that those rows bear on are revised. A batch reads both tables
-as they were before it, so replaying it after a failure changes nothing.
+Spark's state store settles which rows count; see ``state``. They are also written to a narrow
+ledger table, ordered by what they are looked up by, and only the results that a batch's rows bear
+on are revised. A batch reads both tables as they were before it, so replaying it changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -18,59 +16,86 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from millrace.operators.ranking import greatest_rows, least_rows
-from millrace.sources.literals import no_rows
-from millrace.streaming.sinks import held, start_batches
+from millrace.operators.changes import CHANGE_TYPE, COMMIT_VERSION, WITHDRAWN, as_changes
+from millrace.operators.ranking import greatest_rows
+from millrace.streaming.sinks import UPDATE, start_batches
+from millrace.streaming.state import KNOWN, NEWS, Hold, cacheable, holding, leaders, recomputed, replacing
 from millrace.tables.keyed import DELETED, KeyedTable
 from millrace.tables.lake import Lake
 
 
-@contextmanager
-def measured(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows and count them, so that the planner knows their size.
-
-    It can then broadcast them into the scan of a large table, or skip the scan if there are none.
-    """
-    with held(rows):
-        yield rows if rows.count() else no_rows(rows.sparkSession, rows.schema)
-
-
 class Turnover(NamedTuple):
-    """The rows that a batch brought into a ledger, and the rows that they pushed out."""
+    """The rows that a batch brought into a ledger, and the rows that it pushed out."""
 
     entered: DataFrame
     displaced: DataFrame
 
 
-@dataclass(frozen=True)
 class Ledger:
-    """A table of the one row per key that counts: the greatest seen so far by ``order``."""
+    """A table of one row per key, beside a result table."""
+
+    def __init__(self, lake: Lake, result_name: str, schema: StructType, key: Sequence[str], sorted_by: str):
+        self.key = key
+        # With the sort column in the table's key, a lookup by it skips the newer batches' other pages too.
+        table_key = [*dict.fromkeys([sorted_by, *key])]
+        self.table = lake.keyed(f"{result_name}_ledger", schema, table_key, sorted_by=sorted_by)
+
+    def exchange(self, leaving: DataFrame, arriving: DataFrame, batch_id: int, hold: Hold) -> Turnover:
+        """Take out the rows of some keys and put rows in. Stored rows are read only if a key is leaving."""
+        table, displaced = self.table, self.table.empty()
+        if not table.is_new(batch_id) and not (leaving := hold(leaving.select(*self.key))).isEmpty():
+            displaced = hold(table.look_up(leaving, self.key, before=batch_id))
+            arriving = replacing(displaced, arriving.select(*table.spec.schema.names), table.spec.key)
+        table.upsert(arriving, batch_id)
+        return Turnover(table.written_by(batch_id).where(~F.col(DELETED)).drop(DELETED), displaced)
+
+
+@dataclass(frozen=True)
+class Facts:
+    """Which of a source table's live rows count towards a result.
+
+    Attributes:
+        candidates: Reduces rows to what the result needs, and to the further columns that it is given.
+        key: One candidate counts per key: the greatest by ``order``.
+        order: Empty if the key identifies a source row.
+        sorted_by: What the ledger is looked up by.
+        source: The table in which a deleted row's successor is found.
+    """
 
-    table: KeyedTable
+    candidates: Callable[..., DataFrame]
+    key: Sequence[str]
     order: Sequence[Column]
+    sorted_by: str
+    source: str
+
+
+class FactStream:
+    """The ``leaders`` among a stream's changes or plain rows, and the ledger that their batches feed."""
+
+    def __init__(self, lake: Lake, result_name: str, stream: DataFrame, facts: Facts):
+        changes = facts.candidates(as_changes(stream), CHANGE_TYPE, COMMIT_VERSION)
+        self.leaders = leaders(changes, facts.key, facts.order)
+        self.ledger = Ledger(lake, result_name, facts.candidates(stream).schema, facts.key, facts.sorted_by)
+        self._lake, self._facts = lake, facts
+        self._needs_successors = bool(facts.order) and CHANGE_TYPE in stream.columns
+
+    def admit(self, batch: DataFrame, batch_id: int, hold: Hold) -> Turnover:
+        """Bring the ledger up to date with a batch of the leaders."""
+        if self._needs_successors or not self.ledger.table.is_new(batch_id):
+            batch = hold(cacheable(batch))
+        leaving = batch.where(F.col(NEWS) & F.col(KNOWN))
+        arriving = batch.where(F.col(NEWS) & ~F.col(WITHDRAWN))
+        if self._needs_successors:
+            successors = recomputed(batch, self._facts.key, self._of_source, hold).where(~F.col(DELETED))
+            leaving = leaving.union(batch.where(WITHDRAWN))
+            arriving = arriving.unionByName(successors, allowMissingColumns=True)
+        return self.ledger.exchange(leaving, arriving, batch_id, hold)
 
-    def admit(self, rows: DataFrame, batch_id: int) -> Turnover:
-        """Store the batch's rows that beat the stored row of their key, or have a new key.
-
-        This scans the ledger's key and order columns once. Most batches displace nothing, and
-        only the others read it a second time.
-        """
-        table, key = self.table, self.table.spec.key
-        candidates = greatest_rows(rows, key, self.order)
-        if table.is_new(batch_id):
-            table.upsert(candidates, batch_id)
-            return Turnover(table.written_by(batch_id).drop(DELETED), table.empty())
-        rank = F.struct(*(part.alias(f"part{n}") for n, part in enumerate(self.order)))
-        same_key = F.struct(*key) == F.col("_key")
-        with measured(candidates):
-            rivals = table.look_up(candidates, key, before=batch_id)
-            with measured(rivals.select(F.struct(*key).alias("_key"), rank.alias("_rank"))) as ranks:
-                table.upsert(candidates.join(ranks, same_key & (rank <= F.col("_rank")), "left_anti"), batch_id)
-                entered = table.written_by(batch_id).drop(DELETED)
-                if entered.join(ranks, same_key, "left_semi").isEmpty():
-                    return Turnover(entered, table.empty())
-        return Turnover(entered, table.look_up(entered, key, before=batch_id))
+    def _of_source(self) -> DataFrame:
+        facts = self._facts
+        return greatest_rows(facts.candidates(self._lake.read_latest(facts.source)), facts.key, facts.order)
 
 
 @dataclass(frozen=True)
@@ -83,26 +108,23 @@ class Revision:
     compute: Callable[[DataFrame], DataFrame]
     entered: DataFrame
     displaced: DataFrame
-    caches: ExitStack
+    hold: Hold
 
-    def hold(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once for the rest of the batch."""
-        return self.caches.enter_context(measured(rows))
+    @property
+    def touched(self) -> DataFrame:
+        return self.entered.unionByName(self.displaced)
 
     def facts(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The ledger's rows, after this batch, that agree with a wanted row."""
         return self.hold(self.ledger.table.look_up(wanted, on))
 
-    def stored(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    def stored(self, wanted: DataFrame, on: Sequence[str], where: Column | None = None) -> DataFrame:
         """The result's rows, before this batch, that agree with a wanted row."""
-        return self.result.look_up(wanted, on, before=self.batch_id)
+        return self.result.look_up(wanted, on, self.batch_id, where)
 
     def replacing(self, stale: DataFrame, fresh: DataFrame) -> DataFrame:
         """The upserts and deletes that put fresh result rows in the place of stale ones."""
-        key = self.result.spec.key
-        deletes = stale.select(*key, F.lit(True).alias(DELETED))
-        both = fresh.withColumn(DELETED, F.lit(False)).unionByName(deletes, allowMissingColumns=True)
-        return least_rows(both, key, [DELETED])
+        return replacing(stale, fresh, self.result.spec.key)
 
 
 Reviser = Callable[[Revision], DataFrame]
@@ -126,49 +148,35 @@ def recompute_groups(*groups: str) -> Reviser:
     """Revise a result by computing anew the groups in which a row entered or was displaced."""
 
     def revise(revision: Revision) -> DataFrame:
-        touched = revision.entered.unionByName(revision.displaced)
-        fresh = revision.compute(revision.facts(touched, groups))
-        return revision.replacing(revision.stored(touched, groups), fresh)
+        fresh = revision.compute(revision.facts(revision.touched, groups))
+        return revision.replacing(revision.stored(revision.touched, groups), fresh)
 
     return revise
 
 
-def open_ledger(
-    lake: Lake,
-    result_name: str,
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[Column],
-    sorted_by: str | None = None,
-) -> Ledger:
-    """The ledger for rows of this shape that lies beside a result table."""
-    return Ledger(lake.keyed(f"{result_name}_ledger", rows.schema, key, sorted_by=sorted_by), order)
-
-
 def keep_current(
     lake: Lake,
     name: str,
     key: Sequence[str],
     stream: DataFrame,
-    ledger: Ledger,
+    facts: Facts,
     compute: Callable[[DataFrame], DataFrame],
     revise: Reviser,
+    sorted_by: str,
     trigger: str,
 ) -> StreamingQuery:
-    """Keep the named table equal to ``compute`` of the ledger, which the stream feeds.
+    """Keep the named table equal to ``compute`` of the facts among a stream's changes or plain rows.
 
-    ``revise`` gives the upserts and deletes that one batch calls for.
+    ``revise`` gives the upserts and deletes that one batch calls for, and ``sorted_by`` is what it
+    looks results up by.
     """
-    result = lake.keyed(name, compute(ledger.table.empty()).schema, key)
+    counted = FactStream(lake, name, stream, facts)
+    result = lake.keyed(name, compute(counted.ledger.table.empty()).schema, key, sorted_by=sorted_by)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        entered, displaced = ledger.admit(batch, batch_id)
-        if result.is_new(batch_id):
-            result.upsert(compute(entered), batch_id)
-            return
-        with ExitStack() as caches:
-            displaced = caches.enter_context(measured(displaced))
-            revision = Revision(batch_id, ledger, result, compute, entered, displaced, caches)
-            result.upsert(revise(revision), batch_id)
-
-    return start_batches(stream, apply, lake.checkpoint(name), trigger)
+        with holding() as hold:
+            entered, displaced = counted.admit(batch, batch_id, hold)
+            revision = Revision(batch_id, counted.ledger, result, compute, entered, displaced, hold)
+            result.upsert(compute(entered) if result.is_new(batch_id) else revise(revision), batch_id)
+
+    return start_batches(counted.leaders, apply, lake.checkpoint(name), trigger, UPDATE)

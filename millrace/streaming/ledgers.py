@@ -1,39 +1,39 @@
-"""The two ledgers that most payment streams need: first copies of events, and live table rows."""
+"""The two kinds of facts that most payment streams rest on: first copies of events, and live table rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.changes import CHANGE_TYPE, COMMIT_VERSION, change_order
-from millrace.operators.events import EVENT, first_copy_order
-from millrace.schemas import REFINED_KEY
-from millrace.streaming.incremental import Ledger, open_ledger
-from millrace.tables.lake import Lake
+from millrace.operators.events import EVENT, event_copies, first_copy_order
+from millrace.schemas import REFINED_KEY, REFINED_TRANSACTION
+from millrace.streaming.incremental import Facts
 
 # A batch holds few ranges of about a million offsets, so lookups by them skip most of a ledger.
 OFFSET_BLOCK = "_offset_block"
 _OFFSET_BLOCK_BITS = 20
 
 
-def with_offset_block(refined: DataFrame) -> DataFrame:
-    return refined.withColumn(OFFSET_BLOCK, F.shiftright("_kafka_offset", _OFFSET_BLOCK_BITS))
+def offset_block(offset: str = "_kafka_offset") -> Column:
+    return F.shiftright(offset, _OFFSET_BLOCK_BITS).alias(OFFSET_BLOCK)
 
 
-def row_changes(refined_changes: DataFrame, *columns: str) -> DataFrame:
-    """Changes of the refined table, reduced to what a row ledger needs and the given columns."""
-    return with_offset_block(refined_changes.select(*REFINED_KEY, *columns, CHANGE_TYPE, COMMIT_VERSION))
+def live_row_facts(*columns: Column | str, sorted_by: str, where: Column | None = None) -> Facts:
+    """Each live refined row that meets a condition, with its coordinates and the given columns.
 
+    The state remembers a delete, so that an older change that comes late can't undo it.
+    """
 
-def row_ledger(lake: Lake, result_name: str, changes: DataFrame) -> Ledger:
-    """The deciding change of each refined row, for changes from :func:`row_changes`.
+    def candidates(refined: DataFrame, *kept: str) -> DataFrame:
+        return (refined if where is None else refined.where(where)).select(*REFINED_KEY, *columns, *kept)
 
-    A delete stays in the ledger, so that an older change that comes late can't undo it.
-    """
-    key = [OFFSET_BLOCK, *REFINED_KEY]
-    return open_ledger(lake, result_name, changes, key, change_order(), OFFSET_BLOCK)
+    return Facts(candidates, REFINED_KEY, (), sorted_by, REFINED_TRANSACTION.name)
+
+
+def event_facts(*columns: Column | str, sorted_by: str = EVENT) -> Facts:
+    """The first live copy of each event, with its coordinates, its state and the given columns."""
 
+    def candidates(refined: DataFrame, *kept: str) -> DataFrame:
+        return event_copies(refined, *columns, *kept)
 
-def event_ledger(lake: Lake, result_name: str, copies: DataFrame, sorted_by: str | None = None) -> Ledger:
-    """The first copy of each event, for rows that have their event key."""
-    return open_ledger(lake, result_name, copies, [EVENT], first_copy_order(), sorted_by)
+    return Facts(candidates, [EVENT], first_copy_order(), sorted_by, REFINED_TRANSACTION.name)

@@ -9,18 +9,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.tables.compaction import COMPACT_EVERY_BATCHES, compact_if_due
 from millrace.tables.keyed import DELETED
 from millrace.tables.lake import Lake
 from millrace.tables.locations import Location
-from millrace.tables.spec import TableSpec
+from millrace.tables.spec import SMALL_FILES_PER_MERGE, TableSpec
 
 # A trigger is an interval, or AVAILABLE_NOW to work off what is there and then stop.
 DEFAULT_TRIGGER = "15 seconds"
 AVAILABLE_NOW = "available-now"
 
 APPEND, UPDATE, COMPLETE = "append", "update", "complete"
-FILE_FORMATS = ("parquet", "orc")
 
 
 def _writer(stream: DataFrame, checkpoint: str, trigger: str, output_mode: str) -> DataStreamWriter:
@@ -93,7 +91,7 @@ def write_stream(
     trigger: str = DEFAULT_TRIGGER,
     key: Sequence[str] = (),
     change_feed: bool = False,
-    compact_every: int = COMPACT_EVERY_BATCHES,
+    compact_at: int = SMALL_FILES_PER_MERGE,
 ) -> StreamingQuery:
     """Write a stream to a named table, which is created if absent.
 
@@ -106,14 +104,10 @@ def write_stream(
             stream has a true ``_deleted`` column.
         merge_schema: Whether an append may bring columns that the table lacks.
         change_feed: Whether a new table publishes its appended or updated rows.
-        compact_every: After how many appended batches small files are merged; 0 for never.
+        compact_at: How many small files make a new table merge them; 0 for never. An append
+            with neither merging nor a feed needs nothing from this library and uses Spark's file sink.
     """
     checkpoint = checkpoint or lake.checkpoint(table_name)
-    if storage_format not in FILE_FORMATS:
-        lake.create_zone(table_name.partition(".")[0])
-        return _writer(stream, checkpoint, trigger, output_mode).toTable(
-            lake.catalog_name(table_name), format=storage_format, mergeSchema=merge_schema
-        )
     if output_mode == UPDATE:
         if not key or storage_format != "parquet":
             raise ValueError("output mode update needs a key and stores Parquet")
@@ -124,9 +118,21 @@ def write_stream(
     if output_mode == COMPLETE and change_feed:
         raise ValueError("output mode complete publishes no changes")
 
-    spec = TableSpec(table_name, stream.schema, tuple(key), change_feed=change_feed, storage_format=storage_format)
-    table = lake.table(spec)
-    table.spec.accepting(stream.schema, merge_schema)
+    table = lake.table(
+        TableSpec(
+            table_name,
+            stream.schema,
+            tuple(key),
+            change_feed=change_feed,
+            storage_format=storage_format,
+            compact_at=compact_at,
+            left_to_spark=output_mode == APPEND and not change_feed and not compact_at,
+        )
+    )
+    spec = table.spec.accepting(stream.schema, merge_schema)
+    if spec.left_to_spark:
+        writer = _writer(table.fit(stream), checkpoint, trigger, output_mode)
+        return writer.toTable(lake.catalog_name(table_name), spec.storage_format, partitionBy=spec.partition_by or None)
 
     def store(batch: DataFrame, batch_id: int, write_id: str) -> None:
         if table.has_taken(write_id):
@@ -134,7 +140,6 @@ def write_stream(
             batch.write.format("noop").mode(APPEND).save()
         elif output_mode == APPEND:
             table.append(batch, write_id, merge_schema)
-            compact_if_due(table, batch_id, compact_every)
         else:
             table.restate(batch, write_id=write_id)
 

@@ -52,7 +52,7 @@ class CatalogEntry:
             return None
         return describe(self._spark, self.name).get("location", "")
 
-    def declare(self, spec: TableSpec, root: Location) -> None:
+    def declare(self, spec: TableSpec, root: Location, properties: Mapping[str, str] | None = None) -> None:
         """Create the table if absent, or else give it the columns and nested fields that it lacks."""
         expands = self._spark.conf.get("spark.sql.variable.substitute") == "true"
         if expands and any("${" in name for name in spec.schema.names):
@@ -71,9 +71,11 @@ class CatalogEntry:
             # No DDL widens a nested type. The table is external, so its files stay.
             self._spark.sql(f"DROP TABLE {self.name}")
         layout = f"PARTITIONED BY ({', '.join(map(quoted, spec.partition_by))})" if spec.partition_by else ""
+        settings = ", ".join(f"{literal(name)} = {literal(value)}" for name, value in (properties or {}).items())
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({StructType(fields).toDDL()}) "
             f"USING {spec.storage_format} {layout} LOCATION {literal(str(root))}"
+            + (settings and f" TBLPROPERTIES ({settings})")
         )
 
     def partitions(self) -> list[str]:

@@ -1,56 +1,49 @@
-"""Merging the small files that streaming appends leave in a table."""
+"""Finding the small files that streaming appends leave in a table, from its listing alone."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.session import materialize
-from millrace.tables.table import Table
+from millrace.tables.catalog import partition_values
+from millrace.tables.locations import Location
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-# Once a day at the default trigger interval.
-COMPACT_EVERY_BATCHES = 5760
-
-
-def file_counts(table: Table) -> DataFrame:
-    """The number of data ``files`` of each partition."""
-    return table.files().groupBy(*table.spec.partition_by).agg(F.count("*").alias("files"))
-
-
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Merge small files toward the target size; returns the number of partitions rewritten.
-
-    A partition is rewritten once that would at least halve its files. Its files are packed into
-    bins of the target size and each bin goes to one task, so a large partition is shared out.
-    Rows don't change, so followers see nothing, and readers switch partition by partition.
-    """
-    layout = table.spec.partition_by
-    partition = Window.partitionBy(*layout)
-    earlier = partition.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    bins = materialize(
-        table.files()
-        .withColumns(
-            {
-                "_bin": F.floor(F.zeroifnull(F.sum("_bytes").over(earlier)) / target_bytes),
-                "_files": F.count("*").over(partition),
-                "_needed": F.ceil(F.sum("_bytes").over(partition) / target_bytes),
-            }
+
+
+class SmallFiles(NamedTuple):
+    """A partition's small files, how many of the target size they would fill, and whether it has no others."""
+
+    partition: str
+    names: list[str]
+    needed: int
+    are_all: bool
+
+    @property
+    def values(self) -> tuple[str | None, ...]:
+        return partition_values(self.partition) if self.partition else ()
+
+
+def is_small_file(size: str, target_bytes: int = TARGET_FILE_BYTES) -> Column:
+    """Whether the size in a column is under half the target."""
+    return F.col(size) < target_bytes // 2
+
+
+def small_files(spark: SparkSession, homes: Mapping[str, Location], target_bytes: int) -> list[SmallFiles]:
+    """The small files of those of some partitions that have any. No file is opened."""
+    partitions = {str(home): name for name, home in homes.items()}
+    small = is_small_file("length", target_bytes)
+    listed = (
+        spark.read.load(list(partitions), "binaryFile", recursiveFileLookup=True)
+        .groupBy(F.regexp_replace("path", "/[^/]*$", ""))
+        .agg(
+            F.collect_list(F.when(small, F.substring_index("path", "/", -1))).alias("names"),
+            F.ceil(F.sum(F.when(small, F.col("length"))) / target_bytes),
+            F.bool_and(small),
         )
-        .where(F.col("_files") >= 2 * F.col("_needed"))
-        # One row per file: the listing that Spark holds anyway in order to plan a scan.
-        .withColumn("_task", F.dense_rank().over(Window.orderBy(*layout, "_bin")))
+        .where(F.size("names") > 0)
     )
-    partitions = table.partitions_of(bins)
-    if partitions:
-        tasks = bins.agg(F.max("_task")).first()[0]
-        rows = table.read(partitions, with_files=True).join(bins.select("_file", "_task"), "_file")
-        packed = rows.repartitionById(tasks, "_task").drop("_file", "_bytes", "_task")
-        table.restate(packed, partitions, rebalance=False)
-    return len(partitions)
-
-
-def compact_if_due(table: Table, batch_id: int, every: int = COMPACT_EVERY_BATCHES) -> None:
-    """Let a table's own stream compact it after every so many batches; 0 means never."""
-    if every and (batch_id + 1) % every == 0:
-        compact(table)
+    return [SmallFiles(partitions[folder], *found) for folder, *found in listed.collect()]

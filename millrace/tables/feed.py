@@ -15,11 +15,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
 from millrace.functions.times import instant
 from millrace.operators.changes import (
-    CHANGE_FIELDS,
     CHANGE_TYPE,
     COMMIT_TIME,
     COMMIT_VERSION,
@@ -27,14 +26,42 @@ from millrace.operators.changes import (
     changes_since,
     live_rows,
     retained_history,
+    with_change_fields,
 )
 from millrace.operators.flatten import conform
+from millrace.sources.files import stream_files
 from millrace.sources.literals import no_rows
 from millrace.sources.table_changes import LATEST, STARTING_TIMESTAMP, STARTING_VERSION, starting_options
 from millrace.tables.locations import Location
 from millrace.tables.spec import TableSpec
 
 _BEFORE_ALL = -1
+# Each stored change says how many fields its table had, which tells a follower that it would miss one.
+FIELD_COUNT = "_commit_field_count"
+_OUTGROWN = "the followed table has gained columns; restart the stream to receive them"
+
+
+def is_outgrown(error: Exception) -> bool:
+    """Whether a follower stopped, before it consumed the batch, because its source gained columns."""
+    return _OUTGROWN in str(error)
+
+
+def _field_count(kind: DataType) -> int:
+    if isinstance(kind, StructType):
+        return sum(1 + _field_count(field.dataType) for field in kind)
+    inner = getattr(kind, "elementType", None) or getattr(kind, "valueType", None)
+    return _field_count(inner) if inner else 0
+
+
+def _numbers_from(first: int) -> str:
+    """A glob for the numbers from this one on."""
+    digits = str(first)
+    as_long = (
+        f"{digits[:at]}[{int(digit) + 1}-9]{'?' * (len(digits) - at - 1)}"
+        for at, digit in enumerate(digits)
+        if digit != "9"
+    )
+    return "{" + ",".join([digits, *as_long, f"[1-9]{'?' * len(digits)}*"]) + "}"
 
 
 class ChangeFeed:
@@ -43,14 +70,14 @@ class ChangeFeed:
     def __init__(self, spark: SparkSession, path: str, row_schema: StructType, key: Sequence[str]):
         self.spark = spark
         self.key = tuple(key)
-        self.schema = StructType([*row_schema.fields, *CHANGE_FIELDS]).toNullable()
+        self.schema = with_change_fields(row_schema)
         self._folder = Location(spark, path)
         self._commits = self._folder / "commits"
 
     @classmethod
     def of_table(cls, spark: SparkSession, spec: TableSpec, folder: Location) -> ChangeFeed:
-        if not spec.change_feed:
-            raise ValueError(f"{spec.name} doesn't publish its changes")
+        if not spec.change_feed or spec.left_to_spark:
+            raise ValueError(f"{spec.name} doesn't publish its changes, or only through its format")
         return cls(spark, str(folder / "changes"), spec.schema, spec.key)
 
     def latest_version(self) -> int:
@@ -80,14 +107,20 @@ class ChangeFeed:
             return
         with self._folder.draft() as draft:
             fresh = changes.where(F.col(COMMIT_VERSION) > published)
-            conform(fresh, self.schema).write.parquet(str(draft / "changes"))
+            written = self.write(fresh, draft / "changes")
             if last_version is None:
-                last_version = self._parquet(draft / "changes").agg(F.max(COMMIT_VERSION)).first()[0]
+                last_version = written.agg(F.max(COMMIT_VERSION)).first()[0]
             if last_version is not None:
                 self.adopt(draft / "changes", last_version)
 
+    def write(self, changes: DataFrame, folder: Location) -> DataFrame:
+        """Store stamped changes outside the feed, and read them back."""
+        counted = conform(changes, self.schema).withColumn(FIELD_COUNT, F.lit(_field_count(self.schema)))
+        counted.write.parquet(str(folder))
+        return self._parquet(folder)
+
     def adopt(self, written: Location, last_version: int) -> None:
-        """Publish a folder of stamped changes by moving it into the feed."""
+        """Publish a folder from :meth:`write` by moving it into the feed."""
         written.move_to(self._commits / last_version)
 
     def follow(
@@ -102,6 +135,9 @@ class ChangeFeed:
         Without a starting point the stream begins with the table's current rows, as inserts of
         the current version. The start is settled once and kept with the ``checkpoint`` of the
         query that will consume the stream, so a restart neither moves it nor repeats those rows.
+
+        Commits before the start are not opened. If the table gains a column, the stream fails
+        before it delivers a row without it; see :func:`is_outgrown`.
         """
         options = starting_options(starting_version, starting_timestamp)
         # One query may follow several feeds, so each keeps its start under its table's name.
@@ -119,11 +155,11 @@ class ChangeFeed:
 
         start = (notes / "changes.json").remember(settle)
         self._commits.make_folder()
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        stream = reader.parquet(str(self._commits)).where(F.col(COMMIT_VERSION) > start["after"])
+        first = max(start["after"] + 1, start.get("version") or 0)
+        stream = self._stream(self._commits / _numbers_from(first)).where(F.col(COMMIT_VERSION) > start["after"])
         if start.get("backlog"):
             # Read by a pattern, so that the stream still restarts once the folder is cleaned away.
-            stream = reader.parquet(f"{start['backlog']}/part-*").unionByName(stream)
+            stream = self._stream(f"{start['backlog']}/part-*").unionByName(stream)
         return changes_since(stream, start.get("version"), start.get("time"))
 
     def vacuum(self, cutoff: str | datetime) -> None:
@@ -159,6 +195,12 @@ class ChangeFeed:
         (through,) = (kept / numbers[-1]).numbers()
         return kept / numbers[-1] / through, through
 
+    def _stream(self, pattern: Location | str) -> DataFrame:
+        counted = StructType([*self.schema.fields, StructField(FIELD_COUNT, IntegerType())])
+        stream = stream_files(self.spark, str(pattern), counted, recursiveFileLookup="true")
+        nothing_missed = F.assert_true(F.zeroifnull(FIELD_COUNT) <= _field_count(self.schema), _OUTGROWN)
+        return stream.where(nothing_missed.isNull()).drop(FIELD_COUNT)
+
     def _parquet(self, *folders: Location) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)

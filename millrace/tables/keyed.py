@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType, TimestampType
 
-from millrace.functions.quoting import quoted
-from millrace.operators.changes import CHANGE_TYPE, INSERT, changes_between
+from millrace.functions.quoting import column, quoted
+from millrace.operators.changes import CHANGE_TYPE, DELETE, INSERT, changes_between
 from millrace.operators.flatten import conform
 from millrace.operators.joins import matching, spread_join
 from millrace.sources.literals import no_rows
@@ -28,13 +28,16 @@ from millrace.tables.spec import TableSpec
 
 DELETED = "_deleted"
 _BATCH = "_batch"
+_Sieve = Callable[[DataFrame], DataFrame]
 
 # Folding only once the batches amount to a share of the base keeps the total of all rewrites
 # proportional to the data that arrives.
 FOLD_CHECK_BATCHES = 8
 FOLD_AT_SHARE_OF_BASE = 0.25
+# Every lookup lists the batches' folders, so there are never more than a day's at the default trigger.
+FOLD_AT_BATCHES = 5760
 
-# A lookup of more values than this scans the whole table instead of listing them in a filter.
+# A lookup of more values than this filters its scan by their range instead of listing them.
 _MOST_SKIP_VALUES = 1000
 # Times are listed as numbers, since Python's own lose the repeated hour of a clock change.
 _PLAIN_FORMS = {
@@ -58,10 +61,13 @@ LEFT ANTI JOIN (SELECT {key}, max(_batch) AS _batch FROM {{later}} GROUP BY {key
 def _among(wanted: DataFrame, name: str) -> Column:
     """A filter, fit for a scan, that passes at least the wanted rows' values of one column."""
     to_plain, from_plain = _PLAIN_FORMS.get(wanted.schema[name].dataType, (F.col, F.lit))
-    values = wanted.select(to_plain(name)).dropna().distinct().take(_MOST_SKIP_VALUES + 1)
+    plain = wanted.select(to_plain(name).alias("value"))
+    values = [value for (value,) in plain.distinct().take(_MOST_SKIP_VALUES + 1)]
     if len(values) > _MOST_SKIP_VALUES:
-        return F.lit(True)
-    return F.col(name).isin([from_plain(F.lit(value)) for (value,) in values]) | F.col(name).isNull()
+        least, greatest = (from_plain(F.lit(value)) for value in plain.agg(F.min("value"), F.max("value")).first())
+        return F.col(name).between(least, greatest) | F.col(name).isNull()
+    listed = F.col(name).isin([from_plain(F.lit(value)) for value in values if value is not None])
+    return listed | F.col(name).isNull() if None in values else listed
 
 
 class KeyedTable:
@@ -93,23 +99,33 @@ class KeyedTable:
 
         A batch that reads the state before itself computes the same result when it is replayed.
         """
-        return self._current(before, lambda rows: rows, by_key=True)
+        return self._current(before, lambda rows: rows, lambda rows: rows)
 
-    def look_up(self, wanted: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
-        """The rows that agree with a wanted row in the given columns; null equals null.
+    def look_up(
+        self, wanted: DataFrame, on: Sequence[str], before: int | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The rows that agree with a wanted row in the given columns, and meet a condition; null equals null.
 
-        Stored rows are sieved as they are scanned, before any shuffle. If the columns include the
-        one that the files are sorted by, the scan also skips the Parquet pages of other values.
+        Stored rows are sieved as they are scanned, before any shuffle, and nothing is read if nothing
+        is wanted. If the columns include the one that the files are sorted by, the scan also skips
+        the Parquet pages of other values.
         """
+        if self._state(before)[0] is None or wanted.isEmpty():
+            return self.empty()
         wanted, key = wanted.select(*on).distinct(), set(self.spec.key)
         nearby = _among(wanted, self.spec.sorted_by) if self.spec.sorted_by in on else F.lit(True)
 
-        def sieve(rows: DataFrame) -> DataFrame:
-            if key <= set(on):
+        def agreeing(rows: DataFrame) -> DataFrame:
+            if key - {self.spec.sorted_by} <= set(on):
                 return matching(rows.where(nearby), wanted, on)
             return spread_join(rows.where(nearby), wanted, on, "left_semi", self.spec.key, null_safe=True)
 
-        return self._current(before, sieve, by_key=set(on) <= key)
+        def of_their_keys(rows: DataFrame) -> DataFrame:
+            if set(on) <= key:
+                return agreeing(rows)
+            return rows.where(nearby) if self.spec.sorted_by in key else rows
+
+        return self._current(before, lambda rows: agreeing(rows if where is None else rows.where(where)), of_their_keys)
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that a stored batch upserted or, with ``_deleted`` true, deleted."""
@@ -117,10 +133,11 @@ class KeyedTable:
         rows = reader.parquet(str(self._folder_of(batch_id)))
         return rows.withColumn(DELETED, F.coalesce(DELETED, F.lit(False)))
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int, known: DataFrame | None = None) -> None:
         """Store a batch with at most one row per key; a true ``_deleted`` column removes the key.
 
-        A replay of the last batch changes nothing.
+        A replay of the last batch changes nothing. A caller who can tell which of the keys may be
+        stored already gives them as ``known``, and the feed then looks up only their old rows.
         """
         self._check_writer(batch_id)
         generation, _ = self._state(None)
@@ -136,7 +153,7 @@ class KeyedTable:
             elif not self._folder_of(batch_id).exists():
                 (draft / "base").move_to(self._folder_of(batch_id))
         if self.spec.change_feed:
-            self.feed.publish(self.feed.stamp(self._changes_of(batch_id), batch_id), batch_id)
+            self.feed.publish(self.feed.stamp(self._changes_of(batch_id, known), batch_id), batch_id)
         self._fold_if_due()
         self.register()
 
@@ -145,7 +162,10 @@ class KeyedTable:
         _, batches = self._state(None)
         if batches:
             with self.folder.draft() as draft:
-                self._save(self.read(), draft / "base")
+                rows = self.read()
+                if self.spec.sorted_by:
+                    rows = rows.repartitionByRange(self.spec.sorted_by, *self.spec.key)
+                self._save(rows, draft / "base")
                 draft.move_to(self._rows / batches[-1])
             self.register()
 
@@ -166,8 +186,8 @@ class KeyedTable:
         """The generations that neither a new reader nor a replay of the last batch needs."""
         return [folder / "rows" / number for number in (folder / "rows").numbers()[:-2]]
 
-    def _current(self, before: int | None, sieve: Callable[[DataFrame], DataFrame], by_key: bool) -> DataFrame:
-        """The current rows that pass a sieve; ``by_key`` says that it passes all or none of a key's."""
+    def _current(self, before: int | None, sieve: _Sieve, key_sieve: _Sieve) -> DataFrame:
+        """The current rows that pass a sieve. The second one passes at least all rows of their keys."""
         generation, batches = self._state(before)
         if generation is None:
             return self.empty()
@@ -177,8 +197,7 @@ class KeyedTable:
         numbered = StructType([*self._flagged.fields, StructField(_BATCH, LongType())])
         recent = self.spark.read.schema(numbered).parquet(str(self._rows / generation / "recent"))
         recent = recent.where(F.col(_BATCH) <= batches[-1])
-        passed = sieve(recent)
-        return self.spark.sql(self._current_rows_sql(), base=base, recent=passed, later=passed if by_key else recent)
+        return self.spark.sql(self._current_rows_sql(), base=base, recent=sieve(recent), later=key_sieve(recent))
 
     def _check_writer(self, batch_id: int) -> None:
         """Batch ids begin again with a new checkpoint, and its batches would pass for replays."""
@@ -210,27 +229,42 @@ class KeyedTable:
             return self._rows / batch_id / "base"
         return self._rows / generation / "recent" / f"{_BATCH}={batch_id}"
 
-    def _changes_of(self, batch_id: int) -> DataFrame:
+    def _changes_of(self, batch_id: int, known: DataFrame | None) -> DataFrame:
         written = self.written_by(batch_id)
         new = written.where(~F.col(DELETED)).drop(DELETED)
         if self.is_new(batch_id):
             return new.withColumn(CHANGE_TYPE, F.lit(INSERT))
-        old = self.look_up(written, self.spec.key, before=batch_id)
-        return changes_between(old, new, self.spec.key)
+        key = self.spec.key
+        old = self.look_up(written if known is None else known, key, before=batch_id)
+        changes = changes_between(old, new, key)
+        if not self.spec.retracted_by:
+            return changes
+        # A delete may stem from a purge, whose rows must not be copied again.
+        withheld = set(self.spec.schema.names) - set(self.spec.retraction_columns())
+        return changes.withColumns({name: F.when(F.col(CHANGE_TYPE) != DELETE, column(name)) for name in withheld})
 
     def _fold_if_due(self) -> None:
         generation, batches = self._state(None)
-        if batches and len(batches) % FOLD_CHECK_BATCHES == 0:
+        if batches and self._view is None and self._has_gained_columns(generation):
+            # The view takes its columns from the files, so they must all have the new ones.
+            self.fold()
+        elif batches and len(batches) % FOLD_CHECK_BATCHES == 0:
             stored = self._rows / generation
-            if (stored / "recent").size() >= FOLD_AT_SHARE_OF_BASE * (stored / "base").size():
+            grown = (stored / "recent").size() >= FOLD_AT_SHARE_OF_BASE * (stored / "base").size()
+            if grown or len(batches) >= FOLD_AT_BATCHES:
                 self.fold()
 
+    def _has_gained_columns(self, generation: int) -> bool:
+        if len((self.folder / "definitions").numbers()) == 1:
+            return False
+        in_files = self.spark.read.parquet(str(self._rows / generation / "base")).schema
+        return in_files.simpleString() != self.spec.schema.simpleString()
+
     def _current_rows_sql(self) -> str:
         columns = [quoted(name) for name in self.spec.schema.names]
         key = [quoted(name) for name in self.spec.key]
         return _CURRENT_ROWS.format(
             columns=", ".join(columns),
-            newest_columns=", ".join(f"newest.{name}" for name in columns),
             key=", ".join(key),
             same_key=" AND ".join(f"old.{name} <=> new.{name}" for name in key),
         )

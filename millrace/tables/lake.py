@@ -5,17 +5,20 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.functions.quoting import literal, quoted
 from millrace.session import scratch_folder
+from millrace.sources.table_changes import stream_table_changes
 from millrace.tables.catalog import describe
 from millrace.tables.feed import ChangeFeed
 from millrace.tables.keyed import KeyedTable
 from millrace.tables.locations import Location
-from millrace.tables.spec import TableSpec
+from millrace.tables.spark_table import SparkTable
+from millrace.tables.spec import FILE_FORMATS, TableSpec
 from millrace.tables.table import Table
 
 ZONES = ("raw", "refined", "curated")
@@ -36,11 +39,14 @@ class Lake:
         root: The folder that holds the zones' folders, or a path with ``{zone}`` in it, such as
             ``gs://example-{zone}``, to give each zone a bucket.
         prefix: Put before the zones' database names, so that several lakes can share a catalog.
+        table_format: The format of new tables that would otherwise be Parquet and aren't upserted.
+            One that the cluster has installed, such as ``delta``, is left to its connector.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", table_format: str = "parquet"):
         self.spark = spark
         self.prefix = prefix
+        self.table_format = table_format
         pattern = root if "{zone}" in root else f"{root.rstrip('/')}/{{zone}}"
         self._zones = {zone: Location(spark, pattern.replace("{zone}", zone)) for zone in ZONES}
 
@@ -77,12 +83,16 @@ class Lake:
         layout = describe(self.spark, catalog_name).get("partition_columns", [])
         return self.spark.table(catalog_name).schema, layout
 
-    def table(self, spec: TableSpec) -> Table:
+    def table(self, spec: TableSpec) -> Table | SparkTable:
         """Open a table as its writer, creating it if absent. A stored definition is kept."""
         if spec.upserted:
             raise ValueError(f"{spec.name} is written by its own stream alone")
+        storage_format = self.table_format if spec.storage_format == "parquet" else spec.storage_format
+        left_to_spark = spec.left_to_spark or storage_format not in FILE_FORMATS
+        spec = replace(spec, storage_format=storage_format, left_to_spark=left_to_spark)
         table = self._attached(self._declared(spec))
-        table.finish_pending()
+        if isinstance(table, Table):
+            table.finish_pending()
         return table
 
     def save(self, name: str, rows: DataFrame) -> Table:
@@ -98,8 +108,9 @@ class Lake:
         key: Sequence[str],
         change_feed: bool = False,
         sorted_by: str | None = None,
+        retracted_by: Sequence[str] = (),
     ) -> KeyedTable:
-        """Open a table that a stream upserts into, creating it if absent."""
+        """Open a table that a stream upserts into, creating it if absent. It gains the columns that it lacks."""
         spec = TableSpec(
             name,
             schema.toNullable(),
@@ -107,11 +118,15 @@ class Lake:
             change_feed=change_feed,
             upserted=True,
             sorted_by=sorted_by,
+            retracted_by=tuple(retracted_by),
         )
-        return self._attached(self._declared(spec).accepting(schema, merge_schema=False))
+        stored = self._declared(spec)
+        if (widened := stored.accepting(schema)) != stored:
+            widened.store(self.folder(name))
+        return self._attached(widened)
 
-    def open(self, name: str) -> Table | KeyedTable:
-        """Open an existing table of either kind as its writer."""
+    def open(self, name: str) -> Table | KeyedTable | SparkTable:
+        """Open an existing table of any kind as its writer."""
         spec = self.spec(name)
         return self._attached(spec) if spec.upserted else self.table(spec)
 
@@ -137,12 +152,19 @@ class Lake:
         self.spark.catalog.refreshTable(catalog_name)
         return self.spark.table(catalog_name).selectExpr(*map(quoted, spec.schema.names))
 
+    def read_latest(self, name: str) -> DataFrame:
+        """Like :meth:`read`, after taking in what a writer with another catalog has stored."""
+        self._attached(self.spec(name))
+        return self.read(name)
+
     def feed(self, name: str) -> ChangeFeed:
         """A table's change feed, for following it while its writer is running."""
         return ChangeFeed.of_table(self.spark, self.spec(name), self.folder(name))
 
     def follow(self, source: str, into: str) -> DataFrame:
         """All changes of one table, from its first version on, for the stream that writes another."""
+        if self.spec(source).left_to_spark:
+            return stream_table_changes(self.spark, self.catalog_name(source), starting_version=0)
         return self.feed(source).follow(self.checkpoint(into), starting_version=0)
 
     def unused_folders(self, name: str) -> list[str]:
@@ -151,6 +173,8 @@ class Lake:
         A query that began earlier, or a follower far behind, may still be reading them.
         """
         spec, folder = self.spec(name), self.folder(name)
+        if spec.left_to_spark:
+            return []
         unused = KeyedTable.unused_folders(folder) if spec.upserted else Table.unused_folders(spec, folder)
         if spec.change_feed:
             unused += self.feed(name).unused_folders()
@@ -186,7 +210,7 @@ class Lake:
             raise ValueError(f"{spec.name} already exists as another kind of table or with another key")
         return stored or spec
 
-    def _attached(self, spec: TableSpec) -> Table | KeyedTable:
+    def _attached(self, spec: TableSpec) -> Table | KeyedTable | SparkTable:
         self.create_zone(_split(spec.name)[0])
-        kind = KeyedTable if spec.upserted else Table
+        kind = KeyedTable if spec.upserted else SparkTable if spec.left_to_spark else Table
         return kind(self.spark, spec, self.catalog_name(spec.name), self.folder(spec.name))

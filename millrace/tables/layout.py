@@ -7,7 +7,7 @@ and an empty folder means that it was dropped. An unpartitioned table has one pa
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from millrace.tables.locations import Location
 
@@ -18,6 +18,8 @@ class Layout:
 
     root: Location
     levels: int
+    # New partitions start in the oldest generation, so what the others hold never changes.
+    _restated: dict[str, list[str]] = field(default_factory=dict)
 
     def generations(self, after: int = -1) -> list[Location]:
         return [self.root / number for number in self.root.numbers() if number > after]
@@ -40,24 +42,16 @@ class Layout:
             files.setdefault(partition, []).append(name)
         return files
 
-    def homes(self, after: int = -1) -> tuple[dict[str, Location], set[str]]:
-        """Of the partitions in the generations after one: where they live, and which were dropped."""
-        homes: dict[str, Location | None] = {}
-        for generation in self.generations(after):
-            homes |= dict.fromkeys(self.partitions_in(generation))
-            homes |= {name: generation / name for name in self.files_in(generation)}
-        filled = {name: home for name, home in homes.items() if home}
-        return filled, homes.keys() - filled.keys()
-
-    def homes_for(self, partitions: list[str]) -> dict[str, Location]:
-        """The folders in which new files of these partitions belong."""
+    def homes(self, partitions: list[str] | None = None) -> dict[str, Location]:
+        """The folders in which the files of some or all partitions belong. No data file is listed."""
         oldest, *later = self.generations()
-
-        def home(name: str) -> Location:
-            places = (generation / name for generation in reversed(later))
-            return next((place for place in places if place.exists()), oldest / name)
-
-        return {name: home(name) for name in partitions}
+        homes = {name: oldest / name for name in (self.partitions_in(oldest) if partitions is None else partitions)}
+        for generation in later:
+            if str(generation) not in self._restated:
+                self._restated[str(generation)] = self.partitions_in(generation)
+            names = self._restated[str(generation)]
+            homes |= {name: generation / name for name in names if partitions is None or name in homes}
+        return homes
 
     def replaced(self) -> list[Location]:
         """The folders whose partition has moved on to a newer generation."""

@@ -5,12 +5,15 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 8
+
 
 class Location:
     """A file or folder, reached through the Hadoop file system that Spark itself uses."""
@@ -103,3 +106,9 @@ class Location:
         if not self.exists():
             self.write_json(decide())
         return self.read_json()
+
+
+def move_all(moves: Iterable[tuple[Location, Location]]) -> None:
+    """Rename each source to its target, several at a time, since each is a round trip to the storage."""
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(lambda move: move[0].move_to(move[1]), moves))

@@ -8,6 +8,9 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructT
 
 from millrace.tables.locations import Location
 
+FILE_FORMATS = ("parquet", "orc")
+SMALL_FILES_PER_MERGE = 50
+
 
 class SchemaMismatch(ValueError):
     """A write has columns or types that the table doesn't accept."""
@@ -51,6 +54,10 @@ class TableSpec:
         storage_format: A file format that Spark can write, such as ``parquet`` or ``orc``.
         upserted: Whether a stream upserts into the table by key; see ``KeyedTable``.
         sorted_by: A column of few values, such as a day, that orders an upserted table's files.
+        compact_at: How many small files in a partition make an append merge them; 0 for never.
+        left_to_spark: Whether Spark's own writers keep the table; see ``SparkTable``.
+        retracted_by: The columns, beside the key and partition columns, that followers need in
+            order to take a row back. A purge publishes no others.
     """
 
     name: str
@@ -62,6 +69,9 @@ class TableSpec:
     storage_format: str = "parquet"
     upserted: bool = False
     sorted_by: str | None = None
+    compact_at: int = SMALL_FILES_PER_MERGE
+    left_to_spark: bool = False
+    retracted_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         unknown = {*self.key, *self.partition_by, *self.required} - set(self.schema.names)
@@ -78,6 +88,11 @@ class TableSpec:
             raise SchemaMismatch(f"{self.name} lacks all or part of {names}, and schema evolution is off")
         return replace(self, schema=widened)
 
+    def retraction_columns(self) -> list[str]:
+        """All columns that followers need in order to take a row back."""
+        needed = {*self.key, *self.partition_by, *self.retracted_by}
+        return [name for name in self.schema.names if name in needed]
+
     def store(self, folder: Location) -> None:
         """Keep the definition beside the data, so that a new catalog can find the table again."""
         definitions = folder / "definitions"

@@ -5,7 +5,7 @@ The folders of a table:
     rows/                  the data files; see ``layout``
     changes/               the change feed, if the table has one
     pending/<write id>/    a complete write that is being put in place
-    receipts/<write id>/   what remains of it afterwards, so that a replay is recognized
+    receipts/<write id>/   what remains of it, so that a replay is recognized, and the files that it merged
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from itertools import accumulate, batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +24,16 @@ from millrace.operators.changes import CHANGE_TYPE, INSERT
 from millrace.operators.flatten import conform
 from millrace.operators.joins import is_small
 from millrace.tables.catalog import CatalogEntry, partition_values
+from millrace.tables.compaction import TARGET_FILE_BYTES, SmallFiles, is_small_file, small_files
 from millrace.tables.feed import ChangeFeed
 from millrace.tables.layout import Layout
-from millrace.tables.locations import Location
+from millrace.tables.locations import Location, move_all
 from millrace.tables.spec import ConstraintViolation, TableSpec
 
 PartitionValues = tuple[str | None, ...]
 
 _SMALL_WRITE_TASKS = 32
+_PARTITIONS_PER_MERGE = 1000
 
 
 def _by_partition(rows: DataFrame, layout: tuple[str, ...]) -> DataFrame:
@@ -55,6 +58,8 @@ class Table:
             raise ValueError(f"the catalog's {catalog_name} is not the table in {folder}")
         if not self._layout.root.exists():
             self._layout.next_generation().make_folder()
+        # At most so many of a partition's files are small, for the partitions that this writer has touched.
+        self._small_files: dict[str, int] = {}
         self._register(spec)
         if root is not None:
             self._repoint()
@@ -80,6 +85,10 @@ class Table:
         """One row per data file: its partition's values, ``_file`` and ``_bytes``."""
         return self.read(with_files=True).select(*self.spec.partition_by, "_file", "_bytes").distinct()
 
+    def file_counts(self) -> DataFrame:
+        """The number of data ``files`` of each partition."""
+        return self.files().groupBy(*self.spec.partition_by).agg(F.count("*").alias("files"))
+
     def partitions_of(self, rows: DataFrame) -> set[PartitionValues]:
         """The partitions that rows belong to: no more values than the catalog holds anyway."""
         spelled = rows.selectExpr(*self._spelled_values()).distinct().collect()
@@ -91,7 +100,9 @@ class Table:
             return F.lit(bool(partitions))
         listed = (", ".join(literal(value or "") for value in values) for values in partitions)
         choices = ", ".join(f"array({values})" for values in listed)
-        return F.expr(f"array({', '.join(self._spelled_values())}) IN ({choices})")
+        # A metastore prunes only by plain tests on single columns, so the values of each come first.
+        tests = [*map(self._among, self.spec.partition_by, zip(*partitions, strict=True))]
+        return F.expr(" AND ".join([*tests, f"array({', '.join(self._spelled_values())}) IN ({choices})"]))
 
     def has_taken(self, write_id: str | None) -> bool:
         """Whether this write is in the table, after finishing one that a stop interrupted."""
@@ -102,7 +113,8 @@ class Table:
         """Add rows and publish them as inserts. A write id that was taken before adds nothing.
 
         New columns become columns of the table, unless ``merge_schema`` is off. A refused write
-        raises ``SchemaMismatch`` or ``ConstraintViolation`` and leaves the table as it was.
+        raises ``SchemaMismatch`` or ``ConstraintViolation`` and leaves the table as it was. Once a
+        partition has as many small files as the table's ``compact_at``, they are merged.
         """
         if self.has_taken(write_id):
             return
@@ -110,10 +122,36 @@ class Table:
         with self._draft() as draft:
             if spec.change_feed:
                 inserts = self._fitted(rows, spec).withColumn(CHANGE_TYPE, F.lit(INSERT))
-                rows = self._draft_changes(inserts, draft)
+                rows = self._draft_changes(inserts, spec, draft)
             self._draft_rows(rows, spec, draft / "appended")
             if self._holds_rows(draft / "appended"):
                 self._commit(draft, spec, write_id)
+        if 0 < spec.compact_at <= max(self._small_files.values(), default=0):
+            # Those that are halfway there come along, so that partitions don't take turns in every batch.
+            self.compact(partitions=[name for name, files in self._small_files.items() if 2 * files >= spec.compact_at])
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES, partitions: list[str] | None = None) -> int:
+        """Merge the files under half the target size; returns the number of partitions that had some.
+
+        Rows don't change, so followers see nothing. A partition of small files alone is restated,
+        and its readers switch in one step. Beside full-size files, which stay where they are, the
+        merged files move in and then the small ones out, so a query at that moment must be repeated.
+        """
+        self.finish_pending()
+        merged = 0
+        for homes in batched(self._layout.homes(partitions).items(), _PARTITIONS_PER_MERGE):
+            found = small_files(self.spark, dict(homes), target_bytes)
+            due = [one for one in found if len(one.names) > one.needed]
+            if whole := [one for one in due if one.are_all]:
+                self.restate(self._merged(whole, target_bytes), {one.values for one in whole}, rebalance=False)
+            if beside := [one for one in due if not one.are_all]:
+                with self._draft() as draft:
+                    self._draft_rows(self._merged(beside, target_bytes), self.spec, draft / "appended", False)
+                    (draft / "leaving.json").write_json({one.partition: one.names for one in beside})
+                    self._commit(draft, self.spec, None)
+            self._small_files |= {name: 0 for name, _ in homes} | {one.partition: 1 for one in found}
+            merged += len(due)
+        return merged
 
     def restate(
         self,
@@ -134,7 +172,7 @@ class Table:
         spec = self.spec.accepting(rows.schema)
         with self._draft() as draft:
             if spec.change_feed and changes is not None:
-                self._draft_changes(changes, draft)
+                self._draft_changes(changes, spec, draft)
             replaced = F.lit(True) if partitions is None else self.within(partitions)
             if partitions is None or partitions:
                 self._draft_rows(rows.where(replaced), spec, draft / "restated", rebalance)
@@ -151,6 +189,8 @@ class Table:
                 (write / "restated").move_to(self._layout.next_generation())
             self._repoint()
             self._move_in(write / "appended")
+            if (write / "leaving.json").exists():
+                self._move_out((write / "leaving.json").read_json(), write / "replaced")
             for version in (write / "changes").numbers():
                 self.feed.adopt(write / "changes" / version, version)
             self._entry.refresh()
@@ -165,7 +205,28 @@ class Table:
             writer, _, batch = receipt.rpartition("-")
             if batch.isdigit() and f"{writer}-{int(batch) + 1}" in receipts:
                 unused.append(folder / "receipts" / receipt)
-        return unused
+        return unused + [folder / "receipts" / found for found in (folder / "receipts").find("*/replaced")]
+
+    def _among(self, name: str, values: Collection[str | None]) -> str:
+        kind = self.spec.schema[name].dataType.simpleString()
+        listed = ", ".join(f"cast({literal(value)} AS {kind})" for value in sorted(set(filter(None, values))))
+        return f"{quoted(name)} IN ({listed})" if all(values) else "true"
+
+    def _merged(self, found: list[SmallFiles], target_bytes: int) -> DataFrame:
+        """The rows of small files, each partition's dealt evenly to as many tasks as it needs files."""
+        starts = [*accumulate((one.needed for one in found), initial=0)]
+        entries = (
+            f"array({', '.join(literal(value or '') for value in one.values)}), struct({start}, {one.needed})"
+            for one, start in zip(found, starts, strict=False)
+        )
+        tasks = F.expr(f"map({', '.join(entries)})[array({', '.join(self._spelled_values())})]")
+        return (
+            self.read({one.values for one in found}, with_files=True)
+            .where(is_small_file("_bytes", target_bytes))
+            .withColumn("_task", (tasks["col1"] + F.monotonically_increasing_id() % tasks["col2"]).cast("int"))
+            .repartitionById(starts[-1], "_task")
+            .drop("_file", "_bytes", "_task")
+        )
 
     def _spelled_values(self) -> list[str]:
         # A folder name can't tell empty text from null, so neither does this.
@@ -193,11 +254,10 @@ class Table:
                     raise ConstraintViolation(message) from error
             raise
 
-    def _draft_changes(self, changes: DataFrame, draft: Location) -> DataFrame:
-        version = self.feed.next_version()
-        stamped, target = self.feed.stamp(changes, version), draft / "changes" / version
-        stamped.write.parquet(str(target))
-        return self.spark.read.schema(stamped.schema).parquet(str(target))
+    def _draft_changes(self, changes: DataFrame, spec: TableSpec, draft: Location) -> DataFrame:
+        feed = ChangeFeed.of_table(self.spark, spec, self.folder)
+        version = feed.next_version()
+        return feed.write(feed.stamp(changes, version), draft / "changes" / version)
 
     def _draft_rows(
         self, rows: DataFrame, spec: TableSpec, target: Location, rebalance: bool = True
@@ -233,27 +293,34 @@ class Table:
     def _register(self, spec: TableSpec) -> None:
         self._entry.declare(spec, self._layout.generations()[-1])
         if spec.partition_by:
-            filled, _ = self._layout.homes()
-            self._entry.add_partitions(filled)
+            self._entry.add_partitions(self._layout.homes())
 
     def _repoint(self) -> None:
         """Bring the catalog to the newest generation; its table location says how far it got."""
         reached = int(self._entry.root().rpartition("/")[2])
-        if not (newer := self._layout.generations(after=reached)):
-            return
-        if self.spec.partition_by:
-            filled, dropped = self._layout.homes(after=reached)
-            known = set(self._entry.partitions())
-            self._entry.add_partitions({name: filled[name] for name in filled.keys() - known})
-            self._entry.repoint_partitions({name: filled[name] for name in filled.keys() & known})
-            self._entry.drop_partitions(dropped)
-        self._entry.repoint(newer[-1])
+        for generation in self._layout.generations(after=reached):
+            files = self._layout.files_in(generation)
+            self._small_files |= {name: len(names) for name, names in files.items()}
+            if self.spec.partition_by:
+                known = set(self._entry.partitions())
+                self._entry.add_partitions({name: generation / name for name in files.keys() - known})
+                self._entry.repoint_partitions({name: generation / name for name in files.keys() & known})
+                self._entry.drop_partitions(set(self._layout.partitions_in(generation)) - files.keys())
+            self._entry.repoint(generation)
 
     def _move_in(self, appended: Location) -> None:
-        files = self._layout.files_in(appended)
-        homes = self._layout.homes_for(list(files))
+        if not (files := self._layout.files_in(appended)):
+            return
+        homes = self._layout.homes(list(files))
         if self.spec.partition_by:
             self._entry.add_partitions(homes)
         for partition, names in files.items():
-            for name in names:
-                (appended / partition / name).move_to(homes[partition] / name)
+            if partition not in self._small_files:
+                self._small_files[partition] = len(homes[partition].find("part-*"))
+            self._small_files[partition] += len(names)
+        move_all((appended / part / name, homes[part] / name) for part, names in files.items() for name in names)
+
+    def _move_out(self, files: dict[str, list[str]], replaced: Location) -> None:
+        homes = self._layout.homes(list(files))
+        moves = ((homes[part] / name, replaced / part / name) for part, names in files.items() for name in names)
+        move_all((source, target) for source, target in moves if source.exists())

@@ -46,8 +46,10 @@ def test_a_day_in_the_life_of_a_lake(run, small_data_dir, tmp_path, capsys):
     assert lake.read("raw.cdc_client").count() == topics.count("Client")
     assert lake.read("curated.payment_client").count() == payments > 0
 
-    run("purge raw.transaction refined.transaction")
-    run("maintain curated.daily_total {once}")
+    run("repair --topic_name Transaction {log} {schemas}")
+    assert run("reconcile --topic_name Transaction {log} {schemas}").read("curated.reconciliation").isEmpty()
+
+    run("purge curated.daily_total raw.transaction refined.transaction")
     run("compact")
     capsys.readouterr()
     run("vacuum --retention_hours 0")
@@ -65,6 +67,18 @@ def test_a_day_in_the_life_of_a_lake(run, small_data_dir, tmp_path, capsys):
     assert_rows(lake.read("curated.answer"), [(live,)])
 
 
+def test_receipts_are_refined_by_the_command_that_serves_payments(run):
+    run("ingest --data_type event --topic_name Receipt {log} {schemas} {once}")
+    lake = run("refine --table_name receipt {once}")
+    expected = [
+        (receipt.offset, receipt.total, receipt.attributes, number, line and line.sku)
+        for receipt in lake.read("raw.receipt").collect()
+        for number, line in [*enumerate(receipt.lines)] or [(None, None)]
+    ]
+    refined = lake.feed("refined.receipt").read().select("_kafka_offset", "total", "attributes", "line_no", "lines_sku")
+    assert sorted(map(repr, map(tuple, refined.collect()))) == sorted(map(repr, expected))
+
+
 def test_an_unknown_data_type_is_refused(run):
     with pytest.raises(SystemExit):
         run("ingest --data_type log --topic_name Client {log}")

@@ -1,9 +1,11 @@
+import os
 from datetime import date
 from unittest.mock import MagicMock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,9 +13,10 @@ from millrace.jobs.capture import capture_snapshots
 from millrace.jobs.upkeep import vacuum
 from millrace.operators.changes import changes_of_snapshots, live_rows, net_changes
 from millrace.sources.table_changes import stream_table_changes
-from millrace.streaming.sinks import AVAILABLE_NOW, start_batches
-from millrace.tables.feed import ChangeFeed
+from millrace.streaming.sinks import AVAILABLE_NOW, start_batches, write_stream
+from millrace.tables.feed import ChangeFeed, is_outgrown
 from millrace.tables.locations import Location
+from millrace.tables.spec import TableSpec
 from tests.builders import at, frame
 from tests.compare import assert_rows, rows_of
 
@@ -166,3 +169,48 @@ def test_changes_that_cancel_out_are_no_net_change(spark):
     ]
     net = net_changes(changes(spark, history), ["id"], F.col("_commit_version") < 5)
     assert_rows(net.select("id", "net_change"), [(3, "update"), (4, "delete"), (5, "insert")])
+
+
+def test_a_capture_over_a_moving_window_of_exports_publishes_every_change(spark, lake):
+    all_exports = exports(spark, [{1: 1.0}, {1: 2.0}, {1: 3.0}, {1: 4.0}])
+    for months in ((1, 2), (2, 3), (4,), (1,)):
+        table = capture_snapshots(lake, "raw.card", all_exports.where(F.month("day").isin(*months)), ["id"], "day")
+    assert_rows(table.read(), [(1, 4.0)])
+    new_values = table.feed.read().where("_change_type != 'update_preimage'").select("amount", "_commit_version")
+    assert_rows(new_values, [(1.0, 0), (2.0, 1), (3.0, 2), (4.0, 3)])
+
+
+@pytest.mark.parametrize("start", ["latest", 99])
+def test_a_follower_opens_no_commit_before_its_start(spark, feed, receive, tmp_path, start):
+    for version in (5, 89, 98):
+        feed.publish(changes(spark, [(version, 1.0, "insert", version)]))
+    for old in tmp_path.glob("feed/commits/*/part-*"):
+        old.write_text("made unreadable for the test")
+    assert receive(starting_version=start) == []
+    later = [(version, 1.0, "insert", version) for version in (99, 100, 1001)]
+    for row in later:
+        feed.publish(changes(spark, [row]))
+    assert_rows(receive(starting_version=start), later)
+
+
+def test_a_commit_whose_files_look_old_is_delivered(spark, feed, receive, tmp_path):
+    feed.publish(changes(spark, EARLY))
+    receive(starting_version=0)
+    feed.publish(changes(spark, LATER))
+    for restored in tmp_path.glob("feed/commits/9/part-*"):
+        os.utime(restored, (HOUR, HOUR))
+    assert_rows(receive(starting_version=0), LATER)
+
+
+def test_a_follower_stops_before_it_would_lose_a_new_column_and_then_receives_it(spark, lake):
+    def copy(stream):
+        write_stream(stream, lake, "refined.copy", trigger=AVAILABLE_NOW).awaitTermination()
+
+    source = lake.table(TableSpec("raw.sale", StructType.fromDDL("id int"), ("id",), change_feed=True))
+    source.append(frame(spark, "id int", [(1,)]))
+    started_earlier = lake.follow("raw.sale", "refined.copy")
+    source.append(frame(spark, "id int, extra string", [(2, "new")]))
+    with pytest.raises(StreamingQueryException, check=is_outgrown):
+        copy(started_earlier)
+    copy(lake.follow("raw.sale", "refined.copy"))
+    assert_rows(lake.read("refined.copy").select("id", "extra"), [(1, None), (2, "new")])

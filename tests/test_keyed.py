@@ -82,3 +82,10 @@ def test_a_lookup_by_another_column_finds_no_row_that_has_moved_on(spark, lake):
     upsert(table, 1, {"a": 2, "c": 1, "e": 1})
     upsert(table, 2, {"e": 2, "d": None})
     assert_rows(table.look_up(frame(spark, "amount int", [(1,)]), ["amount"]), [("b", 1), ("c", 1)])
+
+
+def test_a_stream_can_bring_a_new_column(spark, lake):
+    upsert(open_table(lake), 0, {"a": 1})
+    wider = frame(spark, "card string, amount int, note string", [("b", 2, "new")])
+    lake.keyed("curated.balance", wider.schema, ["card"]).upsert(wider, 1)
+    assert_rows(lake.sql(f"SELECT * FROM {lake.prefix}curated.balance"), [("a", 1, None), ("b", 2, "new")])

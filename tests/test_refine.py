@@ -1,12 +1,17 @@
 import json
+from dataclasses import replace
 
 import pytest
+from pyspark.sql.types import StructType
 
-from millrace.jobs.refine import append_refined_with_new_columns, mirror_refined, separate_by_quality
+from millrace.jobs.refine import append_refined_with_new_columns, mirror_refined, refined_spec, separate_by_quality
+from millrace.jobs.upkeep import merge_rows
+from millrace.operators.quality import json_paths
 from millrace.operators.refine import refine_receipts
-from millrace.schemas import REFINED_TRANSACTION
+from millrace.plans import quality, refining
+from millrace.schemas import COORDINATES, RAW_TRANSACTION, REFINED_TRANSACTION
 from millrace.streaming.sinks import AVAILABLE_NOW
-from tests.builders import RAW_FEED, REFINED, Inbox, at, change, forget_last_batch, frame, payment
+from tests.builders import RAW_FEED, REFINED, Inbox, at, change, forget_last_batch, frame, payment, physical_plan
 from tests.compare import assert_rows
 
 NAME = REFINED_TRANSACTION.name
@@ -104,3 +109,48 @@ def test_each_distinct_row_is_either_cleansed_or_quarantined(spark, lake):
         quarantine.read().select("_kafka_offset", "broken_rules"),
         [(3, "bad_time"), (4, "no_id,client_mismatch,bad_time,bad_state"), (5, "bad_amount,bad_state")],
     )
+
+
+def test_members_named_like_a_feeds_columns_arrive_under_an_escaped_name(run):
+    members = {"_commit": {"version": 7, "version_": 8}, "": 9}
+    table = run(append_refined_with_new_columns, change(raw(1, **members), "insert", 0))
+    assert table.drop(*REFINED.names).first().asDict() == {"_": "9", "_commit_version_": "7", "_commit_version__": "8"}
+
+
+def test_objects_and_arrays_do_not_fit_the_text_of_a_receipt_line(spark):
+    data = json.dumps({"lines": [{"sku": {"a": 1}, "description": ["b"], "discounts": [{"code": {}}]}]})
+    columns = "partition int, offset bigint, clientId string, receiptLinkingKey string, data string"
+    lines = refine_receipts(frame(spark, columns, [(0, 0, "acme", None, data)]))
+    assert_rows(lines.select("line_no", "sku", "description", "discount_code"), [(0, None, None, None)])
+
+
+def test_a_number_beyond_doubles_is_still_a_number_to_the_drift_report(spark):
+    rows = frame(spark, "data string, time timestamp", [(f'{{"a":{n}}}', at(0)) for n in ("1e400", "1e2", "1e3")])
+    assert_rows(json_paths(rows.coalesce(1), "data", "time", ["a"]), [("a", "number", 3, at(0), True)])
+
+
+def test_plans_parse_only_the_leaves_that_they_use(spark, small_data_dir):
+    for plan in (refining.partition_date, refining.conform_types, quality.conform_failures):
+        described = physical_plan(plan(spark, small_data_dir))
+        assert "StructField(time," in described and "StructField(storeId," not in described
+
+
+def test_any_event_table_is_mirrored_with_a_row_per_element(spark, lake):
+    events = "clientId string, shop struct<city: string>, tags map<string, string>, lines array<struct<sku: string>>"
+    schema = StructType([*COORDINATES.fields, *StructType.fromDDL(events).fields])
+    source = lake.table(replace(RAW_TRANSACTION, name="raw.order", schema=schema))
+    spec = refined_spec(lake, "order")
+
+    def orders(*skus_by_offset):
+        shared = {"partition": 0, "clientId": "acme", "shop": ("Oslo",), "tags": [("k", "v")]}
+        return frame(spark, schema, [shared | {"offset": n, "lines": [*zip(skus)]} for n, skus in skus_by_offset])
+
+    def mirrored():
+        mirror_refined(lake, lake.follow("raw.order", spec.name), spec, AVAILABLE_NOW).awaitTermination()
+        rows = lake.read(spec.name).where("shop_city = 'Oslo' AND tags.k = 'v'")
+        return rows.select("_kafka_offset", "line_no", "lines_sku")
+
+    source.append(orders((1, "ab"), (2, "")))
+    assert_rows(mirrored(), [(1, 0, "a"), (1, 1, "b"), (2, None, None)])
+    merge_rows(source, orders((1, "")), orders((1, "c")))
+    assert_rows(mirrored(), [(1, 0, "c"), (2, None, None)])

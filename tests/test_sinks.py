@@ -1,8 +1,12 @@
+from dataclasses import replace
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.streaming.sinks import AVAILABLE_NOW, COMPLETE, UPDATE, write_stream
-from millrace.tables.spec import SchemaMismatch
+from millrace.tables.spark_table import format_properties
+from millrace.tables.spec import SchemaMismatch, TableSpec
 from tests.builders import Inbox, at, forget_last_batch
 from tests.compare import assert_rows
 
@@ -18,23 +22,42 @@ def drain(stream, lake, **options):
     write_stream(stream, lake, NAME, trigger=AVAILABLE_NOW, **options).awaitTermination()
 
 
+@pytest.mark.parametrize("compact_at", [50, 0])
 @pytest.mark.parametrize("storage_format", ["parquet", "orc"])
-def test_equal_rows_all_stay_but_a_replayed_batch_adds_none(lake, inbox, tmp_path, storage_format):
+def test_equal_rows_all_stay_but_a_replayed_batch_adds_none(lake, inbox, tmp_path, storage_format, compact_at):
     rows = [("é 商", at(0.000001)), ("é 商", at(0.000001)), ("", None), (None, None)]
     inbox.deliver(rows)
-    drain(inbox.stream(), lake, storage_format=storage_format)
+    drain(inbox.stream(), lake, storage_format=storage_format, compact_at=compact_at)
     forget_last_batch(lake.checkpoint(NAME))
     inbox.deliver(rows)
     for _ in range(2):
-        drain(inbox.stream(), lake, storage_format=storage_format)
+        drain(inbox.stream(), lake, storage_format=storage_format, compact_at=compact_at)
     assert_rows(lake.read(NAME), rows * 2)
     assert {path.suffix for path in tmp_path.glob("lake/**/part-*")} == {f".{storage_format}"}
+    assert (tmp_path / "lake/raw/result/rows/_spark_metadata").exists() == (compact_at == 0)
+
+
+def test_a_format_of_the_cluster_gets_layout_and_location_and_is_followed_by_its_own_feed(lake, inbox, tmp_path):
+    lake.table_format = "json"
+    spec = TableSpec(NAME, inbox.schema, ("word",), partition_by=("word",), change_feed=True)
+    table = lake.table(spec)
+    inbox.deliver([("a", at(0))])
+    drain(inbox.stream(), lake)
+    assert_rows(table.read(), [("a", at(0))])
+    assert [path.suffix for path in tmp_path.glob("lake/raw/result/rows/word=a/part-*")] == [".json"]
+    with patch("millrace.tables.lake.stream_table_changes") as connector:
+        assert lake.follow(NAME, "refined.copy") is connector.return_value
+    assert format_properties(replace(spec, storage_format="delta"))["delta.enableChangeDataFeed"] == "true"
+
+    loaded = lake.table(replace(spec, name="raw.loaded"))
+    loaded.append(table.read().selectExpr("*", "1 AS gained"), "writer-0")
+    assert_rows(lake.read("raw.loaded"), [("a", at(0), 1)])
 
 
 def test_a_stream_merges_its_own_small_files_and_followers_see_each_row_once(lake, inbox):
     for word in "ab":
         inbox.deliver([(word, None)])
-        drain(inbox.stream(), lake, key=["word"], change_feed=True, compact_every=2)
+        drain(inbox.stream(), lake, key=["word"], change_feed=True, compact_at=2)
     assert lake.open(NAME).files().count() == 1
     assert_rows(lake.read(NAME), [("a", None), ("b", None)])
     assert lake.feed(NAME).read().count() == 2

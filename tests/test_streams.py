@@ -3,6 +3,7 @@
 import random
 from decimal import Decimal
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
@@ -12,6 +13,7 @@ from millrace.plans import streams
 from millrace.schemas import RAW_CHANGE
 from millrace.sources.files import read_table
 from millrace.streaming.sinks import AVAILABLE_NOW
+from millrace.tables.keyed import KeyedTable
 from tests.builders import REFINED, REFINED_FEED, Inbox, at, change, forget_last_batch, frame, payment
 from tests.compare import assert_rows, connect, table_rows
 
@@ -42,8 +44,6 @@ def test_batches_restarts_and_a_replay_change_no_result(spark, lake, tmp_path, d
     inboxes = [Inbox(spark, tmp_path / name, read_table(spark, data_dir, name).schema) for name in inputs]
     for rows in tables:
         random.Random(6).shuffle(rows)
-    if job is monitors.route_late_events:
-        tables[0].sort(key=lambda row: row["_kafka_offset"])
     if job is monitors.keep_limit_alerts:
         job = partial(job, card_exports=partial(read_table, spark, data_dir, "payment_source_snapshots"))
 
@@ -154,3 +154,30 @@ def test_update_mode_writes_only_the_cards_that_changed(lake, runner):
     run([payment(1), payment(2, paymentSource_externalId="idle")])
     assert_rows(run([payment(3)]).select("paymentSource_externalId", "messages"), [("card", 2), ("idle", 1)])
     assert lake.open(NAME).written_by(1).count() == 1
+
+
+def test_a_backfilled_low_offset_is_judged_and_can_make_later_rows_late(runner):
+    run = runner(monitors.route_late_events, REFINED)
+    assert_rows(run([payment(1, 7200), payment(5, 7200)]), [])
+    table = run([payment(3, 0), payment(4, 14_400)])
+    assert_rows(table.select("_kafka_offset", "seconds_behind"), [(3, 7200.0), (5, 7200.0)])
+
+
+@pytest.mark.parametrize(
+    ("job", "history"),
+    [
+        (live_marts.keep_daily_events, "result_ledger"),
+        (monitors.route_late_events, "result_ledger"),
+        (keep_first_copies, "result"),
+    ],
+)
+def test_new_events_and_resends_read_nothing_of_the_history(lake, runner, tmp_path, job, history):
+    run = runner(job, REFINED)
+    run([payment(offset, 7200) for offset in range(50)])
+    files = [*tmp_path.glob(f"lake/curated/{history}/rows/**/part-*")]
+    for stored in files:
+        stored.write_text("made unreadable for the test")
+    # Only the view of a table reads one file's footer, for the names of the columns.
+    with patch.object(KeyedTable, "register"):
+        run([payment(50), payment(51, 7200, transaction_eventId="event1"), payment(2, 7200)])
+    assert files and lake.open(NAME).written_by(1).count() == 1

@@ -1,8 +1,10 @@
+from contextlib import nullcontext
+
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.jobs.upkeep import purge
-from millrace.tables.compaction import compact, file_counts
+from millrace.tables.locations import Location
 from millrace.tables.spec import TableSpec
 from tests.builders import frame
 from tests.compare import assert_rows
@@ -26,9 +28,9 @@ def test_compaction_splits_a_large_partition_by_size_and_changes_no_row(lake, sa
     large = table.files().where("client = 'large'").agg(F.sum("_bytes")).first()[0]
     untouched = table.files().where("client = 'single'").collect()
 
-    assert compact(table, target_bytes=large // 3 + 1) == 2
-    assert compact(table, target_bytes=large // 3 + 1) == 0
-    assert_rows(file_counts(table), [("large", 3), ("small", 1), ("single", 1)])
+    assert table.compact(target_bytes=large // 3 + 1) == 2
+    assert table.compact(target_bytes=large // 3 + 1) == 0
+    assert_rows(table.file_counts(), [("large", 3), ("small", 1), ("single", 1)])
     assert_rows(table.files().where("client = 'single'"), untouched)
     assert_rows(table.read(), sales.collect())
     assert table.feed.latest_version() == -1
@@ -36,7 +38,7 @@ def test_compaction_splits_a_large_partition_by_size_and_changes_no_row(lake, sa
 
 def test_an_unpartitioned_table_is_compacted_too(lake, sales):
     table = filled(lake, sales, ())
-    compact(table)
+    table.compact()
     assert table.files().count() == 1
     assert table.read().count() == 12_000
 
@@ -49,3 +51,29 @@ def test_a_purge_removes_rows_once_and_publishes_them_as_deletes(spark, lake, sa
     assert_rows(table.read(), sales.where("client != 'small'").collect())
     deletes = table.feed.read().select("id", "_change_type", "_commit_version")
     assert_rows(deletes, [(number, "delete", 0) for number in range(100, 12_000, 100)])
+    assert table.feed.read().where("noise IS NOT NULL").isEmpty()
+
+
+@pytest.mark.parametrize("failing_move", [None, 2, 3, 5])
+def test_full_size_files_stay_where_they_are_and_a_stopped_merge_loses_nothing(lake, sales, monkeypatch, failing_move):
+    large = sales.where("client = 'large'")
+    table = filled(lake, large.where("id % 1000 > 1").coalesce(1), ("client",))
+    (full_size,) = table.files().collect()
+    for third in range(3):
+        table.append(large.where(f"id % 1000 = 1 AND id % 3 = {third}"))
+    moves, move_to = iter(range(1, 100)), Location.move_to
+
+    def interrupted(source, target):
+        if next(moves) == failing_move:
+            raise InterruptedError
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError) if failing_move else nullcontext():
+        patch.setattr(Location, "move_to", interrupted)
+        table.compact(target_bytes=full_size["_bytes"])
+    table = lake.open("raw.sale")
+    table.compact(target_bytes=full_size["_bytes"])
+    files = table.files().collect()
+    assert len(files) == 2 and full_size in files
+    assert_rows(table.read(), large.collect())
+    assert sum(folder.endswith("/replaced") for folder in lake.unused_folders("raw.sale")) == 1
