@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cache
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,6 +63,7 @@ def chi_square_share(value: float, degrees: int) -> float:
     return sum(math.exp((shape + k) * math.log(half) - half - math.lgamma(shape + k + 1)) for k in range(400))
 
 
+@cache
 def chi_square_quantile(share: float, degrees: int) -> float:
     """The inverse of :func:`chi_square_share`, by bisection."""
     low, high = 0.0, 400.0

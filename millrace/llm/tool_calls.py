@@ -7,17 +7,18 @@ or else a ``tool_call_id``, which makes its text the result of that call. Only b
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.jsons import as_string, as_text, elements, member, once, parse_value
 from millrace.llm.columns import count_up
+from millrace.llm.frames import with_rank
 from millrace.llm.json_schema import violations
 from millrace.operators.joins import spread_join
 from millrace.session import materialize
 
 ROLES = ("system", "user", "assistant", "tool")
-TURNS_PER_PART = 1024
+PART_MESSAGES = 1024
 _CALL_KEY = ["conv_id", "call_id"]
 
 
@@ -77,22 +78,21 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     return _serialised(placed_others.unionByName(placed_results, allowMissingColumns=True))
 
 
-def format_conversations(turns: DataFrame, tools: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def format_conversations(turns: DataFrame, tools: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
     """The messages of :func:`link_tool_calls` as one ``chat`` text, ``{"messages":[...]}``, per conversation.
 
-    A conversation with more turns continues in further rows, numbered by ``part``, so that no row
-    grows without bound. A result is always in the part of its call.
+    A conversation with more than ``part_messages`` continues in further rows, numbered by ``part``,
+    so that no row or task grows without bound. A result is always in the part of its call.
 
     Returns:
         ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``valid``, the sorted ``problems`` joined by
         commas, and ``chat``.
     """
-    part = F.expr(f"zeroifnull(place.message.turn) div {int(turns_per_part)}").alias("part")
     problems = F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems"))))
     in_order = F.array_join(F.sort_array(F.collect_list(F.struct("place", "json")))["json"], ",")
     return (
-        link_tool_calls(turns, tools)
-        .groupBy("conv_id", part)
+        _in_parts(materialize(link_tool_calls(turns, tools)), part_messages)
+        .groupBy("conv_id", "part")
         .agg(
             F.count("*").alias("n_messages"),
             F.sum("n_calls").alias("n_calls"),
@@ -103,6 +103,23 @@ def format_conversations(turns: DataFrame, tools: DataFrame, turns_per_part: int
     )
 
 
+def _in_parts(messages: DataFrame, size: int) -> DataFrame:
+    """Add each message's ``part``. Only the messages of long conversations have to be numbered for that."""
+    long = materialize(messages.groupBy("conv_id").count().where(F.col("count") > size).drop("count"))
+
+    def among(rows: DataFrame, conversations: DataFrame, how: str) -> DataFrame:
+        return spread_join(rows, conversations, ["conv_id"], how, spread_by=["place"], null_safe=True)
+
+    short = among(messages, long, "left_anti").withColumn("part", F.lit(0).cast("bigint"))
+    if long.isEmpty():
+        return short
+    ranked = with_rank(among(messages, long, "left_semi"), F.asc("conv_id"), F.asc("place"))
+    starts = ranked.groupBy("conv_id").agg(F.min("rank").alias("start"))
+    of_caller = F.min("rank").over(Window.partitionBy("conv_id", "place.message"))
+    parted = among(ranked, starts, "inner").withColumn("part", F.floor((of_caller - F.col("start")) / size))
+    return short.unionByName(parted.drop("rank", "start"))
+
+
 def _is_result() -> Column:
     return F.col("role").eqNullSafe("tool") | F.isnotnull("call_id")
 

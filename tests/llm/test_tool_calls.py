@@ -118,8 +118,9 @@ def test_every_fault_is_named_and_no_message_is_lost(spark, as_if_large):
 
 def test_a_long_conversation_comes_in_parts_that_keep_results_with_their_calls(spark):
     talk = {"role": "user", "text": "more"}
-    found = formatted(spark, [talk, calling(call("a")), talk, talk, result("a"), talk], turns_per_part=2)
-    assert [(row.part, row.n_messages, row.valid) for row in found] == [(0, 3, True), (1, 2, True), (2, 1, True)]
+    tied = [talk | {"turn": 0, "text": text} for text in "abc"]
+    found = formatted(spark, [talk, calling(call("a")), talk, talk, result("a"), talk], tied, [talk], part_messages=2)
+    assert [row[:3] for row in found] == [(0, 0, 3), (0, 1, 1), (0, 2, 2), (1, 0, 2), (1, 1, 1), (2, 0, 1)]
 
 
 def test_null_ids_ties_repeats_long_texts_and_clashing_columns_have_one_result(spark):
