@@ -11,6 +11,9 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+# The types that DuckDB and Spark name differently.
+_SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "binary": "BLOB", "timestamp": "TIMESTAMP WITH TIME ZONE"}
+
 
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -61,3 +64,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         stated = connection.sql(sql)
         assert result.columns == list(stated.columns)
         assert_rows(result, stated.fetchall())
+        types = {name: _SQL_TYPES.get(kind, kind.upper()) for name, kind in result.dtypes}
+        stated_types = zip(types, map(str, stated.types), strict=True)
+        differing = {name: (types[name], kind) for name, kind in stated_types if types[name] != kind}
+        assert not differing, f"types differ: {differing}"

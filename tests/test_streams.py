@@ -11,6 +11,7 @@ from millrace.jobs import live_join, live_marts, monitors
 from millrace.jobs.refine import keep_first_copies
 from millrace.plans import streams
 from millrace.schemas import RAW_CHANGE
+from millrace.session import STATE_ON_DISK
 from millrace.sources.files import read_table
 from millrace.streaming.sinks import AVAILABLE_NOW
 from millrace.tables.keyed import KeyedTable
@@ -106,7 +107,16 @@ def test_stored_payments_follow_their_client_and_only_real_changes_rewrite_them(
     assert_rows(client_after(3, "d"), [(False, None)])
 
 
-def test_an_earlier_copy_that_comes_later_takes_its_events_place(runner):
+@pytest.fixture
+def state_on_disk(spark):
+    for name, value in STATE_ON_DISK.items():
+        spark.conf.set(name, value)
+    yield
+    for name in STATE_ON_DISK:
+        spark.conf.unset(name)
+
+
+def test_an_earlier_copy_that_comes_later_takes_its_events_place(runner, state_on_disk):
     run = runner(monitors.keep_hourly_volume, REFINED)
     run([payment(9, 0, transaction_eventId="same")])
     table = run([payment(1, 3600, transaction_eventId="same", transaction_state="DECLINED")])
