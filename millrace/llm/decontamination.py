@@ -16,6 +16,7 @@ from millrace.session import materialize
 # The sieve has at most this many rows of two numbers, however large the benchmark is. With ten
 # million windows in it, about one unrelated window in a hundred gets through to the exact join.
 SIEVE_BLOCKS = 1 << 21
+_SLOTS = (NUMBER, NAME, UNIT)
 
 
 @dataclass(frozen=True)
@@ -56,9 +57,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     sieve = index.groupBy(_sieve_block().alias("block")).agg(F.bit_or(_sieve_bits()).alias("bits"))
     windows = _windows(_templated(docs.select(row_key().alias("key"), "text")), F.lit(widths).cast("array<int>"))
     may_match = (_sieve_block() == F.col("block")) & (F.col("bits").bitwiseAND(_sieve_bits()) == _sieve_bits())
-    suspects = materialize(windows.join(F.broadcast(sieve), may_match, "left_semi"))
+    suspects = materialize(_told_apart(windows.join(F.broadcast(sieve), may_match, "left_semi")))
 
-    items = index.drop("width").withColumnsRenamed({name: f"item_{name}" for name in ("at", "tokens", "template")})
+    items = _told_apart(index).withColumnsRenamed({name: f"item_{name}" for name in ("at", "tokens", "template")})
     same = F.col("template") == F.col("item_template")
     alignments = _alignments(spread_join(suspects, items, ["hash"], "inner", ["key", "at"], same))
     slots = F.size("slots")
@@ -143,6 +144,13 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return _windows(items, F.array(F.least("item_length", F.lit(matching.window))))
 
 
+def _told_apart(windows: DataFrame) -> DataFrame:
+    """Hash a window of hardly anything but slots by its values. Else each row of numbers would join all others."""
+    plain_words = F.size(F.filter("template", lambda token: ~token.isin(*_SLOTS)))
+    by_values = F.xxhash64(F.lower(F.array_join("tokens", " ")))
+    return windows.withColumn("hash", F.when(plain_words < 2, by_values).otherwise(F.col("hash"))).drop("width")
+
+
 def _sieve_block() -> Column:
     return F.shiftrightunsigned("hash", 18) % SIEVE_BLOCKS
 
@@ -155,7 +163,7 @@ def _alignments(joined: DataFrame) -> DataFrame:
     """Per document, item and shift: the item's matched ``places``, its ``slot_places`` and the ``slots``' values."""
     step = F.col("step")
     place = F.col("item_at") + step
-    is_slot = F.col("token").isin(NUMBER, NAME, UNIT)
+    is_slot = F.col("token").isin(*_SLOTS)
 
     def value(tokens: str) -> Column:
         word = F.lower(F.col(tokens)[step])

@@ -48,7 +48,7 @@ def odd_rows(long_words: int = 150_000) -> list[dict]:
         {"doc_id": 9003, "text": " \n\t "},
         {"doc_id": 9004, "text": prose("long", long_words), "lang": "en"},
         *[{"doc_id": 9005, "text": prose("repeated"), "source": "web"}] * 2,
-        {"doc_id": 9005, "text": "Ünïcödé 😀 İ K ﻿\x00   <|endoftext|>"},
+        {"doc_id": 9005, "text": "Ünïcödé 😀 İ \u212a \ufeff\x00 \xa0 <|endoftext|>"},
     ]
 
 

@@ -95,10 +95,10 @@ def test_a_term_that_discloses_all_of_an_own_kind_just_meets_the_mildest_setting
 
 
 def test_odd_rows_keep_their_columns_and_overlapping_mentions_leave_nothing(spark):
-    exposed = [{"text": f"{EMAIL}﻿😀 +4222222222222; 1.2.3.{CARD[:1]} {CARD[1:]}"}] * 2
+    exposed = [{"text": f"{EMAIL}\ufeff😀 +4222222222222; 1.2.3.{CARD[:1]} {CARD[1:]}"}] * 2
     rows = odd_rows()
     found = sanitise(with_clashing_columns(documents(spark, [*rows, *exposed])), spans_column="changes")
-    masked = [(None, "[EMAIL]﻿😀 [PHONE]; [IP][CARD]", 5)] * 2
+    masked = [(None, "[EMAIL]\ufeff😀 [PHONE]; [IP][CARD]", 5)] * 2
     unchanged = [(row.get("doc_id"), row.get("text"), 0) for row in rows]
     assert_rows(found.selectExpr("doc_id", "text", "size(changes)"), [*unchanged, *masked])
     assert_clashing_columns_kept(found)

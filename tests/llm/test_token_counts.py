@@ -12,7 +12,7 @@ from tests.compare import assert_rows, table_rows
 from tests.llm.corpus import documents, numbered, odd_rows, with_clashing_columns
 
 _FRAGMENTS = ["'", "s", "re", "ll", "r", " ", "  ", "\n", "\t", "a", "aaaa", "the", "é", "1", "23", "!"]
-_FRAGMENTS += ["====", "😀", "日本", "<|endoftext|>", "<|", " ", "\x1c", "\x85", " information"]
+_FRAGMENTS += ["====", "😀", "日本", "<|endoftext|>", "<|", "\xa0", "\x1c", "\x85", " information"]
 TEXTS = st.lists(st.sampled_from(_FRAGMENTS) | st.text(max_size=3), max_size=10).map("".join)
 
 
