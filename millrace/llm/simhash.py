@@ -51,13 +51,20 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     It is the one with the least id. Between equal ids the text's hash decides, and of rows equal in
     id and text any one stays.
     """
-    key, copies = free_name(docs, "key"), free_name(docs, "copies")
-    firsts = _grouped(docs, shingle_words, radius).where(F.col("key") == F.col("first"))
-    kept = lookup_side(firsts.groupBy(F.col("key").alias(key)).agg(F.count("*").alias(copies)))
-    chosen = docs.withColumn(key, row_key()).join(kept, key)
-    if kept.where(F.col(copies) > 1).isEmpty():
-        return chosen.drop(key, copies)
-    return chosen.dropDuplicates([key]).drop(key, copies)
+    key, stays = free_name(docs, "key"), free_name(docs, "stays")
+    # Most documents are alone with their key and first in their group. Only the others are looked up.
+    exceptions = lookup_side(
+        _grouped(docs, shingle_words, radius)
+        .groupBy(F.col("key").alias(key), (F.col("key") == F.col("first")).alias(stays))
+        .count()
+        .where(~F.col(stays) | (F.col("count") > 1))
+        .drop("count")
+    )
+    marked = docs.withColumn(key, row_key()).join(exceptions, key, "left")
+    kept = marked.where(F.isnull(stays))
+    if not exceptions.where(stays).isEmpty():
+        kept = kept.union(marked.where(stays).dropDuplicates([key]))
+    return kept.drop(key, stays)
 
 
 def fingerprint_of(text: bytes, shingle_words: int) -> int:
