@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.conversions import is_filled
 from millrace.functions.money import is_finite, total
-from millrace.functions.times import MICROS, MINUTE, micros_between, slot_number
+from millrace.functions.times import MICROS, MINUTE, micros_between
 from millrace.operators.events import home_cents, in_state, payment_events
 from millrace.operators.graphs import least_linked
 from millrace.operators.joins import spread_join

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NoReturn
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.quoting import quoted
@@ -58,3 +60,7 @@ class SparkTable:
     def restate(self, rows: DataFrame) -> None:
         """Replace all rows."""
         self.fit(rows).write.insertInto(self._entry.name, overwrite=True)
+
+    def partitions_of(self, rows: DataFrame) -> NoReturn:
+        """Merges, purges and repairs begin here, and work only on the library's own tables."""
+        raise ValueError(f"{self.spec.name} is left to Spark; change its rows with its format's MERGE or DELETE")

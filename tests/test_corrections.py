@@ -24,7 +24,7 @@ from millrace.streaming.sinks import AVAILABLE_NOW, await_all
 from tests.builders import RAW_FEED, REFINED, change, forget_last_batch, frame, message
 from tests.compare import assert_rows, connect, table_rows
 from tests.conftest import lake_at
-from tests.test_ingest import event, schema
+from tests.text_events import event, schema
 
 STATED = {
     "refined.event": streams.FIRST_COPIES_SQL,

@@ -1,6 +1,5 @@
 """Landing topics. The messages built here, the corrupt ones too, are made up for these tests."""
 
-import json
 from dataclasses import replace
 
 import pytest
@@ -14,21 +13,12 @@ from millrace.streaming.sinks import AVAILABLE_NOW
 from millrace.tables.spec import SchemaMismatch
 from tests.builders import Inbox, forget_last_batch, frame, message
 from tests.compare import assert_rows
-from tests.java_avro import framed
+from tests.text_events import event, schema
 
 SETTINGS = IngestSettings(trigger=AVAILABLE_NOW)
 OLD, NEW = 11, 12
 
 
-def schema(*names):
-    fields = [{"name": name, "type": "string", "default": "unsaid"} for name in names]
-    return json.dumps({"type": "record", "name": "Event", "fields": fields})
-
-
-def event(schema_id, *texts):
-    return framed(schema_id, b"".join(bytes([2 * len(text)]) + text.encode() for text in texts))
-
-
 def registry(spark, versions=2):
     values = [
         (OLD, "Transaction-value", 1, schema("clientId")),
