@@ -104,8 +104,8 @@ def test_all_configured_topics(spark, data_dir, log):
     expected = [
         row("Transaction", "event", "raw.transaction"),
         row("Receipt", "event", "raw.receipt"),
-        row("Client", "cdc", "raw.client"),
-        row("PaymentSource", "cdc", "raw.payment_source"),
+        row("Client", "cdc", "raw.cdc_client"),
+        row("PaymentSource", "cdc", "raw.cdc_payment_source"),
     ]
     assert_rows(ingestion.ingest_configured_topics(spark, data_dir), expected)
 
