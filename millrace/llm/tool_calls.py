@@ -20,10 +20,12 @@ from millrace.session import materialize
 ROLES = ("system", "user", "assistant", "tool")
 PART_MESSAGES = 1024
 _CALL_KEY = ["conv_id", "call_id"]
+_MESSAGE_KEY = ["conv_id", "message"]
+_CALL, _NEED, _RESULT = range(3)
 
 
 def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per message: ``conv_id``, its ``place`` in the order, its canonical ``json`` and its ``problems``.
+    """One row per ``conv_id`` and ``message``: its ``place`` in the order, canonical ``json`` and ``problems``.
 
     The calls of a turn are put in topological order, as logged where dependencies leave a choice,
     and their results follow at once in that order, wherever they were logged. Arguments are checked
@@ -36,88 +38,108 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     Rows with a null ``conv_id`` form one conversation. Other columns are ignored, and no turns give
     no rows. Of several schemas for a tool, the greatest text counts.
     """
-    messages = materialize(_distinct_messages(turns))
-    calls = materialize(_validated_calls(messages, tools))
-    results = messages.where(_is_result())
-    own = F.struct("message", "rank")
-    first_calls = calls.where(F.isnotnull("call_id")).groupBy(*_CALL_KEY).agg(F.min(own).alias("call"))
-    first_results = results.groupBy(*_CALL_KEY).agg(F.min("message").alias("result")).hint("shuffle_hash")
-    same_call = [F.col(f"made.{name}").eqNullSafe(F.col(f"answered.{name}")) for name in _CALL_KEY]
-    links = first_calls.alias("made").join(first_results.alias("answered"), same_call, "left")
-    links = materialize(links.select("made.*", "result"))
-
-    def linked(rows: DataFrame) -> DataFrame:
-        return spread_join(rows, links, _CALL_KEY, "left", spread_by=["message"], null_safe=True)
-
-    of_calls = _problems(duplicate_call=F.col("call") != own, missing_result=F.isnull("result"))
-    of_needs = _problems(unknown_dependency=F.isnull("call"), later_dependency=F.col("call.message") > F.col("message"))
-    needs = calls.select("conv_id", "message", F.explode("depends_on").alias("call_id"))
-    caller, made_in_order = F.struct("conv_id", "message"), F.sort_array(F.collect_list("made"))["json"]
-    per_message = (
-        linked(calls)
-        .select(caller, F.struct("rank", "json"), F.concat("problems", of_calls))
-        .union(linked(needs).select(caller, F.lit(None), of_needs))
-        .toDF("caller", "made", "found")
-        .groupBy("caller")
-        .agg(made_in_order.alias("made"), F.flatten(F.collect_set("found")).alias("found"))
-    )
-
-    is_answer = F.col("result") == F.col("message")
-    as_logged = F.struct("message", F.lit(-1).alias("rank"))
-    placed_results = linked(results).withColumns(
-        {
-            "place": F.when(is_answer, F.col("call")).otherwise(as_logged),
-            "found": _problems(orphan_result=F.isnull("call"), duplicate_result=~is_answer),
-        }
-    )
-    placed_others = (
-        messages.where(~_is_result())
-        .join(per_message, caller == F.col("caller"), "left")
-        .withColumn("place", as_logged)
-    )
-    return _serialised(placed_others.unionByName(placed_results, allowMissingColumns=True))
+    messages = _messages(turns)
+    return _serialised(_fragments(messages, materialize(messages.drop("text")), tools))
 
 
 def format_conversations(turns: DataFrame, tools: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
     """The messages of :func:`link_tool_calls` as one ``chat`` text, ``{"messages":[...]}``, per conversation.
 
     A conversation with more than ``part_messages`` continues in further rows, numbered by ``part``,
-    so that no row or task grows without bound. A result is always in the part of its call.
+    so that no row or task grows without bound. A result is always in the part of its call. The texts
+    of all other conversations are shuffled once and never stored.
 
     Returns:
         ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``valid``, the sorted ``problems`` joined by
         commas, and ``chat``.
     """
-    problems = F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems"))))
-    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("place", "json")))["json"], ",")
+    messages = _messages(turns)
+    outline = materialize(messages.drop("text"))
+    fragments = _fragments(messages, outline, tools)
+    long = materialize(outline.groupBy("conv_id").count().where(F.col("count") > part_messages).drop("count"))
+    # This one shuffle serves both the grouping by message and that by part.
+    short = _serialised(_among(fragments, long, "left_anti").repartition("conv_id"))
+    chats = _chats(short.withColumn("part", F.lit(0).cast("bigint")))
+    if long.isEmpty():
+        return chats
+    return chats.union(_chats(_in_parts(_serialised(_among(fragments, long, "left_semi")), part_messages)))
+
+
+def _fragments(messages: DataFrame, outline: DataFrame, tools: DataFrame) -> DataFrame:
+    """Rows that each say something about a message: how it was ``logged``, a call ``made``, or its ``place``.
+
+    All but the first come from the ``outline``, which is the stored messages without their texts.
+    """
+    calls = materialize(_validated_calls(outline, tools))
+    has_calls = F.isnotnull("tool_calls")
+    own_problems = _problems(
+        unknown_role=F.isnull("role") | ~F.col("role").isin(*ROLES),
+        missing_turn=F.isnull("message.turn"),
+        malformed_calls=has_calls & elements(parse_value(F.col("tool_calls"))).isNull(),
+        misplaced_calls=has_calls & (_is_result() | (F.col("role") != "assistant")),
+    )
+    members = F.struct(F.col("text").alias("content"), "role", F.col("call_id").alias("tool_call_id"))
+    logged = messages.select(*_MESSAGE_KEY, members.alias("logged"), own_problems.alias("problems"))
+    made = calls.select(*_MESSAGE_KEY, F.struct("rank", "json").alias("made"), "problems")
+    linked = materialize(_linked(calls, outline.where(_is_result())))
+    return logged.unionByName(made, allowMissingColumns=True).unionByName(linked, allowMissingColumns=True)
+
+
+def _linked(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Join each use of an id to its first call and result: the ``place`` of answers, and all ``problems``."""
+    is_call, is_need, is_result = (F.col("use") == use for use in (_CALL, _NEED, _RESULT))
+    uses = (
+        calls.select(*_MESSAGE_KEY, "call_id", "rank", F.lit(_CALL).alias("use"))
+        .union(calls.select(*_MESSAGE_KEY, F.explode("depends_on"), "rank", F.lit(_NEED)))
+        .union(results.select(*_MESSAGE_KEY, "call_id", F.lit(None), F.lit(_RESULT)))
+    )
+    own = F.struct("message", "rank")
+    links = materialize(
+        uses.where(F.isnotnull("call_id") & ~is_need)
+        .groupBy(*_CALL_KEY)
+        .agg(F.min(F.when(is_call, own)).alias("call"), F.min(F.when(is_result, F.col("message"))).alias("result"))
+    )
+    is_answer = F.col("result") == F.col("message")
+    problems = _problems(
+        duplicate_call=is_call & (F.col("call") != own),
+        missing_result=is_call & F.isnull("result"),
+        unknown_dependency=is_need & F.isnull("call"),
+        later_dependency=is_need & (F.col("call.message") > F.col("message")),
+        orphan_result=is_result & F.isnull("call"),
+        duplicate_result=is_result & F.isnotnull("call") & ~is_answer,
+    )
     return (
-        _in_parts(materialize(link_tool_calls(turns, tools)), part_messages)
-        .groupBy("conv_id", "part")
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.sum("n_calls").alias("n_calls"),
-            (F.size(problems) == 0).alias("valid"),
-            F.array_join(problems, ",").alias("problems"),
-            F.concat(F.lit('{"messages":['), in_order, F.lit("]}")).alias("chat"),
-        )
+        spread_join(uses, links.hint("shuffle_hash"), _CALL_KEY, "left", spread_by=["message"], null_safe=True)
+        .select(*_MESSAGE_KEY, F.when(is_result & is_answer, F.col("call")).alias("place"), problems.alias("problems"))
+        .where(F.isnotnull("place") | (F.size("problems") > 0))
     )
 
 
-def _in_parts(messages: DataFrame, size: int) -> DataFrame:
-    """Add each message's ``part``. Only the messages of long conversations have to be numbered for that."""
-    long = materialize(messages.groupBy("conv_id").count().where(F.col("count") > size).drop("count"))
+def _among(rows: DataFrame, conversations: DataFrame, how: str) -> DataFrame:
+    return spread_join(rows, conversations, ["conv_id"], how, spread_by=["message"], null_safe=True)
 
-    def among(rows: DataFrame, conversations: DataFrame, how: str) -> DataFrame:
-        return spread_join(rows, conversations, ["conv_id"], how, spread_by=["place"], null_safe=True)
 
-    short = among(messages, long, "left_anti").withColumn("part", F.lit(0).cast("bigint"))
-    if long.isEmpty():
-        return short
-    ranked = with_rank(among(messages, long, "left_semi"), F.asc("conv_id"), F.asc("place"))
+def _in_parts(messages: DataFrame, size: int) -> DataFrame:
+    """Add each message's ``part``, by numbering the messages of all conversations in parallel."""
+    ranked = with_rank(messages, F.asc("conv_id"), F.asc("place"))
     starts = ranked.groupBy("conv_id").agg(F.min("rank").alias("start"))
     of_caller = F.min("rank").over(Window.partitionBy("conv_id", "place.message"))
-    parted = among(ranked, starts, "inner").withColumn("part", F.floor((of_caller - F.col("start")) / size))
-    return short.unionByName(parted.drop("rank", "start"))
+    return _among(ranked, starts, "inner").withColumn("part", F.floor((of_caller - F.col("start")) / size))
+
+
+def _chats(parted: DataFrame) -> DataFrame:
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("place", "json")))["json"], ",")
+    return parted.groupBy("conv_id", "part").agg(
+        F.count("*").alias("n_messages"),
+        F.sum("n_calls").alias("n_calls"),
+        (F.size(_all_problems()) == 0).alias("valid"),
+        F.array_join(_all_problems(), ",").alias("problems"),
+        F.concat(F.lit('{"messages":['), in_order, F.lit("]}")).alias("chat"),
+    )
+
+
+def _all_problems() -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems"))))
 
 
 def _is_result() -> Column:
@@ -128,7 +150,7 @@ def _problems(**tests: Column) -> Column:
     return F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
 
 
-def _distinct_messages(turns: DataFrame) -> DataFrame:
+def _messages(turns: DataFrame) -> DataFrame:
     def optional(name: str) -> Column:
         return (F.col(name) if name in turns.columns else F.lit(None)).cast("string")
 
@@ -141,7 +163,7 @@ def _distinct_messages(turns: DataFrame) -> DataFrame:
     named = [value.alias(name) for name, value in content.items()]
     content_hash = F.xxhash64(F.to_json(F.array(*content)))
     message = F.struct(F.col("turn").cast("bigint").alias("turn"), content_hash.alias("hash"))
-    return turns.select("conv_id", "turn", *named).distinct().select("conv_id", message.alias("message"), *content)
+    return turns.select("conv_id", "turn", *named).select("conv_id", message.alias("message"), *content)
 
 
 def _validated_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -161,8 +183,8 @@ def _validated_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     ordered = once(F.transform(elements(parse_value(F.col("tool_calls"))), parsed), _topologically)
     calls = (
         messages.where(F.isnotnull("tool_calls") & ~_is_result())
-        .select("conv_id", "message", F.posexplode(ordered).alias("rank", "call"))
-        .select("conv_id", "message", "rank", "call.*")
+        .select(*_MESSAGE_KEY, F.posexplode(ordered).alias("rank", "call"))
+        .select(*_MESSAGE_KEY, "rank", "call.*")
     )
     schemas = tools.groupBy("name").agg(F.coalesce(F.max("parameters"), F.lit("{}")).alias("parameters"))
     schemas = materialize(schemas).withColumn("schema", parse_value(F.col("parameters")))
@@ -176,7 +198,7 @@ def _validated_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         dependency_cycle=F.col("cyclic"),
     )
     depends_on = F.when(F.size("depends_on") > 0, F.col("depends_on")).alias("depends_on")
-    return spread_join(calls, schemas, ["name"], "left", spread_by=["conv_id", "message"]).select(
+    return spread_join(calls, schemas, ["name"], "left", spread_by=_MESSAGE_KEY).select(
         *_CALL_KEY,
         "message",
         "rank",
@@ -214,20 +236,19 @@ def _topologically(calls: Column) -> Column:
     )
 
 
-def _serialised(placed: DataFrame) -> DataFrame:
-    calls = F.transform("made", lambda call: F.parse_json(call)).alias("tool_calls")
-    members = F.struct(F.col("text").alias("content"), "role", F.col("call_id").alias("tool_call_id"), calls)
-    has_calls = F.isnotnull("tool_calls")
-    own_problems = _problems(
-        unknown_role=F.isnull("role") | ~F.col("role").isin(*ROLES),
-        missing_turn=F.isnull("message.turn"),
-        malformed_calls=has_calls & F.isnull("made") & elements(parse_value(F.col("tool_calls"))).isNull(),
-        misplaced_calls=has_calls & (_is_result() | (F.col("role") != "assistant")),
+def _serialised(fragments: DataFrame) -> DataFrame:
+    """One row per message. The fragments of repeated rows are equal, and so count once."""
+    gathered = fragments.groupBy(*_MESSAGE_KEY).agg(
+        F.any_value("logged", True).alias("logged"),
+        F.any_value("place", True).alias("place"),
+        F.sort_array(F.collect_set("made"))["json"].alias("made"),
+        _all_problems().alias("problems"),
     )
-    return placed.select(
-        "conv_id",
-        "place",
-        F.to_json(members, {"ignoreNullFields": "true"}).alias("json"),
-        F.zeroifnull(F.array_size("made")).alias("n_calls"),
-        F.sort_array(F.array_union(own_problems, F.coalesce("found", F.array()))).alias("problems"),
+    calls = F.when(F.size("made") > 0, F.transform("made", lambda call: F.parse_json(call)))
+    return gathered.select(
+        *_MESSAGE_KEY,
+        F.coalesce("place", F.struct("message", F.lit(-1).alias("rank"))).alias("place"),
+        F.to_json(F.col("logged").withField("tool_calls", calls), {"ignoreNullFields": "true"}).alias("json"),
+        F.size("made").alias("n_calls"),
+        "problems",
     )

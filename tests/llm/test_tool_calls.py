@@ -5,9 +5,9 @@ import json
 from pyspark.sql import functions as F
 
 from millrace.llm.json_schema import violations
-from millrace.llm.tool_calls import format_conversations
+from millrace.llm.tool_calls import format_conversations, link_tool_calls
 from millrace.sources.files import read_table
-from tests.builders import frame
+from tests.builders import frame, physical_plan
 from tests.compare import assert_rows, table_rows
 from tests.llm.corpus import assert_runs_no_python
 
@@ -123,6 +123,14 @@ def test_a_long_conversation_comes_in_parts_that_keep_results_with_their_calls(s
     assert [row[:3] for row in found] == [(0, 0, 3), (0, 1, 1), (0, 2, 2), (1, 0, 2), (1, 1, 1), (2, 0, 1)]
 
 
+def test_linked_messages_come_once_each_and_short_conversations_take_one_shuffle(spark):
+    rows = [{"conv_id": 1, "turn": turn} | row for turn, row in enumerate([result("a"), calling(call("a"))])]
+    turns = frame(spark, TURNS, rows * 3)
+    linked = link_tool_calls(turns, tools(spark)).select("message.turn", "place.message.turn", "place.rank", "n_calls")
+    assert sorted(map(tuple, linked.collect())) == [(0, 1, 0, 0), (1, 1, -1, 1)]
+    assert physical_plan(format_conversations(turns, tools(spark))).count("hashpartitioning") == 1
+
+
 def test_null_ids_ties_repeats_long_texts_and_clashing_columns_have_one_result(spark):
     rows = [{"turn": 0} | calling(call("a")), {"turn": 0} | result("a", "x" * 2_000_000), {"turn": 0, "role": "user"}]
     own = dict.fromkeys(("message", "call_id", "place", "json", "rank", "problems", "name", "part"), F.lit("own"))
