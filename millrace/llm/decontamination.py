@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.columns import count_up, row_key, whole_text
@@ -16,6 +16,8 @@ from millrace.session import materialize
 # The sieve has at most this many rows of two numbers, however large the benchmark is. With ten
 # million windows in it, about one unrelated window in a hundred gets through to the exact join.
 SIEVE_BLOCKS = 1 << 21
+# A window that stands more often than this in the benchmark may be a stock phrase. No result depends on it.
+STOCK_PHRASE_USES = 16
 _SLOTS = (NUMBER, NAME, UNIT)
 
 
@@ -36,6 +38,10 @@ class Matching:
     min_item_tokens: int = 5
     min_consistency: float = 0.8
 
+    def enough(self) -> Column:
+        """The tokens that must be found of an item of ``item_length``."""
+        return F.least(F.lit(self.min_tokens), "item_length")
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that it leaks.
@@ -46,7 +52,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     slots, or any table of numbers would match any other. Case and punctuation don't matter.
 
     Only built-in functions run. The texts are read once, and a Bloom filter of bounded size keeps
-    nearly all their windows out of the shuffle.
+    nearly all their windows out of the shuffle. A stock phrase of many items, such as "which of the
+    following is not one of", doesn't pair a document with all of them.
 
     Returns:
         The document's ``key``, ``item_id``, ``coverage`` (the share of the item's tokens found) and
@@ -60,13 +67,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     suspects = materialize(_told_apart(windows.join(F.broadcast(sieve), may_match, "left_semi")))
 
     items = _told_apart(index).withColumnsRenamed({name: f"item_{name}" for name in ("at", "tokens", "template")})
-    same = F.col("template") == F.col("item_template")
-    alignments = _alignments(spread_join(suspects, items, ["hash"], "inner", ["key", "at"], same))
+    alignments = _alignments(_join_windows(suspects, items, matching))
     slots = F.size("slots")
     distinct_values = F.least(F.size(F.array_distinct("slots.was")), F.size(F.array_distinct("slots.now")))
     consistent = distinct_values >= matching.min_consistency * slots
     verbatim = F.forall("slots", lambda slot: slot["was"] == slot["now"])
-    enough = F.least(F.lit(matching.min_tokens), "item_length")
+    enough = matching.enough()
     return (
         alignments.withColumn("verbatim", verbatim)
         .where(F.col("verbatim") | (consistent & (F.size("places") > 2 * F.size("slot_places"))))
@@ -151,6 +157,45 @@ def _told_apart(windows: DataFrame) -> DataFrame:
     return windows.withColumn("hash", F.when(plain_words < 2, by_values).otherwise(F.col("hash"))).drop("width")
 
 
+def _join_windows(suspects: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The equal windows of all documents and items between which there can be a leak.
+
+    An item's stock phrases are too short for a leak, so one of its other windows must match too.
+    Those find the pairs, and the stock phrases are looked up only within them.
+    """
+    same = F.col("template") == F.col("item_template")
+
+    def matches_of(windows: DataFrame) -> DataFrame:
+        return spread_join(suspects, windows, ["hash"], "inner", ["key", "at"], same)
+
+    stock = materialize(_stock_phrases(items, matching))
+    if stock.isEmpty():
+        return matches_of(items)
+    telling = materialize(matches_of(items.join(stock, ["item", "item_length", "hash"], "left_anti")))
+    wanted = spread_join(telling.select("key", "item").distinct(), stock, ["item"], "inner", spread_by=["key"])
+    return telling.unionByName(suspects.join(wanted, ["key", "hash"]).where(same))
+
+
+def _stock_phrases(items: DataFrame, matching: Matching) -> DataFrame:
+    """Of each item's much used windows, the most used ones that together cover too little for a leak."""
+    item = ["item", "item_length"]
+    much_used = items.groupBy("hash").agg(F.count("*").alias("uses")).where(F.col("uses") > STOCK_PHRASE_USES)
+    common = spread_join(items, much_used, ["hash"], "inner", spread_by=["item", "item_at"])
+    places = F.sequence("item_at", F.col("item_at") + F.size("item_template") - 1)
+    # The frame of this window includes ties, so equally used phrases are taken or left together.
+    covered = F.count("*").over(Window.partitionBy(*item).orderBy(F.desc("uses")))
+    limits = (
+        common.select(*item, "uses", F.explode(places).alias("place"))
+        .groupBy(*item, "place")
+        .agg(F.max("uses").alias("uses"))
+        .withColumn("covered", covered)
+        .where(F.col("covered") < matching.enough())
+        .groupBy(*item)
+        .agg(F.min("uses").alias("least_uses"))
+    )
+    return common.join(limits, item).where(F.col("uses") >= F.col("least_uses")).select(*items.columns)
+
+
 def _sieve_block() -> Column:
     return F.shiftrightunsigned("hash", 18) % SIEVE_BLOCKS
 

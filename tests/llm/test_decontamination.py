@@ -61,6 +61,26 @@ def test_odd_rows_stay_with_their_columns_and_a_leak_at_the_end_of_a_long_text_g
     assert_rows(flagged, [(row.get("doc_id"), None if row in clean else 1.0) for row in [*clean, *leaking]])
 
 
+def test_a_stock_phrase_counts_towards_a_leak_but_pairs_no_document_with_all_its_items(spark, monkeypatch):
+    opening = "which of the following is not known to be"
+    endings = [prose(f"item {n}", 7).lower().split() for n in range(40)]
+    benchmark = frame(spark, BENCHMARK, [(n, " ".join([opening, *words])) for n, words in enumerate(endings)])
+    texts = [opening, *(" ".join([opening, *endings[7][:words]]) for words in (3, 4, 7))]
+    joined, align = [], decontamination._alignments
+    monkeypatch.setattr(decontamination, "_alignments", lambda rows: joined.append(rows.count()) or align(rows))
+    for uses in (decontamination.STOCK_PHRASE_USES, len(endings)):
+        monkeypatch.setattr(decontamination, "STOCK_PHRASE_USES", uses)
+        flagged = flag_contaminated(documents(spark, numbered(texts)), benchmark).select("item_id", "coverage")
+        assert_rows(flagged, [(None, None), (None, None), (7, 13 / 16), (7, 1.0)])
+    assert joined[0] < joined[1] / 5
+
+
+def test_a_passage_that_many_items_share_leaks_them_all(spark):
+    passage = prose("shared", 13).lower()
+    benchmark = frame(spark, BENCHMARK, [(n, f"{passage} {prose(n, 5).lower()}") for n in range(40)])
+    assert flag_contaminated(documents(spark, numbered([passage])), benchmark).first().n_items == 40
+
+
 def test_either_side_may_be_empty_and_the_least_item_wins_a_tie(spark):
     docs, twins = documents(spark, numbered([ORIGINAL])), frame(spark, BENCHMARK, [(8, ORIGINAL), (7, ORIGINAL)])
     assert_rows(flag_contaminated(docs, frame(spark, BENCHMARK, [])), [(0, False, 0, None, None, None)])
