@@ -19,7 +19,7 @@ from millrace.functions.quoting import quoted
 from millrace.functions.times import DAY, instant, seconds_between
 from millrace.operators.joins import is_small, matching
 from millrace.operators.ordered import Running, Sequencing, number_block, with_running
-from millrace.operators.ranking import greatest_rows
+from millrace.operators.ranking import greatest_rows, greatest_wide_rows
 from millrace.session import materialize
 
 CHANGE_TYPE = "_change_type"
@@ -182,9 +182,14 @@ def net_changes(changes: DataFrame, key: Sequence[str], synced: Column) -> DataF
 
 
 def retained_history(changes: DataFrame, key: Sequence[str], cutoff: Column) -> DataFrame:
-    """All changes from the cutoff on, and of the earlier ones those that describe a live row."""
+    """All stored changes from the cutoff on, and of the earlier ones those that describe a live row.
+
+    What an earlier trimming settled is alone with its key, and is ranked again only if another of
+    its changes has expired since, or if too many have for a broadcast of their keys.
+    """
     expired = F.col(COMMIT_TIME) < cutoff
-    return changes.where(~expired).unionByName(live_rows(changes.where(expired), key))
+    deciding = greatest_wide_rows(changes.where(expired), key, change_order())
+    return changes.where(~expired).unionByName(deciding.where(leaves_row_live()))
 
 
 def commit_summaries(changes: DataFrame, tenant: str) -> DataFrame:

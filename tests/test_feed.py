@@ -9,15 +9,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.times import instant
 from millrace.jobs.capture import capture_snapshots
 from millrace.jobs.upkeep import vacuum
-from millrace.operators.changes import changes_of_snapshots, live_rows, net_changes
+from millrace.operators.changes import changes_of_snapshots, live_rows, net_changes, retained_history
+from millrace.session import materialize
 from millrace.sources.table_changes import stream_table_changes
 from millrace.streaming.sinks import AVAILABLE_NOW, start_batches, write_stream
 from millrace.tables.feed import ChangeFeed, is_outgrown
 from millrace.tables.locations import Location
 from millrace.tables.spec import TableSpec
-from tests.builders import at, frame
+from tests.builders import at, frame, shuffled_rows
 from tests.compare import assert_rows, rows_of
 
 SHOWN = ("id", "amount", "_change_type", "_commit_version")
@@ -109,6 +111,14 @@ def test_vacuum_keeps_live_rows_and_recent_changes_and_followers_notice_nothing(
     assert [str(folder).split("/feed/")[1] for folder in feed.unused_folders()] == ["commits/5", "kept/1"]
 
 
+def test_trimming_shuffles_only_the_rows_that_changed_again(spark):
+    settled = [(number, 1.0, "insert", 0) for number in range(500)]
+    since = [(0, 1.0, "delete", 1), (1, 1.0, "update_preimage", 1), (1, 2.0, "update_postimage", 1)]
+    kept = retained_history(materialize(changes(spark, settled + since)), ["id"], instant(at(2 * HOUR)))
+    assert 0 < shuffled_rows(kept) <= 5
+    assert_rows(kept.select(*SHOWN), [*settled[2:], since[-1]])
+
+
 def test_a_follower_who_starts_after_a_vacuum_gets_what_was_kept(spark, feed, receive):
     feed.publish(changes(spark, EARLY))
     feed.vacuum(at(6 * HOUR))
