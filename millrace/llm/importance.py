@@ -31,8 +31,9 @@ def resample(docs: DataFrame, target: DataFrame, share: float, buckets: int = BU
     text, so a rerun or a retried task draws the same sample.
 
     Null and empty texts have the log-weight 0. So have all texts if the target has no words, which
-    makes the sample uniform. Repeated rows draw the same noise and take adjacent ranks. Null ids
-    are carried along, other columns are ignored, and no documents give no rows.
+    makes the sample uniform. Of equal sampling keys the lower id ranks first. Repeated rows draw the
+    same noise and take adjacent ranks. Null ids are carried along, other columns are ignored, and no
+    documents give no rows.
 
     Returns:
         ``doc_id``, ``log_weight``, ``sampling_key`` (with the noise), ``rank`` (from 0) and ``selected``.

@@ -20,6 +20,8 @@ from millrace.llm.frames import free_name
 from millrace.session import materialize
 
 SEQUENCE_TOKENS = 2048
+# A shuffle can't have millions of partitions. With more shards than this, a task packs several in turn.
+MOST_TASKS = 20_000
 
 
 def cut_pieces(
@@ -28,8 +30,8 @@ def cut_pieces(
     """Encode each text, append ``end_id``, and cut what exceeds the capacity into full pieces.
 
     Only a document's first piece can be shorter than the capacity. A null or empty text is one
-    piece of the end token alone. Repeated rows give repeated pieces, null ids are carried along
-    and other columns are ignored.
+    piece of the end token alone. Texts of any length are encoded whole. Repeated rows give repeated
+    pieces, null ids are carried along, other columns are ignored, and no documents give no rows.
 
     Returns:
         ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``, and
@@ -90,7 +92,7 @@ def pack_pieces(
     places = (
         numbered.select(F.col(serial).alias("serial"), "length")
         .withColumn("shard", F.pmod(F.xxhash64("serial"), F.lit(shards)))
-        .repartition(shards, "shard")
+        .repartition(min(shards, MOST_TASKS), "shard")
         .groupBy("shard")
         .applyInArrow(pack_shard, f"{serial} long, sequence_id long, offset long")
     )

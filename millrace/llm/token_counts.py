@@ -20,7 +20,7 @@ def count_prefix_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFr
     special token counts as that token.
 
     Null and empty texts have no tokens. Texts of any length are counted whole, repeated rows are
-    each counted, null ids are carried along and other columns are ignored.
+    each counted, null ids are carried along, other columns are ignored, and no documents give no rows.
 
     Args:
         tokenizer: A byte-level BPE file of the ``tokenizers`` library. Executors don't need it.
