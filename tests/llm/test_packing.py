@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from millrace.llm import plans
+from millrace.llm import packing, plans
 from millrace.llm.bin_completion import best_fit_decreasing, complete_bins, fewest_bins_bound
 from millrace.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tests.builders import frame
@@ -84,6 +84,13 @@ def test_sequences_give_back_the_tokens_of_odd_rows_too(spark, library_ids):
     placed.unpersist()
 
 
+def test_shards_that_share_a_task_are_packed_as_they_are_alone(spark, monkeypatch):
+    pieces = frame(spark, "id int, length bigint", enumerate(random.Random(2).choices(range(1, 65), k=300)))
+    alone = pack_pieces(pieces, 64, shard_pieces=50).collect()
+    monkeypatch.setattr(packing, "MOST_TASKS", 1)
+    assert sorted(pack_pieces(pieces, 64, shard_pieces=50).collect()) == sorted(alone)
+
+
 def test_no_documents_give_no_pieces_and_an_overlong_piece_fails(spark):
     assert pack_pieces(cut_pieces(documents(spark, []))).isEmpty()
     with pytest.raises(PythonException, match="length from 1 to 8"):
