@@ -11,6 +11,7 @@ from millrace.operators.refine import refine_receipts
 from millrace.plans import quality, refining
 from millrace.schemas import COORDINATES, RAW_TRANSACTION, REFINED_TRANSACTION
 from millrace.streaming.sinks import AVAILABLE_NOW
+from millrace.tables.table import Table
 from tests.builders import RAW_FEED, REFINED, Inbox, at, change, forget_last_batch, frame, payment, physical_plan
 from tests.compare import assert_rows
 
@@ -75,6 +76,15 @@ def test_new_members_become_columns_and_older_rows_stay_readable(run):
     assert_rows(gained, [(1, "acme", None, None), (2, "acme", "1.0", None), (3, "acme", None, '[1,"é"]')])
 
 
+def test_all_of_over_ten_thousand_new_members_are_handed_to_the_table(run, monkeypatch):
+    # Spark takes over a minute to plan the writes of so wide a table, so the test stops short of them.
+    handed = []
+    monkeypatch.setattr(Table, "append", lambda table, rows, write_id: handed.extend(rows.collect()))
+    members = {f"member{number}": str(number) for number in range(10_001)}
+    run(append_refined_with_new_columns, change(raw(1, **members), "insert", 0))
+    assert len(handed) == 1 and members.items() <= handed[0].asDict().items()
+
+
 def test_receipts_and_lines_without_elements_keep_a_row(spark):
     lines = [None, 7, {"sku": "s", "quantity": "2", "unitPrice": 3, "discounts": [None, {"code": "c", "amount": "1"}]}]
     # The cut text is made up for the test.
