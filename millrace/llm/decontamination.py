@@ -31,12 +31,15 @@ class Matching:
         min_item_tokens: Shorter items, such as "yes", are found in any corpus and are not searched.
         min_consistency: How nearly the slots must map one to one. It is the number of distinct
             values on the side with fewer, over the number of distinct pairs of values.
+        min_plain_words: The words other than slots that a match with changed values must have.
+            Without any, each table of numbers would match all others.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_item_tokens: int = 5
     min_consistency: float = 0.8
+    min_plain_words: int = 2
 
     def enough(self) -> Column:
         """The tokens that must be found of an item of ``item_length``."""
@@ -48,8 +51,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     Windows of both templates are joined by hash. Those at the same shift form an alignment, which
     counts if it replaces the item's values consistently: where the item says Ann twice, the document
-    must use one name twice. An alignment that changes values must also have more plain words than
-    slots, or any table of numbers would match any other. Case and punctuation don't matter.
+    must use one name twice. An alignment that changes values must also have ``min_plain_words``,
+    however many slots it has. Unchanged windows always count. Case and punctuation don't matter.
 
     Only built-in functions run. The texts are read once, and a Bloom filter of bounded size keeps
     nearly all their windows out of the shuffle. A stock phrase of many items, such as "which of the
@@ -57,7 +60,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     Returns:
         The document's ``key``, ``item_id``, ``coverage`` (the share of the item's tokens found) and
-        ``reparameterised`` (whether it leaks only with changed values).
+        ``reparameterised`` (whether the leak rests on alignments that change a value).
     """
     index = materialize(_item_windows(benchmark, matching))
     widths = sorted(row.width for row in index.select("width").distinct().collect())
@@ -67,16 +70,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     suspects = materialize(_told_apart(windows.join(F.broadcast(sieve), may_match, "left_semi")))
 
     items = _told_apart(index).withColumnsRenamed({name: f"item_{name}" for name in ("at", "tokens", "template")})
-    alignments = _alignments(_join_windows(suspects, items, matching))
-    slots = F.size("slots")
-    distinct_values = F.least(F.size(F.array_distinct("slots.was")), F.size(F.array_distinct("slots.now")))
-    consistent = distinct_values >= matching.min_consistency * slots
-    verbatim = F.forall("slots", lambda slot: slot["was"] == slot["now"])
+    alignments = _alignments(_with_changed_slots(_join_windows(suspects, items, matching), suspects, items))
+    widest = F.get(F.filter("readings", lambda reading: _counts(reading, matching)), 0)
     enough = matching.enough()
     return (
-        alignments.withColumn("verbatim", verbatim)
-        .where(F.col("verbatim") | (consistent & (F.size("places") > 2 * F.size("slot_places"))))
-        .select("key", "item", "item_length", "verbatim", F.explode("places").alias("place"))
+        alignments.withColumn("reading", widest)
+        .withColumn("verbatim", _is_verbatim(F.col("reading")))
+        .select("key", "item", "item_length", "verbatim", F.explode("reading.places").alias("place"))
         .groupBy("key", "item", "item_length")
         .agg(
             F.size(F.collect_set("place")).alias("found"),
@@ -150,15 +150,28 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return _windows(items, F.array(F.least("item_length", F.lit(matching.window))))
 
 
+def _plain_words(template: str) -> Column:
+    return F.size(F.filter(template, lambda token: ~token.isin(*_SLOTS)))
+
+
+def _values(tokens: str) -> Column:
+    """A window's ``template`` with its slots filled in, in lower case and without the plural s of units."""
+
+    def value(token: Column, written: Column) -> Column:
+        word = F.lower(written)
+        return F.when(token == UNIT, F.rtrim(word, F.lit("s"))).when(token.isin(*_SLOTS), word).otherwise(token)
+
+    return F.zip_with("template", tokens, value)
+
+
 def _told_apart(windows: DataFrame) -> DataFrame:
-    """Hash a window of hardly anything but slots by its values. Else each row of numbers would join all others."""
-    plain_words = F.size(F.filter("template", lambda token: ~token.isin(*_SLOTS)))
-    by_values = F.xxhash64(F.lower(F.array_join("tokens", " ")))
-    return windows.withColumn("hash", F.when(plain_words < 2, by_values).otherwise(F.col("hash"))).drop("width")
+    """Hash a window of nothing but slots by its values. Else each row of numbers would join all others."""
+    own_hash = F.when(_plain_words("template") == 0, F.xxhash64("hash", _values("tokens"))).otherwise(F.col("hash"))
+    return windows.withColumn("hash", own_hash).drop("width")
 
 
 def _join_windows(suspects: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The equal windows of all documents and items between which there can be a leak.
+    """The windows with equal hashes of all documents and items between which there can be a leak.
 
     An item's stock phrases are too short for a leak, so one of its other windows must match too.
     Those find the pairs, and the stock phrases are looked up only within them.
@@ -176,16 +189,38 @@ def _join_windows(suspects: DataFrame, items: DataFrame, matching: Matching) ->
     return telling.unionByName(suspects.join(wanted, ["key", "hash"]).where(same))
 
 
+def _with_changed_slots(joined: DataFrame, suspects: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the windows of nothing but slots that agree by template, whatever their values.
+
+    With changed values they count only in an alignment that has plain words, so they are looked up
+    at the places where those alignments need them.
+    """
+    slots_only = items.where(_plain_words("item_template") == 0).drop("hash")
+    if slots_only.isEmpty():
+        return joined
+    joined = materialize(joined)
+    worded = joined.where(_plain_words("template") > 0).select("key", "item", "spelling", _shift()).distinct()
+    wanted = spread_join(worded, slots_only, ["item", "spelling"], "inner", spread_by=["key", "shift"])
+    wanted = wanted.withColumn("at", F.col("item_at") + F.col("shift")).drop("shift")
+    return joined.unionByName(suspects.join(wanted, ["key", "at"]).where(F.col("template") == F.col("item_template")))
+
+
 def _stock_phrases(items: DataFrame, matching: Matching) -> DataFrame:
-    """Of each item's much used windows, the most used ones that together cover too little for a leak."""
+    """Of each item's much used windows, the most used ones that together cover too little for a leak.
+
+    Windows of nothing but slots can match without finding a pair, so their places are counted first.
+    """
     item = ["item", "item_length"]
     much_used = items.groupBy("hash").agg(F.count("*").alias("uses")).where(F.col("uses") > STOCK_PHRASE_USES)
+    slots_only, always = _plain_words("item_template") == 0, F.lit(float("inf"))
     common = spread_join(items, much_used, ["hash"], "inner", spread_by=["item", "item_at"])
+    common = common.withColumn("uses", F.when(slots_only, always).otherwise(F.col("uses")))
     places = F.sequence("item_at", F.col("item_at") + F.size("item_template") - 1)
     # The frame of this window includes ties, so equally used phrases are taken or left together.
     covered = F.count("*").over(Window.partitionBy(*item).orderBy(F.desc("uses")))
     limits = (
-        common.select(*item, "uses", F.explode(places).alias("place"))
+        common.unionByName(items.where(slots_only).withColumn("uses", always))
+        .select(*item, "uses", F.explode(places).alias("place"))
         .groupBy(*item, "place")
         .agg(F.max("uses").alias("uses"))
         .withColumn("covered", covered)
@@ -204,23 +239,44 @@ def _sieve_bits() -> Column:
     return F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (0, 6, 12)))
 
 
+def _shift() -> Column:
+    return (F.col("at") - F.col("item_at")).alias("shift")
+
+
 def _alignments(joined: DataFrame) -> DataFrame:
-    """Per document, item and shift: the item's matched ``places``, its ``slot_places`` and the ``slots``' values."""
+    """Per document, item and shift its ``readings``: the matched ``places``, ``plain_words`` and ``slots``' values.
+
+    The widest reading takes all windows, the next leaves out changed ones of hardly anything but
+    slots, and the last all changed ones. So a copy isn't lost to unrelated values beside it.
+    """
     step = F.col("step")
     place = F.col("item_at") + step
     is_slot = F.col("token").isin(*_SLOTS)
+    slot = F.struct(F.col("was")[step].alias("was"), F.col("now")[step].alias("now"))
 
-    def value(tokens: str) -> Column:
-        word = F.lower(F.col(tokens)[step])
-        return F.when(F.col("token") == UNIT, F.rtrim(word, F.lit("s"))).otherwise(word)
+    def reading(taken: Column) -> Column:
+        return F.struct(
+            F.collect_set(F.when(taken, place)).alias("places"),
+            F.size(F.collect_set(F.when(taken & ~is_slot, place))).alias("plain_words"),
+            F.collect_set(F.when(taken & is_slot, slot)).alias("slots"),
+        )
 
-    slot = F.struct(value("item_tokens").alias("was"), value("tokens").alias("now"))
+    unchanged = F.col("unchanged")
     return (
-        joined.select("*", F.posexplode("template").alias("step", "token"))
-        .groupBy("key", "item", "item_length", "spelling", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(
-            F.collect_set(place).alias("places"),
-            F.collect_set(F.when(is_slot, place)).alias("slot_places"),
-            F.collect_set(F.when(is_slot, slot)).alias("slots"),
-        )
+        joined.withColumns({"was": _values("item_tokens"), "now": _values("tokens")})
+        .withColumns({"unchanged": F.col("was") == F.col("now"), "prose": _plain_words("template") > 1})
+        .select("*", F.posexplode("template").alias("step", "token"))
+        .groupBy("key", "item", "item_length", "spelling", _shift())
+        .agg(F.array(*map(reading, (F.lit(True), F.col("prose") | unchanged, unchanged))).alias("readings"))
     )
+
+
+def _is_verbatim(reading: Column) -> Column:
+    return F.forall(reading["slots"], lambda slot: slot["was"] == slot["now"])
+
+
+def _counts(reading: Column, matching: Matching) -> Column:
+    slots = reading["slots"]
+    distinct_values = F.least(F.size(F.array_distinct(slots["was"])), F.size(F.array_distinct(slots["now"])))
+    consistent = distinct_values >= matching.min_consistency * F.size(slots)
+    return _is_verbatim(reading) | (consistent & (reading["plain_words"] >= matching.min_plain_words))

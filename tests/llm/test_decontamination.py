@@ -49,6 +49,42 @@ def test_consistent_rewordings_leak_and_others_do_not(spark, as_if_large, monkey
     assert_rows(flagged.select("doc_id", "n_items", "item_id", "reparameterised"), expected)
 
 
+def numbers(first, count=14):
+    return ", ".join(map(str, range(first, first + count)))
+
+
+def test_questions_of_mostly_slots_leak_with_other_values(spark, as_if_large):
+    # The questions are made up for the test.
+    drive = "{0} drives {1} miles in {2} hours. How many miles does {0} drive in {3} hours?".format
+    median, sparse = "Find the median of {}.".format, "{} minus {} times {}".format
+    items = [drive("Tom", 60, 2, 5), median(numbers(1)), sparse(*(numbers(n, 8) for n in (20, 30, 40)))]
+    leaks = {
+        drive("Tom", 60, 2, 7): 0,
+        drive("Ann", 80, 4, 7): 0,
+        median(numbers(100)): 1,
+        sparse(*(numbers(n, 8) for n in (50, 60, 70))): 2,
+    }
+    docs = documents(spark, numbered([*leaks, numbers(200, 40), f"a list of {numbers(300)}"]))
+    flagged = flag_contaminated(docs, frame(spark, BENCHMARK, list(enumerate(items))))
+    expected = [*((item, 1.0, True) for item in leaks.values()), *[(None, None, None)] * 2]
+    found = flagged.select("doc_id", "item_id", "coverage", "reparameterised")
+    assert_rows(found, [(n, *row) for n, row in enumerate(expected)])
+
+
+def test_a_stock_phrase_before_changed_numbers_leaks_all_its_items(spark):
+    benchmark = frame(spark, BENCHMARK, [(n, f"Find the median of {numbers(20 * n)}") for n in range(40)])
+    docs = documents(spark, numbered([f"Find the median of {numbers(5000)}"]))
+    assert_rows(flag_contaminated(docs, benchmark).select("n_items", "coverage"), [(40, 1.0)])
+
+
+def test_unrelated_numbers_beside_a_copy_do_not_hide_it(spark):
+    ask = "the scores that {0} wrote down are all wrong so help {0} to sort them {1}".format
+    benchmark = frame(spark, BENCHMARK, [(0, numbers(1, 20)), (1, ask("Ann", numbers(100, 25)))])
+    texts = [f"{numbers(1)} {numbers(500, 6)}", ask("Bob", f"{numbers(600, 6)} {'0 ' * 19}")]
+    flagged = flag_contaminated(documents(spark, numbered(texts)), benchmark)
+    assert_rows(flagged.select("item_id", "coverage", "reparameterised"), [(0, 14 / 20, False), (1, 21 / 40, True)])
+
+
 def test_odd_rows_stay_with_their_columns_and_a_leak_at_the_end_of_a_long_text_goes(spark):
     clean = odd_rows(100)
     leaking = [{"text": ORIGINAL}, *[{"doc_id": 9005, "text": SHORT}] * 2, {"text": f"{prose(1, 150_000)} {ORIGINAL}"}]
