@@ -3,7 +3,7 @@
 This follows Sánchez and Batet, "C-sanitized: a privacy model for document redaction and
 sanitization" (2016). An entity c carries ``IC(c) = -log2 p(c)`` bits, and a term t discloses
 ``PMI(c; t) = log2(p(c | t) / p(c))`` of them. Probabilities are shares of the corpus's pairs of a
-document and a term in it; such a pair co-occurs with c if the term stands near a mention of c.
+document and a term in it; such a pair co-occurs with c if the document mentions c, however far from the term.
 """
 
 from __future__ import annotations
@@ -34,16 +34,13 @@ class Protection:
         kinds: The protected entities.
         strictness: A term is risky if it discloses ``1 / strictness`` of an entity's information or
             more. At 1 that takes a term which is found nowhere else.
-        min_texts: The different texts in which a term must stand near an entity. In one or two, any
+        min_texts: The different texts that must hold both a term and an entity. In one or two, any
             rare word would look telling by chance.
-        reach: How many characters before and after a mention count as near. It keeps the pairs of
-            entities and terms in proportion to the mentions.
     """
 
     kinds: tuple[Kind, ...] = PERSONAL_DATA
     strictness: float = 1.1
     min_texts: int = 3
-    reach: int = 100
 
 
 def sanitise(docs: DataFrame, protection: Protection = Protection(), spans_column: str = "spans") -> DataFrame:
@@ -63,10 +60,11 @@ def sanitise(docs: DataFrame, protection: Protection = Protection(), spans_colum
     found = docs.select(F.struct("*").alias("row"), row_key().alias("key"), whole_text().alias("text"))
     found = found.withColumn("mentions", once(F.col("text"), lambda text: mentions(text, protection.kinds)))
     exposed = found.where(F.size("mentions") > 0)
-    surroundings = materialize(_surroundings(exposed, protection.reach))
-    risky = _risky_terms(docs, surroundings, protection)
+    entities, terms = F.array_distinct("mentions.entity"), F.array_distinct(_terms(F.col("text")))
+    contents = materialize(exposed.select("key", entities.alias("entities"), terms.alias("terms")))
+    risky = _risky_terms(docs, contents, protection)
 
-    named = surroundings.select("key", F.explode("entities").alias("entity"))
+    named = contents.select("key", F.explode("entities").alias("entity"))
     to_change = (
         spread_join(named, materialize(risky), ["entity"], "inner", spread_by=["key"])
         .groupBy("key")
@@ -94,35 +92,30 @@ def _forms(term: Column) -> Column:
     return F.array_compact(F.array(term, _stem(term)))
 
 
-def _surroundings(exposed: DataFrame, reach: int) -> DataFrame:
-    """Per document, its ``entities``, and as ``near`` each distinct "entity term" for the terms beside them."""
-    margin = F.lit(" " * (reach + 1))
+def _pairs(contents: DataFrame, min_texts: int) -> DataFrame:
+    """Per ``entity`` and ``term``, the documents (``together``) and the different ``texts`` that hold both.
 
-    def near_all(padded: Column) -> Column:
-        def near_one(mention: Column) -> Column:
-            # A letter on the far side joins any word that the reach cuts, and that word is then dropped.
-            before = _terms(F.concat(F.lit("x"), excerpt(padded, mention["start"], mention["start"] + reach + 1)))
-            behind = mention["end"] + reach + 1
-            after = F.reverse(_terms(F.concat(excerpt(padded, behind, behind + reach + 1), F.lit("x"))))
-            whole_terms = F.concat(F.slice(before, 2, reach), F.slice(after, 2, reach))
-            return F.transform(whole_terms, lambda term: F.concat_ws(" ", mention["entity"], term))
-
-        return F.array_distinct(F.flatten(F.transform("mentions", near_one)))
-
-    near = once(fixed_width(F.concat(margin, "text", margin)), near_all)
-    return exposed.select("key", F.array_distinct("mentions.entity").alias("entities"), near.alias("near"))
+    An entity in fewer than ``min_texts`` texts can have no risky term, and is left out before pairs are made.
+    """
+    named = contents.select("key.text_hash", F.explode("entities").alias("entity")).distinct()
+    attested = materialize(named.groupBy("entity").count().where(F.col("count") >= min_texts).drop("count"))
+    of_text = materialize(
+        spread_join(named, attested, ["entity"], "left_semi", spread_by=["text_hash"])
+        .groupBy("text_hash")
+        .agg(F.collect_list("entity").alias("entities"))
+    )
+    return (
+        spread_join(contents.select("key.*", "terms"), of_text, ["text_hash"], "inner", spread_by=["doc_id"])
+        .select("text_hash", "terms", F.explode("entities").alias("entity"))
+        .select("text_hash", "entity", F.explode("terms").alias("term"))
+        .groupBy("entity", "term")
+        .agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts"))
+    )
 
 
-def _risky_terms(docs: DataFrame, surroundings: DataFrame, protection: Protection) -> DataFrame:
+def _risky_terms(docs: DataFrame, contents: DataFrame, protection: Protection) -> DataFrame:
     """Each ``entity`` with each ``term`` that discloses too much, and whether it must be ``removed``."""
-    pairs = materialize(
-        surroundings.select("key.text_hash", F.explode("near").alias("pair"))
-        .groupBy(
-            F.substring_index("pair", " ", 1).cast("bigint").alias("entity"),
-            F.substring_index("pair", " ", -1).alias("term"),
-        )
-        .agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts"))
-    )
+    pairs = materialize(_pairs(contents, protection.min_texts))
     vocabulary = materialize(
         docs.select(F.explode(F.array_distinct(_terms(whole_text()))).alias("term")).groupBy("term").count()
     )
@@ -131,7 +124,7 @@ def _risky_terms(docs: DataFrame, surroundings: DataFrame, protection: Protectio
     form = F.explode(_forms(F.col("term"))).alias("form")
     attested = F.col("texts") >= protection.min_texts
     of_form = vocabulary.select(form, "count").groupBy("form").agg(F.sum("count").alias("anywhere"))
-    of_entity = pairs.groupBy("entity").agg(F.sum("together").alias("near_entity"))
+    of_entity = pairs.groupBy("entity").agg(F.sum("together").alias("with_entity"))
     of_both = materialize(
         pairs.select("*", form)
         .groupBy("entity", "form")
@@ -140,7 +133,7 @@ def _risky_terms(docs: DataFrame, surroundings: DataFrame, protection: Protectio
     )
     counted = spread_join(of_both, of_entity, ["entity"], "inner", spread_by=["form"])
     counted = spread_join(materialize(counted), of_form, ["form"], "inner", spread_by=["entity"])
-    information = F.log2(total / F.col("near_entity"))
+    information = F.log2(total / F.col("with_entity"))
     disclosed = information + F.log2(F.col("together") / F.col("anywhere"))
     telling = materialize(counted.where(disclosed >= information / protection.strictness).select("entity", "form"))
 

@@ -87,6 +87,16 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, as_if_
     assert changed == [("term", "Oncologist"), ("term", "Zwyx"), ("email", EMAIL)]
 
 
+def test_a_term_gives_an_entity_away_from_anywhere_in_the_document(spark):
+    def letter(number, surname, address):
+        return f"From {surname}. {prose(0)} Letter {number}, {address}"
+
+    others = [letter(number, "us", "unsigned") for number in range(30)]
+    texts = [*(letter(number, "Zwyx", EMAIL) for number in range(3)), *others]
+    found = sanitise(documents(spark, numbered(texts))).select("text")
+    assert_rows(found, zip([*(letter(number, "[REMOVED]", "[EMAIL]") for number in range(3)), *others]))
+
+
 def test_a_term_that_discloses_all_of_an_own_kind_just_meets_the_mildest_setting(spark):
     texts = ["zwyx Ann Lee qoph", "zwyx, Ann Lee qoph", "qoph", prose(1)]
     protection = Protection((*PERSONAL_DATA, Kind("patient", "Ann Lee")), strictness=1, min_texts=2)
