@@ -11,14 +11,25 @@ from millrace.llm.columns import count_up
 _MEMBERS = "map<string, variant>"
 # What the first character of JSON text says about its type. All other texts are numbers.
 _TYPE_BY_OPENING = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# The standard's constraints that aren't checked. "then" and "else" constrain nothing without "if",
+# nor "minContains" and "maxContains" without "contains".
+_UNSUPPORTED = """
+    $ref $dynamicRef $recursiveRef allOf anyOf oneOf not if pattern multipleOf prefixItems contains unevaluatedItems
+    minProperties maxProperties patternProperties propertyNames dependencies dependentRequired dependentSchemas
+    unevaluatedProperties
+""".split()
 
 
 def violations(value: Column, schema: Column) -> Column:
     """The sorted ``path:keyword`` of every check that a variant fails, such as ``$.city:required``.
 
-    The keywords are ``type``, ``enum``, ``const``, ``minimum``, ``maximum``, ``minLength``,
-    ``maxLength``, ``minItems``, ``maxItems``, ``required``, ``properties``, ``additionalProperties``
-    and ``items``, to any depth. Others check nothing. Value and schema are walked a level at a time.
+    The keywords are ``type``, ``enum``, ``const``, ``minimum``, ``maximum``, ``exclusiveMinimum``,
+    ``exclusiveMaximum``, ``minLength``, ``maxLength``, ``minItems``, ``maxItems``, ``uniqueItems``,
+    ``required``, ``properties``, ``additionalProperties`` and ``items``, to any depth. Value and
+    schema are walked a level at a time.
+
+    No value passes unchecked: any other constraint on it, or a list as ``items``, is reported as in
+    ``$.city:unsupported_keyword:pattern``. Annotations, such as ``title`` and ``format``, check nothing.
     """
 
     def descend(state: Column, _: Column) -> Column:
@@ -77,9 +88,21 @@ def _failures(node: Column) -> Column:
         for (least, most), measure in measures.items():
             broken[least] = measure < member(schema, least).try_cast("double")
             broken[most] = measure > member(schema, most).try_cast("double")
+        for keyword, inclusive, sign in (("exclusiveMinimum", "minimum", 1), ("exclusiveMaximum", "maximum", -1)):
+            # Older drafts give no bound here, but a flag that makes the inclusive one exclusive.
+            stated = F.to_json(member(schema, keyword))
+            bound = F.when(stated == "true", F.to_json(member(schema, inclusive))).otherwise(stated)
+            broken[keyword] = sign * number <= sign * bound.try_cast("double")
+        texts = F.transform(elements(value), lambda element: F.to_json(element))
+        is_array, must_differ = kind == "array", F.to_json(member(schema, "uniqueItems")) == "true"
+        broken["uniqueItems"] = F.when(is_array & must_differ, F.size(F.array_distinct(texts)) < F.size(texts))
+        broken["unsupported_keyword:items"] = is_array & elements(member(schema, "items")).isNotNull()
         reports = (F.when(test, F.concat(path, F.lit(f":{keyword}"))) for keyword, test in broken.items())
         return F.array_compact(F.array(*reports))
 
     missing = F.array_except(member(schema, "required").try_cast("array<string>"), F.map_keys(value.try_cast(_MEMBERS)))
     absent = F.transform(F.coalesce(missing, F.array()), lambda name: F.format_string("%s.%s:required", path, name))
-    return F.concat(once(F.to_json(value), given), absent)
+    keywords = F.coalesce(F.map_keys(schema.try_cast(_MEMBERS)), F.array())
+    unsupported = F.filter(keywords, lambda keyword: keyword.isin(_UNSUPPORTED))
+    unchecked = F.transform(unsupported, lambda keyword: F.format_string("%s:unsupported_keyword:%s", path, keyword))
+    return F.concat(once(F.to_json(value), given), absent, unchecked)

@@ -71,6 +71,25 @@ def test_arguments_are_checked_to_any_depth(spark):
     assert dict(frame(spark, "text string", zip(cases)).select("text", failed).collect()) == cases
 
 
+def test_a_constraint_is_checked_or_named_as_unsupported(spark):
+    unsupported = {"$ref": "#/$defs/a", "pattern": "^a", **dict.fromkeys(("allOf", "anyOf", "oneOf"), [{"const": 1}])}
+    cases = [
+        ({"exclusiveMinimum": 1, "exclusiveMaximum": 3}, 1, ["$.a:exclusiveMinimum"]),
+        ({"exclusiveMinimum": 1, "exclusiveMaximum": 3}, 2, []),
+        ({"exclusiveMinimum": 1, "exclusiveMaximum": 3}, 3, ["$.a:exclusiveMaximum"]),
+        ({"minimum": 5, "exclusiveMinimum": True, "exclusiveMaximum": False}, 5, ["$.a:exclusiveMinimum"]),
+        ({"uniqueItems": True}, [{"x": 1, "y": 2}, {"y": 2.0, "x": 1}], ["$.a:uniqueItems"]),
+        ({"uniqueItems": True}, [1, "1", True, None], []),
+        ({"items": [{"type": "string"}]}, [1], ["$.a:unsupported_keyword:items"]),
+        ({"title": "A", "properties": {"pattern": {"format": "regex"}}}, {"pattern": "b"}, []),
+        *(({name: rule}, "b", [f"$.a:unsupported_keyword:{name}"]) for name, rule in unsupported.items()),
+    ]
+    rows = [(json.dumps({"a": value}), json.dumps({"properties": {"a": schema}})) for schema, value, _ in cases]
+    failed = violations(F.parse_json("value"), F.parse_json("schema"))
+    found = frame(spark, "value string, schema string", rows).select("value", "schema", failed).collect()
+    assert {row[:2]: row[2] for row in found} == {row: case[2] for row, case in zip(rows, cases)}
+
+
 def test_calls_follow_their_dependencies_and_results_their_calls_in_canonical_json(spark):
     arguments = '{ "days" : 2.0, "city":"Tr\\u00f8ms" }'
     made = calling(call("d", "c", "b"), call("c", "a"), call("b"), call("a", name="weather", arguments=arguments))
