@@ -199,3 +199,29 @@ def test_a_lake_can_lie_in_a_folder_with_spaces(spark, tmp_path, spec, sales):
     for number in range(2):
         lake.table(spec).append(sales((number, "a", MONDAY)))
     assert lake.read("raw.sale").count() == lake.feed("raw.sale").read().count() == 2
+
+
+def test_many_partitions_are_listed_by_few_tasks(spark, tmp_path, spec):
+    session, tracker = spark.newSession(), spark.sparkContext.statusTracker()
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "32")
+    table = lake_at(session, tmp_path).table(spec)
+    table.restate(frame(session, COLUMNS, [(number, f"client{number}", MONDAY) for number in range(50)]))
+    earlier = set(tracker.getJobIdsForGroup())
+    assert len(table.read().inputFiles()) == 50
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    assert [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds] == [32]
+
+
+def test_a_lake_keeps_the_settings_that_its_session_was_given(spark, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    session.conf.set(setting, "10000")
+    lake_at(session, tmp_path)
+    assert session.conf.get(setting) == "10000"
+
+
+def test_partitions_whose_values_run_together_alike_are_told_apart(spark, lake):
+    pairs = [("ab", "c"), ("a", "bc"), ("abc", None), (None, "abc"), ("a1:", "b"), ("a", "1:b"), ("😀", "é")]
+    rows = frame(spark, "id int, one string, other string", [(number, *pair) for number, pair in enumerate(pairs)])
+    table = lake.table(TableSpec("raw.pair", rows.schema, partition_by=("one", "other")))
+    table.append(rows)
+    assert_rows(table.read(set(pairs[::2])).drop("id"), pairs[::2])
