@@ -70,8 +70,9 @@ def repair_refined(raw: Table, refined: Table) -> DataFrame:
     """
     images = raw.feed.read().where(leaves_row_live()).select(*RAW_KEY, *CHANGE_COLUMNS)
     lineage = least_rows(images, RAW_KEY, change_order())
-    rows = raw.read().where(is_filled(F.col(TENANT)))
-    return mend(refined, refined.read(), refine_rows(rows.join(lineage, list(RAW_KEY), "left")))
+    # A large client's few files hold much of the table, and parsing a row costs far more than shuffling it.
+    rows = raw.read_evenly().where(is_filled(F.col(TENANT))).repartition(*RAW_KEY)
+    return mend(refined, refined.read_evenly(), refine_rows(rows.join(lineage, list(RAW_KEY), "left")))
 
 
 def mend(table: Table, reviewed: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def mend(table: Table, reviewed: DataFrame, wanted: DataFrame) -> DataFrame:
         .unionByName(as_change(arriving, F.when(action == UPDATE, POSTIMAGE).otherwise(INSERT)))
     )
     partitions = table.partitions_of(leaving)
-    staying = not_matching(conform(table.read(partitions), schema), repairs, key)
+    staying = not_matching(conform(table.read_evenly(partitions), schema), repairs, key)
     table.restate(staying.unionByName(arriving.drop("action")), partitions, changes)
     return repairs
 
