@@ -3,11 +3,13 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from io import BytesIO
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from millrace.functions import avro
 from millrace.operators import joins, ordered
 from millrace.session import local_session
 from millrace.tables.lake import Lake
@@ -70,3 +72,24 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def little_memory(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fail a task that holds more than a million characters of decoded Avro text as Python objects."""
+    plain = avro._PRIMITIVES["string"]
+
+    class Text(str):
+        held = 0
+
+        def __del__(self) -> None:
+            Text.held -= len(self)
+
+    def read(body: BytesIO) -> str:
+        text = Text(plain.read(body))
+        Text.held += len(text)
+        if Text.held > 1_000_000:
+            raise MemoryError("too many decoded records are held at once")
+        return text
+
+    monkeypatch.setitem(avro._PRIMITIVES, "string", plain._replace(read=read))

@@ -18,6 +18,7 @@ from millrace.operators.decode import (
 )
 from millrace.schemas import COORDINATES, MESSAGE, RAW_CHANGE
 from millrace.sources.registry import TopicSchema
+from tests import text_events
 from tests.builders import frame, message, physical_plan
 from tests.compare import rows_of
 from tests.java_avro import JavaAvro, framed
@@ -166,3 +167,11 @@ def test_numbers_in_an_envelope_keep_their_digits(spark):
     unpacked = unpack_changes(frame(spark, MESSAGE, [message(0, value), message(1, value.replace(b"1.50", b"01.5"))]))
     after = r'{"a":12345678901234567890.12,"b":"x\": 1.0,","c":[1e400,-7]}'
     assert rows_of(unpacked.select("after", "op")) == [(after, "1.50"), (None, None)]
+
+
+def test_a_large_batch_is_decoded_in_little_memory_and_each_record_stays_with_its_message(spark, little_memory):
+    texts = [None if n % 7 == 3 else f"{n:04}" * (100_000 if n % 900 == 0 else 300) for n in range(2500)]
+    values = [text and text_events.event(1, text) for text in texts]
+    schema, sent = text_events.schema("data"), messages(spark, *values).coalesce(1)
+    assert dict(decode_events(sent, schema).select("offset", "data").collect()) == dict(enumerate(texts))
+    assert rows_of(sent.select(is_corrupt(schema), is_corrupt(schema)).distinct()) == [(False, False)]

@@ -1,4 +1,4 @@
-"""Avro events whose fields are all short texts, encoded by hand."""
+"""Avro events whose fields are all texts, encoded by hand."""
 
 import json
 
@@ -10,5 +10,13 @@ def schema(*names: str) -> str:
     return json.dumps({"type": "record", "name": "Event", "fields": fields})
 
 
+def _sized(text: bytes) -> bytes:
+    size, digits = 2 * len(text), []
+    while size >= 0x80:
+        size, digit = divmod(size, 0x80)
+        digits.append(digit | 0x80)
+    return bytes([*digits, size]) + text
+
+
 def event(schema_id: int, *texts: str) -> bytes:
-    return framed(schema_id, b"".join(bytes([2 * len(text)]) + text.encode() for text in texts))
+    return framed(schema_id, b"".join(_sized(text.encode()) for text in texts))
